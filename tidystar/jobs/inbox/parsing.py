@@ -70,13 +70,14 @@ def field_named_sql(name: str) -> str:
 
 
 def _cells(records: DataFrame, keep: Sequence[str]) -> DataFrame:
-    cells = records.selectExpr(*keep, "record_no", "posexplode(arrays_zip(header, fields)) AS (offset, cell)")
+    padded = "arrays_zip(header, coalesce(fields, array()))"
+    cells = records.selectExpr(*keep, "record_no", f"posexplode({padded}) AS (offset, cell)")
     return cells.selectExpr(
         *keep,
         "record_no",
         "offset + 1 AS column_no",
         "cell.header AS column_name",
-        f"{present_sql('cell.fields')} AS cell_value",
+        f"{present_sql('cell.`1`')} AS cell_value",
     )
 
 
