@@ -114,3 +114,31 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def parse_by_character(text: str) -> list[list[str] | None]:
+    """A CSV text's records as lists of fields, and None for one with an open quote."""
+    text = text.removeprefix("\ufeff")
+    records, fields, at, record_start, field_start, quoted = [], [""], 0, 0, 0, False
+    while at <= len(text):
+        char, pair = text[at : at + 1], text[at : at + 2]
+        step = 1
+        if quoted and not char:
+            return [*records, None]
+        if quoted and char == '"':
+            quoted = pair == '""'
+            fields[-1] += '"' * quoted
+            step += quoted
+        elif not quoted and char == '"' and at == field_start:
+            quoted = True
+        elif not quoted and char == ",":
+            fields, field_start = [*fields, ""], at + 1
+        elif not quoted and (char in ("", "\n") or pair == "\r\n"):
+            if text[record_start:at].strip(" "):
+                records.append(fields)
+            step += pair == "\r\n"
+            fields, record_start, field_start = [""], at + step, at + step
+        else:
+            fields[-1] += char
+        at += step
+    return records

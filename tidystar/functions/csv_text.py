@@ -7,13 +7,13 @@ The functions give SQL text so that they can be used inside array lambdas. Every
 possessive, so matching takes linear time and constant stack however long a field is.
 """
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_PLAIN}'
 _ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}(?:"|\z))?+{_PLAIN}'
-_RECORD = rf"(?:\A﻿)?+({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"(?:\A\ufeff)?+({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\r?\n|\z)"
 _ENDS_OPEN = rf'(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}\z'
 _QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"'
 

@@ -1,7 +1,7 @@
 """The job behind every data set: read a raw CSV, transform it, write the clean file and audit the run."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,12 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @contextmanager
 def audited_input(
-    audit: TableStore, source: str, category: str, types: Mapping[str, str] | None, clock: Clock = utc_now
+    audit: TableStore,
+    source: str,
+    category: str,
+    types: Mapping[str, str] | None,
+    clock: Clock = utc_now,
+    add: Sequence[str] = (),
 ) -> Iterator[tuple[DataFrame, Run]]:
     """Open a CSV input for an audited run. The block does the work and sets the run's counts.
 
@@ -30,7 +35,7 @@ def audited_input(
         listing = files.describe(audit.spark, source)
         run.input_file_size = listing.total_bytes
         run.time_of_arrival = listing.modified_at or run.time_of_arrival
-        rows = read_csv(audit.spark, source, types, listing)
+        rows = read_csv(audit.spark, source, types, add, listing)
         try:
             yield rows, run
         except Exception:

@@ -12,7 +12,7 @@ from tidystar.functions.text import literals, present_sql, quoted
 from tidystar.jobs.inbox.parsing import data_records, narrowest_type, parse_deliveries, profile_columns
 from tidystar.models.audit import CATEGORIES
 from tidystar.models.spec import Table
-from tidystar.operators.columns import distinct_names, with_column_once
+from tidystar.operators.columns import distinct_names
 from tidystar.operators.dimensions import attach_name_ids
 from tidystar.operators.joins import lookup
 from tidystar.plans.concurrency import together
@@ -32,7 +32,8 @@ def _typed_sql(value: str, declared: str) -> str:
 
 def stored_schemas(categories: DataFrame) -> DataFrame:
     """The categories whose ``schema_text`` is a JSON object from names to schema types, with that ``schema``."""
-    parsed = categories.select("file_category_id", json_members("schema_text").cast("map<string,string>").alias("schema"))
+    objects = categories.where(json_members("schema_text").isNotNull())
+    parsed = objects.select("file_category_id", F.from_json("schema_text", "map<string,string>").alias("schema"))
     return parsed.where(f"forall(map_values(schema), declared -> declared IN ({literals(SCHEMA_TYPES)}))")
 
 

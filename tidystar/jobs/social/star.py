@@ -17,7 +17,7 @@ from tidystar.operators.joins import lookup
 from tidystar.plans.concurrency import together
 from tidystar.plans.workspace import materialize
 from tidystar.sources import files
-from tidystar.sources.csv import clean_path, file_position, read_csv, read_written, write_csv, zone_path
+from tidystar.sources.csv import POSITION, clean_path, read_csv, read_written, write_csv, zone_path
 from tidystar.sources.store import TableStore
 from tidystar.sources.tables import from_rows
 
@@ -64,10 +64,10 @@ def to_facts(clean: DataFrame, genders: DataFrame, age_groups: DataFrame, row_ke
 
 
 def build_star(clean: DataFrame) -> Star:
-    """Normalize clean answers. Derived ids follow ``row_id``, or file order for a CSV scan without that column."""
+    """Normalize clean answers. Derived ids follow ``row_id``, or without it the ``POSITION`` of a CSV read."""
     spark, layout = clean.sparkSession, layout_of(clean.columns)
     require_columns(clean, [*layout.sources, layout.age_group])
-    ordered = clean.withColumn("_order", F.col("row_id") if "row_id" in clean.columns else file_position())
+    ordered = clean.withColumn("_order", F.col("row_id" if "row_id" in clean.columns else POSITION)).drop(POSITION)
     seen = materialize(ordered.groupBy(layout.gender, layout.age_group).agg(F.min("_order").alias("_order")))
     genders, age_groups = together(
         spark,
@@ -99,7 +99,9 @@ def write_star(star: Star, folder: str) -> tuple[Star, int]:
 
 def normalize_file(spark: SparkSession, source: str, folder: str) -> Star:
     """Normalize a clean CSV into ``folder``, and return the written star."""
-    return write_star(build_star(read_csv(spark, str(source), SOCIAL_SURVEY.types)), str(folder))[0]
+    clean = read_csv(spark, str(source), SOCIAL_SURVEY.types, add=[POSITION])
+    written, _ = write_star(build_star(clean), str(folder))
+    return written
 
 
 def raw_to_star(
@@ -124,7 +126,7 @@ def raw_to_star(
         with audit.transaction() as tx:
             tx.note_progress(job, fingerprints())
 
-    with audited_input(audit, cleaned, category, SOCIAL_SURVEY.types, clock) as (clean, run):
+    with audited_input(audit, cleaned, category, SOCIAL_SURVEY.types, clock, add=[POSITION]) as (clean, run):
         star, rows = write_star(build_star(clean), zone_path(source, "normalized"))
         run.initial_count_of_records = run.count_of_processed_records = rows
     return star

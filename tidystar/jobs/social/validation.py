@@ -18,7 +18,7 @@ from tidystar.operators.joins import lookup
 from tidystar.plans.concurrency import together
 from tidystar.plans.workspace import materialize
 from tidystar.sources import files
-from tidystar.sources.csv import clean_path, read_csv, write_csv
+from tidystar.sources.csv import SOURCE_FILE, clean_path, read_csv, write_csv
 from tidystar.sources.store import TableStore, Transaction
 
 SCALES = ("fatigue_level", "tech_savviness_level", "sleep_quality", "isolation_feeling")
@@ -79,7 +79,7 @@ def batch_counts(answers: DataFrame, quarantine: bool = True) -> DataFrame:
 def _audit_batches(tx: Transaction, answers: DataFrame, counts: DataFrame, run: dict) -> DataFrame:
     """Record a run per batch, whose size and arrival are those of the files that hold its rows."""
     holders = (
-        answers.select("batch_date", "_file.*")
+        answers.select("batch_date", f"{SOURCE_FILE}.*")
         .distinct()
         .groupBy("batch_date")
         .agg(F.sum("bytes").alias("input_file_size"), F.max("modified_at").alias("time_of_arrival"))
@@ -110,20 +110,20 @@ def load_validated(
     source, start = files.absolute(spark, str(source)), clock()
     job = f"validate:{source}"
     with store.transaction() as tx:
-        raw = read_csv(spark, source, SOCIAL_SURVEY.types)
+        raw = read_csv(spark, source, SOCIAL_SURVEY.types, add=[SOURCE_FILE])
         require_columns(raw, SOCIAL_SURVEY.columns)
         is_pending = F.coalesce(~in_batches(tx.progress(job, [])), F.raise_error("a row has no batch_date"))
-        answers = materialize(raw.select(*SOCIAL_SURVEY.columns, files.source_file().alias("_file")).where(is_pending))
+        answers = materialize(raw.select(*SOCIAL_SURVEY.columns, SOURCE_FILE).where(is_pending))
         dates = batch_dates(answers)
         if dates:
             good, rejected = rules.split_rows(answers, ANSWER_RULES)
-            clean = clean_answers(good if quarantine else answers).drop("_file").withColumn("batch", F.col("batch_date"))
+            clean = clean_answers(good if quarantine else answers).drop(SOURCE_FILE).withColumn("batch", F.col("batch_date"))
             counts, bad, *_ = together(
                 spark,
                 lambda: tx.append(LOADED_BATCHES, batch_counts(answers, quarantine).withColumn("source", F.lit(source))),
-                lambda: error_log.number_bad_records(tx, answers.drop("_file"), ANSWER_RULES),
+                lambda: error_log.number_bad_records(tx, answers.drop(SOURCE_FILE), ANSWER_RULES),
                 lambda: write_csv(clean, clean_path(source), partition_by="batch"),
-                lambda: tx.append(QUARANTINE, rejected.drop("_file").where(F.lit(quarantine))),
+                lambda: tx.append(QUARANTINE, rejected.drop(SOURCE_FILE).where(F.lit(quarantine))),
             )
             run = {
                 "category_name": F.lit(category),

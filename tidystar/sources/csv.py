@@ -7,17 +7,22 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidystar.functions.convert import convert_sql
-from tidystar.functions.csv_text import BYTE_ORDER_MARK, field_count_sql, has_open_quote_sql
-from tidystar.functions.text import literal, present_sql, quoted
+from tidystar.functions.csv_text import BYTE_ORDER_MARK, field_count_sql, fields_sql, has_open_quote_sql
+from tidystar.functions.text import literal, literals, present_sql, quoted
 from tidystar.models.spec import Table
-from tidystar.operators.columns import distinct_names
+from tidystar.operators.columns import distinct_names, with_column_once
 from tidystar.plans.sizing import split_bytes, use_all_cores
 from tidystar.plans.workspace import scratch_path
 from tidystar.sources import files
+from tidystar.sources.large_csv import raw_records
 
 # Spark's defaults escape with a backslash and trim on writing; both would change values.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Columns that a read can add: the row's file as in `files.source_file`, and a value that sorts in file order.
+SOURCE_FILE = "_file"
+POSITION = "_position"
+
 # Holds the raw text of a record that has more or fewer fields than the header.
 MISSHAPEN = "_misshapen_record"
 READ_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": MISSHAPEN, "columnPruning": False, "recursiveFileLookup": True}
@@ -59,9 +64,10 @@ def typed_sql(name: str, data_type: str) -> str:
     return f"coalesce({_cast_sql(name, data_type)}, if({present_sql(quoted(name))} IS NULL, NULL, {failure}))"
 
 
-def typed_by_name(records: DataFrame, names: Sequence[str], types: Mapping[str, str]) -> DataFrame:
-    """The named fields of scanned records in their types. Fields without a type stay text."""
-    return records.selectExpr(*(f"{typed_sql(name, types.get(name, 'string'))} AS {quoted(name)}" for name in names))
+def typed_by_name(records: DataFrame, names: Sequence[str], types: Mapping[str, str], *keep: str) -> DataFrame:
+    """The named fields of scanned records in their types, then the ``keep`` columns. Untyped fields stay text."""
+    fields = (f"{typed_sql(name, types.get(name, 'string'))} AS {quoted(name)}" for name in names)
+    return records.selectExpr(*fields, *keep)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -73,23 +79,41 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return next(csv.reader([first.value.removeprefix(BYTE_ORDER_MARK)]))
 
 
-def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether every line is a whole record."""
-    return spark.read.text(path, recursiveFileLookup=True).where(has_open_quote_sql("value")).isEmpty()
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    return not spark.read.text(path, recursiveFileLookup=True).where(has_open_quote_sql("value")).isEmpty()
 
 
-def _scan(spark: SparkSession, path: str, header: Sequence[str], types: Mapping[str, str], multiline: bool):
+def _scan(spark: SparkSession, path: str, header: Sequence[str], multiline: bool) -> DataFrame:
+    """The data records as text, through Spark's own reader."""
     names = distinct_names(header)
     records = spark.read.options(**READ_OPTIONS).csv(
         path, text_schema(names), header=True, enforceSchema=names != list(header), multiLine=multiline
     )
     failure = f"raise_error(concat('malformed CSV record: ', {MISSHAPEN}))"
     checked = records.where(f"if({is_malformed_sql(names)}, {failure}, NOT {is_blank_line_sql(names)})")
-    return typed_by_name(checked, names, types)
+    position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row)"
+    return checked.withColumns({SOURCE_FILE: files.source_file(), POSITION: F.expr(position)})
+
+
+def _scan_reassembled(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """The data records as text, put together from lines that many tasks have read."""
+    is_data = f"""CASE
+        WHEN coalesce({field_count_sql('record')} > {len(header)}, true)
+            THEN raise_error(concat('malformed CSV record: ', record))
+        WHEN record_no = 0 AND fields != array({literals(header)})
+            THEN raise_error(concat('the CSV header does not conform to that of the other files: ', file.path))
+        ELSE record_no > 0 END"""
+    records = with_column_once(raw_records(spark, path), "fields", F.expr(fields_sql("record"))).where(is_data)
+    fields = (f"get(fields, {index}) AS {quoted(name)}" for index, name in enumerate(distinct_names(header)))
+    return records.selectExpr(*fields, f"file AS {SOURCE_FILE}", f"struct(file.path, record_no) AS {POSITION}")
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, listing: files.Listing | None = None
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    add: Sequence[str] = (),
+    listing: files.Listing | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header.
 
@@ -97,21 +121,25 @@ def read_csv(
     markers become null and short records are padded. A record with too many fields, a value that doesn't fit
     its type and a file with another header fail the action that reads them, instead of losing data silently.
 
-    A file larger than one split is read by many tasks. ``listing`` saves looking at the files again.
+    Each file goes to one task, unless it is larger than a split and than twice a core's share of the input; it
+    is then read by many. ``add`` may name ``SOURCE_FILE`` and ``POSITION``, and a ``listing`` of the path saves
+    looking at its files again.
     """
-    listing = listing or files.describe(spark, path)
-    multiline = listing.largest_bytes <= split_bytes(spark) or not _can_split(spark, path)
-    return _scan(spark, path, read_header(spark, path), types or {}, multiline)
+    listing, header = listing or files.describe(spark, path), read_header(spark, path)
+    fair_share = listing.total_bytes / spark.sparkContext.defaultParallelism
+    if listing.largest_bytes <= max(split_bytes(spark), 2 * fair_share):
+        records = _scan(spark, path, header, multiline=True)
+    elif _has_quoted_line_breaks(spark, path):
+        records = _scan_reassembled(spark, path, header)
+    else:
+        records = _scan(spark, path, header, multiline=False)
+    return typed_by_name(records, distinct_names(header), types or {}, *add)
 
 
 def read_written(spark: SparkSession, path: str, dtypes: Sequence[tuple[str, str]]) -> DataFrame:
-    """Read back what :func:`write_csv` wrote from a table with these ``(name, type)`` pairs."""
-    return _scan(spark, path, [name for name, _ in dtypes], dict(dtypes), multiline=True)
-
-
-def file_position() -> Column:
-    """A value that sorts the rows of :func:`read_csv` in file order, for files without a row number."""
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    """Read back what :func:`write_csv` wrote from a table with these ``(name, type)`` pairs, a task per part."""
+    types = dict(dtypes)
+    return typed_by_name(_scan(spark, path, list(types), multiline=True), list(types), types)
 
 
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None, mark_complete: bool = True) -> int:
@@ -147,7 +175,7 @@ def clean_path(source: str) -> str:
 def export_csv(df: DataFrame, table: Table, zone: str = "raw", folder_per_batch: bool = False) -> str:
     """Write a feed's rows, as they are, to a zone in scratch space, so that a file job can run on them."""
     path = f"{scratch_path(df.sparkSession, 'zones')}/{zone}/{table.name}.csv"
-    if folder_per_batch:
+    if folder_per_batch and not df.isEmpty():
         write_csv(df.withColumn("batch", F.col("batch_date")), path, partition_by="batch")
     else:
         write_csv(use_all_cores(df), path)

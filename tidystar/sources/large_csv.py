@@ -1,0 +1,69 @@
+"""Reading a very large CSV file with many tasks although its quoted fields hold line breaks.
+
+Spark gives such a file to one task, because a task that starts in the middle can't know whether it is inside
+quotes. But a line's effect can be stated for both cases: where it ends if it starts outside, and where if it
+starts inside. These effects are chained within each split and then across a file's splits, which tells every
+line its true state and so the record that it belongs to.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tidystar.functions.csv_text import has_open_quote_sql
+from tidystar.plans.workspace import materialize
+from tidystar.sources.files import source_file
+
+
+def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn each step's own ``from_outside`` and ``from_inside`` (1 is inside) into those of all steps so far.
+
+    A step keeps the state, flips it, or settles it regardless; only flips after the last settling step count.
+    """
+    flipped = steps.withColumn("flips", F.count_if(F.expr("from_outside > from_inside")).over(order))
+    settled = F.last(F.expr("if(from_outside = from_inside, from_inside + flips, NULL)"), ignorenulls=True).over(order)
+    states = {
+        name: (F.coalesce(settled, F.lit(start)) + F.col("flips")) % 2
+        for start, name in enumerate(("from_outside", "from_inside"))
+    }
+    return flipped.withColumns(states).drop("flips")
+
+
+def raw_records(spark: SparkSession, path: str) -> DataFrame:
+    """The non-blank records of the files at ``path``, as ``file``, ``record_no`` (0 for a header) and ``record``."""
+    continued = """concat('"', value)"""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        source_file().alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.expr(f"int({has_open_quote_sql('value')})").alias("from_outside"),
+        F.expr(f"int({has_open_quote_sql(continued)})").alias("from_inside"),
+        F.expr(r"value RLIKE r'\A *+\r?\z'").alias("is_blank"),
+        "value",
+    )
+    in_split = Window.partitionBy("file", "split").orderBy("line")
+    in_file = Window.partitionBy("file").orderBy("split")
+    lines = _chain(materialize(lines), in_split)
+
+    splits = lines.groupBy("file", "split").agg(
+        F.max_by("from_outside", "line").alias("from_outside"),
+        F.max_by("from_inside", "line").alias("from_inside"),
+        F.expr("count_if(from_outside = 0 AND NOT is_blank)").alias("ends_from_outside"),
+        F.expr("count_if(from_inside = 0 AND NOT is_blank)").alias("ends_from_inside"),
+    )
+    record_ends = F.expr("if(starts_inside, ends_from_inside, ends_from_outside)")
+    starts = (
+        _chain(splits, in_file)
+        .withColumn("starts_inside", F.lag("from_outside", default=0).over(in_file) == 1)
+        .select("file", "split", "starts_inside", (F.sum(record_ends).over(in_file) - record_ends).alias("first_no"))
+    )
+
+    ends_record = F.expr("int(if(starts_inside, from_inside, from_outside) = 0)")
+    record_no = F.col("first_no") + F.sum(ends_record).over(in_split) - ends_record
+    text = r"regexp_replace(array_join(sort_array(collect_list(struct(line, value))).value, '\n'), r'\r\z', '')"
+    return (
+        lines.join(starts, ["file", "split"])
+        .where(~F.col("is_blank") | (ends_record == 0))
+        .withColumn("record_no", record_no)
+        .groupBy("record_no", "file")
+        .agg(F.expr(text).alias("record"))
+    )

@@ -22,9 +22,14 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.expr(present_sql(quoted(name), "double")) for name in doubles})
 
 
+def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Scan Parquet data with a table's declared schema."""
+    return nan_as_null(spark.read.schema(table.ddl).parquet(path))
+
+
 def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Scan a table with its declared schema."""
-    return nan_as_null(spark.read.schema(table.ddl).parquet(table_path(data_dir, table)))
+    """Scan a table of a data folder."""
+    return read_parquet(spark, table_path(data_dir, table), table)
 
 
 def load_all(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
