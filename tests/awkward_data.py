@@ -20,7 +20,8 @@ ODD_VALUES = {
     "string": [
         "", " ", "NA", " NA", "null", "Male ", "m", "ON", "usa ", "1", "1.0", "1.", "+7 ", "1\n", "1e999", "2147483648",
         " TRUE ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\r\nlines", "é" * 51, "🚧" * 10 + "  ", "x" * 300,
-        "2023-02-29 00:00:00", "2023-03-12 02:30:00", "2022-06-01 24:00:00", "03/12/2023", "02/29/2023", "02:30", "24:00",
+        "2023-02-29 00:00:00", "2023-03-12 02:30:00", "2022-06-01 24:00:00",
+        "03/12/2023", "02/29/2023", "02:30", "24:00",
     ],
     "double": [float("nan"), float("inf"), 0.0, -0.0, 24.0, 90.0, -180.0, 1e-7, 1e15, -1.0],
     "bigint": [0, -1, 1, 10, 99, 100, 2**40],
@@ -42,8 +43,8 @@ HOT_KEYS = {
 }
 
 ODD_JSON = [
-    "[]", "null", '{"age": 7}', '{"age": ["7"]}', '{"age": "7"} trailing', '{"Age": "7"}', "{'age': '7'}", '{"age": "7"',
-    '{"x": {"age": "7"}}', json.dumps({"age": 'é "7"\n', "gender": "", "street_num": " "}),
+    "[]", "null", '{"age": 7}', '{"age": ["7"]}', '{"age": "7"} trailing', '{"Age": "7"}', "{'age': '7'}",
+    '{"age": "7"', '{"x": {"age": "7"}}', json.dumps({"age": 'é "7"\n', "gender": "", "street_num": " "}),
 ]
 
 

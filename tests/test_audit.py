@@ -136,5 +136,7 @@ def test_a_restarted_validated_load_repeats_nothing(spark, store, deliver, tmp_p
     for _ in range(2):
         assert values(validation.load_validated(spark, source, store), "batch_date") == [JANUARY, FEBRUARY]
     assert clean_row_ids(spark, tmp_path) == [1, 2, 5, 6]
-    assert rows(store.read(RECORD_ERRORS), "record_id", "processing_file_id") == [(1, 1), (2, 1), (3, 2), (4, 2)]
-    assert [store.read(table).count() for table in (RUNS, MESSAGES, COLUMN_ERRORS)] == [2, 3, 6]
+    assert rows(store.read(RECORD_ERRORS), "record_id", "processing_file_id") == [(1, 1), (2, 1), (3, 3), (4, 3)]
+    statuses = rows(store.read(RUNS), "processing_file_id", "run_status")
+    assert statuses == [(1, "succeeded"), (2, "transform_failed"), (3, "succeeded")]
+    assert [store.read(table).count() for table in (MESSAGES, COLUMN_ERRORS)] == [3, 6]

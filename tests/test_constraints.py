@@ -14,7 +14,10 @@ ROAD = Table(
     foreign_keys=(ForeignKey("town_id", "town", cascade=True),),
 )
 SIGN = Table(
-    "sign", (id_field("sign_id"), Field("road_id", "bigint")), ("sign_id",), foreign_keys=(ForeignKey("road_id", "road"),)
+    "sign",
+    (id_field("sign_id"), Field("road_id", "bigint")),
+    ("sign_id",),
+    foreign_keys=(ForeignKey("road_id", "road"),),
 )
 MODEL = Model("map", (TOWN, ROAD, SIGN))
 
@@ -88,8 +91,8 @@ def test_the_report_on_all_models_agrees_with_the_single_checks(spark, sample_di
 
     orphans = QUERIES["check_foreign_keys"](spark, sample_dir).where("child_table LIKE 'audit%'")
     expected = rows(orphans.groupBy("child_table", "child_column").sum("child_rows"))
-    found = [(table, column, n) for model, table, column, rule, _, n in report if (model, rule) == ("audit", "orphan key")]
-    assert [entry for entry in found if entry[2]] == expected
+    found = [(table, column, n) for _, table, column, rule, _, n in report if rule == "orphan key" and n]
+    assert [entry for entry in found if entry[0].startswith("audit")] == expected
 
     broken = {(table, column, rule) for _, table, column, rule, _, violations in report if violations}
     assert {("parking_meter", "street_num", "type"), ("collision", "collision_datetime", "type")} <= broken

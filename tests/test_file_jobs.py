@@ -109,7 +109,10 @@ def test_meters_are_cleaned_under_the_senders_headers_without_a_shuffle(spark, r
     source = raw(f"{header}\n1,ON,P{',30/12/2024' * 14}\n2,on,X\n")
     cleaned = parking.clean_meter_file(spark, source, store)
     assert cleaned.columns[3:] == ["ON_OFFSTREET_TYPE_DESC", "ACTIVE_METER_FLAG_DESC"]
-    assert rows(cleaned) == [("1", "ON", "P", "ON_STREET", "pay-by-license plate Pay-station"), ("2", "on", "X", None, None)]
+    assert rows(cleaned) == [
+        ("1", "ON", "P", "ON_STREET", "pay-by-license plate Pay-station"),
+        ("2", "on", "X", None, None),
+    ]
     assert values(store.read(CATEGORIES), "file_category_name") == ["SanFrancisco"]
     assert "Exchange" not in plan_of(parking.clean_meters(read_csv(spark, source)))
 
@@ -189,8 +192,9 @@ def test_the_star_numbers_members_in_file_order(spark, raw, store, tmp_path):
     genders = [["GenderID", "GenderDescription"], ["1", "Other12"], ["2", "Other"], ["3", "Female"], ["4", ""]]
     assert written(folder / "gender_ref.csv") == genders
     assert written(folder / "age_group_ref.csv")[1:] == [["1", "30-34"], ["2", "60-64"], ["3", "0-4"], ["4", ""]]
-    assert written(folder / "country_ref.csv")[::3] == [["CountryID", "CountryName", "CountryCode"], ["3", "United Kingdom", "GB"]]
-    assert written(folder / "platform_ref.csv")[::5] == [["PlatformID", "PlatformCode", "PlatformName"], ["5", "1005", "YouTube"]]
+    countries, platforms = written(folder / "country_ref.csv"), written(folder / "platform_ref.csv")
+    assert countries[::3] == [["CountryID", "CountryName", "CountryCode"], ["3", "United Kingdom", "GB"]]
+    assert platforms[::5] == [["PlatformID", "PlatformCode", "PlatformName"], ["5", "1005", "YouTube"]]
     assert [record[:1] + record[-4:] for record in written(folder / "normalized_social_media_data.csv")] == [
         ["User ID", "GenderID", "AgeGroupID", "CountryID", "PlatformID"],
         ["1", "1", "1", "", "4"],

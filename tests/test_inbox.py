@@ -46,7 +46,7 @@ def test_parsing_agrees_with_a_character_by_character_reader(spark, texts):
                 cells += [(delivery, number, n, name, None if v in ("", "NA") else v) for n, (name, v) in padded]
     deliveries = inbox(spark, *(("Any", text) for text in texts))
     assert rows(parsing.scan_cells(deliveries)) == cells
-    assert rows(parsing.malformed_records(deliveries), "delivery_id", "record_no", "field_count", "header_fields") == malformed
+    assert rows(parsing.malformed_records(deliveries).drop("problem", "file_path", "record_text")) == malformed
 
 
 def test_record_numbers_run_on_across_the_pieces_of_a_large_file(spark):
@@ -77,8 +77,8 @@ def test_checking_again_replaces_the_quarantined_records(spark, store):
 
 
 def test_only_objects_of_known_types_are_schemas(spark):
-    texts = {"good": '{"a": "long"}', "type": '{"a": "date"}', "null": '{"a": null}', "cut": '{"a": "long"', "list": "[]"}
-    assert rows(schemas.stored_schemas(categories(spark, **texts, none=None))) == [(1, {"a": "long"})]
+    texts = {"good": '{"a": "long"}', "type": '{"a": "date"}', "null": '{"a": null}', "cut": '{"a": "long"'}
+    assert rows(schemas.stored_schemas(categories(spark, **texts, list="[]", none=None))) == [(1, {"a": "long"})]
 
 
 def test_a_learnt_schema_is_stored_in_column_order_and_others_stay(spark, store):

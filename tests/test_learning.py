@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows, values
 from tidystar.catalog import QUERIES
-from tidystar.jobs.crime import categories, places
+from tidystar.jobs.crime import categories, model, places
 from tidystar.jobs.social import learning
 from tidystar.jobs.social.reports import match_countries
 from tidystar.jobs.traffic import severity
@@ -164,9 +164,19 @@ def test_variants_of_a_place_merge_and_lookalikes_dont(spark):
     assert rows(merged, "original_location_id", "location_id") == [(n, m[0]) for n, m in enumerate(members, 1)]
 
 
+@pytest.mark.parametrize("fill", [model.load_crime_model, model.merge_reports])
+def test_stored_incidents_are_repointed_and_the_variants_deleted(spark, store, fill):
+    addresses = enumerate(["1 Elm Street", "1 ELM ST", "1 ELM ST", "2 OAK ST"])
+    fill(store, frame(spark, CRIME_INCIDENTS, *({"incident_num": str(n), "address": text} for n, text in addresses)))
+    places.merge_stored_locations(store)
+    assert rows(store.read("incident"), "incident_id", "location_id") == [(1, 2), (2, 2), (3, 2), (4, 3)]
+    assert values(store.read(LOCATION), "location_id") == [2, 3]
+
+
 def test_merging_the_sample_keeps_every_report_and_moves_none_far(spark, sample_dir):
     reports = pd.read_parquet(f"{sample_dir}/crime_incidents.parquet")
-    merged = QUERIES["location_fuzzy_merge"](spark, sample_dir).toPandas().merge(reports, on="row_id", suffixes=("", "_0"))
+    merged = QUERIES["location_fuzzy_merge"](spark, sample_dir).toPandas()
+    merged = merged.merge(reports, on="row_id", suffixes=("", "_0"))
     assert len(merged) == len(reports) and 0.01 < merged.moved.mean() < 0.1
     assert set(merged.location_id).isdisjoint(merged.original_location_id[merged.moved])
     sound = merged[merged.latitude_0.between(29, 31) & merged.longitude_0.between(-151, -149)]

@@ -136,10 +136,10 @@ def test_merging_gives_the_tables_of_a_load_and_deleting_keeps_them_sound(spark,
     ids=["meters", "answers", "incidents", "collisions"],
 )
 def test_a_stopped_and_replayed_merge_equals_a_single_one(spark, data_root, store, tmp_path, monkeypatch, merge, feed):
-    def stop_in_second_increment(tx, job, dates):
+    def stop_in_second_increment(tx, job, batches):
         if tx.progress(job):
             raise InterruptedError
-        note_applied(tx, job, dates)
+        note_applied(tx, job, batches)
 
     batches, at_once = load(spark, str(data_root / "sf0.001"), feed), TableStore(spark, str(tmp_path / "at_once"))
     merge(at_once, batches)
@@ -152,6 +152,12 @@ def test_a_stopped_and_replayed_merge_equals_a_single_one(spark, data_root, stor
     assert contents(store) == contents(at_once)
 
 
+def test_rows_added_to_an_applied_batch_are_not_skipped_silently(spark, store):
+    extracts.merge_extracts(store, frame(spark, METER_INVENTORY, {"objectid": 1}))
+    with pytest.raises(increments.GrownBatch, match="2024-01-01"):
+        extracts.merge_extracts(store, frame(spark, METER_INVENTORY, {"objectid": 1}, {"objectid": 2}))
+
+
 def test_merged_streets_are_stored_and_merging_again_changes_nothing(spark, sample_dir):
     store, inventory = TableStore.copy_of(spark, sample_dir, STREETS), load(spark, sample_dir, METER_INVENTORY)
     merged = streets.upsert_streets(store, inventory)

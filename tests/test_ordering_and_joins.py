@@ -45,7 +45,8 @@ def test_numbering_nothing_gives_nothing(spark):
 
 def test_only_missing_ids_are_filled(spark):
     partly = spark.range(6).selectExpr("id AS arrival", "if(id % 2 = 0, id + 1, NULL) AS key")
-    assert rows(ordering.fill_ids(partly, "key", ["arrival"], 10)) == [(0, 1), (1, 11), (2, 3), (3, 12), (4, 5), (5, 13)]
+    filled = ordering.fill_ids(partly, "key", ["arrival"], after=10)
+    assert rows(filled) == [(0, 1), (1, 11), (2, 3), (3, 12), (4, 5), (5, 13)]
 
 
 def test_running_totals_carry_across_slices(skewed):

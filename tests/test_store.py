@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import frame, rows, settings, values
 from tidystar.models.audit import AUDIT_MODEL, FILES
@@ -111,3 +112,12 @@ def test_database_tables_get_their_declared_widths_and_are_read_in_key_ranges():
     assert "createTableColumnTypes" not in jdbc.write_options(ITEMS)
     ranges = jdbc.read_options(FILES, 5, 9, connections=2)
     assert [ranges[key] for key in ("partitionColumn", "lowerBound", "upperBound")] == ["file_id", "5", "10"]
+
+
+def test_a_model_is_exported_parents_first(store, monkeypatch):
+    # No database is contacted: the address is made up, and the writes are only recorded.
+    writes = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: writes.append(options))
+    jdbc.export_model(store.snapshot(), AUDIT_MODEL, {"url": "jdbc:example:audit"})
+    assert [write["dbtable"] for write in writes] == [table.name for table in AUDIT_MODEL.tables]
+    assert {(write["format"], write["mode"]) for write in writes} == {("jdbc", "append")}

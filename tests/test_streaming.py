@@ -129,7 +129,7 @@ def test_the_streamed_star_has_every_answer_and_dense_ids(spark, sample_dir, db)
         assert ids == list(range(1, facts.select(member).distinct().count() + 1))
 
 
-def test_each_meter_file_is_audited_once_and_a_bad_one_stops_nothing(store, tmp_path):
+def test_each_meter_file_is_audited_once_and_a_bad_one_stops_nothing(spark, store, tmp_path):
     header = ",".join(METER_INVENTORY.columns)
     waves = [
         {"good one+.csv": f"\ufeff{header}\n1,2024-01-01,7,,,M\n  \n2,2024-01-01\n", "header.csv": header},
@@ -143,7 +143,7 @@ def test_each_meter_file_is_audited_once_and_a_bad_one_stops_nothing(store, tmp_
         deliveries.watch_meter_files(str(tmp_path / "raw"), str(tmp_path / "clean"), store).awaitTermination()
         forget_last_commit(tmp_path)
 
-    clean = deliveries.read_clean_meters(store, str(tmp_path / "clean"))
+    clean = deliveries.read_clean_meters(spark, str(tmp_path / "clean"))
     assert rows(clean, "row_id", "active_meter_flag_desc") == [(1, "Active"), (2, None), (6, None)]
     runs = store.read(RUNS).join(store.read(FILES), "file_id")
     audited = rows(runs, "file_name", "run_status", "initial_count_of_records", "count_of_processed_records")

@@ -14,9 +14,9 @@ def record_hash(names: Sequence[str], seed: int = 0) -> Column:
     return F.expr(f"xxhash64({seed}, {parts})")
 
 
-def record_fingerprint(names: Sequence[str]) -> Column:
+def record_fingerprint(names: Sequence[str]) -> tuple[Column, Column]:
     """A fast 128-bit hash for counting records: among 10^12 of them, a clash has a chance of about 10^-15."""
-    return F.struct(record_hash(names, 1).alias("high"), record_hash(names, 2).alias("low"))
+    return record_hash(names, 1), record_hash(names, 2)
 
 
 def comparable_text_sql(name: str, data_type: str) -> str:

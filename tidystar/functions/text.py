@@ -71,4 +71,4 @@ def any_filled(names: Iterable[str]) -> Column:
 def labels_where(conditions: dict[str, str]) -> Column:
     """The labels whose SQL condition holds, sorted and joined by commas; null if none does."""
     parts = ", ".join(f"if({conditions[label]}, {literal(label)}, NULL)" for label in sorted(conditions))
-    return F.expr(f"nullif(concat_ws(',', {parts}), '')")
+    return F.expr(f"nullif(concat_ws(',', {parts or 'NULL'}), '')")

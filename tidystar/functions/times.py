@@ -1,5 +1,7 @@
 """Dates and zone-less timestamps. Nothing here depends on the session's time zone."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ _US_DATE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 _CLOCK_TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
+def moment(time: datetime) -> Column:
+    """A zone-less time as a column. ``F.lit`` would give it a zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")
+
+
 def _iso_date_sql(name: str) -> str:
     text = quoted(name)
     reordered = f"concat_ws('-', substr({text}, 7, 4), substr({text}, 1, 2), substr({text}, 4, 2))"

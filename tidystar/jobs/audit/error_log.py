@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tidystar.functions.json_text import json_members, json_string, record_json
 from tidystar.models.audit import COLUMN_ERRORS, MESSAGES, RECORD_ERRORS, RUNS
-from tidystar.operators.dimensions import attach_name_ids, create_missing_names
 from tidystar.operators.columns import with_column_once
+from tidystar.operators.dimensions import attach_name_ids, create_missing_names
 from tidystar.operators.joins import lookup
 from tidystar.operators.ordering import number_rows
 from tidystar.operators.ranking import top_per_key
@@ -67,12 +67,12 @@ def trace_errors(
 
     Errors without a record or a run come from unfinished runs and are left out. The other links may dangle.
     """
-    runs = lookup(runs.select("processing_file_id", "process_start_time", "file_id"), files, "file_id", spread_by="processing_file_id")
+    runs = lookup(runs, files, "file_id", spread_by="processing_file_id")
     runs = lookup(runs, categories.drop("schema_text"), "file_category_id", spread_by="processing_file_id")
-    origins = materialize(runs.drop("file_id", "file_category_id"))
-    records = lookup(record_errors.drop("record_text"), origins, "processing_file_id", how="inner", spread_by="record_id")
+    origins = materialize(runs.select("processing_file_id", "process_start_time", "file_name", "file_category_name"))
+    records = lookup(record_errors, origins, "processing_file_id", how="inner", spread_by="record_id")
     errors = lookup(column_errors.distinct(), messages, "error_id", spread_by="record_id")
-    return errors.join(records, "record_id")
+    return errors.join(records.drop("record_text"), "record_id")
 
 
 def rank_bad_values(column_errors: DataFrame, record_errors: DataFrame, top: int = 3) -> DataFrame:
@@ -85,5 +85,6 @@ def rank_bad_values(column_errors: DataFrame, record_errors: DataFrame, top: int
         .groupBy("column_name", "error_code", "bad_value")
         .agg(F.count("*").alias("record_count"))
     )
-    ranked = top_per_key(counts, ["column_name", "error_code"], [F.desc("record_count"), "bad_value"], top, "value_rank")
+    most_frequent_first = [F.desc("record_count"), "bad_value"]
+    ranked = top_per_key(counts, ["column_name", "error_code"], most_frequent_first, top, "value_rank")
     return ranked.select("column_name", "error_code", "value_rank", "bad_value", "record_count")

@@ -28,7 +28,11 @@ def paths_to_retry(files: DataFrame, runs: DataFrame) -> DataFrame:
         F.expr("bool_or(count_of_processed_records > 0)").alias("wrote"),
         F.expr("bool_or(initial_count_of_records > 0)").alias("read"),
     )
-    reason = "CASE WHEN wrote THEN NULL WHEN read THEN 'nothing_written' WHEN NOT read THEN 'nothing_read' ELSE 'no_run' END"
+    reason = """CASE
+        WHEN wrote THEN NULL
+        WHEN read THEN 'nothing_written'
+        WHEN NOT read THEN 'nothing_read'
+        ELSE 'no_run' END"""
     failing = materialize(
         files.join(outcomes, "file_id", "left")
         .groupBy("file_name")
@@ -87,10 +91,11 @@ def daily_volumes(runs: DataFrame, files: DataFrame, categories: DataFrame) -> D
         F.sum("bytes").alias("bytes_read"),
         F.max("seconds").alias("max_seconds"),
     )
-    medians = exact_medians(dated, keys, "seconds", "processing_file_id", "median_seconds").toDF("category", "day", "median_seconds")
+    medians = exact_medians(dated, keys, "seconds", "processing_file_id", "median_seconds")
+    medians = medians.withColumnsRenamed({"file_category_id": "category", "run_date": "day"})
     report = totals.join(medians, F.expr("file_category_id <=> category AND run_date = day"), "left")
     return lookup(report, categories.drop("schema_text"), "file_category_id", spread_by="run_date").select(
-        *keys, "file_category_name", *totals.columns[2:-1], "median_seconds", "max_seconds"
+        *keys, "file_category_name", *totals.drop(*keys, "max_seconds").columns, "median_seconds", "max_seconds"
     )
 
 
@@ -161,5 +166,6 @@ def run_slowdowns(runs: DataFrame, files: DataFrame) -> DataFrame:
     return (
         lookup(samples, materialize(lines), "file_category_id", how="inner", spread_by="processing_file_id")
         .withColumn("expected_seconds", F.expr("exp(mean_log_seconds + slope * (log_size - mean_log_size))"))
-        .selectExpr(*samples.columns[:3], "expected_seconds", "run_seconds / expected_seconds AS slowdown")
+        .withColumn("slowdown", F.col("run_seconds") / F.col("expected_seconds"))
+        .select("processing_file_id", "file_category_id", "run_seconds", "expected_seconds", "slowdown")
     )

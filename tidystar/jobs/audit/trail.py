@@ -6,10 +6,11 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidystar.functions.text import literal, name_key_sql
+from tidystar.functions.times import moment
 from tidystar.models.audit import CATEGORIES, FILES, READ_FAILED, RECORD_ERRORS, RUNS, SUCCEEDED
 from tidystar.operators.columns import conform
 from tidystar.operators.dimensions import attach_name_ids, create_missing_names
@@ -28,9 +29,9 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def moment(time: datetime) -> Column:
-    """A clock reading as a zone-less timestamp column."""
-    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")
+def stamped(runs: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Give runs that were processed together their common start and end."""
+    return runs.withColumns({"process_start_time": moment(start), "process_end_time": moment(end)})
 
 
 @dataclass
@@ -82,11 +83,13 @@ def record_run(tx: Transaction, run: Run) -> None:
 
 
 @contextmanager
-def audited(store: TableStore, file_name: str, category: str, clock: Clock = utc_now) -> Iterator[Run]:
+def audited(
+    store: TableStore, file_name: str, category: str, clock: Clock = utc_now, only_failure: bool = False
+) -> Iterator[Run]:
     """Record the enclosed work as a run, whether it succeeds or raises.
 
     A failed run is recorded with the counts it reached, and then its own error goes on, even if the recording
-    fails as well.
+    fails as well. ``only_failure`` is for work that records its own runs when it succeeds.
     """
     start = clock()
     run = Run(category, file_name, time_of_arrival=start, process_start_time=start)
@@ -105,8 +108,9 @@ def audited(store: TableStore, file_name: str, category: str, clock: Clock = utc
         except Exception:
             logger.exception("the failed run over %s could not be audited", file_name)
         raise
-    run.run_status = SUCCEEDED
-    record()
+    if not only_failure:
+        run.run_status = SUCCEEDED
+        record()
 
 
 def register_files(tx: Transaction, arrivals: DataFrame, order_by: str) -> DataFrame:

@@ -6,13 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidystar.jobs.audit.trail import moment
+from tidystar.functions.times import moment
 from tidystar.models.audit import AUDIT_MODEL, COLUMN_ERRORS, FILES, RECORD_ERRORS, RUNS
 from tidystar.models.spec import Table
 from tidystar.operators.columns import union_all
 from tidystar.operators.deletes import deletion_report
 from tidystar.plans.concurrency import together
-from tidystar.plans.workspace import materialize
 from tidystar.sources.store import Snapshot, TableStore
 
 
@@ -21,31 +20,29 @@ def import_trail(store: TableStore, trail: Mapping[Table, DataFrame], appends: i
 
     The tables are committed level by level, parents before children, so a stop never leaves new orphans.
     """
+
+    def share(table: Table, part: int) -> DataFrame:
+        return trail[table].where(F.pmod(F.xxhash64(table.primary_key[0]), appends) == part)
+
     with store.transaction() as tx:
         for table in AUDIT_MODEL.tables:
             tx.create(table)
     for level in AUDIT_MODEL.levels():
         for part in range(appends):
             with store.transaction() as tx:
-                share = f"pmod(xxhash64({{}}), {appends}) = {part}"
-                tx.append_all({table: trail[table].where(share.format(table.primary_key[0])) for table in level})
+                tx.append_all({table: share(table, part) for table in level})
 
 
 def trail_summary(stored: Snapshot) -> DataFrame:
     """Each audit table's rows, different ids and latest id, from which new ids continue."""
-    ids = []
-    for table in AUDIT_MODEL.tables:
-        name = f"'{table.name}' AS table_name"
-        listed_even_if_empty = stored.spark.range(1, numPartitions=1).selectExpr(name, "bigint(NULL) AS id", "0 AS rows")
-        ids += [stored.read(table).selectExpr(name, f"{table.primary_key[0]} AS id", "1 AS rows"), listed_even_if_empty]
-    return (
-        union_all(ids)
-        .groupBy("table_name")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.count_distinct("id").alias("distinct_ids"),
-            F.expr("coalesce(max(id), 0)").alias("latest_id"),
+    return union_all(
+        stored.read(table).selectExpr(
+            f"'{table.name}' AS table_name",
+            "count(*) AS row_count",
+            f"count(DISTINCT {table.primary_key[0]}) AS distinct_ids",
+            f"coalesce(max({table.primary_key[0]}), 0) AS latest_id",
         )
+        for table in AUDIT_MODEL.tables
     )
 
 
@@ -60,9 +57,10 @@ def purge_runs(store: TableStore, before: datetime) -> DataFrame:
         runs = tx.read(RUNS).withColumn("is_old", F.col("process_start_time") < moment(before))
         old_runs = runs.where("is_old").select("processing_file_id")
         old_files = runs.groupBy("file_id").agg(F.bool_and("is_old").alias("is_old")).where("is_old").drop("is_old")
-
-        def purge_errors() -> None:
-            tx.delete(COLUMN_ERRORS, materialize(tx.delete(RECORD_ERRORS, old_runs).select("record_id")))
-
-        together(tx.spark, purge_errors, lambda: tx.delete(RUNS, old_runs), lambda: tx.delete(FILES, materialize(old_files)))
+        together(
+            tx.spark,
+            lambda: tx.delete(COLUMN_ERRORS, tx.delete(RECORD_ERRORS, old_runs).select("record_id")),
+            lambda: tx.delete(RUNS, old_runs),
+            lambda: tx.delete(FILES, old_files),
+        )
     return deletion_report(earlier, store.snapshot(), (FILES, RUNS, RECORD_ERRORS, COLUMN_ERRORS))

@@ -33,40 +33,38 @@ def _majority(votes: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _predictions(reports: DataFrame) -> DataFrame:
-    """The predicted category and its confidence for each different lower-case description, ``text``."""
-    seen = materialize(reports.groupBy("text", "category").agg(F.count("*").alias("rows")))
-    votes = seen.where("category IS NOT NULL")
+def _best_word_clues(seen: DataFrame) -> DataFrame:
+    """For each ``text_id``, the ``by_words`` confidence and category of its most reliable word.
+
+    Every description also gets the empty word. That points at the most common category, as the last resort.
+    """
     words = r"explode(array_distinct(array_append(regexp_extract_all(text, r'\p{L}+', 0), ''))) AS word"
+    mentions = seen.selectExpr("text_id", "category", "rows", words)
+    clues = materialize(_majority(mentions.where("category IS NOT NULL"), "word"))
+    clue = "struct(if(word = '', 0D, confidence) AS confidence, category)"
+    found = lookup(mentions.select("text_id", "word"), clues, "word", how="inner", spread_by="text_id")
+    return found.groupBy("text_id").agg(F.expr(f"max({clue})").alias("by_words"))
 
-    # The empty word is in every description. It points at the most common category and is the last resort.
-    word_clues = materialize(_majority(votes.selectExpr("category", "rows", words), "word"))
-    mentions = seen.select("text").distinct().selectExpr("unhex(md5(text)) AS text_id", words)
-    by_words = (
-        lookup(mentions, word_clues, "word", spread_by="text_id")
-        .groupBy("text_id")
-        .agg(F.expr("max(struct(if(word = '', 0 * confidence, confidence) AS confidence, category))").alias("by_words"))
-    )
-    by_text = _majority(votes, "text").selectExpr("text", "hits", "struct(confidence, category) AS by_text")
-    guesses = materialize(
-        seen.selectExpr("text", "unhex(md5(text)) AS text_id")
-        .distinct()
-        .join(by_words, "text_id")
-        .join(by_text, "text", "left")
-        .selectExpr("text", "hits", "greatest(by_text, by_words) AS best", "coalesce(by_text, by_words) AS literal")
-    )
 
-    agreeing = votes.join(guesses.selectExpr("text", "best.category"), ["text", "category"], "semi")
-    balance = agreeing.selectExpr("double(rows)").union(guesses.selectExpr(f"-{MIN_AGREEMENT}D * hits"))
-    words_can_overrule = (balance.groupBy().sum().first()[0] or 0) >= 0
-    chosen = "best" if words_can_overrule else "literal"
-    return guesses.selectExpr("text", f"{chosen}.category AS predicted_category", f"{chosen}.confidence")
+def _predictions(reports: DataFrame) -> DataFrame:
+    """The predicted category and its confidence for each ``text_id``; no rows if there is nothing to learn from."""
+    seen = materialize(reports.groupBy("text_id", "text", "category").agg(F.count("*").alias("rows")))
+    votes = seen.where("category IS NOT NULL")
+    by_text = _majority(votes, "text_id").selectExpr("text_id", "hits", "struct(confidence, category) AS by_text")
+    guesses = materialize(_best_word_clues(seen).join(by_text, "text_id", "left"))
+
+    best, own_first = F.greatest("by_text", "by_words"), F.coalesce("by_text", "by_words")
+    scored = guesses.withColumn("category", best.category).join(votes, ["text_id", "category"], "left")
+    explained, explainable = scored.agg(F.sum("rows"), F.sum("hits")).first()
+    chosen = best if (explained or 0) >= MIN_AGREEMENT * (explainable or 0) else own_first
+    return guesses.select("text_id", chosen.category.alias("predicted_category"), chosen.confidence.alias("confidence"))
 
 
 def fill_categories(reports: DataFrame) -> DataFrame:
     """For reports with a description, add ``predicted_category``, its ``confidence`` and ``filled_category``."""
     described = reports.where("description IS NOT NULL").withColumn("text", F.lower("description"))
-    predicted = lookup(described, _predictions(described), "text", spread_by="row_id").drop("text")
+    described = described.withColumn("text_id", F.unhex(F.md5("text")))
+    predicted = lookup(described.drop("text"), _predictions(described), "text_id", spread_by="row_id").drop("text_id")
     return predicted.withColumns(
         {"filled_category": F.coalesce("category", "predicted_category"), "was_filled": F.isnull("category")}
     )

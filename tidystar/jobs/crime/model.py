@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidystar.functions.geo import point_wkt
@@ -13,7 +13,7 @@ from tidystar.models.crime import CRIME_INCIDENTS, CRIME_MODEL, INCIDENT, LOCATI
 from tidystar.models.spec import ARRIVAL_ORDER, Field, id_field, quarantine_of
 from tidystar.operators import rules
 from tidystar.operators.constraints import verify_keys
-from tidystar.operators.dimensions import derive_dimension, new_members
+from tidystar.operators.dimensions import derive_dimension, grow_dimension
 from tidystar.operators.increments import apply_batches, fold_versions
 from tidystar.operators.joins import lookup
 from tidystar.operators.ordering import fill_ids, number_rows
@@ -35,6 +35,7 @@ MERGED_INCIDENT = replace(
         Field("last_batch", "date"),
         id_field("last_row_id"),
     ),
+    unique=("incident_num", "incident_key"),
 )
 
 WIDTH_RULES = rules.width_rules(CRIME_INCIDENTS.fields)
@@ -45,9 +46,13 @@ TIME_RULES = tuple(
 )
 
 
+def _point() -> Column:
+    return point_wkt("latitude", "longitude")
+
+
 def with_point(locations: DataFrame) -> DataFrame:
     """Add ``location_wkt``."""
-    return locations.withColumn("location_wkt", point_wkt("latitude", "longitude"))
+    return locations.withColumn("location_wkt", _point())
 
 
 def as_incidents(reports: DataFrame, locations: DataFrame) -> DataFrame:
@@ -90,6 +95,25 @@ def incidents_with_locations(stored: Snapshot) -> DataFrame:
     return lookup(stored.read(INCIDENT), stored.read(LOCATION), "location_id", spread_by="incident_id")
 
 
+def _combine(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row per incident from its stored row and its new reports. New incidents have no id, but their arrival."""
+    # The least identity wins: that of the stored row, which has no arrival, or else that of the first report.
+    stored = stored.selectExpr(
+        "*", "struct(date(NULL) AS batch_date, bigint(NULL) AS row_id, incident_id, incident_num) AS identity"
+    ).drop("incident_id", "incident_num")
+    reports = reports.selectExpr(
+        "*",
+        "struct(batch_date, row_id, bigint(NULL) AS incident_id, incident_num) AS identity",
+        "1L AS row_count",
+        "batch_date AS last_batch",
+        "row_id AS last_row_id",
+    )
+    versions = stored.union(reports.select(*stored.columns))
+    summaries = {"identity": F.min, "row_count": F.sum}
+    merged = fold_versions(versions, "incident_key", ["last_batch", "last_row_id"], summaries)
+    return merged.select("*", "identity.*").drop("identity")
+
+
 def _merge(tx: Transaction, reports: DataFrame) -> None:
     accepted, rejected = rules.split_rows(reports, [rules.not_null("incident_num")])
     accepted = accepted.withColumn("incident_key", name_key("incident_num"))
@@ -97,27 +121,12 @@ def _merge(tx: Transaction, reports: DataFrame) -> None:
     followed_up, *_ = together(
         tx.spark,
         lambda: tx.delete(MERGED_INCIDENT, accepted.select("incident_key").distinct()),
-        lambda: tx.append(LOCATION, with_point(new_members(tx, LOCATION, accepted, LOCATION_KEY, ARRIVAL_ORDER))),
+        lambda: grow_dimension(tx, LOCATION, accepted, LOCATION_KEY, ARRIVAL_ORDER, location_wkt=_point()),
         lambda: tx.append(QUARANTINE, rejected),
     )
-
-    # The least identity wins: a stored incident's, which has no arrival, or else that of the first report.
-    details = [name for name in INCIDENT.columns if name not in ("incident_id", "incident_num")]
-    stored = followed_up.selectExpr(
-        "*", "struct(date(NULL) AS batch_date, bigint(NULL) AS row_id, incident_id, incident_num) AS identity"
-    ).drop("incident_id", "incident_num")
-    incoming = as_incidents(accepted, tx.read(LOCATION)).selectExpr(
-        "incident_key",
-        *details,
-        "1L AS row_count",
-        "batch_date AS last_batch",
-        "row_id AS last_row_id",
-        "struct(batch_date, row_id, bigint(NULL) AS incident_id, incident_num) AS identity",
-    )
-    summaries = {"identity": F.min, "row_count": F.sum}
-    merged = fold_versions(stored.unionByName(incoming), "incident_key", ["last_batch", "last_row_id"], summaries)
-    numbered = fill_ids(merged.select("*", "identity.*").drop("identity"), "incident_id", ARRIVAL_ORDER, latest_id)
-    tx.append(MERGED_INCIDENT, numbered.select(*MERGED_INCIDENT.columns))
+    merged = _combine(followed_up, as_incidents(accepted, tx.read(LOCATION)))
+    numbered = fill_ids(merged, "incident_id", ARRIVAL_ORDER, after=latest_id)
+    tx.append(MERGED_INCIDENT, numbered.drop(*ARRIVAL_ORDER))
 
 
 def merge_reports(store: TableStore, reports: DataFrame, increments: int = 1) -> None:

@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidystar.functions import geo
-from tidystar.functions.text import literals, present_sql
-from tidystar.models.crime import LOCATION_KEY
+from tidystar.functions.text import literals, loose_key, present, present_sql
+from tidystar.models.crime import INCIDENT, LOCATION, LOCATION_KEY
 from tidystar.operators.columns import with_column_once
 from tidystar.operators.components import connected_components
 from tidystar.operators.joins import lookup
-from tidystar.plans.sizing import use_all_cores
+from tidystar.operators.ordering import number_rows
 from tidystar.plans.workspace import materialize
+from tidystar.sources.store import TableStore
 
 NEAR_M = 30.0
 MAX_EDITS = 2
@@ -43,80 +44,94 @@ def standard_address(name: str) -> Column:
 
 
 def _repaired_position() -> Column:
-    """The location's position. Coordinates that are only possible the other way round are swapped back."""
+    """The location's position. Coordinates that are only possible when swapped are swapped back."""
     return F.when(geo.is_usable("latitude", "longitude"), geo.position("latitude", "longitude")).when(
         geo.is_usable("longitude", "latitude"), geo.position("longitude", "latitude")
     )
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """Each member once per block that it belongs to. It ``seeks`` a partner there, or only offers itself."""
-    # Leaving a word out of a hash that is the xor of all words takes one step, however long the address is.
-    hashes = "transform(split(standard, ' '), (word, index) -> (xxhash64(word, index) AS hash, word RLIKE '[0-9]' AS fixed))"
-    members = with_column_once(members, "words", F.expr(hashes))
-    members = with_column_once(members, "whole", F.expr("reduce(words, 0L, (sum, word) -> sum ^ word.hash)"))
-    cells = F.when(F.col("point").isNotNull(), geo.cells_within("point", _CELL_EDGE_M, NEAR_M / 2))
-    members = with_column_once(members, "cells", cells)
-    variants = "array_append(transform(filter(words, word -> NOT word.fixed), word -> whole ^ word.hash), whole)"
-    nearby = f"flatten(transform({variants}, variant -> transform(cells, cell -> (xxhash64(variant, cell) AS block, true AS seeks))))"
-    same_address = "if(standard IS NULL, array(), array((xxhash64(standard) AS block, point IS NULL AS seeks)))"
-    same_point = "if(point IS NULL, array(), array((xxhash64(point) AS block, standard IS NULL AS seeks)))"
-    blocks = f"coalesce({nearby}, array()) || {same_address} || {same_point}"
-    return members.selectExpr("location_id", "merit", "standard", "point", "pd_district", f"inline({blocks})")
-
-
-def _links(members: DataFrame) -> DataFrame:
-    blocks = materialize(_blocks(members))
-    anchors = materialize(
-        blocks.groupBy("block")
-        .agg(
-            F.expr("max(struct(merit, location_id, standard, point, pd_district))").alias("anchor"),
-            F.expr("count(*) > 1 AND bool_or(seeks)").alias("is_sought"),
-        )
-        .where("is_sought")
+def _ranked_members(locations: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The locations in comparable form, with a ``rank`` that is lowest for the most complete and then busiest."""
+    usage = incidents.groupBy("location_id").agg(F.count("*").alias("uses"))
+    members = locations.join(usage, "location_id", "left").select(
+        "location_id",
+        "uses",
+        standard_address("address").alias("standard"),
+        _repaired_position().alias("point"),
+        loose_key("pd_district").alias("district"),
+        present("address").isNotNull().alias("has_address"),
+        geo.is_usable("latitude", "longitude").alias("has_point"),
+        F.isnotnull("pd_district").alias("has_district"),
+        F.length(F.trim("address")).alias("spelt_out"),
     )
-    edits = f"levenshtein(standard, anchor.standard, {MAX_EDITS})"
-    misspelt = f"{edits} BETWEEN 0 AND length(anchor.standard) div 8"
-    shortened = (
-        "forall(zip_with(split(standard, ' '), split(anchor.standard, ' '),"
-        " (a, b) -> a = b OR least(length(a), length(b)) > 2 AND (startswith(a, b) OR startswith(b, a))), same -> same)"
+    merits = ("has_address", "has_point", "has_district", "uses", "spelt_out")
+    return number_rows(members, [*map(F.desc, merits), "location_id"], "rank").drop(*merits)
+
+
+def _neighbourhood_blocks(members: DataFrame) -> DataFrame:
+    """A block per map cell around a member and per form of its address: whole, or with one word left out.
+
+    An address's hash is the xor of its words' hashes, so leaving a word out is one step however long it is.
+    Words with a digit are never left out.
+    """
+    word = "(word, place) -> struct(xxhash64(word, place) AS hash, word RLIKE '[0-9]' AS is_number)"
+    hashed = with_column_once(members, "words", F.expr(f"transform(split(standard, ' '), {word})"))
+    hashed = with_column_once(hashed, "whole", F.expr("reduce(words, 0L, (so_far, word) -> so_far ^ word.hash)"))
+    forms = "array_append(transform(filter(words, word -> NOT word.is_number), word -> whole ^ word.hash), whole)"
+    return (
+        hashed.withColumn("cell", F.explode(geo.cells_within("point", _CELL_EDGE_M, NEAR_M / 2)))
+        .selectExpr("rank", "cell", f"explode({forms}) AS form")
+        .selectExpr("rank", "xxhash64(cell, form) AS block", "true AS seeks")
     )
-    is_same_place = (
-        F.when(F.isnull("standard"), F.expr("point = anchor.point"))
-        .when(F.isnull("point"), F.expr("standard = anchor.standard AND coalesce(pd_district = anchor.pd_district, true)"))
-        .otherwise((geo.distance_m("point", "anchor.point") <= NEAR_M) & F.expr(f"{misspelt} OR {shortened}"))
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Each ``rank`` that seeks a partner in a block, with the block's lowest rank as its ``anchor_rank``."""
+    addressed, placed = members.where("standard IS NOT NULL"), members.where("point IS NOT NULL")
+    blocks = materialize(
+        _neighbourhood_blocks(placed.where("standard IS NOT NULL"))
+        .union(addressed.selectExpr("rank", "xxhash64(standard) AS block", "point IS NULL AS seeks"))
+        .union(placed.selectExpr("rank", "xxhash64(point) AS block", "standard IS NULL AS seeks"))
     )
+    anchors = blocks.groupBy("block").agg(F.min("rank").alias("anchor_rank"), F.count("*").alias("size"))
+    met = lookup(blocks.where("seeks"), anchors.where("size > 1"), "block", how="inner", spread_by="rank")
+    return materialize(met.where("rank != anchor_rank").select("rank", "anchor_rank").distinct())
+
+
+def _is_same_place() -> Column:
+    """Whether a member and its ``anchor`` are one place. An eighth of an address may be misspelt, at most."""
+    misspelt = f"levenshtein(standard, anchor.standard, {MAX_EDITS}) BETWEEN 0 AND length(anchor.standard) div 8"
+    same_word = "(a, b) -> a = b OR least(length(a), length(b)) > 2 AND (startswith(a, b) OR startswith(b, a))"
+    shortened = f"forall(zip_with(split(standard, ' '), split(anchor.standard, ' '), {same_word}), same -> same)"
+    same_address = "standard = anchor.standard AND coalesce(district = anchor.district, true)"
     return (
-        lookup(blocks.where("seeks"), anchors, "block", how="inner", spread_by="location_id")
-        .where("location_id != anchor.location_id")
-        .where(is_same_place)
-        .selectExpr("location_id AS a", "anchor.location_id AS b")
-        .distinct()
+        F.when(F.isnull("standard"), F.expr("point = anchor.point"))
+        .when(F.isnull("point"), F.expr(same_address))
+        .otherwise((geo.distance_m("point", "anchor.point") <= NEAR_M) & F.expr(f"{misspelt} OR {shortened}"))
     )
 
 
 def find_survivors(locations: DataFrame, incidents: DataFrame) -> DataFrame:
     """The ``survivor_id`` of each location that gives way: its place's most complete and then busiest member."""
-    usage = incidents.groupBy("location_id").agg(F.count("*").alias("uses"))
-    described = use_all_cores(locations).join(usage, "location_id", "left").withColumns(
-        {"standard": standard_address("address"), "point": _repaired_position()}
-    )
-    merit = F.struct(
-        F.isnotnull("standard").alias("has_address"),
-        geo.is_usable("latitude", "longitude").alias("has_point"),
-        F.isnotnull("pd_district").alias("has_district"),
-        "uses",
-        F.expr("length(trim(address))").alias("spelt_out"),
-        (-F.col("location_id")).alias("age"),
-    )
-    district = F.upper(F.trim("pd_district")).alias("pd_district")
-    members = materialize(described.select("location_id", "standard", "point", district, merit.alias("merit")))
-    groups = connected_components(_links(members)).withColumnRenamed("node", "location_id")
-    survivors = (
-        groups.join(members, "location_id").groupBy("component").agg(F.max_by("location_id", "merit").alias("survivor_id"))
-    )
-    merged = lookup(groups, materialize(survivors), "component", spread_by="location_id")
-    return materialize(merged.where("location_id != survivor_id").drop("component"))
+    members = _ranked_members(locations, incidents)
+    anchors = members.selectExpr("rank AS anchor_rank", "struct(standard, point, district) AS anchor")
+    pairs = lookup(_candidates(members), anchors, "anchor_rank", how="inner", spread_by="rank").join(members, "rank")
+    links = materialize(pairs.where(_is_same_place()).selectExpr("rank AS a", "anchor_rank AS b"))
+    groups = connected_components(links).withColumnRenamed("node", "rank").join(members, "rank")
+    survivors = groups.groupBy("component").agg(F.min_by("location_id", "rank").alias("survivor_id"))
+    merged = lookup(groups, survivors, "component", spread_by="location_id")
+    return materialize(merged.where("location_id != survivor_id").select("location_id", "survivor_id"))
+
+
+def merge_stored_locations(store: TableStore) -> None:
+    """Merge a stored crime model's locations: in one commit, incidents are repointed and the variants deleted."""
+    with store.transaction() as tx:
+        incident = tx.declaration(INCIDENT.name)
+        survivors = find_survivors(tx.read(LOCATION), tx.read(incident))
+        variants = survivors.select("location_id")
+        moved = lookup(tx.delete(incident, variants), survivors, "location_id", spread_by="incident_id")
+        tx.append(incident, moved.withColumn("location_id", F.col("survivor_id")).drop("survivor_id"))
+        tx.delete(LOCATION, variants)
 
 
 def merge_locations(locations: DataFrame, incidents: DataFrame, incident_key: str) -> DataFrame:

@@ -50,6 +50,11 @@ def crime_top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_locations(_reports(spark, data_dir))
 
 
+def crime_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months it takes until each month's incidents are all known."""
+    return reports.reporting_delays(_reports(spark, data_dir))
+
+
 def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few addresses that dominate the feed, such as a station's default address."""
     return reports.frequent_addresses(_reports(spark, data_dir))

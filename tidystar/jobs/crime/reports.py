@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidystar.functions.text import name_key
 from tidystar.functions.times import us_date_sql
-from tidystar.operators.ranking import latest_per_key, top_per_key
+from tidystar.models.spec import ARRIVAL_ORDER
+from tidystar.operators.ranking import first_per_key, latest_per_key, top_per_key
 from tidystar.plans.workspace import materialize
 
 
@@ -16,12 +17,15 @@ def current_incidents(reports: DataFrame) -> DataFrame:
     return latest_per_key(reports.where("incident_num IS NOT NULL"), [name_key("incident_num")], ["row_id"])
 
 
+def _month_start() -> Column:
+    return F.expr(f"trunc({us_date_sql('incident_date')}, 'month')").alias("month_start")
+
+
 def district_months(reports: DataFrame) -> DataFrame:
     """Incidents, settled cases and different locations per district, category and month, with the change."""
-    month_start = F.expr(f"trunc({us_date_sql('incident_date')}, 'month')").alias("month_start")
     months = (
         current_incidents(reports)
-        .groupBy("pd_district", "category", month_start)
+        .groupBy("pd_district", "category", _month_start())
         .agg(
             F.count("*").alias("incidents"),
             F.expr("count_if(resolution != 'OPEN')").alias("settled"),
@@ -52,9 +56,29 @@ def top_locations(reports: DataFrame, top: int = 10) -> DataFrame:
     )
     districts = locations.groupBy("pd_district").agg(F.sum("incidents").alias("district_incidents"))
     ranked = top_per_key(locations, ["pd_district"], [F.desc("incidents"), "first_row"], top, "location_rank")
-    return ranked.join(districts, "pd_district").selectExpr(
-        "pd_district", "location_rank", *place, "incidents", "incidents / district_incidents AS district_share", "top_category"
+    share = (F.col("incidents") / F.col("district_incidents")).alias("district_share")
+    return ranked.join(districts, "pd_district").select(
+        "pd_district", "location_rank", *place, "incidents", share, "top_category"
+    )
+
+
+def reporting_delays(reports: DataFrame) -> DataFrame:
+    """Per month of occurrence, the incidents by the months that passed until their first report was delivered.
+
+    ``share_known`` is the share of the month's incidents that had arrived by then, which tells how long a
+    month's figures keep changing.
+    """
+    numbered = reports.where("incident_num IS NOT NULL")
+    delays = (
+        first_per_key(numbered, [name_key("incident_num")], ARRIVAL_ORDER)
+        .select("batch_date", _month_start())
+        .dropna()
+        .groupBy("month_start", F.expr("int(months_between(trunc(batch_date, 'month'), month_start)) AS months_late"))
+        .agg(F.count("*").alias("incidents"))
     )
+    month = Window.partitionBy("month_start")
+    known = F.sum("incidents").over(month.orderBy("months_late"))
+    return delays.withColumn("share_known", known / F.sum("incidents").over(month))
 
 
 def frequent_addresses(reports: DataFrame, share: float = 0.001) -> DataFrame:

@@ -10,6 +10,8 @@ INCIDENTS = f"""incidents AS (
 
 INCIDENT_TIME = as_time("incident_date || '@' || incident_time", "%m/%d/%Y@%H:%M")
 
+_MONTH = f"date_trunc('month', {as_time('incident_date', '%m/%d/%Y')})::DATE"
+
 _LOCATION = "address, pd_district, latitude, longitude"
 
 CUSTOM_TRANSFORM_RUN = f"SELECT * FROM {blanked('crime_incidents')}"
@@ -39,7 +41,7 @@ FROM located GROUP BY {folded('located.incident_num')}"""
 CRIME_DISTRICT_MONTH_REPORT = f"""
 WITH {INCIDENTS},
 months AS (
-    SELECT pd_district, category, date_trunc('month', {as_time('incident_date', '%m/%d/%Y')})::DATE AS month_start,
+    SELECT pd_district, category, {_MONTH} AS month_start,
         count(*) AS incidents, count(*) FILTER (resolution != 'OPEN') AS settled,
         count(DISTINCT (address, latitude, longitude)) AS locations
     FROM incidents WHERE month_start IS NOT NULL GROUP BY ALL)
@@ -59,3 +61,14 @@ SELECT pd_district,
     address, latitude, longitude, incidents,
     incidents / sum(incidents) OVER (PARTITION BY pd_district) AS district_share, top_category
 FROM locations QUALIFY location_rank <= 10"""
+
+CRIME_REPORTING_DELAY = f"""
+WITH first_reports AS (
+    SELECT batch_date, {_MONTH} AS month_start FROM crime_incidents WHERE incident_num IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {folded('incident_num')} ORDER BY batch_date, row_id) = 1),
+delays AS (
+    SELECT month_start, date_diff('month', month_start, batch_date)::INT AS months_late, count(*) AS incidents
+    FROM first_reports WHERE month_start IS NOT NULL GROUP BY month_start, months_late)
+SELECT *, sum(incidents) OVER (PARTITION BY month_start ORDER BY months_late)
+    / sum(incidents) OVER (PARTITION BY month_start) AS share_known
+FROM delays"""

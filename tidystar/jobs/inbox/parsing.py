@@ -59,7 +59,8 @@ def data_records(files: DataFrame, keep: Sequence[str], keep_empty_files: bool =
     cuts = f"transform({starts}, start -> struct(start, slice(records, start + 1, {RECORDS_PER_PIECE})))"
     pieces = files.where("readable").selectExpr(*keep, f"inline({cuts}) AS (first_no, piece)")
     explode = "posexplode_outer" if keep_empty_files else "posexplode"
-    records = use_all_cores(pieces, sized_as=files).selectExpr(*keep, "first_no", f"{explode}(piece) AS (offset, record)")
+    pieces = use_all_cores(pieces, "delivery_id", "first_no", sized_as=files)
+    records = pieces.selectExpr(*keep, "first_no", f"{explode}(piece) AS (offset, record)")
     records = with_column_once(records, "fields", F.expr(fields_sql("record")))
     return records.selectExpr(*keep, "bigint(first_no + offset) AS record_no", "fields")
 
@@ -70,14 +71,14 @@ def field_named_sql(name: str) -> str:
 
 
 def _cells(records: DataFrame, keep: Sequence[str]) -> DataFrame:
-    padded = "arrays_zip(header, coalesce(fields, array()))"
-    cells = records.selectExpr(*keep, "record_no", f"posexplode({padded}) AS (offset, cell)")
+    records = records.withColumn("fields", F.coalesce("fields", F.array()))
+    cells = records.selectExpr(*keep, "record_no", "posexplode(arrays_zip(header, fields)) AS (offset, cell)")
     return cells.selectExpr(
         *keep,
         "record_no",
         "offset + 1 AS column_no",
         "cell.header AS column_name",
-        f"{present_sql('cell.`1`')} AS cell_value",
+        f"{present_sql('cell.fields')} AS cell_value",
     )
 
 
@@ -91,7 +92,8 @@ def profile_columns(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     whole = f"{matches_sql('cell_value', WHOLE_NUMBER)} AND try_cast(cell_value AS bigint) IS NOT NULL"
     fitting = f"""CASE
         WHEN cell_value IS NULL THEN NULL
-        WHEN {matches_sql('cell_value', DECIMAL_NUMBER)} THEN {_TYPE_BITS['double']} | if({whole}, {_TYPE_BITS['long']}, 0)
+        WHEN {matches_sql('cell_value', DECIMAL_NUMBER)}
+            THEN {_TYPE_BITS['double']} | if({whole}, {_TYPE_BITS['long']}, 0)
         WHEN {matches_sql('cell_value', TRUE_OR_FALSE)} THEN {_TYPE_BITS['boolean']}
         ELSE 0 END"""
     return (
@@ -127,7 +129,10 @@ def infer_types(inbox: DataFrame) -> DataFrame:
 def malformed_records(inbox: DataFrame) -> DataFrame:
     """The records with an open quote or another number of fields than their header, which is record 0."""
     records = _split(inbox).selectExpr(
-        "delivery_id", "file_path", "array_size(header) AS header_fields", "posexplode(records) AS (record_no, record_text)"
+        "delivery_id",
+        "file_path",
+        "array_size(header) AS header_fields",
+        "posexplode(records) AS (record_no, record_text)",
     )
     problem = """CASE
         WHEN field_count IS NULL THEN 'open_quote'

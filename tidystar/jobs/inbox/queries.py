@@ -46,6 +46,12 @@ def inbox_audited_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_inbox(store, load(spark, data_dir, INBOX_FILES))
 
 
+def inbox_clean_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the inbox run would write, cell by cell: the cleaning jobs under the senders' own headers."""
+    records = runs.preview_clean_records(load(spark, data_dir, INBOX_FILES), runs.standard_recipes())
+    return records.selectExpr("delivery_id", "record_no", "explode(record) AS (column_name, cell_value)")
+
+
 def inbox_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """New files, told from unchanged and changed redeliveries."""
     return runs.classify_redeliveries(load(spark, data_dir, INBOX_FILES))

@@ -10,7 +10,7 @@ from tidystar.functions.codes import decode
 from tidystar.functions.convert import DECIMAL_NUMBER, matches_sql
 from tidystar.functions.csv_text import fields_sql
 from tidystar.functions.text import literal, literals, name_key, present_sql
-from tidystar.jobs.audit.trail import Clock, moment, record_runs, utc_now
+from tidystar.jobs.audit.trail import Clock, record_runs, stamped, utc_now
 from tidystar.jobs.inbox.parsing import data_records, field_named_sql, parse_deliveries
 from tidystar.jobs.parking import cleaning as parking
 from tidystar.jobs.social import cleaning as social
@@ -114,6 +114,11 @@ def _clean_records(files: DataFrame, recipes: list[Recipe]) -> DataFrame:
     return records.select("delivery_id", "record_no", record.alias("record"))
 
 
+def preview_clean_records(inbox: DataFrame, recipes: Mapping[str, Recipe]) -> DataFrame:
+    """The clean records that a run would write, without writing or auditing anything."""
+    return _clean_records(_judge(inbox, recipes), list(recipes.values()))
+
+
 def process_deliveries(
     tx: Transaction, inbox: DataFrame, recipes: Mapping[str, Recipe], clock: Clock = utc_now
 ) -> DataFrame:
@@ -136,7 +141,7 @@ def process_deliveries(
     )
     records = _clean_records(files, list(recipes.values()))
     outcomes, _ = together(tx.spark, lambda: materialize(outcomes), lambda: tx.append(CLEAN_RECORDS, records))
-    timed = outcomes.withColumns({"process_start_time": moment(start), "process_end_time": moment(clock())})
+    timed = stamped(outcomes, start, clock())
     record_runs(tx, timed, order_by="delivery_id")
     return timed
 

@@ -93,10 +93,17 @@ def _write_typed_table(tx: Transaction, records: DataFrame, category_id: int, sc
     tx.replace(Table.of(typed_table_name(category_id), typed.dtypes), typed)
 
 
+def _unfit_values(records: DataFrame) -> DataFrame:
+    cell = "inline(arrays_zip(names, types, cells)) AS (column_name, declared_type, cell_value)"
+    unfit = " OR ".join(f"declared_type = '{t}' AND {_typed_sql('cell_value', t)} IS NULL" for t in SCHEMA_TYPES)
+    return records.selectExpr("delivery_id", "record_no", cell).where(f"cell_value IS NOT NULL AND ({unfit})")
+
+
 def read_by_schema(store: TableStore, inbox: DataFrame, categories: DataFrame) -> DataFrame:
     """Write one typed table per category with a schema, binding columns by name, and return the unfit values.
 
-    Unfit values and absent columns are null in the tables. The files are parsed once for all categories.
+    Unfit values and absent columns are null in the tables. The files are parsed once for all categories; only
+    the schemas themselves, one per table to write, are collected.
     """
     schemas = stored_schemas(categories).selectExpr(
         "file_category_id", "map_keys(schema) AS names", "map_values(schema) AS types"
@@ -116,9 +123,5 @@ def read_by_schema(store: TableStore, inbox: DataFrame, categories: DataFrame) -
             for category_id, names, types in schemas.collect()
         )
         together(store.spark, *writes)
-
-    cells = lookup(records, schemas, "file_category_id", how="inner", spread_by=["delivery_id", "record_no"]).selectExpr(
-        "delivery_id", "record_no", "inline(arrays_zip(names, types, cells)) AS (column_name, declared_type, cell_value)"
-    )
-    unfit = " OR ".join(f"declared_type = '{t}' AND {_typed_sql('cell_value', t)} IS NULL" for t in SCHEMA_TYPES)
-    return cells.where(f"cell_value IS NOT NULL AND ({unfit})")
+    spread_by = ["delivery_id", "record_no"]
+    return _unfit_values(lookup(records, schemas, "file_category_id", how="inner", spread_by=spread_by))

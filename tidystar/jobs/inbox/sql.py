@@ -1,5 +1,6 @@
 """What the inbox queries return, in DuckDB's SQL."""
 
+from tidystar.jobs.parking.sql import STATUS_LABELS
 from tidystar.jobs.sql import MARKERS, as_integer, folded, is_decimal
 
 # A file is cut into tokens of one field and its ending, and a record is the tokens up to a line end.
@@ -58,6 +59,10 @@ _NARROWEST_TYPE = f"""CASE
     WHEN bool_and(lower(cell_value) IN ('true', 'false')) THEN 'boolean'
     ELSE 'string' END"""
 
+_UNUSED_METER_HEADERS = """[
+    'SENSOR_FLAG', 'OSP_ID', 'SMART_METER_FLAG', 'PCO_BEAT', 'OLD_RATE_AREA', 'PARITY_DIGIT_POSITION', 'ORIENTATION',
+    'LEGISLATION_REF', 'LEGISLATION_DT', 'COMMENTS', 'NFC_KEY', 'SPT_CODE', 'data_as_of', 'data_loaded_at']"""
+
 CSV_CELL_SCAN = f"WITH {PARSED_FILES} SELECT * EXCLUDE (is_first) FROM cells"
 
 CSV_TYPE_INFERENCE = f"""
@@ -111,10 +116,8 @@ ages AS (
 SELECT delivery_id,
     CASE WHEN NOT readable THEN 'read_failed'
         WHEN CASE {folded('category_name')}
-            WHEN 'sanfrancisco' THEN list_has_all(header, [
-                'ON_OFFSTREET_TYPE', 'ACTIVE_METER_FLAG', 'SENSOR_FLAG', 'OSP_ID', 'SMART_METER_FLAG', 'PCO_BEAT',
-                'OLD_RATE_AREA', 'PARITY_DIGIT_POSITION', 'ORIENTATION', 'LEGISLATION_REF', 'LEGISLATION_DT',
-                'COMMENTS', 'NFC_KEY', 'SPT_CODE', 'data_as_of', 'data_loaded_at'])
+            WHEN 'sanfrancisco' THEN list_has_all(header, ['ON_OFFSTREET_TYPE', 'ACTIVE_METER_FLAG'])
+                AND list_has_all(header, {_UNUSED_METER_HEADERS})
             WHEN 'socialmedia' THEN list_has_all(header, ['Gender', 'Age']) AND coalesce(are_numbers, true)
             ELSE true END THEN 'succeeded'
         ELSE 'transform_failed' END AS run_status,
@@ -122,6 +125,27 @@ SELECT delivery_id,
     if(run_status = 'succeeded', data_records, 0) AS processed_count
 FROM files LEFT JOIN ages USING (delivery_id)"""
 
+INBOX_CLEAN_CELLS = f"""
+WITH {PARSED_FILES},
+passed AS (
+    SELECT *, {folded('category_name')} AS job, TRY_CAST(cell_value AS DOUBLE) AS age
+    FROM cells JOIN files USING (delivery_id) JOIN ({INBOX_AUDITED_RUN}) USING (delivery_id)
+    WHERE is_first AND run_status = 'succeeded')
+SELECT delivery_id, record_no, column_name, cell_value FROM passed
+WHERE NOT (job = 'sanfrancisco' AND column_name IN {_UNUSED_METER_HEADERS})
+UNION ALL SELECT delivery_id, record_no, 'ON_OFFSTREET_TYPE_DESC',
+    CASE WHEN cell_value IN ('ON', 'OFF') THEN cell_value || '_STREET' END
+FROM passed WHERE job = 'sanfrancisco' AND column_name = 'ON_OFFSTREET_TYPE'
+UNION ALL SELECT delivery_id, record_no, 'ACTIVE_METER_FLAG_DESC', CASE cell_value {STATUS_LABELS} END
+FROM passed WHERE job = 'sanfrancisco' AND column_name = 'ACTIVE_METER_FLAG'
+UNION ALL SELECT delivery_id, record_no, 'Age Group',
+    CASE WHEN age >= 0 AND age < 100 THEN 5 * floor(age / 5)::INT || '-' || 5 * floor(age / 5)::INT + 4 END
+FROM passed WHERE job = 'socialmedia' AND column_name = 'Age'
+UNION ALL SELECT delivery_id, record_no, 'GenderCode',
+    CASE WHEN cell_value IN ('Male', 'Female', 'Other') THEN cell_value[1] END
+FROM passed WHERE job = 'socialmedia' AND column_name = 'Gender'
+"""
+
 INBOX_REDELIVERIES = """
 SELECT delivery_id, file_path,
     lag(CASE WHEN csv_text IS NOT NULL THEN delivery_id END IGNORE NULLS) OVER path AS previous_delivery_id,

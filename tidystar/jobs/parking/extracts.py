@@ -7,7 +7,7 @@ from tidystar.functions.text import labels_where
 from tidystar.jobs.parking.model import QUARANTINE
 from tidystar.models.parking import METER_INVENTORY
 from tidystar.models.spec import Field, Table
-from tidystar.operators.increments import apply_batches, batch_dates, fold_versions
+from tidystar.operators.increments import apply_batches, batch_sizes, fold_versions
 from tidystar.operators.ordering import with_neighbours
 from tidystar.operators.ranking import latest_per_key
 from tidystar.operators.rules import not_null, split_rows
@@ -49,7 +49,7 @@ def merge_extracts(store: TableStore, inventory: DataFrame, increments: int = 1)
 
 def current_meters(stored: Snapshot) -> DataFrame:
     """The merged meters. Those that the latest extract lacks stay, and are marked ``retired``."""
-    latest_batch = F.lit(max(stored.progress(MERGE_JOB, []), default=None)).cast("date")
+    latest_batch = F.lit(max(stored.progress(MERGE_JOB, {}), default=None)).cast("date")
     return stored.read(CURRENT_METERS).withColumn("retired", F.col("last_batch") < latest_batch)
 
 
@@ -59,27 +59,29 @@ def extract_changes(inventory: DataFrame) -> DataFrame:
     A meter is reduced to one row per extract first, so its window is no longer than the list of extracts.
     """
     compared = [name for name in METER_INVENTORY.data_columns if name not in ("objectid", *_EXTRACT_STAMPS)]
-    extracts = F.lit(batch_dates(inventory)).cast("array<date>")
+    extracts = F.lit(list(batch_sizes(inventory))).cast("array<date>")
     states = latest_per_key(inventory.where("objectid IS NOT NULL"), ["objectid", "batch_date"], ["row_id"]).select(
         "objectid",
         F.array_position(extracts, F.col("batch_date")).cast("int").alias("extract_no"),
         F.expr(f"struct({', '.join(compared)})").alias("now"),
     )
     history = Window.partitionBy("objectid").orderBy("extract_no")
-    compared_states = states.withColumns(
-        {
-            "earlier": F.lag("now").over(history),
-            "was_there": F.lag("extract_no").over(history).eqNullSafe(F.col("extract_no") - 1),
-            "stays": F.lead("extract_no").over(history).eqNullSafe(F.col("extract_no") + 1),
-        }
-    ).withColumn("differing", labels_where({name: f"was_there AND NOT now.{name} <=> earlier.{name}" for name in compared}))
+    neighbours = {
+        "earlier": F.lag("now").over(history),
+        "was_there": F.lag("extract_no").over(history).eqNullSafe(F.col("extract_no") - 1),
+        "stays": F.lead("extract_no").over(history).eqNullSafe(F.col("extract_no") + 1),
+    }
+    differing = labels_where({name: f"was_there AND NOT now.{name} <=> earlier.{name}" for name in compared})
     events = """stack(2,
         extract_no, CASE WHEN NOT was_there THEN 'added' WHEN differing IS NOT NULL THEN 'changed' END, differing,
         extract_no + 1, if(stays, NULL, 'removed'), NULL) AS (extract_no, change_type, changed_columns)"""
     return (
-        compared_states.selectExpr("objectid", events)
-        .select(F.try_element_at(extracts, "extract_no").alias("batch_date"), "objectid", "change_type", "changed_columns")
+        states.withColumns(neighbours)
+        .withColumn("differing", differing)
+        .selectExpr("objectid", events)
+        .withColumn("batch_date", F.try_element_at(extracts, "extract_no"))
         .where("change_type IS NOT NULL AND batch_date IS NOT NULL")
+        .select("batch_date", "objectid", "change_type", "changed_columns")
     )
 
 

@@ -12,6 +12,10 @@ METER_WIDTHS = {
         collection_subroute_desc shape analysis_neighborhood jurisdiction""",
 }
 
+# The labels of the status and street type codes.
+STATUS_LABELS = """WHEN 'M' THEN 'Active' WHEN 'T' THEN 'Temporarily Inactive'
+    WHEN 'P' THEN 'pay-by-license plate Pay-station' WHEN 'L' THEN 'Legislated for future meter install'
+    WHEN 'U' THEN 'Unmetered'"""
 _STREET_TYPE = "CASE on_offstreet_type WHEN 'ON' THEN 'ON_STREET' WHEN 'OFF' THEN 'OFF_STREET' END"
 
 _EXTRACTS = """extracts AS (
@@ -22,9 +26,7 @@ PARKING_CLEAN = f"""
 SELECT * EXCLUDE (sensor_flag, osp_id, smart_meter_flag, pco_beat, old_rate_area, parity_digit_position, orientation,
         legislation_ref, legislation_dt, meter_comments, nfc_key, spt_code, data_as_of, data_loaded_at),
     {_STREET_TYPE} AS on_offstreet_type_desc,
-    CASE active_meter_flag WHEN 'M' THEN 'Active' WHEN 'T' THEN 'Temporarily Inactive'
-        WHEN 'P' THEN 'pay-by-license plate Pay-station' WHEN 'L' THEN 'Legislated for future meter install'
-        WHEN 'U' THEN 'Unmetered' END AS active_meter_flag_desc
+    CASE active_meter_flag {STATUS_LABELS} END AS active_meter_flag_desc
 FROM {blanked('meter_inventory')}"""
 
 PARKING_MODEL_LOAD = f"""

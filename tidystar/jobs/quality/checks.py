@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidystar.functions import geo
 from tidystar.functions.codes import decode
 from tidystar.functions.text import literals, loose_key, name_key, present_sql, text_length_sql
 from tidystar.models.spec import Table
@@ -43,8 +44,13 @@ def repeated_keys(rows: DataFrame, feed: Table, key: Sequence[str], is_primary:
     parts = (name_key(name).alias(name) if feed.types[name] == "string" else name for name in key)
     keyed = rows.select(F.lit(feed.name).alias("table_name"), "row_id", *parts)
     lacks_key = F.expr(" OR ".join(f"{name} IS NULL" for name in key) if is_primary else "false")
-    groups = keyed.where(~lacks_key).groupBy(*key).agg(F.count("*").alias("rows_with_key"), F.min("row_id").alias("first_row_id"))
-    judged = lookup(keyed, materialize(groups.where("rows_with_key > 1")), key, null_safe=True, spread_by="row_id")
+    shared = materialize(
+        keyed.where(~lacks_key)
+        .groupBy(*key)
+        .agg(F.count("*").alias("rows_with_key"), F.min("row_id").alias("first_row_id"))
+        .where("rows_with_key > 1")
+    )
+    judged = lookup(keyed, shared, key, null_safe=True, spread_by="row_id")
     problem = F.when(lacks_key, "null_key").when(F.isnotnull("rows_with_key"), "duplicate_key")
     offending = judged.withColumn("problem", problem).where("problem IS NOT NULL")
     return offending.select("table_name", "row_id", "problem", "rows_with_key", "first_row_id")
@@ -77,3 +83,16 @@ def unlisted_values(rows: DataFrame, lists: Mapping[str, Iterable[str]]) -> Data
         .agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"))
         .withColumn("near_match", decode(F.concat_ws(":", "column_name", loose_key("raw_value")), loosely))
     )
+
+
+def coordinate_verdicts(rows: DataFrame, feed: Table, latitude: str, longitude: str) -> DataFrame:
+    """Per batch, the rows whose point is usable, missing, the placeholder (0, 0), swapped or out of range."""
+    verdict = (
+        F.when(geo.is_usable(latitude, longitude), "usable")
+        .when(F.isnull(latitude) | F.isnull(longitude), "missing")
+        .when(geo.in_range(latitude, longitude), "placeholder")
+        .when(geo.in_range(longitude, latitude), "swapped")
+        .otherwise("out_of_range")
+    )
+    judged = rows.groupBy(F.lit(feed.name).alias("table_name"), "batch_date", verdict.alias("verdict"))
+    return judged.agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"))

@@ -25,18 +25,23 @@ BATCH_SKETCHES = Table(
     ("table_name", "batch_date"),
 )
 
+_RECORD = ("high", "low", "table_name")
+
 Feeds = Mapping[Table, DataFrame]
 
 
 def record_counts(feeds: Feeds) -> DataFrame:
-    """Per feed and batch: its records, how many differ, and how many of those no earlier batch had."""
+    """Per feed and batch: its records, how many differ, and how many of those no earlier batch had.
+
+    Copies are summed per batch first, so a record's window is no longer than the list of batches.
+    """
     records = union_all(
-        rows.select(F.lit(feed.name).alias("table_name"), "batch_date", record_fingerprint(feed.data_columns).alias("record"))
+        rows.select(*record_fingerprint(feed.data_columns), F.lit(feed.name), "batch_date").toDF(*_RECORD, "batch_date")
         for feed, rows in feeds.items()
     )
-    deliveries_of_record = Window.partitionBy("table_name", "record")
+    deliveries_of_record = Window.partitionBy(*_RECORD)
     return (
-        records.groupBy("table_name", "record", "batch_date")
+        records.groupBy(*_RECORD, "batch_date")
         .agg(F.count("*").alias("copies"))
         .withColumn("is_new", F.col("batch_date") == F.min("batch_date").over(deliveries_of_record))
         .groupBy("table_name", "batch_date")
@@ -52,7 +57,7 @@ def column_profile(rows: DataFrame, feed: Table) -> DataFrame:
     """Per batch and data column: how many values are missing, and how many different ones the rest has."""
     names = feed.data_columns
     values = ", ".join(comparable_text_sql(name, feed.types[name]) for name in names)
-    cells = use_all_cores(rows).selectExpr("batch_date", f"posexplode(array({values})) AS (column_no, value)")
+    cells = use_all_cores(rows, "row_id").selectExpr("batch_date", f"posexplode(array({values})) AS (column_no, value)")
     return (
         cells.groupBy("batch_date", "column_no", "value")
         .agg(F.count("*").alias("copies"))
@@ -63,7 +68,8 @@ def column_profile(rows: DataFrame, feed: Table) -> DataFrame:
             F.expr("sum(if(value IS NULL, copies, 0))").alias("missing_values"),
             F.count("value").alias("distinct_values"),
         )
-        .selectExpr("*", "missing_values / record_count AS missing_share", "2 * missing_values > record_count AS mostly_blank")
+        .withColumn("missing_share", F.col("missing_values") / F.col("record_count"))
+        .withColumn("mostly_blank", 2 * F.col("missing_values") > F.col("record_count"))
     )
 
 
@@ -77,7 +83,8 @@ def column_cardinalities(rows: DataFrame, feed: Table) -> DataFrame:
     return (
         rows.selectExpr(f"array({summaries}) AS summaries")
         .selectExpr(f"'{feed.name}' AS table_name", "inline(summaries)")
-        .selectExpr("table_name", "column_name", "filled_values", "least(hll_sketch_estimate(sketch), filled_values) AS distinct_estimate")
+        .withColumn("distinct_estimate", F.least(F.hll_sketch_estimate("sketch"), "filled_values"))
+        .drop("sketch")
     )
 
 
@@ -90,14 +97,15 @@ def sketch_new_batches(store: TableStore, feeds: Feeds) -> None:
             return
         records = union_all(
             feeds[feed]
-            .where(in_batches(dates))
+            .where(in_batches(batches))
             .select(F.lit(feed.name).alias("table_name"), "batch_date", record_hash(feed.data_columns).alias("record"))
-            for feed, dates in zip(feeds, pending)
+            for feed, batches in zip(feeds, pending)
         )
         sketch = F.hll_sketch_agg("record", RECORD_SKETCH_BITS).alias("sketch")
-        tx.append(BATCH_SKETCHES, records.groupBy("table_name", "batch_date").agg(F.count("*").alias("records"), sketch))
-        for feed, dates in zip(feeds, pending):
-            note_applied(tx, jobs[feed], dates)
+        summaries = records.groupBy("table_name", "batch_date").agg(F.count("*").alias("records"), sketch)
+        tx.append(BATCH_SKETCHES, summaries)
+        for feed, batches in zip(feeds, pending):
+            note_applied(tx, jobs[feed], batches)
 
 
 def records_to_date(stored: Snapshot) -> DataFrame:

@@ -77,6 +77,17 @@ def unmapped_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.unlisted_values(meters, meter_lists).unionByName(checks.unlisted_values(answers, answer_lists))
 
 
+def coordinate_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why rows get no usable point, per feed and batch."""
+    meters, incidents, collisions = load_all(spark, data_dir, METER_INVENTORY, CRIME_INCIDENTS, TRAFFIC_CRASHES)
+    verdicts = [
+        checks.coordinate_verdicts(meters, METER_INVENTORY, "latitude", "longitude"),
+        checks.coordinate_verdicts(incidents, CRIME_INCIDENTS, "latitude", "longitude"),
+        checks.coordinate_verdicts(collisions, TRAFFIC_CRASHES, "tb_latitude", "tb_longitude"),
+    ]
+    return union_all(verdicts)
+
+
 def distinct_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, different records and never-seen records in every batch of the four feeds."""
     return profiles.record_counts(_tables(spark, data_dir, *FEEDS))
@@ -89,7 +100,8 @@ def meter_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated different values of every feed column, to spot candidates for dimensions and keys."""
-    return union_all(profiles.column_cardinalities(rows, feed) for feed, rows in _tables(spark, data_dir, *FEEDS).items())
+    feeds = _tables(spark, data_dir, *FEEDS)
+    return union_all(profiles.column_cardinalities(rows, feed) for feed, rows in feeds.items())
 
 
 def approx_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:

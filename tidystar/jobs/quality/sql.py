@@ -65,6 +65,16 @@ UNMAPPED_CODE_REPORT = " UNION ALL ".join(
     )
 )
 
+COORDINATE_QUALITY_REPORT = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, batch_date,
+        CASE WHEN y IS NULL OR x IS NULL THEN 'missing' WHEN y = 0 AND x = 0 THEN 'placeholder'
+            WHEN abs(y) <= 90 AND abs(x) <= 180 THEN 'usable' WHEN abs(x) <= 90 AND abs(y) <= 180 THEN 'swapped'
+            ELSE 'out_of_range' END AS verdict,
+        count(*) AS row_count, min(row_id) AS first_row_id
+    FROM (SELECT *, {prefix}latitude AS y, {prefix}longitude AS x FROM {table}) GROUP BY ALL"""
+    for table, prefix in (("meter_inventory", ""), ("crime_incidents", ""), ("traffic_crashes", "tb_"))
+)
+
 DISTINCT_RECORD_COUNTS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, batch_date, count(*) AS record_count,
         count(DISTINCT record) AS distinct_records, count(DISTINCT record) FILTER (is_new) AS new_records

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidystar.functions.codes import decode
 from tidystar.functions.convert import is_finite_sql
-from tidystar.functions.text import literals, loose_key, present
+from tidystar.functions.text import loose_key, present
 from tidystar.jobs.social.cleaning import age_group
 from tidystar.models.social import COUNTRY_CODES, GENDER_CODES, PLATFORM_CODES
 from tidystar.operators.dimensions import derive_dimension, listed_id
@@ -93,9 +93,8 @@ def match_countries(
         .otherwise("unmatched")
     )
     named = answers.withColumn("_name", F.when(present("country").isNotNull(), decode(loose_key("country"), spellings)))
-    return named.withColumns(
-        {"country_id": listed_id("_name", countries), "country_code": decode("_name", countries), "matched_by": matched_by}
-    ).drop("_name")
+    member = {"country_id": listed_id("_name", countries), "country_code": decode("_name", countries)}
+    return named.withColumns(member).withColumn("matched_by", matched_by).drop("_name")
 
 
 def answer_quantiles(answers: DataFrame) -> DataFrame:
@@ -110,6 +109,7 @@ def answer_quantiles(answers: DataFrame) -> DataFrame:
         values.where(is_finite_sql("value"))
         .groupBy("age_group", "column_name")
         .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
-        .selectExpr("*", f"inline(arrays_zip(array({literals(PERCENT_POINTS)}), estimates)) AS (percent_point, estimate)")
+        .withColumn("points", F.lit(list(PERCENT_POINTS)))
+        .selectExpr("*", "inline(arrays_zip(points, estimates)) AS (percent_point, estimate)")
         .select("age_group", "column_name", "percent_point", "value_count", "estimate")
     )

@@ -10,7 +10,7 @@ from tidystar.jobs.social.star import fixed_dimensions, to_facts
 from tidystar.models.social import FEED_LAYOUT, SOCIAL_SURVEY
 from tidystar.models.spec import ARRIVAL_ORDER, Field, Table, id_field, quarantine_of
 from tidystar.operators.columns import blank_missing
-from tidystar.operators.dimensions import new_members
+from tidystar.operators.dimensions import grow_dimension
 from tidystar.operators.increments import apply_batches, fold_versions
 from tidystar.operators.rules import not_null, split_rows
 from tidystar.plans.concurrency import together
@@ -40,12 +40,12 @@ LATEST_FACTS = Table("latest_answer_facts", (*FACTS.fields, Field("answers", "bi
 QUARANTINE = quarantine_of(SOCIAL_SURVEY)
 
 
-def grow_dimensions(tx: Transaction, answers: DataFrame) -> DataFrame:
+def admit_answers(tx: Transaction, answers: DataFrame) -> DataFrame:
     """Append the members that raw answers bring, in order of arrival, and return the answers as facts."""
     clean = clean_answers(blank_missing(answers))
 
     def grow(table: Table) -> None:
-        tx.append(table, new_members(tx, table, clean, table.columns[1:], ARRIVAL_ORDER))
+        grow_dimension(tx, table, clean, table.columns[1:], ARRIVAL_ORDER)
 
     fixed = {Table.of(name, rows.dtypes): rows for name, rows in fixed_dimensions(tx.spark).items()}
     first_writes = (partial(tx.append, table, rows) for table, rows in fixed.items() if tx.is_unwritten(table))
@@ -57,7 +57,7 @@ def _merge(tx: Transaction, answers: DataFrame) -> None:
     accepted, rejected = split_rows(answers, [not_null("user_id")])
     facts, superseded, _ = together(
         tx.spark,
-        lambda: grow_dimensions(tx, accepted),
+        lambda: admit_answers(tx, accepted),
         lambda: tx.delete(LATEST_FACTS, accepted.select("user_id").distinct()),
         lambda: tx.append(QUARANTINE, rejected),
     )

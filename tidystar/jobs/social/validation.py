@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tidystar.functions.records import record_fingerprint
 from tidystar.functions.text import labels_where
 from tidystar.jobs.audit import error_log
-from tidystar.jobs.audit.trail import Clock, latest_run_id, moment, record_runs, utc_now
+from tidystar.jobs.audit.trail import Clock, audited, latest_run_id, record_runs, stamped, utc_now
 from tidystar.jobs.social.cleaning import CATEGORY, clean_answers
-from tidystar.models.audit import SUCCEEDED
+from tidystar.models.audit import SUCCEEDED, TRANSFORM_FAILED
 from tidystar.models.social import GENDER_CODES, SOCIAL_SURVEY
 from tidystar.models.spec import Field, Table, quarantine_of
 from tidystar.operators import rules
 from tidystar.operators.columns import require_columns
-from tidystar.operators.increments import batch_dates, in_batches, note_applied
+from tidystar.operators.increments import in_batches, note_applied, pending_batches
 from tidystar.operators.joins import lookup
 from tidystar.plans.concurrency import together
 from tidystar.plans.workspace import materialize
@@ -72,25 +72,43 @@ def batch_counts(answers: DataFrame, quarantine: bool = True) -> DataFrame:
         bad_rows.alias("error_records"),
         F.expr(" + ".join(per_rule)).alias("column_errors"),
         F.expr(" + ".join(f"least({count}, 1)" for count in per_rule)).alias("distinct_errors"),
-        F.count_distinct(record_fingerprint(SOCIAL_SURVEY.data_columns)).alias("distinct_records"),
+        F.count_distinct(*record_fingerprint(SOCIAL_SURVEY.data_columns)).alias("distinct_records"),
     )
 
 
-def _audit_batches(tx: Transaction, answers: DataFrame, counts: DataFrame, run: dict) -> DataFrame:
-    """Record a run per batch, whose size and arrival are those of the files that hold its rows."""
+def _as_runs(counts: DataFrame, answers: DataFrame) -> DataFrame:
+    """A successful run per batch. Its size and time of arrival are those of the files that hold its rows."""
     holders = (
         answers.select("batch_date", f"{SOURCE_FILE}.*")
         .distinct()
         .groupBy("batch_date")
         .agg(F.sum("bytes").alias("input_file_size"), F.max("modified_at").alias("time_of_arrival"))
     )
-    names = {
-        "initial_count": "initial_count_of_records",
-        "processed_count": "count_of_processed_records",
-        **{name: f"count_of_{name}" for name in ("error_records", "distinct_errors", "distinct_records")},
-    }
-    runs = counts.withColumnsRenamed(names).join(holders, "batch_date").withColumns(run)
-    return materialize(record_runs(tx, runs, order_by="batch_date").select("batch_date", "processing_file_id"))
+    runs = counts.selectExpr(
+        "batch_date",
+        "source AS file_name",
+        "initial_count AS initial_count_of_records",
+        "processed_count AS count_of_processed_records",
+        "error_records AS count_of_error_records",
+        "distinct_errors AS count_of_distinct_errors",
+        "distinct_records AS count_of_distinct_records",
+        f"'{SUCCEEDED}' AS run_status",
+    )
+    return runs.join(holders, "batch_date")
+
+
+def _write_clean(answers: DataFrame, source: str) -> None:
+    clean = clean_answers(answers).withColumn("batch", F.col("batch_date"))
+    write_csv(clean, clean_path(source), partition_by="batch")
+
+
+def _log_runs_and_errors(tx: Transaction, runs: DataFrame, bad_records: DataFrame) -> None:
+    def log_records_under_runs() -> None:
+        run_ids = materialize(record_runs(tx, runs, order_by="batch_date").select("batch_date", "processing_file_id"))
+        under_runs = lookup(bad_records, run_ids, "batch_date", spread_by="row_id")
+        error_log.log_record_errors(tx, under_runs, SOCIAL_SURVEY.data_columns)
+
+    together(tx.spark, log_records_under_runs, lambda: error_log.log_column_errors(tx, bad_records, ANSWER_RULES))
 
 
 def load_validated(
@@ -107,36 +125,26 @@ def load_validated(
     either quarantined or kept with the good ones. All new batches share each pass over the data, and their
     errors and runs are committed together. A restart skips finished batches and rewrites the others' folders.
     """
-    source, start = files.absolute(spark, str(source)), clock()
+    source = files.absolute(spark, str(source))
     job = f"validate:{source}"
-    with store.transaction() as tx:
+    with audited(store, source, category, clock, only_failure=True) as run, store.transaction() as tx:
         raw = read_csv(spark, source, SOCIAL_SURVEY.types, add=[SOURCE_FILE])
         require_columns(raw, SOCIAL_SURVEY.columns)
-        is_pending = F.coalesce(~in_batches(tx.progress(job, [])), F.raise_error("a row has no batch_date"))
-        answers = materialize(raw.select(*SOCIAL_SURVEY.columns, SOURCE_FILE).where(is_pending))
-        dates = batch_dates(answers)
-        if dates:
-            good, rejected = rules.split_rows(answers, ANSWER_RULES)
-            clean = clean_answers(good if quarantine else answers).drop(SOURCE_FILE).withColumn("batch", F.col("batch_date"))
-            counts, bad, *_ = together(
+        delivered = materialize(raw.select(*SOCIAL_SURVEY.columns, SOURCE_FILE))
+        batches = pending_batches(tx, job, delivered)
+        run.run_status, run.initial_count_of_records = TRANSFORM_FAILED, sum(batches.values())
+        if batches:
+            answers = delivered.where(in_batches(batches)).drop(SOURCE_FILE)
+            passed, held = rules.split_rows(answers, ANSWER_RULES if quarantine else ())
+            counts = batch_counts(answers, quarantine).withColumn("source", F.lit(source))
+            counts, bad_records, *_ = together(
                 spark,
-                lambda: tx.append(LOADED_BATCHES, batch_counts(answers, quarantine).withColumn("source", F.lit(source))),
-                lambda: error_log.number_bad_records(tx, answers.drop(SOURCE_FILE), ANSWER_RULES),
-                lambda: write_csv(clean, clean_path(source), partition_by="batch"),
-                lambda: tx.append(QUARANTINE, rejected.drop(SOURCE_FILE).where(F.lit(quarantine))),
+                lambda: tx.append(LOADED_BATCHES, counts),
+                lambda: error_log.number_bad_records(tx, answers, ANSWER_RULES),
+                lambda: _write_clean(passed, source),
+                lambda: tx.append(QUARANTINE, held),
             )
-            run = {
-                "category_name": F.lit(category),
-                "file_name": F.lit(source),
-                "process_start_time": moment(start),
-                "process_end_time": moment(clock()),
-                "run_status": F.lit(SUCCEEDED),
-            }
-
-            def log_runs_and_records() -> None:
-                under_runs = lookup(bad, _audit_batches(tx, answers, counts, run), "batch_date", spread_by="row_id")
-                error_log.log_record_errors(tx, under_runs, SOCIAL_SURVEY.data_columns)
-
-            together(spark, log_runs_and_records, lambda: error_log.log_column_errors(tx, bad, ANSWER_RULES))
-            note_applied(tx, job, dates)
+            runs = stamped(_as_runs(counts, delivered), run.process_start_time, clock())
+            _log_runs_and_errors(tx, runs.withColumn("category_name", F.lit(category)), bad_records)
+            note_applied(tx, job, batches)
     return store.read(LOADED_BATCHES).where(F.col("source") == source).drop("source")

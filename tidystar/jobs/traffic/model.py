@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from tidystar.functions.convert import convert
 from tidystar.functions.geo import point_wkt
 from tidystar.functions.text import any_filled, labels_where
-from tidystar.functions.times import time_of_day, weekday_name
-from tidystar.jobs.audit.trail import moment
+from tidystar.functions.times import moment, time_of_day, weekday_name
 from tidystar.models.audit import LOAD_LOG
 from tidystar.models.spec import ARRIVAL_ORDER, Table, quarantine_of
 from tidystar.models.traffic import (
@@ -201,7 +200,8 @@ def flatten(tables: dict[Table, DataFrame]) -> DataFrame:
     collisions = tables[COLLISION]
 
     def padded(table: Table) -> DataFrame:
-        lacking = collisions.select("collision_id").join(tables[table].select("collision_id").distinct(), "collision_id", "anti")
+        listed = tables[table].select("collision_id").distinct()
+        lacking = collisions.select("collision_id").join(listed, "collision_id", "anti")
         return tables[table].unionByName(lacking, allowMissingColumns=True)
 
     wide = reduce(lambda joined, table: joined.join(tables[table], "collision_id", "left"), DETAIL_TABLES, collisions)

@@ -70,8 +70,10 @@ def weekday_hour_profile(police_reports: DataFrame, collision_reports: DataFrame
         "police_district", convert("collision_datetime", "timestamp_ntz"), F.lit(True)
     )
     events = incidents.union(collisions).toDF("district", "time", "is_collision").dropna()
-    slots = events.groupBy("district", weekday_name(F.col("time")).alias("day_of_week"), F.hour("time").alias("hour_of_day"))
-    return slots.agg(F.expr("count_if(NOT is_collision)").alias("incidents"), F.count_if("is_collision").alias("collisions"))
+    weekday, hour = weekday_name(F.col("time")).alias("day_of_week"), F.hour("time").alias("hour_of_day")
+    return events.groupBy("district", weekday, hour).agg(
+        F.count_if(~F.col("is_collision")).alias("incidents"), F.count_if("is_collision").alias("collisions")
+    )
 
 
 def _located_collisions(reports: DataFrame) -> DataFrame:
@@ -90,8 +92,8 @@ def nearest_meters(reports: DataFrame, inventory: DataFrame, radius_m: float = 1
         .where(geo.is_usable("latitude", "longitude"))
         .select(F.col("objectid").alias("site_id"), geo.position("latitude", "longitude").alias("site"))
     )
-    nearest = nearest_sites(collisions, meters, radius_m, tie_m=0.001)
-    return collisions.join(nearest, "point_id", "left").selectExpr("point_id AS case_id", "site_id AS objectid", "distance_m")
+    matched = collisions.join(nearest_sites(collisions, meters, radius_m, tie_m=0.001), "point_id", "left")
+    return matched.selectExpr("point_id AS case_id", "site_id AS objectid", "distance_m")
 
 
 def hotspots(reports: DataFrame, min_collisions: int = 2) -> DataFrame:
@@ -107,7 +109,8 @@ def hotspots(reports: DataFrame, min_collisions: int = 2) -> DataFrame:
         .withColumn("node", F.col("cell_y") * _CELL_ROW + F.col("cell_x"))
     )
     ahead = ", ".join(f"node + {step}" for step in (1, _CELL_ROW - 1, _CELL_ROW, _CELL_ROW + 1))
-    touching = cells.selectExpr("node AS a", f"explode(array({ahead})) AS b").join(cells.selectExpr("node AS b"), "b", "semi")
+    around = cells.selectExpr("node AS a", f"explode(array({ahead})) AS b")
+    touching = around.join(cells.selectExpr("node AS b"), "b", "semi")
     labelled = cells.join(connected_components(touching), "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     spots = labelled.groupBy("component").agg(

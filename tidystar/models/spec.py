@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from tidystar.functions.text import quoted
 
@@ -59,9 +59,13 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{quoted(field.name)} {field.type}" for field in self.fields)
 
-    def field(self, name: str, **changes) -> Field:
-        """One field, optionally with other attributes, for use in another table."""
-        return replace(self.fields[self.columns.index(name)], **changes)
+    def is_key(self, columns: Iterable[str]) -> bool:
+        """Whether the columns are declared to tell all rows apart."""
+        return set(columns) in [set(self.primary_key), *({name} for name in self.unique)]
+
+    def field(self, name: str) -> Field:
+        """One field, for use in a rule or another table."""
+        return self.fields[self.columns.index(name)]
 
     def pick(self, *names: str) -> tuple[Field, ...]:
         """The named fields, for use in another table."""

@@ -18,7 +18,7 @@ def _chunk_roots(edges: DataFrame, seed: int) -> DataFrame:
     batches_per_chunk = BATCHES_PER_CHUNK
 
     # A nested function travels to the executors by value, so they don't need this package installed.
-    def contract(batches):
+    def find_roots(batches):
         while chunk := list(islice(batches, batches_per_chunk)):
             table = pa.Table.from_batches(chunk)
             nodes, ends = np.unique(np.concatenate([table["a"], table["b"]]), return_inverse=True)
@@ -35,13 +35,13 @@ def _chunk_roots(edges: DataFrame, seed: int) -> DataFrame:
 
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
     lists = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
-    return materialize(lists.mapInArrow(contract, "node bigint, root bigint, is_guest boolean"))
+    return materialize(lists.mapInArrow(find_roots, "node bigint, root bigint, is_guest boolean"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected bigint edges ``(a, b)``: ``component`` is one node of each node's group.
 
-    In each pass, tasks contract their own chunks of edges to the node of lowest pseudo-random priority. A node
+    In each pass, tasks shrink each group in their own chunk of edges to its node of lowest random priority. A node
     that got different roots in different chunks links these roots, and those links are the next pass's graph.
     Nearly every node sees all its neighbours in its home chunk, so a constant share of the nodes drops out per
     pass whatever the shape of the graph, and far more when linked ids are close. A hub is cut like any other

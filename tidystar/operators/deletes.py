@@ -4,7 +4,6 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidystar.models.spec import Model, Table
 from tidystar.operators.columns import union_all
@@ -36,19 +35,13 @@ def delete_rows(tx: Transaction, model: Model, table: Table, keys: DataFrame) ->
 def deletion_report(before: Snapshot, after: Snapshot, tables: Iterable[Table]) -> DataFrame:
     """Count each table's stored rows before and after a delete."""
 
-    def tally(rows: DataFrame, table: Table, was: int, stays: int) -> DataFrame:
-        return rows.selectExpr(f"'{table.name}' AS table_name", f"{was} AS was", f"{stays} AS stays")
-
-    tallies = []
-    for table in tables:
-        listed_even_if_empty = tally(before.spark.range(1, numPartitions=1), table, 0, 0)
-        tallies += [tally(before.read(table), table, 1, 0), tally(after.read(table), table, 0, 1), listed_even_if_empty]
-    return (
-        union_all(tallies)
-        .groupBy("table_name")
-        .agg(
-            F.sum("was").alias("rows_before"),
-            F.expr("sum(was - stays)").alias("rows_deleted"),
-            F.sum("stays").alias("rows_after"),
+    def counts(table: Table) -> DataFrame:
+        versions = before.read(table).selectExpr("true AS is_old").union(after.read(table).selectExpr("false"))
+        return versions.selectExpr(
+            f"'{table.name}' AS table_name",
+            "count_if(is_old) AS rows_before",
+            "count_if(is_old) - count_if(NOT is_old) AS rows_deleted",
+            "count_if(NOT is_old) AS rows_after",
         )
-    )
+
+    return union_all(map(counts, tables))

@@ -1,6 +1,6 @@
 """Dimensions: distinct values with dense ids."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tidystar.models.spec import Table
 from tidystar.operators.columns import conform
 from tidystar.operators.joins import lookup
 from tidystar.operators.ordering import number_rows
-from tidystar.sources.store import Snapshot, Transaction
+from tidystar.sources.store import Transaction
 
 
 def _first_seen(rows: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -29,14 +29,24 @@ def derive_dimension(rows: DataFrame, columns: Sequence[str], order_by: Sequence
     return _numbered(_first_seen(rows, columns, order_by), id_column, after=0)
 
 
-def new_members(
-    stored: Snapshot, table: Table, rows: DataFrame, columns: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
-    """The values in ``rows`` that a stored dimension lacks, numbered on from its latest id."""
-    known = stored.read(table).select(*columns).toDF(*(f"_known_{name}" for name in columns))
-    is_known = F.expr(" AND ".join(f"{name} <=> _known_{name}" for name in columns))
-    unseen = _first_seen(rows, columns, order_by).join(known, is_known, "anti")
-    return _numbered(unseen, table.primary_key[0], stored.latest_id(table))
+def _append_members(tx: Transaction, table: Table, members: DataFrame, attributes: Mapping[str, Column]) -> None:
+    """Number unseen members on from the latest id and append them. Usually there are none, and no file is added."""
+    numbered = _numbered(members, table.primary_key[0], tx.latest_id(table))
+    if tx.is_unwritten(table) or not numbered.isEmpty():
+        tx.append(table, conform(numbered.withColumns(dict(attributes)), table))
+
+
+def grow_dimension(
+    tx: Transaction,
+    table: Table,
+    rows: DataFrame,
+    columns: Sequence[str],
+    order_by: Sequence[str],
+    **attributes: Column,
+) -> None:
+    """Add the values in ``rows`` that a stored dimension lacks, with ``attributes`` that are derived from them."""
+    seen, known = _first_seen(rows, columns, order_by), tx.read(table).select(*columns)
+    _append_members(tx, table, lookup(seen, known, columns, how="anti", null_safe=True, spread_by=None), attributes)
 
 
 def listed_id(name: str, members: Iterable[str]) -> Column:
@@ -59,9 +69,9 @@ def attach_name_ids(
 
 def create_missing_names(tx: Transaction, table: Table, rows: DataFrame, name_column: str, order_by: str) -> None:
     """Add the names in ``rows`` that a table of ids and names lacks, in the spelling and order first seen."""
-    id_column, stored_name = table.columns[:2]
+    stored_name = table.columns[1]
     wanted = rows.groupBy(name_key(name_column).alias("_name")).agg(
         F.min_by(name_column, order_by).alias(stored_name), F.min(order_by).alias("_first_seen")
     )
     unseen = wanted.join(tx.read(table).select(name_key(stored_name).alias("_name")), "_name", "anti")
-    tx.append(table, conform(_numbered(unseen.drop("_name"), id_column, tx.latest_id(table)), table))
+    _append_members(tx, table, unseen.drop("_name"), {})

@@ -1,33 +1,47 @@
 """Applying a feed's dated batches to stored tables, each exactly once."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidystar.sources.store import Snapshot, TableStore, Transaction
+from tidystar.sources.store import ConcurrentWrite, Snapshot, TableStore, Transaction
 
 
-def batch_dates(feed: DataFrame) -> list[str]:
-    """A feed's batch dates in ISO form and in order. The calendar keeps the list short, whatever the rows."""
-    return sorted(row[0].isoformat() for row in feed.select("batch_date").distinct().collect())
+class GrownBatch(ValueError):
+    """A batch has more rows than when it was applied. Skipping it would lose them."""
 
 
-def pending_batches(stored: Snapshot, job: str, feed: DataFrame) -> list[str]:
-    """The feed's batch dates that ``job`` hasn't applied, in order."""
-    return sorted(set(batch_dates(feed)).difference(stored.progress(job, [])))
+def batch_sizes(feed: DataFrame) -> dict[str, int]:
+    """The rows per batch, by ISO date and in date order. The calendar keeps this short, whatever the rows."""
+    sizes = dict(feed.groupBy("batch_date").count().collect())
+    if None in sizes:
+        raise ValueError(f"{sizes[None]} rows have no batch_date")
+    return {date.isoformat(): sizes[date] for date in sorted(sizes)}
 
 
-def in_batches(dates: Sequence[str]) -> Column:
+def pending_batches(stored: Snapshot, job: str, feed: DataFrame) -> dict[str, int]:
+    """Those of the feed's :func:`batch_sizes` that ``job`` hasn't applied."""
+    applied, delivered = stored.progress(job, {}), batch_sizes(feed)
+    grown = [date for date, rows in delivered.items() if rows > applied.get(date, rows)]
+    if grown:
+        raise GrownBatch(f"{job} has applied {', '.join(grown)} with fewer rows; deliver the others as a new batch")
+    return {date: rows for date, rows in delivered.items() if date not in applied}
+
+
+def in_batches(dates: Collection[str]) -> Column:
     """Whether a row belongs to one of the batches; the condition reaches the scan."""
     listed = ", ".join(f"DATE '{date}'" for date in dates)
     return F.expr(f"batch_date IN ({listed})" if dates else "false")
 
 
-def note_applied(tx: Transaction, job: str, dates: Sequence[str]) -> None:
+def note_applied(tx: Transaction, job: str, batches: Mapping[str, int]) -> None:
     """Record, in the transaction that applies them, that the batches are done."""
-    tx.note_progress(job, sorted({*tx.progress(job, []), *dates}))
+    applied = tx.progress(job, {})
+    if applied.keys() & batches.keys():
+        raise ConcurrentWrite(f"another run of {job} has applied some of these batches meanwhile")
+    tx.note_progress(job, {**applied, **batches})
 
 
 def apply_batches(
@@ -35,16 +49,16 @@ def apply_batches(
 ) -> None:
     """Merge the batches that are new to the store, in date order and in up to ``increments`` transactions.
 
-    A batch is marked in the same commit as its effects, so a restart or a replay skips exactly what is done. A
-    batch must therefore be complete when it is first seen. More increments lose less work to a failure.
+    A batch is marked in the same commit as its effects, so a restart or a replay skips exactly what is done.
+    More increments lose less work to a failure.
     """
-    pending = pending_batches(store.snapshot(), job, feed)
+    pending = list(pending_batches(store.snapshot(), job, feed).items())
     size = max(1, math.ceil(len(pending) / increments))
     for start in range(0, len(pending), size):
+        batches = dict(pending[start : start + size])
         with store.transaction() as tx:
-            dates = [date for date in pending[start : start + size] if date not in tx.progress(job, [])]
-            merge(tx, feed.where(in_batches(dates)))
-            note_applied(tx, job, dates)
+            merge(tx, feed.where(in_batches(batches)))
+            note_applied(tx, job, batches)
 
 
 def fold_versions(
@@ -57,5 +71,5 @@ def fold_versions(
     """
     carried = [name for name in versions.columns if name != key and name not in summaries]
     winner = F.expr(f"max_by(struct({', '.join(carried)}), struct({', '.join(version)}))").alias("_winner")
-    folded = versions.groupBy(key).agg(winner, *(summary(name).alias(name) for name, summary in summaries.items()))
-    return folded.select(key, "_winner.*", *summaries)
+    summarized = (summary(name).alias(name) for name, summary in summaries.items())
+    return versions.groupBy(F.xxhash64(key), key).agg(winner, *summarized).select(key, "_winner.*", *summaries)

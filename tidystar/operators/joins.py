@@ -1,6 +1,6 @@
 """A join that stays balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidystar.functions.text import literals, quoted
 from tidystar.plans.sizing import fits_broadcast, shuffle_partitions
 
+SALTS_PER_PARTITION = 4
 MAX_HOT_KEYS = 1000
 
 
@@ -16,7 +17,7 @@ def lookup(
     dimension: DataFrame,
     on: str | Sequence[str],
     *,
-    spread_by: str | Sequence[str],
+    spread_by: str | Sequence[str] | None,
     how: str = "left",
     null_safe: bool = False,
 ) -> DataFrame:
@@ -24,7 +25,8 @@ def lookup(
 
     A dimension within the broadcast threshold is broadcast. Beyond it, the most frequent keys are salted: their
     rows are dealt out over all partitions and only their dimension rows are copied. ``spread_by`` names columns
-    that vary within a key, such as a row id; the salt is their hash, so a retried task deals the same way.
+    that vary within a key, such as a row id; the salt is their hash, so a retried task deals the same way. Pass
+    ``None`` if no key repeats in ``rows``, which saves the pass that looks for frequent keys.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. With ``null_safe``, null keys match each other.
     """
@@ -34,20 +36,30 @@ def lookup(
     equals = "<=>" if null_safe else "="
     condition = " AND ".join(f"{quoted(key)} {equals} {alias}" for key, alias in zip(keys, aliases))
     if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), F.expr(condition), how).drop(*aliases)
+        dimension = F.broadcast(dimension)
+    elif spread_by is not None:
+        rows, dimension = _salted(rows, dimension, dict(zip(keys, aliases)), _names(spread_by))
+        condition = f"_salted_key = _salted_member AND {condition}"
+    return rows.join(dimension, F.expr(condition), how).drop(*aliases, "_salted_key", "_salted_member")
 
+
+def _salted(
+    rows: DataFrame, dimension: DataFrame, aliases: Mapping[str, str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides the hash of their key plus a salt. As the first join key, it also makes their sorts cheap."""
     types = dict(rows.dtypes)
-    row_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    member_hash = f"xxhash64({', '.join(f'try_cast({a} AS {types[key]})' for key, a in zip(keys, aliases))})"
-    ways = shuffle_partitions(rows.sparkSession)
-    frequent = rows.selectExpr(f"{row_hash} AS key").freqItems(["key"], 1 / min(4 * ways, MAX_HOT_KEYS))
+    row_hash = f"xxhash64({', '.join(map(quoted, aliases))})"
+    member_hash = f"xxhash64({', '.join(f'try_cast({alias} AS {types[key]})' for key, alias in aliases.items())})"
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    frequent = rows.selectExpr(f"{row_hash} AS key").freqItems(["key"], 1 / min(salts, MAX_HOT_KEYS))
     hot = literals(frequent.first()[0]) or "NULL"
 
-    salt = f"pmod(xxhash64({', '.join(map(quoted, _names(spread_by)))}), {4 * ways})"
-    salted = rows.selectExpr("*", f"if({row_hash} IN ({hot}), {salt}, 0) AS _salt")
-    copies = f"explode(sequence(0L, if({member_hash} IN ({hot}), {4 * ways - 1}, 0))) AS _copy"
-    joined = salted.join(dimension.selectExpr("*", copies), F.expr(f"{condition} AND _salt = _copy"), how)
-    return joined.drop(*aliases, "_salt", "_copy")
+    salt = f"if({row_hash} IN ({hot}), pmod(xxhash64({', '.join(map(quoted, spread_by))}), {salts}), 0)"
+    copies = dimension.selectExpr("*", f"explode(sequence(0, if({member_hash} IN ({hot}), {salts - 1}, 0))) AS _salt")
+    return (
+        rows.selectExpr("*", f"{row_hash} ^ {salt} AS _salted_key"),
+        copies.selectExpr("*", f"{member_hash} ^ _salt AS _salted_member").drop("_salt"),
+    )
 
 
 def _names(names: str | Sequence[str]) -> list[str]:

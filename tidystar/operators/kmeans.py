@@ -38,30 +38,39 @@ class Segments:
 
 def fit_segments(points: DataFrame, columns: Sequence[str], k: int) -> Segments:
     """Split rows of finite numbers into ``k`` segments, or as many as there are distinct points."""
-    low, high = points.selectExpr(*(f"{end}(array_{end}(array({', '.join(columns)})))" for end in ("min", "max"))).first()
+    numbers = F.array(*columns)
+    low, high = points.agg(F.min(F.array_min(numbers)), F.max(F.array_max(numbers))).first()
     if low is None:
         return Segments(columns, np.empty((0, len(columns))), np.empty((0, len(columns))), np.empty(0, int))
-    scale = 2.0 ** (52 - math.frexp(max(abs(low), abs(high), 1.0))[1])
+    measures = [*(_exact_mean(name, max(abs(low), abs(high))) for name in columns), F.count("*")]
 
-    def summarize(group: Column, *extra: Column) -> np.ndarray:
-        means = (F.expr(f"double(sum(cast(bigint({c} * {scale}D) AS decimal(20)))) / {scale}D / count(*)") for c in columns)
-        rows = points.groupBy(group.alias("group")).agg(*means, F.count("*"), *extra).collect()
-        return np.array([row[1:] for row in sorted(rows)], dtype=float)
-
-    cells = summarize(_finest_grid(points, columns, low, (high - low) or 1.0))
+    cells = _summarize(points, _finest_grid(points, columns, low, (high - low) or 1.0), measures)
     anchors, previous = _best_start(cells[:, :-1], cells[:, -1], k), None
     for _ in range(MAX_PASSES):
         anchors = _filled_up(points, columns, anchors, k)
         segment = _nearest(columns, anchors)
-        summary = summarize(segment, F.count_if(segment != _nearest(columns, previous.anchors if previous else anchors)))
+        has_moved = segment != _nearest(columns, previous.anchors) if previous else F.lit(True)
+        summary = _summarize(points, segment, [*measures, F.count_if(has_moved)])
         means, sizes, moved = summary[:, :-2], summary[:, -2].astype(int), summary[:, -1].sum()
-        if previous and len(previous.means) == len(anchors) and moved <= SETTLED_SHARE * sizes.sum():
+        if moved <= SETTLED_SHARE * sizes.sum():
             return previous
-        previous = Segments(columns, anchors, means, sizes) if len(means) == len(anchors) else None
-        anchors = means
+        all_in_use = len(means) == len(anchors)
+        anchors, previous = means, Segments(columns, anchors, means, sizes) if all_in_use else None
     raise RuntimeError(f"the segments haven't settled after {MAX_PASSES} passes")
 
 
+def _exact_mean(name: str, largest: float) -> Column:
+    """A mean that doesn't depend on the order of the rows, because whole multiples of a tiny unit are summed."""
+    units = 2.0 ** (52 - math.frexp(max(largest, 1.0))[1])
+    return F.expr(f"double(sum(cast(bigint({name} * {units}D) AS decimal(20)))) / {units}D / count(*)")
+
+
+def _summarize(points: DataFrame, group: Column, measures: Sequence[Column]) -> np.ndarray:
+    """The measures of each of a bounded number of groups, in group order."""
+    rows = points.groupBy(group.alias("group")).agg(*measures).collect()
+    return np.array([row[1:] for row in sorted(rows)], dtype=float)
+
+
 def _squared_distances_sql(columns: Sequence[str], centres: np.ndarray) -> str:
     sums = (" + ".join(f"pow({c} - ({float(x)}D), 2)" for c, x in zip(columns, centre)) for centre in centres)
     return f"array({', '.join(sums) or 'double(NULL)'})"

@@ -14,8 +14,11 @@ Keys = Sequence[str | Column]
 
 
 def top_per_key(df: DataFrame, keys: Keys, order_by: Keys, count: int, rank_column: str) -> DataFrame:
-    """The first ``count`` rows of each key in the given order, numbered from 1."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    """The first ``count`` rows of each key in the given order, numbered from 1.
+
+    The key's hash leads the sort. Spark sorts on a value's first eight bytes, which text ids tend to share.
+    """
+    rank = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order_by))
     return df.withColumn(rank_column, rank).where(F.col(rank_column) <= count)
 
 

@@ -31,13 +31,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _settings(spark).numShufflePartitions()
 
 
-def use_all_cores(df: DataFrame, sized_as: DataFrame | None = None) -> DataFrame:
+def use_all_cores(df: DataFrame, *by: str, sized_as: DataFrame | None = None) -> DataFrame:
     """Spread a scan that is too small to occupy the cluster, ahead of work that is costly per row.
 
     A scan with at least one split per core is returned as it is, so large inputs are never shuffled for this.
-    ``sized_as`` is the scan to measure when ``df`` has been reshaped since.
+    ``by`` names columns that tell the rows apart, and ``sized_as`` is the scan to measure if not ``df``.
     """
     spark = df.sparkSession
     cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(df if sized_as is None else sized_as)
     tasks = min(cores, math.ceil(size / _SMALLEST_USEFUL_TASK_BYTES))
-    return df.repartition(tasks) if tasks > 1 and size < cores * split_bytes(spark) else df
+    return df.repartition(tasks, *by) if tasks > 1 and size < cores * split_bytes(spark) else df

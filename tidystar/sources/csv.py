@@ -3,7 +3,7 @@
 import csv
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidystar.functions.convert import convert_sql
@@ -18,6 +18,7 @@ from tidystar.sources.large_csv import raw_records
 
 # Spark's defaults escape with a backslash and trim on writing; both would change values.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_OUTPUT_FORMAT = {**DIALECT, "header": True, "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # Columns that a read can add: the row's file as in `files.source_file`, and a value that sorts in file order.
 SOURCE_FILE = "_file"
@@ -138,8 +139,8 @@ def read_csv(
 
 def read_written(spark: SparkSession, path: str, dtypes: Sequence[tuple[str, str]]) -> DataFrame:
     """Read back what :func:`write_csv` wrote from a table with these ``(name, type)`` pairs, a task per part."""
-    types = dict(dtypes)
-    return typed_by_name(_scan(spark, path, list(types), multiline=True), list(types), types)
+    reader = spark.read.options(**_OUTPUT_FORMAT, multiLine=True, recursiveFileLookup=True)
+    return reader.csv(path, Table.of("written", dtypes).ddl, mode="FAILFAST")
 
 
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None, mark_complete: bool = True) -> int:
@@ -149,11 +150,8 @@ def write_csv(df: DataFrame, path: str, partition_by: str | None = None, mark_co
     """
     written = Observation()
     writer = df.observe(written, F.count("*").alias("rows")).write.options(
-        **DIALECT,
-        header=True,
-        emptyValue="",
+        **_OUTPUT_FORMAT,
         quoteAll=len(df.columns) == 1,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         **({} if mark_complete else files.NO_SUCCESS_MARKER),
     )
     if partition_by:
@@ -178,5 +176,5 @@ def export_csv(df: DataFrame, table: Table, zone: str = "raw", folder_per_batch:
     if folder_per_batch and not df.isEmpty():
         write_csv(df.withColumn("batch", F.col("batch_date")), path, partition_by="batch")
     else:
-        write_csv(use_all_cores(df), path)
+        write_csv(use_all_cores(df, "row_id"), path)
     return path

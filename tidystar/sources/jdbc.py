@@ -18,7 +18,9 @@ def write_options(table: Table, connections: int = DEFAULT_CONNECTIONS) -> dict[
     return options | {"createTableColumnTypes": widths} if widths else options
 
 
-def read_options(table: Table, lowest_id: int, highest_id: int, connections: int = DEFAULT_CONNECTIONS) -> dict[str, str]:
+def read_options(
+    table: Table, lowest_id: int, highest_id: int, connections: int = DEFAULT_CONNECTIONS
+) -> dict[str, str]:
     """JDBC options that read a table in ranges of its key, one per connection, with zone-less timestamps."""
     return {
         "dbtable": table.name,
@@ -39,7 +41,7 @@ def export_model(
     and empty them again before repeating a failed export.
     """
     for table in model.tables:
-        stored.read(table).write.options(**database, **write_options(table, connections)).save(format="jdbc", mode="append")
+        stored.read(table).write.save(format="jdbc", mode="append", **database, **write_options(table, connections))
 
 
 def read_table(

@@ -23,7 +23,8 @@ from tidystar.functions.text import quoted
 from tidystar.models.spec import Table
 from tidystar.operators.joins import lookup
 from tidystar.plans.concurrency import together
-from tidystar.plans.workspace import scratch_path
+from tidystar.plans.sizing import fits_broadcast
+from tidystar.plans.workspace import materialize, scratch_path
 from tidystar.sources import files
 from tidystar.sources.tables import no_rows, table_path
 
@@ -128,10 +129,12 @@ class Transaction(Snapshot):
         stored = self.read(table)
         if self.is_unwritten(table):
             return stored
+        keys = keys if fits_broadcast(keys) else materialize(keys)
+        spread_by = None if table.is_key(keys.columns) else "_row"
 
         def matching(rows: DataFrame, how: str) -> DataFrame:
             placed = rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
-            return lookup(placed, keys, keys.columns, how=how, null_safe=True, spread_by="_row")
+            return lookup(placed, keys, keys.columns, how=how, null_safe=True, spread_by=spread_by)
 
         hits = {urlparse(row[0]).path for row in matching(stored, "semi").select("_file").distinct().collect()}
         if not hits:

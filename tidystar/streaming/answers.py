@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidystar.jobs.social.cleaning import clean_answers
-from tidystar.jobs.social.stored_star import AGE_GROUPS, FACTS, GENDERS, grow_dimensions
+from tidystar.jobs.social.stored_star import AGE_GROUPS, FACTS, GENDERS, admit_answers
 from tidystar.jobs.social.validation import ANSWER_RULES, QUARANTINE
 from tidystar.models.social import SOCIAL_SURVEY
 from tidystar.models.spec import Field, Table
@@ -33,7 +33,7 @@ def normalize_answers(source: str, store: TableStore, pace: Pace = CATCH_UP) ->
     """Append each answer to the stored star, in the same commit as any new members that it needs."""
 
     def apply(tx: Transaction, answers: DataFrame) -> None:
-        tx.append(FACTS, grow_dimensions(tx, answers))
+        tx.append(FACTS, admit_answers(tx, answers))
 
     answers = table_stream(store.spark, source, SOCIAL_SURVEY, pace)
     return start_into_store(answers, store, "normalize_answers", apply, pace)

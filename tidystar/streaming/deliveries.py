@@ -1,11 +1,11 @@
 """Cleaning and auditing files as they land. A bad file is audited and never stops the stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidystar.functions.text import literal, name_key, quoted
-from tidystar.jobs.audit.trail import Clock, moment, record_runs, utc_now
+from tidystar.jobs.audit.trail import Clock, record_runs, stamped, utc_now
 from tidystar.jobs.inbox.runs import process_deliveries
 from tidystar.jobs.parking.cleaning import CATEGORY, UNUSED_COLUMNS, clean_meters
 from tidystar.models.audit import READ_FAILED, SUCCEEDED, TRANSFORM_FAILED
@@ -57,7 +57,8 @@ def _judge_meter_files(records: DataFrame) -> DataFrame:
         WHEN NOT bool_or(_is_header) OR bool_or({csv.is_malformed_sql(METER_INVENTORY.columns)}) THEN '{READ_FAILED}'
         WHEN bool_or(NOT _is_header AND ({unfit})) THEN '{TRANSFORM_FAILED}'
         ELSE '{SUCCEEDED}' END"""
-    judged = records.groupBy("_file").agg(F.expr(status).alias("run_status"), F.expr("count_if(NOT _is_header) AS rows"))
+    rows = F.count_if(~F.col("_is_header"))
+    judged = records.groupBy("_file").agg(F.expr(status).alias("run_status"), rows.alias("rows"))
     return judged.selectExpr(
         "_file",
         "_file.path AS file_name",
@@ -98,13 +99,13 @@ def watch_meter_files(
         sound = lookup(records.where("NOT _is_header"), sound_files, "_file", how="semi", spread_by="row_id")
         clean = clean_meters(csv.typed_by_name(sound, names, METER_INVENTORY.types))
         csv.write_csv(clean, f"{target}/batch-{tx.progress(METER_JOB):09d}")
-        times = {"process_start_time": moment(start), "process_end_time": moment(clock())}
-        record_runs(tx, runs.withColumns({"category_name": F.lit(category), **times}), order_by="file_name")
+        runs = stamped(runs, start, clock()).withColumn("category_name", F.lit(category))
+        record_runs(tx, runs, order_by="file_name")
 
     return start_into_store(scanned, audit, METER_JOB, apply, pace)
 
 
-def read_clean_meters(audit: TableStore, target: str) -> DataFrame:
+def read_clean_meters(spark: SparkSession, target: str) -> DataFrame:
     """The rows that :func:`watch_meter_files` has written."""
-    nothing = clean_meters(no_rows(audit.spark, METER_INVENTORY))
-    return csv.read_written(audit.spark, str(target), nothing.dtypes) if files.exists(audit.spark, str(target)) else nothing
+    nothing = clean_meters(no_rows(spark, METER_INVENTORY))
+    return csv.read_written(spark, target, nothing.dtypes) if files.exists(spark, target) else nothing

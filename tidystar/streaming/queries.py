@@ -32,9 +32,9 @@ def stream_inbox_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_parking_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the meter feed as a stream of raw CSV files, and return the clean output."""
-    source, audit = export_csv(load(spark, data_dir, METER_INVENTORY), METER_INVENTORY), TableStore.scratch(spark)
-    deliveries.watch_meter_files(source, clean_path(source), audit).awaitTermination()
-    return deliveries.read_clean_meters(audit, clean_path(source))
+    source = export_csv(load(spark, data_dir, METER_INVENTORY), METER_INVENTORY)
+    deliveries.watch_meter_files(source, clean_path(source), TableStore.scratch(spark)).awaitTermination()
+    return deliveries.read_clean_meters(spark, clean_path(source))
 
 
 def stream_social_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

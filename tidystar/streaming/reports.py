@@ -38,7 +38,8 @@ def deduplicate_police_records(
     """
     first_seen = (
         table_stream(spark, source, CRIME_INCIDENTS, pace)
-        .withColumns({"digest": record_digest(DISTINCT_POLICE_RECORDS.types), "salt": F.pmod(F.xxhash64("row_id"), _SALTS)})
+        .withColumn("digest", record_digest(DISTINCT_POLICE_RECORDS.types))
+        .withColumn("salt", F.pmod(F.xxhash64("row_id"), _SALTS))
         .dropDuplicates(["digest", "salt"])
         .dropDuplicates(["digest"])
         .select(*DISTINCT_POLICE_RECORDS.columns)

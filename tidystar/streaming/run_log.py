@@ -86,7 +86,8 @@ def track_retries(source: str, files: DataFrame, store: TableStore, pace: Pace =
         in_order = Window.partitionBy("file_name").orderBy("first_start")
         reached = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         after_gap = F.col("first_start") > reached + F.expr(f"INTERVAL {RETRY_GAP_MINUTES} MINUTES")
-        numbered = pieces.withColumn("after_gap", after_gap).withColumn("episode", F.count_if("after_gap").over(in_order))
+        marked = pieces.withColumn("after_gap", after_gap)
+        numbered = marked.withColumn("episode", F.count_if("after_gap").over(in_order))
         tx.append(RETRY_EPISODES, _combine_episodes(numbered, F.col("episode")))
 
     runs = table_stream(store.spark, source, RUNS, pace)
@@ -111,16 +112,27 @@ def track_error_rates(run_source: str, error_source: str, store: TableStore, pac
 
     def apply(tx: Transaction, entries: DataFrame) -> None:
         before = tx.delete(RUN_TALLIES, entries.select("processing_file_id").distinct())
-        amounts = (F.sum(name).alias(name) for name in ("records_read", "error_records"))
-        tallies = before.unionByName(entries).groupBy("processing_file_id").agg(F.max("hour_start").alias("hour_start"), *amounts)
+        tallies = (
+            before.unionByName(entries)
+            .groupBy("processing_file_id")
+            .agg(
+                F.max("hour_start").alias("hour_start"),
+                F.sum("records_read").alias("records_read"),
+                F.sum("error_records").alias("error_records"),
+            )
+        )
         after = tx.append(RUN_TALLIES, tallies)
         add_to_totals(tx, HOURLY_ERRORS, contribution(after, 1).unionByName(contribution(before, -1)))
 
     runs = table_stream(store.spark, run_source, RUNS, pace).select(
-        "processing_file_id", hour_start("process_start_time"), "initial_count_of_records", F.lit(0)
+        "processing_file_id",
+        hour_start("process_start_time").alias("hour_start"),
+        F.col("initial_count_of_records").alias("records_read"),
+        F.lit(0).alias("error_records"),
     )
-    errors = table_stream(store.spark, error_source, RECORD_ERRORS, pace).selectExpr("processing_file_id", "NULL", "0", "1")
-    return start_into_store(runs.union(errors).toDF(*RUN_TALLIES.columns), store, "track_error_rates", apply, pace)
+    errors = table_stream(store.spark, error_source, RECORD_ERRORS, pace)
+    entries = runs.unionByName(errors.selectExpr("processing_file_id", "1 AS error_records"), allowMissingColumns=True)
+    return start_into_store(entries, store, "track_error_rates", apply, pace)
 
 
 def hourly_error_rates(stored: Snapshot) -> DataFrame:
