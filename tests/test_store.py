@@ -72,6 +72,14 @@ def test_a_delete_rewrites_only_the_files_with_a_match(spark, tmp_path):
     assert earlier.count() == 5
 
 
+def test_compacting_keeps_the_rows(spark, store):
+    with store.transaction() as tx:
+        for number in range(3):
+            tx.append(ITEMS, items(spark, number))
+    store.compact(ITEMS.name)
+    assert values(store.read(ITEMS), "id") == [0, 1, 2] and len(store.read(ITEMS).inputFiles()) == 1
+
+
 def test_a_copy_never_changes_the_original(spark, tmp_path):
     items(spark, 1, 2).write.parquet(str(tmp_path / "items.parquet"))
     original = {path: path.read_bytes() for path in tmp_path.rglob("part-*")}

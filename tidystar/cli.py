@@ -11,6 +11,7 @@ from tidystar.catalog import QUERIES
 from tidystar.jobs.audit.upkeep import purge_runs
 from tidystar.jobs.cleaning import clean_file
 from tidystar.jobs.crime.model import load_crime_model, merge_reports
+from tidystar.jobs.crime.places import merge_stored_locations
 from tidystar.jobs.inbox.runs import run_inbox
 from tidystar.jobs.parking import cleaning as parking
 from tidystar.jobs.parking.extracts import merge_extracts
@@ -65,6 +66,7 @@ STREAMS = {
 _ARGUMENTS = {
     "source": {"help": "the input file or folder"},
     "target": {"help": "the output folder"},
+    "table": {"help": "the name of a table in the store"},
     "--store": {"required": True, "help": "the folder of the table store to write to"},
     "--category": {"help": "the category under which the run is audited"},
     "--increments": {"type": int, "default": 1, "help": "how many commits to spread the new batches over"},
@@ -133,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
         lambda a: a.job(a.source, a.target, _store(a), a.category, Pace(a.every)).awaitTermination(),
         category=parking.CATEGORY,
     )
+    add("merge-locations", merge_stored_locations, "--store", lambda a: a.job(_store(a)))
+    add("compact", TableStore.compact, "table --store", lambda a: a.job(_store(a), a.table))
     add("list", _list_queries, "", _list_queries)
     query = add("query", _run_query, "", _run_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that 'list' prints")

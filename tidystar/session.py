@@ -1,17 +1,21 @@
-"""A Spark session for the jobs. They also run in any other session, since they rely on no setting made here."""
+"""A Spark session for the jobs. Their results are the same in any other session, just not their speed."""
 
 from pyspark.sql import SparkSession
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
+SUGGESTED_SETTINGS = {
+    # Deduplication state never expires, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    # Typing forty columns makes a method that is too long for HotSpot to compile, unless Spark splits it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
-def get_session(app_name: str = "tidystar") -> SparkSession:
-    """The running session, or a new one as the cluster configures it.
 
-    Streaming state never expires in these jobs, so it is kept on disk unless the cluster says otherwise.
-    """
+def get_session(app_name: str = "tidystar") -> SparkSession:
+    """The running session or a new one, with the suggested settings wherever the cluster has made no choice."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    if spark.conf.get(_STATE_STORE_SETTING, None) is None:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    for key, value in SUGGESTED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark

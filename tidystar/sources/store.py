@@ -107,7 +107,7 @@ class Transaction(Snapshot):
         return self._scan(table, [folder])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table. Replacing a table with its own rows compacts it."""
+        """Make ``rows`` the whole table, and return a scan of them."""
         written = self.append(table, rows)
         del self._paths(table)[:-1]
         return written
@@ -124,7 +124,8 @@ class Transaction(Snapshot):
         """Take out the rows that equal a row of ``keys`` in its columns, and return them.
 
         ``keys`` must be distinct. Only the key columns of the whole table are read, and only the files that
-        hold a match are written again. An upsert is this, followed by an append of the merged rows.
+        hold a match are written again; their names are all that is collected. An upsert is this, followed by
+        an append of the merged rows.
         """
         stored = self.read(table)
         if self.is_unwritten(table):
@@ -193,6 +194,11 @@ class TableStore:
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.root} changed during the transaction") from error
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table into well-sized files, after many small appends."""
+        with self.transaction() as tx:
+            tx.replace(tx.declaration(name), tx.read(name).hint("rebalance"))
+
     def _latest_commit(self) -> dict[str, Any]:
         path = files.last_match(self.spark, f"{self.root}/_commits/*.json")
         return json.loads(files.read_text(self.spark, path)) if path else {"version": 0, "tables": {}, "progress": {}}
