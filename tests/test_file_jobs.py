@@ -86,10 +86,17 @@ def test_stray_quotes_and_fields_longer_than_a_split_dont_confuse_a_split_read(s
             read_csv(spark, raw(text + '1500,a,"never closed\n')).count()
 
 
-def test_files_with_different_headers_are_not_mixed_up(spark, raw):
+def test_a_strict_read_keeps_quoted_line_ends_and_refuses_an_open_last_field(spark, raw):
+    assert rows(read_csv(spark, raw('a,b\r\n1,"x\r\ny"\n2,z\r\n'), strict=True)) == [("1", "x\r\ny"), ("2", "z")]
+    with pytest.raises(Exception, match="malformed"):
+        read_csv(spark, raw('a,b\n1,"cut off'), strict=True).count()
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_files_with_different_headers_are_not_mixed_up(spark, raw, strict):
     raw("a,b\n1,2\n", "parts/one.csv")
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(Path(raw("b,a\n1,2\n", "parts/two.csv")).parent)).collect()
+        read_csv(spark, str(Path(raw("b,a\n1,2\n", "parts/two.csv")).parent), strict=strict).collect()
 
 
 def test_answers_are_cleaned_under_the_senders_headers(spark, raw, store, tmp_path):

@@ -9,7 +9,7 @@ from tests.support import AT_SCALE, plan_of, rows, settings
 from tidystar.operators import ordering
 from tidystar.operators.columns import MissingColumns, distinct_names, drop_columns
 from tidystar.operators.dimensions import derive_dimension
-from tidystar.operators.joins import lookup
+from tidystar.operators.joins import join_many_to_many, lookup
 from tidystar.operators.ranking import latest_per_key, top_per_key
 
 
@@ -88,6 +88,13 @@ def test_a_large_dimension_is_not_broadcast_and_the_hot_key_is_spread(spark, ske
     assert largest_share(joined) < 0.22 < 1 / 3 < largest_share(skewed.join(dimension, "key", "left"))
 
 
+def test_a_key_that_is_frequent_on_both_sides_is_spread(spark):
+    left, right = (spark.range(900).selectExpr(f"id AS {name}", "if(id % 3 = 0, 0, id) AS key") for name in "ab")
+    joined = join_many_to_many(left, right, "key", "a", "b")
+    assert rows(joined) == rows(left.join(right, "key"))
+    assert largest_share(joined) < 0.22
+
+
 def test_a_small_dimension_is_broadcast(spark, skewed):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         assert "BroadcastHashJoin" in plan_of(lookup(skewed, spark.range(9).toDF("key"), "key", spread_by="id"))

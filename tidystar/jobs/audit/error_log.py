@@ -43,8 +43,9 @@ def update_error_counts(store: TableStore) -> DataFrame:
     with store.transaction() as tx:
         records = tx.read(RECORD_ERRORS).select("record_id", "processing_file_id")
         bad_records = records.groupBy("processing_file_id").agg(F.count("*").alias("count_of_error_records"))
+        errors = tx.read(COLUMN_ERRORS).select("record_id", "error_id").distinct()
         different_errors = (
-            records.join(tx.read(COLUMN_ERRORS).select("record_id", "error_id").distinct(), "record_id")
+            lookup(errors, records, "record_id", how="inner", spread_by="error_id")
             .groupBy("processing_file_id")
             .agg(F.count_distinct("error_id").alias("count_of_distinct_errors"))
         )
@@ -70,17 +71,19 @@ def trace_errors(
     runs = lookup(runs, files, "file_id", spread_by="processing_file_id")
     runs = lookup(runs, categories.drop("schema_text"), "file_category_id", spread_by="processing_file_id")
     origins = materialize(runs.select("processing_file_id", "process_start_time", "file_name", "file_category_name"))
-    records = lookup(record_errors, origins, "processing_file_id", how="inner", spread_by="record_id")
-    errors = lookup(column_errors.distinct(), messages, "error_id", spread_by="record_id")
-    return errors.join(records.drop("record_text"), "record_id")
+    whole_row = column_errors.columns
+    errors = lookup(column_errors.distinct(), messages, "error_id", spread_by=whole_row)
+    errors = lookup(errors, record_errors.drop("record_text"), "record_id", how="inner", spread_by=whole_row)
+    return lookup(errors, origins, "processing_file_id", how="inner", spread_by=whole_row)
 
 
 def rank_bad_values(column_errors: DataFrame, record_errors: DataFrame, top: int = 3) -> DataFrame:
     """The most frequent offending values per column and kind of error, taken from the logged record texts."""
     errors = column_errors.select("record_id", "column_name", "error_code").distinct()
+    texts = lookup(errors, record_errors, "record_id", how="inner", spread_by=errors.columns)
     value = json_string(F.try_element_at(json_members("record_text"), "column_name"))
     counts = (
-        with_column_once(errors.join(record_errors, "record_id"), "bad_value", value)
+        with_column_once(texts, "bad_value", value)
         .where("bad_value IS NOT NULL")
         .groupBy("column_name", "error_code", "bad_value")
         .agg(F.count("*").alias("record_count"))

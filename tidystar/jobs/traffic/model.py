@@ -36,10 +36,11 @@ from tidystar.operators.columns import conform, union_all
 from tidystar.operators.constraints import verify_keys
 from tidystar.operators.deletes import delete_rows, deletion_report
 from tidystar.operators.increments import apply_batches, fold_versions
-from tidystar.operators.joins import lookup
+from tidystar.operators.joins import join_many_to_many, lookup
 from tidystar.operators.ordering import fill_ids, number_rows
 from tidystar.operators.ranking import latest_per_key
 from tidystar.plans.concurrency import together
+from tidystar.plans.workspace import materialize
 from tidystar.sources.store import Snapshot, TableStore, Transaction
 
 MERGE_JOB = "merge_collision_reports"
@@ -160,10 +161,10 @@ def _merge(tx: Transaction, reports: DataFrame) -> None:
 
     def extend(table: Table) -> None:
         tx.delete(table, cases.where("is_new_revision").select("collision_id"))
-        identity = F.struct(*table.columns[1:])
-        known = tx.read(table).join(cases.where("NOT is_new_revision"), "collision_id", "semi")
-        listed = conform(_listed(current, table), table).withColumn("identity", identity)
-        tx.append(table, listed.join(known.select(identity.alias("identity")), "identity", "anti").drop("identity"))
+        continued = cases.where("NOT is_new_revision").select("collision_id")
+        known = lookup(tx.read(table), continued, "collision_id", how="semi", spread_by=table.primary_key)
+        known, reported = known.drop(*table.primary_key), conform(_listed(current, table), table)
+        tx.append(table, lookup(reported, known, known.columns, how="anti", null_safe=True, spread_by=None))
 
     upserts = (partial(upsert, table) for table in (COLLISION, *DETAIL_TABLES))
     together(tx.spark, *(partial(extend, table) for table in LIST_TABLES), *upserts)
@@ -194,17 +195,18 @@ def delete_collisions(store: TableStore, before: datetime) -> DataFrame:
 def flatten(tables: dict[Table, DataFrame]) -> DataFrame:
     """Join the eight tables back into the feed's columns: one row per collision, party and violation.
 
-    Parties and violations get an empty row for each collision that has none. Their joins can then be inner
-    joins, which can be split on whichever side a collision with very many rows turns up.
+    Parties and violations get an empty row for each collision that has none, so that they can meet in an inner
+    join. That can be split on whichever side a collision has very many rows.
     """
     collisions = tables[COLLISION]
 
     def padded(table: Table) -> DataFrame:
         listed = tables[table].select("collision_id").distinct()
         lacking = collisions.select("collision_id").join(listed, "collision_id", "anti")
-        return tables[table].unionByName(lacking, allowMissingColumns=True)
+        return materialize(tables[table].unionByName(lacking, allowMissingColumns=True))
 
+    parties, violations = together(collisions.sparkSession, *(partial(padded, table) for table in LIST_TABLES))
+    pairs = join_many_to_many(parties, violations, "collision_id", "party_id", "violation_id")
     wide = reduce(lambda joined, table: joined.join(tables[table], "collision_id", "left"), DETAIL_TABLES, collisions)
-    parties = lookup(padded(INVOLVED_PARTIES), wide, "collision_id", how="inner", spread_by="party_id")
-    rows = lookup(parties, padded(VIOLATIONS), "collision_id", how="inner", spread_by="party_id")
+    rows = lookup(pairs, wide, "collision_id", how="inner", spread_by=["party_id", "violation_id"])
     return rows.select(*TRAFFIC_CRASHES.data_columns)

@@ -7,7 +7,7 @@ from tidystar.functions import geo
 from tidystar.functions.convert import convert
 from tidystar.functions.times import combine_date_time, weekday_name
 from tidystar.jobs.crime.reports import current_incidents
-from tidystar.jobs.traffic.model import lead_rows
+from tidystar.jobs.traffic.model import current_rows, lead_rows
 from tidystar.operators.components import connected_components
 from tidystar.operators.joins import lookup
 from tidystar.operators.nearest import nearest_sites
@@ -44,13 +44,11 @@ def violation_ranking(reports: DataFrame) -> DataFrame:
     """Violation groups ranked by collisions in each year. A collision counts once for each of its groups."""
     year = F.year(convert("collision_datetime", "timestamp_ntz"))
     leads = with_casualties(lead_rows(reports)).withColumn("accident_year", year).where("accident_year IS NOT NULL")
-    cited = reports.selectExpr("case_id", "data_updated_at AS revision", "vz_pcf_group")
+    cited, facts = reports.dropna(subset=["case_id", "vz_pcf_group"]), ("accident_year", "killed", "injured")
     totals = materialize(
-        cited.dropna(subset=["case_id", "vz_pcf_group"])
-        .groupBy("case_id", "vz_pcf_group")
-        .agg(F.max("revision").alias("revision"))
-        .join(leads.drop("vz_pcf_group"), "case_id")
-        .where("revision <=> data_updated_at")
+        current_rows(cited, materialize(leads.select("case_id", "data_updated_at", *facts)), *facts)
+        .select("case_id", "vz_pcf_group", *facts)
+        .distinct()
         .groupBy("accident_year", "vz_pcf_group")
         .agg(*_casualty_totals())
     )

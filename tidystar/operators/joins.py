@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tidystar.functions.text import literals, quoted
 from tidystar.plans.sizing import fits_broadcast, shuffle_partitions
 
+# With n salts, a key counts as frequent from one n-th of the rows, so at most n keys are ever collected.
 SALTS_PER_PARTITION = 4
-MAX_HOT_KEYS = 1000
+MAX_SALTS = 2000
 
 
 def lookup(
@@ -38,27 +39,38 @@ def lookup(
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
     elif spread_by is not None:
-        rows, dimension = _salted(rows, dimension, dict(zip(keys, aliases)), _names(spread_by))
-        condition = f"_salted_key = _salted_member AND {condition}"
-    return rows.join(dimension, F.expr(condition), how).drop(*aliases, "_salted_key", "_salted_member")
+        rows, dimension = _salted(rows, dimension, dict(zip(keys, aliases)), _names(spread_by), ("_dealt", "_copied"))
+        condition = f"_dealt = _copied AND {condition}"
+    return rows.join(dimension, F.expr(condition), how).drop(*aliases, "_dealt", "_copied")
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
+    """An inner join in which a key may be frequent on either side. A key frequent on both is cut into a grid."""
+    left, right = _salted(left, right, {key: key}, [left_id], ("_across", "_across"))
+    right, left = _salted(right, left, {key: key}, [right_id], ("_down", "_down"))
+    return left.join(right, ["_across", "_down", key]).drop("_across", "_down")
 
 
 def _salted(
-    rows: DataFrame, dimension: DataFrame, aliases: Mapping[str, str], spread_by: Sequence[str]
+    dealt: DataFrame, copied: DataFrame, keys: Mapping[str, str], spread_by: Sequence[str], names: tuple[str, str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Give both sides the hash of their key plus a salt. As the first join key, it also makes their sorts cheap."""
-    types = dict(rows.dtypes)
-    row_hash = f"xxhash64({', '.join(map(quoted, aliases))})"
-    member_hash = f"xxhash64({', '.join(f'try_cast({alias} AS {types[key]})' for key, alias in aliases.items())})"
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    frequent = rows.selectExpr(f"{row_hash} AS key").freqItems(["key"], 1 / min(salts, MAX_HOT_KEYS))
+    """Give both sides, under ``names``, the hash of their key plus a salt if the key is frequent in ``dealt``.
+
+    ``keys`` maps the key columns of ``dealt`` to those of ``copied``. As the first join key, the hash also makes
+    the join's sorts cheap.
+    """
+    types = dict(dealt.dtypes)
+    dealt_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    copied_hash = f"xxhash64({', '.join(f'try_cast({other} AS {types[key]})' for key, other in keys.items())})"
+    salts = min(SALTS_PER_PARTITION * shuffle_partitions(dealt.sparkSession), MAX_SALTS)
+    frequent = dealt.selectExpr(f"{dealt_hash} AS key").freqItems(["key"], support=1 / salts)
     hot = literals(frequent.first()[0]) or "NULL"
 
-    salt = f"if({row_hash} IN ({hot}), pmod(xxhash64({', '.join(map(quoted, spread_by))}), {salts}), 0)"
-    copies = dimension.selectExpr("*", f"explode(sequence(0, if({member_hash} IN ({hot}), {salts - 1}, 0))) AS _salt")
+    own_salt = f"if({dealt_hash} IN ({hot}), pmod(xxhash64({', '.join(map(quoted, spread_by))}), {salts}), 0)"
+    all_salts = f"explode(sequence(0, if({copied_hash} IN ({hot}), {salts - 1}, 0))) AS _salt"
     return (
-        rows.selectExpr("*", f"{row_hash} ^ {salt} AS _salted_key"),
-        copies.selectExpr("*", f"{member_hash} ^ _salt AS _salted_member").drop("_salt"),
+        dealt.selectExpr("*", f"{dealt_hash} ^ {own_salt} AS {names[0]}"),
+        copied.selectExpr("*", all_salts).selectExpr("*", f"{copied_hash} ^ _salt AS {names[1]}").drop("_salt"),
     )
 
 

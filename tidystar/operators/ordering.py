@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidystar.plans.workspace import materialize
 
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 1024
 
 # monotonically_increasing_id() keeps the partition in its upper bits and counts rows in the lower 33.
 _SLICE = "int(shiftright(_place, 33))"
@@ -56,10 +56,11 @@ def fill_ids(df: DataFrame, id_column: str, order_by: Sequence[str], after: int)
 def running_totals(df: DataFrame, order_by: Sequence[str], values: Mapping[str, str]) -> DataFrame:
     """Add, under each name in ``values``, the sum of that integer SQL value up to and including the row."""
     slices = _sorted_slices(df, order_by)
-    so_far = f"PARTITION BY {_SLICE} ORDER BY _place ROWS UNBOUNDED PRECEDING"
+    so_far = "PARTITION BY _slice ORDER BY _place ROWS UNBOUNDED PRECEDING"
     offsets = _sums_before_slice(slices, list(values.values()))
     totals = (f"{before} + sum({values[name]}) OVER ({so_far}) AS {name}" for name, before in zip(values, offsets))
-    return slices.selectExpr("*", *totals).drop("_place")
+    task_per_slice = slices.withColumn("_slice", F.expr(_SLICE)).repartitionById(len(slices.inputFiles()), "_slice")
+    return task_per_slice.selectExpr("*", *totals).drop("_slice", "_place")
 
 
 def with_neighbours(

@@ -115,6 +115,7 @@ def read_csv(
     types: Mapping[str, str] | None = None,
     add: Sequence[str] = (),
     listing: files.Listing | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header.
 
@@ -125,15 +126,18 @@ def read_csv(
     Each file goes to one task, unless it is larger than a split and than twice a core's share of the input; it
     is then read by many. ``add`` may name ``SOURCE_FILE`` and ``POSITION``, and a ``listing`` of the path saves
     looking at its files again.
+
+    Spark's reader is lenient with odd files: it takes a quote left open in the last column, keeps the quotes of
+    ``"a"b``, and goes by a file's first line end, turning quoted CRLF into LF if that is CRLF. ``strict`` follows
+    :mod:`tidystar.functions.csv_text` to the letter instead, at the price of two shuffles.
     """
     listing, header = listing or files.describe(spark, path), read_header(spark, path)
     fair_share = listing.total_bytes / spark.sparkContext.defaultParallelism
-    if listing.largest_bytes <= max(split_bytes(spark), 2 * fair_share):
-        records = _scan(spark, path, header, multiline=True)
-    elif _has_quoted_line_breaks(spark, path):
+    must_split = listing.largest_bytes > max(split_bytes(spark), 2 * fair_share)
+    if strict or (must_split and _has_quoted_line_breaks(spark, path)):
         records = _scan_reassembled(spark, path, header)
     else:
-        records = _scan(spark, path, header, multiline=False)
+        records = _scan(spark, path, header, multiline=not must_split)
     return typed_by_name(records, distinct_names(header), types or {}, *add)
 
 
