@@ -1,4 +1,5 @@
 import json
+import math
 from datetime import datetime
 
 import pytest
@@ -90,16 +91,16 @@ def test_an_empty_trail_is_summed_up_with_zeros(store):
     assert {row[1:] for row in rows(upkeep.trail_summary(store.snapshot()))} == {(0, 0, 0)}
 
 
-def test_logged_records_hold_their_rows_exactly(spark, sample_dir):
-    db = database(sample_dir)
+def test_logged_records_hold_their_rows_exactly(spark, either_dir):
+    db = database(either_dir)
     bad_rows = db.sql(
         f"""SELECT * EXCLUDE (batch_date) FROM social_survey
         WHERE row_id IN (SELECT row_id FROM ({VALIDATE_SURVEY_ROWS}) WHERE error_count > 0) ORDER BY row_id"""
     )
     [(latest_record,)] = db.sql("SELECT max(record_id) FROM audit_record_errors").fetchall()
-    logged = rows(QUERIES["record_error_log"](spark, sample_dir))
+    logged = rows(QUERIES["record_error_log"](spark, either_dir))
     assert [(row_id, record_id, json.loads(text)) for row_id, record_id, _, text in logged] == [
-        (row[0], record_id, dict(zip(bad_rows.columns[1:], row[1:])))
+        (row[0], record_id, dict(zip(bad_rows.columns[1:], ("Infinity" if v == math.inf else v for v in row[1:]))))
         for record_id, row in enumerate(bad_rows.fetchall(), latest_record + 1)
     ]
 

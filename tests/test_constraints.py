@@ -82,14 +82,14 @@ def test_a_blocking_grandchild_refuses_the_whole_delete(spark, sound_store):
     assert sound_store.read(TOWN).count() == 2 and sound_store.read(ROAD).count() == 4
 
 
-def test_the_report_on_all_models_agrees_with_the_single_checks(spark, sample_dir):
-    report = rows(QUERIES["all_models_constraint_report"](spark, sample_dir))
+def test_the_report_on_all_models_agrees_with_the_single_checks(spark, either_dir):
+    report = rows(QUERIES["all_models_constraint_report"](spark, either_dir))
     assert len({row[:2] for row in report}) == 21
     assert len({row[:4] for row in report}) == len(report)
     assert sum(rule == "orphan key" for _, _, _, rule, _, _ in report) == 17
     assert all(0 <= violations <= checked for *_, checked, violations in report)
 
-    orphans = QUERIES["check_foreign_keys"](spark, sample_dir).where("child_table LIKE 'audit%'")
+    orphans = QUERIES["check_foreign_keys"](spark, either_dir).where("child_table LIKE 'audit%'")
     expected = rows(orphans.groupBy("child_table", "child_column").sum("child_rows"))
     found = [(table, column, n) for _, table, column, rule, _, n in report if rule == "orphan key" and n]
     assert [entry for entry in found if entry[0].startswith("audit")] == expected

@@ -18,13 +18,13 @@ from tidystar.models.traffic import TRAFFIC_CRASHES
 from tidystar.sources.tables import load
 
 
-def test_imputed_hours_are_those_of_a_direct_least_squares_fit(spark, sample_dir):
-    answers = pd.read_parquet(f"{sample_dir}/social_survey.parquet").set_index("row_id").sort_index()
+def test_imputed_hours_are_those_of_a_direct_least_squares_fit(spark, either_dir):
+    answers = pd.read_parquet(f"{either_dir}/social_survey.parquet").set_index("row_id").sort_index()
     hours = answers[[*learning.PREDICTORS, learning.TARGET]].where(lambda h: (h >= 0) & (h <= 24)).assign(one=1.0)
     training, inputs = hours.dropna(), [*learning.PREDICTORS, "one"]
     weights = np.linalg.lstsq(training[inputs], training[learning.TARGET])[0]
     expected = hours[learning.TARGET].fillna((hours[inputs].fillna(training.mean()) @ weights).clip(0, 24))
-    _, found, imputed = zip(*rows(QUERIES["survey_impute_social_time"](spark, sample_dir)))
+    _, found, imputed = zip(*rows(QUERIES["survey_impute_social_time"](spark, either_dir)))
     assert found == pytest.approx(tuple(expected)) and imputed == tuple(hours[learning.TARGET].isna())
 
 
@@ -53,8 +53,8 @@ def least_cost_found(points: np.ndarray, starts: int = 30) -> float:
     return min(costs)
 
 
-def test_segments_are_settled_near_the_best_and_reproducible(spark, sample_dir, store):
-    answers = load(spark, sample_dir, SOCIAL_SURVEY)
+def test_segments_are_settled_near_the_best_and_reproducible(spark, either_dir, store):
+    answers = load(spark, either_dir, SOCIAL_SURVEY)
     segmented = learning.segment_respondents(store, answers.repartition(7))
     result = segmented.select("segment_id", "centre_distance", *learning.HABITS).toPandas()
     points, groups = result[list(learning.HABITS)].to_numpy(), result.groupby("segment_id")
@@ -64,7 +64,7 @@ def test_segments_are_settled_near_the_best_and_reproducible(spark, sample_dir,
     assert (distances.argmin(axis=1) + 1 == result.segment_id).mean() >= 0.99
     assert (result.centre_distance**2).sum() <= 1.02 * least_cost_found(points)
     assert np.array(rows(store.read(learning.SEGMENTS))) == pytest.approx(np.c_[range(1, 6), means, groups.size()])
-    again = QUERIES["survey_usage_segments"](spark, sample_dir)
+    again = QUERIES["survey_usage_segments"](spark, either_dir)
     assert rows(again) == rows(segmented, *again.columns)
 
 
@@ -78,8 +78,8 @@ def test_there_are_five_segments_unless_there_are_fewer_points(spark, store, hou
     assert len(found) == len(hours) and set(found) == set(range(1, segments + 1))
 
 
-def test_severity_is_that_of_a_direct_newton_solution(spark, sample_dir):
-    cases = lead_rows(load(spark, sample_dir, TRAFFIC_CRASHES)).orderBy("case_id").toPandas()
+def test_severity_is_that_of_a_direct_newton_solution(spark, either_dir):
+    cases = lead_rows(load(spark, either_dir, TRAFFIC_CRASHES)).orderBy("case_id").toPandas()
     features = pd.get_dummies(cases[list(severity.CONDITIONS)], dummy_na=True).assign(one=1).to_numpy(float)
     graded = cases.collision_severity.notna().to_numpy()
     x, y = features[graded], cases.collision_severity.isin(["Severe", "Fatal"]).to_numpy()[graded]
@@ -88,7 +88,7 @@ def test_severity_is_that_of_a_direct_newton_solution(spark, sample_dir):
         p = 1 / (1 + np.exp(-x @ weights))
         curvature = (x.T * (p * (1 - p))) @ x / len(x) + np.diag(ridge)
         weights -= np.linalg.solve(curvature, x.T @ (p - y) / len(x) + ridge * weights)
-    found = [probability for *_, probability in rows(QUERIES["crash_severity_model"](spark, sample_dir))]
+    found = [probability for *_, probability in rows(QUERIES["crash_severity_model"](spark, either_dir))]
     assert found == pytest.approx(1 / (1 + np.exp(-features @ weights)), abs=1e-6)
 
 
@@ -110,9 +110,9 @@ def test_held_out_categories_are_recovered(spark, sample_dir):
     assert filled.selectExpr("avg(int(filled_category = truth))").first()[0] > 0.9
 
 
-def test_predictions_keep_up_with_memorizing_each_description(spark, sample_dir):
-    reports = pd.read_parquet(f"{sample_dir}/crime_incidents.parquet").dropna(subset="description")
-    found = QUERIES["crime_category_fill"](spark, sample_dir).toPandas().merge(reports, how="outer", on="row_id")
+def test_predictions_keep_up_with_memorizing_each_description(spark, either_dir):
+    reports = pd.read_parquet(f"{either_dir}/crime_incidents.parquet").dropna(subset="description")
+    found = QUERIES["crime_category_fill"](spark, either_dir).toPandas().merge(reports, how="outer", on="row_id")
     memorized = reports.groupby(["description", "category"]).size().groupby("description").max().sum()
     assert len(found) == len(reports) and found.predicted_category.isin(reports.category.dropna()).all()
     assert (found.predicted_category == found.category).sum() >= 0.9 * memorized

@@ -1,11 +1,9 @@
 """Every query whose result SQL can state is compared with that statement, run by DuckDB."""
 
 from importlib import import_module
-from pathlib import Path
 
 import pytest
 
-from tests.awkward_data import write_awkward_copy
 from tests.support import AT_SCALE, assert_same_result, database, settings
 from tidystar.catalog import QUERIES
 
@@ -18,13 +16,6 @@ def _statement(name: str) -> str | None:
 STATED = [name for name in QUERIES if _statement(name)]
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(sample_dir, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_copy(Path(sample_dir), folder)
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def sample_database(sample_dir):
     return database(sample_dir)

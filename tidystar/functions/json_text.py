@@ -9,7 +9,11 @@ from tidystar.functions.text import quoted
 
 
 def record_json(names: Iterable[str]) -> Column:
-    """The columns as one JSON object. Nulls are written out, so that a missing value stays visible."""
+    """The columns as one JSON object.
+
+    Nulls are written out, so that a missing value stays visible. JSON has no infinite number, so such a value
+    becomes the string ``"Infinity"``.
+    """
     return F.expr(f"to_json(struct({', '.join(map(quoted, names))}), map('ignoreNullFields', 'false'))")
 
 

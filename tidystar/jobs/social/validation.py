@@ -79,10 +79,13 @@ def batch_counts(answers: DataFrame, quarantine: bool = True) -> DataFrame:
 def _as_runs(counts: DataFrame, answers: DataFrame) -> DataFrame:
     """A successful run per batch. Its size and time of arrival are those of the files that hold its rows."""
     holders = (
-        answers.select("batch_date", f"{SOURCE_FILE}.*")
+        answers.select("batch_date", SOURCE_FILE)
         .distinct()
         .groupBy("batch_date")
-        .agg(F.sum("bytes").alias("input_file_size"), F.max("modified_at").alias("time_of_arrival"))
+        .agg(
+            F.sum(f"{SOURCE_FILE}.bytes").alias("input_file_size"),
+            F.max(files.modified_at(SOURCE_FILE)).alias("time_of_arrival"),
+        )
     )
     runs = counts.selectExpr(
         "batch_date",

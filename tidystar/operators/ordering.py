@@ -26,7 +26,7 @@ def _sorted_slices(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame
 
 
 def _sums_before_slice(slices: DataFrame, values: Sequence[str]) -> list[str]:
-    """For each integer SQL value, SQL for its sum over all slices before a row's own."""
+    """For each integer SQL value, SQL for its sum over all earlier slices. One row per slice is collected."""
     if len(slices.inputFiles()) <= 1:
         return ["0L"] * len(values)
     sums = slices.groupBy(F.expr(_SLICE)).agg(*(F.expr(f"coalesce(sum({value}), 0)") for value in values))
@@ -73,7 +73,7 @@ def with_neighbours(
 ) -> DataFrame:
     """Add window columns that look at most ``reach`` rows back or ahead within a key.
 
-    The result is that of ``Window.partitionBy(keys).orderBy(order_by)``, which ``columns`` is handed in effect.
+    ``columns`` builds them from a window, with the result that ``partitionBy(keys).orderBy(order_by)`` would give.
     But the sorted table is cut into blocks of ``BLOCK_ROWS`` rows, each with copies of the ``reach`` rows on
     either side, so no window partition outgrows a block. ``position_column`` keeps the row's place in the sort.
     """

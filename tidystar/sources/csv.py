@@ -102,11 +102,11 @@ def _scan_reassembled(spark: SparkSession, path: str, header: Sequence[str]) ->
         WHEN coalesce({field_count_sql('record')} > {len(header)}, true)
             THEN raise_error(concat('malformed CSV record: ', record))
         WHEN record_no = 0 AND fields != array({literals(header)})
-            THEN raise_error(concat('the CSV header does not conform to that of the other files: ', file.path))
+            THEN raise_error(concat('the CSV header does not conform to that of the other files: ', file.uri))
         ELSE record_no > 0 END"""
     records = with_column_once(raw_records(spark, path), "fields", F.expr(fields_sql("record"))).where(is_data)
     fields = (f"get(fields, {index}) AS {quoted(name)}" for index, name in enumerate(distinct_names(header)))
-    return records.selectExpr(*fields, f"file AS {SOURCE_FILE}", f"struct(file.path, record_no) AS {POSITION}")
+    return records.selectExpr(*fields, f"file AS {SOURCE_FILE}", f"struct(file.uri, record_no) AS {POSITION}")
 
 
 def read_csv(

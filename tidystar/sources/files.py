@@ -58,19 +58,27 @@ def describe(spark: SparkSession, path: str) -> Listing:
         )
         .first()
     )
-    modified_at = None if micros is None else datetime(1970, 1, 1) + timedelta(microseconds=micros)
-    return Listing(total, largest, modified_at, fingerprint)
+    latest_change = None if micros is None else datetime(1970, 1, 1) + timedelta(microseconds=micros)
+    return Listing(total, largest, latest_change, fingerprint)
 
 
 def source_file() -> Column:
-    """The file that a scanned row came from, as ``struct<path, bytes, modified_at>`` with the time in UTC."""
-    since_epoch = "INTERVAL '0.000001' SECOND * unix_micros(_metadata.file_modification_time)"
+    """The file that a scanned row came from, as ``struct<uri, bytes, modified>``."""
     return F.expr(
-        "named_struct('path', url_decode(replace(_metadata.file_path, '+', '%2B')), 'bytes', _metadata.file_size,"
-        f" 'modified_at', TIMESTAMP_NTZ '1970-01-01' + {since_epoch})"
+        "struct(_metadata.file_path AS uri, _metadata.file_size AS bytes, _metadata.file_modification_time AS modified)"
     )
 
 
+def path_of(file: str) -> Column:
+    """The path in a :func:`source_file` column, without the escapes of a URI."""
+    return F.expr(f"url_decode(replace({file}.uri, '+', '%2B'))")
+
+
+def modified_at(file: str) -> Column:
+    """When the file in a :func:`source_file` column was last changed, in UTC and without a zone."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * unix_micros({file}.modified)")
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
     system, hadoop_path = _locate(spark, pattern)

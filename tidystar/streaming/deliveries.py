@@ -59,13 +59,13 @@ def _judge_meter_files(records: DataFrame) -> DataFrame:
         ELSE '{SUCCEEDED}' END"""
     rows = F.count_if(~F.col("_is_header"))
     judged = records.groupBy("_file").agg(F.expr(status).alias("run_status"), rows.alias("rows"))
-    return judged.selectExpr(
+    return judged.select(
         "_file",
-        "_file.path AS file_name",
-        "_file.modified_at AS time_of_arrival",
-        "_file.bytes AS input_file_size",
-        f"if(run_status = '{READ_FAILED}', 0, rows) AS initial_count_of_records",
-        f"if(run_status = '{SUCCEEDED}', rows, 0) AS count_of_processed_records",
+        files.path_of("_file").alias("file_name"),
+        files.modified_at("_file").alias("time_of_arrival"),
+        F.col("_file.bytes").alias("input_file_size"),
+        F.expr(f"if(run_status = '{READ_FAILED}', 0, rows)").alias("initial_count_of_records"),
+        F.expr(f"if(run_status = '{SUCCEEDED}', rows, 0)").alias("count_of_processed_records"),
         "run_status",
     )
 
