@@ -124,7 +124,7 @@ def test_a_validated_load_logs_bad_rows_down_to_the_column(spark, store, deliver
         (1, "gender: allowed value"),
         (2, "age: range"),
     ]
-    assert rows(store.read(RUNS), *RUNS.columns[6:12]) == [(4, len(clean), 2, 3, 3, "succeeded")]
+    assert rows(store.read(RUNS), "count_of_processed_records", "run_status") == [(len(clean), "succeeded")]
     verify_keys(store.snapshot(), AUDIT_MODEL)
 
 

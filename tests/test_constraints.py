@@ -43,22 +43,22 @@ def test_the_report_counts_each_rule_and_nothing_else(spark):
     report = constraint_report(MODEL, {TOWN: towns, ROAD: roads, SIGN: filled(spark, SIGN)}).drop("model")
     assert rows(report.where("violations > 0")) == [
         ("road", "lanes", "type", 4, 1),
-        ("road", "town_id", "orphan key", 4, 2),
-        ("town", "name", "duplicate key", 5, 2),
+        ("road", "town_id", "foreign key", 4, 2),
         ("town", "name", "length", 5, 1),
-        ("town", "town_id", "duplicate key", 5, 3),
+        ("town", "name", "unique", 5, 2),
+        ("town", "town_id", "primary key", 5, 3),
         ("town", "town_id", "required", 5, 1),
     ]
-    assert ("sign", "road_id", "orphan key", 0, 0) in rows(report)
+    assert ("sign", "road_id", "foreign key", 0, 0) in rows(report)
 
 
 @pytest.mark.parametrize(
     "table, record, finding",
     [
-        (TOWN, (3, None), r"town\(name\): duplicate key in 2 rows"),
+        (TOWN, (3, None), r"town\(name\): unique in 2 rows"),
         (TOWN, (None, "Oak"), r"town\(town_id\)"),
-        (ROAD, (10, 1), r"road\(road_id\): duplicate key"),
-        (SIGN, (101, 99), r"sign\(road_id\): orphan key in 1 rows"),
+        (ROAD, (10, 1), r"road\(road_id\): primary key"),
+        (SIGN, (101, 99), r"sign\(road_id\): foreign key in 1 rows"),
     ],
 )
 def test_a_broken_key_stops_the_commit(spark, sound_store, table, record, finding):
@@ -86,12 +86,12 @@ def test_the_report_on_all_models_agrees_with_the_single_checks(spark, either_di
     report = rows(QUERIES["all_models_constraint_report"](spark, either_dir))
     assert len({row[:2] for row in report}) == 21
     assert len({row[:4] for row in report}) == len(report)
-    assert sum(rule == "orphan key" for _, _, _, rule, _, _ in report) == 17
+    assert sum(rule == "foreign key" for _, _, _, rule, _, _ in report) == 17
     assert all(0 <= violations <= checked for *_, checked, violations in report)
 
     orphans = QUERIES["check_foreign_keys"](spark, either_dir).where("child_table LIKE 'audit%'")
     expected = rows(orphans.groupBy("child_table", "child_column").sum("child_rows"))
-    found = [(table, column, n) for _, table, column, rule, _, n in report if rule == "orphan key" and n]
+    found = [(table, column, n) for _, table, column, rule, _, n in report if rule == "foreign key" and n]
     assert [entry for entry in found if entry[0].startswith("audit")] == expected
 
     broken = {(table, column, rule) for _, table, column, rule, _, violations in report if violations}

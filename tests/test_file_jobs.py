@@ -158,7 +158,7 @@ def test_a_whole_table_transform_may_change_the_number_of_rows(spark, raw, store
 
 def test_cleaning_a_clean_file_changes_nothing(spark, raw, store, tmp_path):
     once = clean_file(spark, raw('a,b\n" x\r\n""y"" ",0.1\n\\,1e-320\n'), "Notes", store, {"b": "double"})
-    twice = clean_file(spark, str(tmp_path / "clean" / "processed_input.csv"), "Notes", store, {"b": "double"})
+    twice = clean_file(spark, str(tmp_path / "clean" / "processed_input.csv"), "Notes", store, once.schema)
     assert rows(once) == rows(twice) == [(' x\r\n"y" ', 0.1), ("\\", 1e-320)]
 
 

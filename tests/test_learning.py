@@ -156,7 +156,8 @@ def test_variants_of_a_place_merge_and_lookalikes_dont(spark):
         (11, "100 Block of FOLMESFELL TER", "WEST", None, None),
         (12, "ELM ST / OAK AVE", "EAST", *far),
         (12, "OAK AV & ELM ST", "EAST", *far),
-        (14, None, None, None, None),
+        (12, "ELM ST / OAK AVE", "EAST", 90.0, -149.8),
+        (15, None, None, None, None),
     ]
     records = (dict(zip(LOCATION.columns, (n, *member[1:]))) for n, member in enumerate(members, 1))
     incidents = spark.range(-1, len(members) + 1).selectExpr("id", "greatest(id, 1) AS location_id")

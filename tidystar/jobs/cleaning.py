@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidystar.jobs.audit.trail import Clock, Run, audited, utc_now
 from tidystar.models.audit import TRANSFORM_FAILED
@@ -52,7 +53,7 @@ def clean_file(
     source: str,
     category: str,
     audit: TableStore,
-    schema: Mapping[str, str] | None = None,
+    schema: StructType | Mapping[str, str] | None = None,
     transform: Transform | None = None,
     *,
     keeps_rows: bool = False,
@@ -69,6 +70,8 @@ def clean_file(
     """
     source = files.absolute(spark, str(source))
     target = clean_path(source)
+    if isinstance(schema, StructType):
+        schema = {field.name: field.dataType.simpleString() for field in schema}
     with audited_input(audit, source, category, schema, clock) as (rows, run):
         same_count = keeps_rows or transform is None
         if not same_count:

@@ -70,7 +70,7 @@ def fill_categories(reports: DataFrame) -> DataFrame:
     )
 
 
-def doubtful_categories(reports: DataFrame, min_confidence: float = 0.8) -> DataFrame:
+def doubtful_categories(reports: DataFrame, min_confidence: float = 0.9) -> DataFrame:
     """The reports whose description points firmly at another category than their own, beyond its spelling."""
     differs = "lower(trim(category)) != lower(trim(predicted_category))"
     doubtful = fill_categories(reports).where(differs).where(F.col("confidence") >= min_confidence)

@@ -43,10 +43,15 @@ def standard_address(name: str) -> Column:
     return F.expr(f"nullif(array_join(sort_array(array_remove({roads}, '')), ' / '), '')")
 
 
+def _is_credible(latitude: str, longitude: str) -> Column:
+    """Whether a point can be an address's. One exactly on a limit has been cut off to fit the range."""
+    return geo.is_usable(latitude, longitude) & (F.abs(latitude) < 90) & (F.abs(longitude) < 180)
+
+
 def _repaired_position() -> Column:
     """The location's position. Coordinates that are only possible when swapped are swapped back."""
-    return F.when(geo.is_usable("latitude", "longitude"), geo.position("latitude", "longitude")).when(
-        geo.is_usable("longitude", "latitude"), geo.position("longitude", "latitude")
+    return F.when(_is_credible("latitude", "longitude"), geo.position("latitude", "longitude")).when(
+        _is_credible("longitude", "latitude"), geo.position("longitude", "latitude")
     )
 
 
@@ -60,7 +65,7 @@ def _ranked_members(locations: DataFrame, incidents: DataFrame) -> DataFrame:
         _repaired_position().alias("point"),
         loose_key("pd_district").alias("district"),
         present("address").isNotNull().alias("has_address"),
-        geo.is_usable("latitude", "longitude").alias("has_point"),
+        _is_credible("latitude", "longitude").alias("has_point"),
         F.isnotnull("pd_district").alias("has_district"),
         F.length(F.trim("address")).alias("spelt_out"),
     )

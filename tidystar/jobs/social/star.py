@@ -34,16 +34,15 @@ class Star(NamedTuple):
 
 def fixed_dimensions(spark: SparkSession, layout: Layout = FEED_LAYOUT) -> dict[str, DataFrame]:
     """The country and platform dimensions, which list the same members whatever the answers hold."""
-
-    def listed(members: dict, dtypes: list[tuple[str, str]], name: str, code: str) -> DataFrame:
-        rows = ({dtypes[0][0]: number, name: member, code: members[member]} for number, member in enumerate(members, 1))
-        return from_rows(spark, Table.of("members", dtypes), rows)
-
-    countries = [(layout.country_id, "bigint"), (layout.country_name, "string"), (layout.country_code, "string")]
-    platforms = [(layout.platform_id, "bigint"), (layout.platform_code, "bigint"), (layout.platform_name, "string")]
+    countries = {layout.country_id: "bigint", layout.country_name: "string", layout.country_code: "string"}
+    platforms = {layout.platform_id: "bigint", layout.platform_code: "bigint", layout.platform_name: "string"}
+    members = {
+        "country_ref": (countries, [(n, name, code) for n, (name, code) in enumerate(COUNTRY_CODES.items(), 1)]),
+        "platform_ref": (platforms, [(n, code, name) for n, (name, code) in enumerate(PLATFORM_CODES.items(), 1)]),
+    }
     return {
-        "country_ref": listed(COUNTRY_CODES, countries, layout.country_name, layout.country_code),
-        "platform_ref": listed(PLATFORM_CODES, platforms, layout.platform_name, layout.platform_code),
+        name: from_rows(spark, Table.of(name, types.items()), (dict(zip(types, row)) for row in rows))
+        for name, (types, rows) in members.items()
     }
 
 

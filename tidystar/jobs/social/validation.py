@@ -8,9 +8,9 @@ from tidystar.functions.text import labels_where
 from tidystar.jobs.audit import error_log
 from tidystar.jobs.audit.trail import Clock, audited, latest_run_id, record_runs, stamped, utc_now
 from tidystar.jobs.social.cleaning import CATEGORY, clean_answers
-from tidystar.models.audit import SUCCEEDED, TRANSFORM_FAILED
+from tidystar.models.audit import FILES, RUNS, SUCCEEDED, TRANSFORM_FAILED
 from tidystar.models.social import GENDER_CODES, SOCIAL_SURVEY
-from tidystar.models.spec import Field, Table, quarantine_of
+from tidystar.models.spec import quarantine_of
 from tidystar.operators import rules
 from tidystar.operators.columns import require_columns
 from tidystar.operators.increments import in_batches, note_applied, pending_batches
@@ -19,7 +19,7 @@ from tidystar.plans.concurrency import together
 from tidystar.plans.workspace import materialize
 from tidystar.sources import files
 from tidystar.sources.csv import SOURCE_FILE, clean_path, read_csv, write_csv
-from tidystar.sources.store import TableStore, Transaction
+from tidystar.sources.store import Snapshot, TableStore, Transaction
 
 SCALES = ("fatigue_level", "tech_savviness_level", "sleep_quality", "isolation_feeling")
 
@@ -32,11 +32,15 @@ ANSWER_RULES = (
 
 QUARANTINE = quarantine_of(SOCIAL_SURVEY)
 
-_COUNTS = ("initial_count", "processed_count", "error_records", "column_errors", "distinct_errors", "distinct_records")
-
-LOADED_BATCHES = Table(
-    "loaded_batches", (Field("source"), Field("batch_date", "date"), *(Field(name, "bigint") for name in _COUNTS))
-)
+# A batch's counts, and the columns of the run table that keep them.
+_RUN_COLUMNS = {
+    "initial_count": "initial_count_of_records",
+    "processed_count": "count_of_processed_records",
+    "error_records": "count_of_error_records",
+    "column_errors": "count_of_column_errors",
+    "distinct_errors": "count_of_distinct_errors",
+    "distinct_records": "count_of_distinct_records",
+}
 
 
 def tag_answers(answers: DataFrame) -> DataFrame:
@@ -87,17 +91,8 @@ def _as_runs(counts: DataFrame, answers: DataFrame) -> DataFrame:
             F.max(files.modified_at(SOURCE_FILE)).alias("time_of_arrival"),
         )
     )
-    runs = counts.selectExpr(
-        "batch_date",
-        "source AS file_name",
-        "initial_count AS initial_count_of_records",
-        "processed_count AS count_of_processed_records",
-        "error_records AS count_of_error_records",
-        "distinct_errors AS count_of_distinct_errors",
-        "distinct_records AS count_of_distinct_records",
-        f"'{SUCCEEDED}' AS run_status",
-    )
-    return runs.join(holders, "batch_date")
+    runs = counts.withColumnsRenamed(_RUN_COLUMNS).join(holders, "batch_date")
+    return runs.withColumn("run_status", F.lit(SUCCEEDED))
 
 
 def _write_clean(answers: DataFrame, source: str) -> None:
@@ -114,6 +109,13 @@ def _log_runs_and_errors(tx: Transaction, runs: DataFrame, bad_records: DataFram
     together(tx.spark, log_records_under_runs, lambda: error_log.log_column_errors(tx, bad_records, ANSWER_RULES))
 
 
+def loaded_batches(stored: Snapshot, source: str) -> DataFrame:
+    """The counts that the audit trail has for the batches of an input, given by its absolute path."""
+    registrations = stored.read(FILES).where(F.col("file_name") == source)
+    runs = stored.read(RUNS).where("batch_date IS NOT NULL").join(registrations, "file_id", "semi")
+    return runs.select("batch_date", *(F.col(column).alias(name) for name, column in _RUN_COLUMNS.items()))
+
+
 def load_validated(
     spark: SparkSession,
     source: str,
@@ -130,24 +132,23 @@ def load_validated(
     """
     source = files.absolute(spark, str(source))
     job = f"validate:{source}"
-    with audited(store, source, category, clock, only_failure=True) as run, store.transaction() as tx:
+    with audited(store, source, category, clock, only_failure=True) as attempt, store.transaction() as tx:
         raw = read_csv(spark, source, SOCIAL_SURVEY.types, add=[SOURCE_FILE])
         require_columns(raw, SOCIAL_SURVEY.columns)
         delivered = materialize(raw.select(*SOCIAL_SURVEY.columns, SOURCE_FILE))
         batches = pending_batches(tx, job, delivered)
-        run.run_status, run.initial_count_of_records = TRANSFORM_FAILED, sum(batches.values())
+        attempt.run_status, attempt.initial_count_of_records = TRANSFORM_FAILED, sum(batches.values())
         if batches:
             answers = delivered.where(in_batches(batches)).drop(SOURCE_FILE)
             passed, held = rules.split_rows(answers, ANSWER_RULES if quarantine else ())
-            counts = batch_counts(answers, quarantine).withColumn("source", F.lit(source))
-            counts, bad_records, *_ = together(
+            runs, bad_records, *_ = together(
                 spark,
-                lambda: tx.append(LOADED_BATCHES, counts),
+                lambda: materialize(_as_runs(batch_counts(answers, quarantine), delivered)),
                 lambda: error_log.number_bad_records(tx, answers, ANSWER_RULES),
                 lambda: _write_clean(passed, source),
                 lambda: tx.append(QUARANTINE, held),
             )
-            runs = stamped(_as_runs(counts, delivered), run.process_start_time, clock())
-            _log_runs_and_errors(tx, runs.withColumn("category_name", F.lit(category)), bad_records)
+            runs = runs.withColumns({"file_name": F.lit(source), "category_name": F.lit(category)})
+            _log_runs_and_errors(tx, stamped(runs, attempt.process_start_time, clock()), bad_records)
             note_applied(tx, job, batches)
-    return store.read(LOADED_BATCHES).where(F.col("source") == source).drop("source")
+    return loaded_batches(store.snapshot(), source)

@@ -38,7 +38,7 @@ FILES = Table(
     foreign_keys=(ForeignKey("file_category_id", CATEGORIES.name),),
 )
 
-# The last three columns are optional. Older trails lack them, and they read as null there.
+# The columns from count_of_column_errors on are optional. Older trails lack them, and they read as null there.
 RUNS = Table(
     "audit_runs",
     (
@@ -52,9 +52,11 @@ RUNS = Table(
         Field("count_of_processed_records", "bigint", required=True),
         Field("count_of_error_records", "bigint", required=True),
         Field("count_of_distinct_errors", "bigint", required=True),
+        Field("count_of_column_errors", "bigint"),
         Field("count_of_distinct_records", "bigint"),
         Field("run_status"),
         Field("delivery_id", "bigint"),
+        Field("batch_date", "date"),
     ),
     ("processing_file_id",),
     foreign_keys=(ForeignKey("file_id", FILES.name),),

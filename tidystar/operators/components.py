@@ -1,5 +1,6 @@
 """Connected components, for groups that are tied together through chains of any length."""
 
+from collections.abc import Iterator
 from itertools import count, islice
 
 import numpy as np
@@ -10,28 +11,41 @@ from pyspark.sql import functions as F
 from tidystar.operators.joins import lookup
 from tidystar.plans.workspace import materialize
 
+# Two million edges at Arrow's default batch size. A task holds one chunk at a time.
 BATCHES_PER_CHUNK = 200
 
 
 def _chunk_roots(edges: DataFrame, seed: int) -> DataFrame:
-    """Cut the adjacency lists into bounded chunks and name, in each, a root for every node it mentions."""
-    batches_per_chunk = BATCHES_PER_CHUNK
+    """Cut the adjacency lists into bounded chunks and name, in each, a root for every node it mentions.
 
-    # A nested function travels to the executors by value, so they don't need this package installed.
-    def find_roots(batches):
-        while chunk := list(islice(batches, batches_per_chunk)):
+    A node ``is_guest`` in the chunks that only have it as another node's neighbour.
+    """
+
+    # Nested functions travel to the executors by value, so these don't need the package installed.
+    def shuffled(nodes: np.ndarray) -> np.ndarray:
+        """An order of the nodes that looks random, differs from pass to pass and is the same in every chunk."""
+        mixed = (nodes.view(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
+        return np.argsort((mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9))
+
+    def lowest_reachable(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+        """Union-find on whole arrays: hook each edge's higher root under its lower one, then flatten the trees."""
+        root = np.arange(size)
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        return root
+
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
             table = pa.Table.from_batches(chunk)
             nodes, ends = np.unique(np.concatenate([table["a"], table["b"]]), return_inverse=True)
-            priority = (nodes.view(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
-            order = np.argsort((priority ^ (priority >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9))
-            nodes, (a, b) = nodes[order], np.split(np.argsort(order)[ends], 2)
-            root = np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root[root] != root).any():
-                    root = root[root]
+            order = shuffled(nodes)
+            nodes = nodes[order]
+            a, b = np.split(np.argsort(order)[ends], 2)
+            roots = nodes[lowest_reachable(a, b, len(nodes))]
             is_guest = np.bincount(a, minlength=len(nodes)) == 0
-            yield pa.record_batch({"node": nodes, "root": nodes[root], "is_guest": is_guest})
+            yield pa.record_batch({"node": nodes, "root": roots, "is_guest": is_guest})
 
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
     lists = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")

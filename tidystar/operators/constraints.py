@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidystar.functions.text import name_key_sql
-from tidystar.models.audit import ErrorCode
 from tidystar.models.spec import Field, Model, Table
 from tidystar.operators import rules
 from tidystar.operators.columns import union_all
@@ -27,17 +26,25 @@ class ConstraintViolation(ValueError):
 class _Check(NamedTuple):
     table: Table
     columns: tuple[str, ...]
-    code: ErrorCode
+    rule: str
     broken_when: str | None = None
     parent: str | None = None
 
 
+# When the rows that use a key value offend, given how many use it and how many parent rows offer it.
+_KEY_RULES = {
+    "primary key": "uses > 1 OR key IS NULL",
+    "unique": "uses > 1",
+    "foreign key": "offers = 0 AND key IS NOT NULL",
+}
+
+
 def _key_checks(model: Model) -> list[_Check]:
     checks = []
     for table in model.tables:
-        keys = [table.primary_key, *((column,) for column in table.unique)]
-        checks += [_Check(table, key, ErrorCode.DUPLICATE_KEY) for key in keys if key]
-        checks += [_Check(table, (key.column,), ErrorCode.ORPHAN_KEY, parent=key.parent) for key in table.foreign_keys]
+        checks += [_Check(table, table.primary_key, "primary key")]
+        checks += [_Check(table, (column,), "unique") for column in table.unique]
+        checks += [_Check(table, (key.column,), "foreign key", parent=key.parent) for key in table.foreign_keys]
     return checks
 
 
@@ -47,7 +54,7 @@ def _row_checks(table: Table, found: Mapping[str, str]) -> list[_Check]:
         *(rules.has_type(name, kind, found[name]) for name, kind in table.types.items() if kind != "string"),
         *rules.width_rules(table.fields),
     ]
-    return [_Check(table, (rule.column,), rule.code, rule.broken_when) for rule in row_rules]
+    return [_Check(table, (rule.column,), rule.code.label, rule.broken_when) for rule in row_rules]
 
 
 def _key_sql(check: _Check) -> str:
@@ -73,11 +80,7 @@ def _count_key_violations(tables: Mapping[Table, DataFrame], checks: Mapping[int
 
     stated = union_all(rows.selectExpr(f"inline(array({', '.join(statements(t))}))") for t, rows in tables.items())
     per_key = stated.groupBy("check_no", "key").agg(F.sum("uses").alias("uses"), F.sum("offers").alias("offers"))
-    is_foreign = F.col("check_no").isin([number for number, check in checks.items() if check.parent])
-    is_primary = F.col("check_no").isin([n for n, check in checks.items() if check.columns == check.table.primary_key])
-    offends = F.when(is_foreign, F.expr("offers = 0 AND key IS NOT NULL")).otherwise(
-        F.expr("uses > 1") | (is_primary & F.isnull("key"))
-    )
+    offends = F.expr(f"CASE check_no {' '.join(f'WHEN {n} THEN {_KEY_RULES[c.rule]}' for n, c in checks.items())} END")
     return per_key.groupBy("check_no").agg(
         F.sum("uses").alias("rows_checked"), F.sum(F.when(offends, F.col("uses")).otherwise(0)).alias("violations")
     )
@@ -105,7 +108,7 @@ def constraint_report(model: Model, tables: Mapping[Table, DataFrame]) -> DataFr
         if row_checks:
             counts.append(_count_row_violations(tables[table], row_checks))
     described = (
-        dict(zip(_CHECK_LIST.columns, (number, model.name, c.table.name, ",".join(c.columns), c.code.label)))
+        dict(zip(_CHECK_LIST.columns, (number, model.name, c.table.name, ",".join(c.columns), c.rule)))
         for number, c in checks.items()
     )
     listed = from_rows(counts[0].sparkSession, _CHECK_LIST, described)
@@ -118,7 +121,7 @@ def verify_keys(stored: Snapshot, model: Model) -> None:
     counts = _count_key_violations({table: stored.read(table) for table in model.tables}, checks)
     broken = [(checks[row.check_no], row.violations) for row in counts.where("violations > 0").collect()]
     if broken:
-        findings = (f"{c.table.name}({', '.join(c.columns)}): {c.code.label} in {rows} rows" for c, rows in broken)
+        findings = (f"{c.table.name}({', '.join(c.columns)}): {c.rule} in {rows} rows" for c, rows in broken)
         raise ConstraintViolation("; ".join(sorted(findings)))
 
 

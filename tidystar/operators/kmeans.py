@@ -93,23 +93,37 @@ def _finest_grid(points: DataFrame, columns: Sequence[str], low: float, span: fl
 
 
 def _best_start(cells: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The best centres that several k-means++ runs find for weighted cell means, in sorted order."""
+    """The cheapest centres that several starts find for weighted cell means, in sorted order."""
     if len(cells) <= k:
         return np.unique(cells, axis=0)
-    random, results = np.random.default_rng(0), []
-    for _ in range(STARTS):
-        centres, odds = np.empty((0, cells.shape[1])), weights
-        while len(centres) < k:
-            centres = np.vstack([centres, cells[random.choice(len(cells), p=odds / odds.sum())]])
-            odds = weights * ((cells[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-        for _ in range(MAX_PASSES):
-            costs = (centres**2).sum(axis=1) - 2 * cells @ centres.T
-            members = (costs.argmin(axis=1) == np.arange(k)[:, None]) * weights
-            before, centres = centres, members @ cells / np.maximum(members.sum(axis=1, keepdims=True), 1)
-            if np.array_equal(before, centres):
-                break
-        results.append((weights @ costs.min(axis=1), centres))
-    return np.unique(min(results, key=lambda result: result[0])[1], axis=0)
+    random = np.random.default_rng(0)
+    results = (_settle(cells, weights, _draw_centres(cells, weights, k, random)) for _ in range(STARTS))
+    return np.unique(min(results, key=lambda centres: weights @ _squared_gaps(cells, centres)), axis=0)
+
+
+def _squared_gaps(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((cells[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+
+
+def _draw_centres(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """k-means++ (Arthur and Vassilvitskii, 2007): the farther a cell is from all centres, the likelier it is next."""
+    centres, odds = np.empty((0, cells.shape[1])), weights
+    while len(centres) < k:
+        centres = np.vstack([centres, cells[random.choice(len(cells), p=odds / odds.sum())]])
+        odds = weights * _squared_gaps(cells, centres)
+    return centres
+
+
+def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the weighted mean of the cells nearest to it, until none moves."""
+    for _ in range(MAX_PASSES):
+        nearest = ((centres**2).sum(axis=1) - 2 * cells @ centres.T).argmin(axis=1)
+        members = (nearest == np.arange(len(centres))[:, None]) * weights
+        moved = members @ cells / np.maximum(members.sum(axis=1, keepdims=True), 1)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres
 
 
 def _filled_up(points: DataFrame, columns: Sequence[str], anchors: np.ndarray, k: int) -> np.ndarray:

@@ -91,7 +91,7 @@ class Transaction(Snapshot):
         _require_same_types(table.name, stored["types"], table.types)
 
     def adopt(self, table: Table, path: str) -> None:
-        """Add existing Parquet data to a table without copying it. The files stay as they are."""
+        """Add a Parquet file, or an unpartitioned folder of them, to a table without copying or changing it."""
         self.create(table)
         self._paths(table).append(files.absolute(self.spark, path))
 
@@ -137,10 +137,10 @@ class Transaction(Snapshot):
             placed = rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
             return lookup(placed, keys, keys.columns, how=how, null_safe=True, spread_by=spread_by)
 
-        hits = {urlparse(row[0]).path for row in matching(stored, "semi").select("_file").distinct().collect()}
+        hits = {_path_in(uri) for (uri,) in matching(stored, "semi").select("_file").distinct().collect()}
         if not hits:
             return no_rows(self.spark, table)
-        is_hit = {unquote(uri): urlparse(uri).path in hits for uri in stored.inputFiles()}
+        is_hit = {unquote(uri): _path_in(uri) in hits for uri in stored.inputFiles()}
         affected = self._scan(table, [path for path, hit in is_hit.items() if hit])
         self._paths(table)[:] = [path for path, hit in is_hit.items() if not hit]
         self.append(table, matching(affected, "anti").drop("_file", "_row"))
@@ -204,6 +204,10 @@ class TableStore:
         return json.loads(files.read_text(self.spark, path)) if path else {"version": 0, "tables": {}, "progress": {}}
 
 
+def _path_in(uri: str) -> str:
+    return unquote(urlparse(uri).path)
+
+
 def _require_same_types(name: str, expected: Mapping[str, str], found: Mapping[str, str]) -> None:
     if expected != found:
         lacking, extra = sorted(expected.items() - found.items()), sorted(found.items() - expected.items())
