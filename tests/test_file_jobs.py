@@ -18,7 +18,7 @@ from tidystar.jobs.social import star
 from tidystar.jobs.social.cleaning import clean_answer_file
 from tidystar.models.audit import CATEGORIES, FILES, RUNS
 from tidystar.operators.columns import MissingColumns
-from tidystar.sources.csv import POSITION, read_csv
+from tidystar.sources.csv import POSITION, infer_csv_types, read_csv
 
 ANSWERS = """\
 User ID,Age,Gender,Country,Primary Platform,Work/Study Time (hrs.)
@@ -64,6 +64,13 @@ def test_reading_follows_the_csv_rules_and_types_by_name(spark, raw):
     assert rows(table) == [(None, -3, None), (' a "b", c\\', 5, "x"), ("two\nlines", None, "z")]
 
 
+def test_inferred_types_ignore_gaps_and_leave_dates_as_text(spark, raw):
+    path = raw("n,Time (hrs),flag,day,blank\n1,2,TRUE,2024-01-01,\nNA,2.5,false,2024-01-02,None\n")
+    table = read_csv(spark, path, infer_csv_types(spark, path))
+    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "boolean", "string", "string"]
+    assert rows(table) == [(None, 2.5, False, "2024-01-02", None), (1, 2.0, True, "2024-01-01", None)]
+
+
 @pytest.mark.parametrize("note", ["plain", '"quoted, ""but"" on one line"', '"one\n""\n,two"",\n\n"'])
 def test_one_large_file_is_read_by_many_tasks(spark, raw, note):
     path = raw("n,note\n" + "".join(f"{n},{note}\n" for n in range(2000)))

@@ -39,6 +39,15 @@ def test_numbers_are_dense_and_follow_the_order_whatever_the_partitioning(spark,
     assert "Window" not in plan_of(numbered)
 
 
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark):
+    unrepeatable = spark.range(2000).selectExpr("reflect('java.util.UUID', 'randomUUID') AS key")
+    numbered = ordering.number_rows(unrepeatable, ["key"], "n")
+    before = rows(numbered)
+    outputs = spark._jvm.org.apache.spark.SparkEnv.get()
+    outputs.mapOutputTracker().removeOutputsOnExecutor(outputs.executorId())
+    assert rows(numbered.select("*")) == before and "Exchange" not in plan_of(numbered)
+
+
 def test_numbering_nothing_gives_nothing(spark):
     assert rows(ordering.number_rows(spark.range(5).where("id > 9"), ["id"], "n")) == []
 

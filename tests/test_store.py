@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import frame, rows, settings, values
+from tests.support import AT_SCALE, frame, rows, settings, values
 from tidystar.models.audit import AUDIT_MODEL, FILES
 from tidystar.models.spec import Field, Table
 from tidystar.plans.concurrency import together
@@ -58,13 +58,15 @@ def test_the_second_of_two_writers_fails(spark, store):
     assert values(store.read(ITEMS), "id") == [2]
 
 
-def test_a_delete_rewrites_only_the_files_with_a_match(spark, tmp_path):
+@pytest.mark.parametrize("plans", [{}, AT_SCALE], ids=["small", "large"])
+def test_a_delete_rewrites_only_the_files_with_a_match(spark, tmp_path, plans):
     store = TableStore(spark, str(tmp_path / "a store + 100%"))
     with store.transaction() as tx:
         untouched = tx.append(ITEMS, items(spark, 1, 2)).inputFiles()
         tx.append(ITEMS, items(spark, 3, 4, None))
     earlier = store.read(ITEMS)
-    with store.transaction() as tx:
+    with settings(spark, plans), store.transaction() as tx:
+        assert rows(tx.delete(ITEMS, items(spark).select("id"))) == []
         deleted = tx.delete(ITEMS, items(spark, 3, None, 99).select("id"))
     assert values(deleted, "id") == [None, 3]
     assert values(store.read(ITEMS), "id") == [1, 2, 4]

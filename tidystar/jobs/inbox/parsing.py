@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidystar.functions.convert import DECIMAL_NUMBER, TRUE_OR_FALSE, WHOLE_NUMBER, matches_sql
 from tidystar.functions.csv_text import field_count_sql, fields_sql, has_open_quote_sql, records_sql
+from tidystar.functions.inference import fitting_types_sql, narrowest_type_sql
 from tidystar.functions.text import present_sql
 from tidystar.models.spec import Field, Table, id_field
 from tidystar.operators.columns import with_column_once
@@ -29,9 +29,6 @@ MALFORMED_RECORDS = Table(
     ("delivery_id", "record_no"),
 )
 
-# The types that a value fits, as bits, so that a column's values combine with a bitwise and.
-_TYPE_BITS = {"long": 1, "double": 2, "boolean": 4}
-
 
 def _split(inbox: DataFrame) -> DataFrame:
     sized = inbox.withColumn("input_file_size", F.expr("bigint(coalesce(octet_length(csv_text), 0))"))
@@ -89,30 +86,17 @@ def scan_cells(inbox: DataFrame) -> DataFrame:
 
 def profile_columns(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Per header column of each readable parsed file: its values present and missing, and the types that all fit."""
-    whole = f"{matches_sql('cell_value', WHOLE_NUMBER)} AND try_cast(cell_value AS bigint) IS NOT NULL"
-    fitting = f"""CASE
-        WHEN cell_value IS NULL THEN NULL
-        WHEN {matches_sql('cell_value', DECIMAL_NUMBER)}
-            THEN {_TYPE_BITS['double']} | if({whole}, {_TYPE_BITS['long']}, 0)
-        WHEN {matches_sql('cell_value', TRUE_OR_FALSE)} THEN {_TYPE_BITS['boolean']}
-        ELSE 0 END"""
     return (
         _cells(data_records(files, [*keep, "header"], keep_empty_files=True), keep)
         .groupBy(*keep, "column_no", "column_name")
         .agg(
-            F.expr(f"bit_and({fitting})").alias("fitting_types"),
+            F.expr(f"bit_and({fitting_types_sql('cell_value')})").alias("fitting_types"),
             F.count("cell_value").alias("present_values"),
             F.expr("count(record_no) - count(cell_value)").alias("missing_values"),
         )
     )
 
 
-def narrowest_type(fitting_types: str) -> Column:
-    """The first of long, double and boolean among a profile's fitting types (a SQL expression), else string."""
-    choices = " ".join(f"WHEN {fitting_types} & {bit} > 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
-    return F.expr(f"CASE {choices} ELSE 'string' END")
-
-
 def infer_types(inbox: DataFrame) -> DataFrame:
     """Each file's column types, from all of its values. A column of nothing but gaps is a double."""
     only_gaps = F.expr("present_values = 0 AND missing_values > 0")
@@ -120,7 +104,7 @@ def infer_types(inbox: DataFrame) -> DataFrame:
         "delivery_id",
         "column_no",
         "column_name",
-        F.when(only_gaps, "double").otherwise(narrowest_type("fitting_types")).alias("inferred_type"),
+        F.when(only_gaps, "double").otherwise(F.expr(narrowest_type_sql("fitting_types"))).alias("inferred_type"),
         "present_values",
         "missing_values",
     )

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidystar.functions.convert import DECIMAL_NUMBER, TRUE_OR_FALSE, convert_sql, matches_sql
+from tidystar.functions.inference import narrowest_type_sql
 from tidystar.functions.json_text import json_members
 from tidystar.functions.text import literals, present_sql, quoted
-from tidystar.jobs.inbox.parsing import data_records, narrowest_type, parse_deliveries, profile_columns
+from tidystar.jobs.inbox.parsing import data_records, parse_deliveries, profile_columns
 from tidystar.models.audit import CATEGORIES
 from tidystar.models.spec import Table
 from tidystar.operators.columns import distinct_names
@@ -57,7 +58,7 @@ def register_schemas(store: TableStore, inbox: DataFrame) -> DataFrame:
             .agg(F.min_by("fitting_types", "column_no").alias("fitting_types"), F.min("column_no").alias("column_no"))
             .groupBy("file_category_id", "column_name")
             .agg(
-                narrowest_type("bit_and(fitting_types)").alias("column_type"),
+                F.expr(narrowest_type_sql("bit_and(fitting_types)")).alias("column_type"),
                 F.count("*").alias("file_count"),
                 F.avg("column_no").alias("usual_position"),
             )

@@ -135,6 +135,8 @@ def load_validated(
     with audited(store, source, category, clock, only_failure=True) as attempt, store.transaction() as tx:
         raw = read_csv(spark, source, SOCIAL_SURVEY.types, add=[SOURCE_FILE])
         require_columns(raw, SOCIAL_SURVEY.columns)
+        if tx.progress(job):
+            raw = raw.where(in_batches(pending_batches(tx, job, raw)))
         delivered = materialize(raw.select(*SOCIAL_SURVEY.columns, SOURCE_FILE))
         batches = pending_batches(tx, job, delivered)
         attempt.run_status, attempt.initial_count_of_records = TRANSFORM_FAILED, sum(batches.values())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidystar.functions.convert import convert_sql
 from tidystar.functions.csv_text import BYTE_ORDER_MARK, field_count_sql, fields_sql, has_open_quote_sql
+from tidystar.functions.inference import fitting_types_sql, narrowest_type_sql
 from tidystar.functions.text import literal, literals, present_sql, quoted
 from tidystar.models.spec import Table
 from tidystar.operators.columns import distinct_names, with_column_once
@@ -141,6 +142,14 @@ def read_csv(
     return typed_by_name(records, distinct_names(header), types or {}, *add)
 
 
+def infer_csv_types(spark: SparkSession, path: str) -> dict[str, str]:
+    """Types for :func:`read_csv` from one pass over all values: bigint, double, boolean or string."""
+    texts = read_csv(spark, path)
+    inferred = (narrowest_type_sql(f"bit_and({fitting_types_sql(quoted(name))})") for name in texts.columns)
+    names = texts.selectExpr(*inferred).first()
+    return {column: "bigint" if name == "long" else name for column, name in zip(texts.columns, names)}
+
+
 def read_written(spark: SparkSession, path: str, dtypes: Sequence[tuple[str, str]]) -> DataFrame:
     """Read back what :func:`write_csv` wrote from a table with these ``(name, type)`` pairs, a task per part."""
     reader = spark.read.options(**_OUTPUT_FORMAT, multiLine=True, recursiveFileLookup=True)

@@ -17,7 +17,8 @@ from functools import partial
 from typing import Any
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidystar.functions.text import quoted
 from tidystar.models.spec import Table
@@ -137,7 +138,8 @@ class Transaction(Snapshot):
             placed = rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
             return lookup(placed, keys, keys.columns, how=how, null_safe=True, spread_by=spread_by)
 
-        hits = {_path_in(uri) for (uri,) in matching(stored, "semi").select("_file").distinct().collect()}
+        searched = stored if fits_broadcast(stored) else stored.where(_within_span(keys))
+        hits = {_path_in(uri) for (uri,) in matching(searched, "semi").select("_file").distinct().collect()}
         if not hits:
             return no_rows(self.spark, table)
         is_hit = {unquote(uri): _path_in(uri) in hits for uri in stored.inputFiles()}
@@ -204,6 +206,15 @@ class TableStore:
         return json.loads(files.read_text(self.spark, path)) if path else {"version": 0, "tables": {}, "progress": {}}
 
 
+def _within_span(keys: DataFrame) -> Column:
+    """A condition that all of ``keys`` meet. Ids grow with time, so it lets a scan skip most older row groups."""
+    name, data_type = keys.dtypes[0]
+    if data_type != "bigint":
+        return F.lit(True)
+    lowest, highest = keys.agg(F.min(name), F.max(name)).first()
+    return F.col(name).between(lowest, highest) | F.isnull(name)
+
+
 def _path_in(uri: str) -> str:
     return unquote(urlparse(uri).path)
 

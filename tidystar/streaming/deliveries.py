@@ -81,7 +81,7 @@ def watch_meter_files(
     """Clean the meter CSV files that land in ``source`` into a folder per micro-batch under ``target``.
 
     Files must have the feed's header. It is read as a record, so a file with another header or nothing but the
-    header is still seen, and gets its run like any other.
+    header is still seen, and gets its run like any other. Only a file without a single record goes unnoticed.
     """
     names = METER_INVENTORY.columns
     reader = audit.spark.readStream.options(**csv.READ_OPTIONS, **pace.source_options)
