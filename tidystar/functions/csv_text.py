@@ -13,7 +13,8 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_PLAIN}'
 _ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}(?:"|\z))?+{_PLAIN}'
-_RECORD = rf"(?:\A\ufeff)?+({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\r?\n|\z)"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]*+'
+_RECORD = rf"(?:\A\ufeff)?+({_LINE_WITHOUT_QUOTES}|{_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\r?\n|\z)"
 _ENDS_OPEN = rf'(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}\z'
 _QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"'
 

@@ -53,10 +53,12 @@ def data_records(files: DataFrame, keep: Sequence[str], keep_empty_files: bool =
     ``keep_empty_files``, a header-only file gives one row without a number or fields.
     """
     starts = f"sequence(1, greatest(1, size(records) - 1), {RECORDS_PER_PIECE})"
-    cuts = f"transform({starts}, start -> struct(start, slice(records, start + 1, {RECORDS_PER_PIECE})))"
+    # `slice` would copy the whole file for every piece, so each piece picks its own records.
+    numbers = f"sequence(start, least(start + {RECORDS_PER_PIECE - 1}, size(records)))"
+    cuts = f"transform({starts}, start -> struct(start, array_compact(transform({numbers}, n -> get(records, n)))))"
     pieces = files.where("readable").selectExpr(*keep, f"inline({cuts}) AS (first_no, piece)")
     explode = "posexplode_outer" if keep_empty_files else "posexplode"
-    pieces = use_all_cores(pieces, "delivery_id", "first_no", sized_as=files)
+    pieces = use_all_cores(pieces, "delivery_id", "first_no")
     records = pieces.selectExpr(*keep, "first_no", f"{explode}(piece) AS (offset, record)")
     records = with_column_once(records, "fields", F.expr(fields_sql("record")))
     return records.selectExpr(*keep, "bigint(first_no + offset) AS record_no", "fields")

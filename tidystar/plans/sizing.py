@@ -11,9 +11,19 @@ def _settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().conf()
 
 
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate: file sizes for a scan, and a generous guess above joins."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _size(df._jdf.queryExecution().optimizedPlan())
+
+
+def scanned_bytes(df: DataFrame) -> int:
+    """The size of all the inputs that ``df`` is computed from."""
+    scans = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_size(scans.apply(index)) for index in range(scans.size()))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -31,13 +41,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _settings(spark).numShufflePartitions()
 
 
-def use_all_cores(df: DataFrame, *by: str, sized_as: DataFrame | None = None) -> DataFrame:
+def use_all_cores(df: DataFrame, *by: str) -> DataFrame:
     """Spread a scan that is too small to occupy the cluster, ahead of work that is costly per row.
 
     A scan with at least one split per core is returned as it is, so large inputs are never shuffled for this.
-    ``by`` names columns that tell the rows apart, and ``sized_as`` is the scan to measure if not ``df``.
+    ``by`` names columns that tell the rows apart.
     """
     spark = df.sparkSession
-    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(df if sized_as is None else sized_as)
+    cores, size = spark.sparkContext.defaultParallelism, scanned_bytes(df)
     tasks = min(cores, math.ceil(size / _SMALLEST_USEFUL_TASK_BYTES))
     return df.repartition(tasks, *by) if tasks > 1 and size < cores * split_bytes(spark) else df
