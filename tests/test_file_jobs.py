@@ -65,7 +65,7 @@ def test_reading_follows_the_csv_rules_and_types_by_name(spark, raw):
 
 
 def test_inferred_types_ignore_gaps_and_leave_dates_as_text(spark, raw):
-    path = raw("n,Time (hrs),flag,day,blank\n1,2,TRUE,2024-01-01,\nNA,2.5,false,2024-01-02,None\n")
+    path = raw("text,Time (hrs),flag,day,blank\n1,2,TRUE,2024-01-01,\nNA,2.5,false,2024-01-02,None\n")
     table = read_csv(spark, path, infer_csv_types(spark, path))
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "boolean", "string", "string"]
     assert rows(table) == [(None, 2.5, False, "2024-01-02", None), (1, 2.0, True, "2024-01-01", None)]

@@ -59,7 +59,8 @@ def running_totals(df: DataFrame, order_by: Sequence[str], values: Mapping[str,
     so_far = "PARTITION BY _slice ORDER BY _place ROWS UNBOUNDED PRECEDING"
     offsets = _sums_before_slice(slices, list(values.values()))
     totals = (f"{before} + sum({values[name]}) OVER ({so_far}) AS {name}" for name, before in zip(values, offsets))
-    task_per_slice = slices.withColumn("_slice", F.expr(_SLICE)).repartitionById(len(slices.inputFiles()), "_slice")
+    labelled, slice_count = slices.withColumn("_slice", F.expr(_SLICE)), len(slices.inputFiles())
+    task_per_slice = labelled.repartitionById(slice_count, "_slice") if slice_count > 1 else labelled
     return task_per_slice.selectExpr("*", *totals).drop("_slice", "_place")
 
 

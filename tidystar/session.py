@@ -7,7 +7,7 @@ _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 SUGGESTED_SETTINGS = {
     # Deduplication state never expires, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    # Typing forty columns makes a method that is too long for HotSpot to compile, unless Spark splits it.
+    # Rules over wide tables make methods that are too long for HotSpot to compile, unless Spark splits them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 

@@ -35,19 +35,6 @@ def text_schema(names: Sequence[str]) -> str:
     return ", ".join(f"{quoted(name)} string" for name in (*names, MISSHAPEN))
 
 
-def _cast_sql(name: str, data_type: str) -> str:
-    value = present_sql(quoted(name))
-    if data_type == "string":
-        return value
-    cast = f"try_cast({value} AS {data_type})"
-    return f"coalesce({cast}, {convert_sql(quoted(name), data_type)})" if data_type in ("int", "bigint") else cast
-
-
-def is_unfit_sql(name: str, data_type: str) -> str:
-    """Whether a scanned field holds a value that its type can't take."""
-    return f"({present_sql(quoted(name))} IS NOT NULL AND {_cast_sql(name, data_type)} IS NULL)"
-
-
 def is_blank_line_sql(names: Sequence[str]) -> str:
     """Whether a scanned record is only a line of spaces."""
     return f"coalesce(trim({MISSHAPEN}) = '' AND trim({quoted(names[0])}) = '', false)"
@@ -58,12 +45,30 @@ def is_malformed_sql(names: Sequence[str]) -> str:
     return f"({MISSHAPEN} IS NOT NULL AND coalesce({field_count_sql(MISSHAPEN)} > {len(names)}, true))"
 
 
+def _cast_sql(name: str, data_type: str, if_unfit: str) -> str:
+    """SQL for a scanned field in its type. ``if_unfit`` is SQL over the field's ``text``.
+
+    The rare case that the plain cast fails sits in a lambda, which keeps it out of the generated code. Inlined
+    for forty columns, it would make a method that is too long for the JVM to compile.
+    """
+    field, value = quoted(name), present_sql(quoted(name))
+    if data_type == "string":
+        return value
+    if data_type in ("int", "bigint"):
+        if_unfit = f"coalesce({convert_sql('text', data_type)}, {if_unfit})"
+    second_try = f"transform(array({field}), text -> {if_unfit})[0]"
+    return f"if({value} IS NULL, NULL, coalesce(try_cast({field} AS {data_type}), {second_try}))"
+
+
+def is_unfit_sql(name: str, data_type: str) -> str:
+    """Whether a scanned field holds a value that its type can't take."""
+    return f"({present_sql(quoted(name))} IS NOT NULL AND {_cast_sql(name, data_type, 'NULL')} IS NULL)"
+
+
 def typed_sql(name: str, data_type: str) -> str:
     """SQL for a scanned field in its type: null for a missing marker, and an error for a value that doesn't fit."""
-    if data_type == "string":
-        return _cast_sql(name, data_type)
-    failure = f"raise_error(concat({literal(f'column {name} is {data_type} but holds: ')}, {quoted(name)}))"
-    return f"coalesce({_cast_sql(name, data_type)}, if({present_sql(quoted(name))} IS NULL, NULL, {failure}))"
+    message = literal(f"column {name} is {data_type} but holds: ")
+    return _cast_sql(name, data_type, f"raise_error({message} || text)")
 
 
 def typed_by_name(records: DataFrame, names: Sequence[str], types: Mapping[str, str], *keep: str) -> DataFrame:
