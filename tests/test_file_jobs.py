@@ -169,6 +169,15 @@ def test_cleaning_a_clean_file_changes_nothing(spark, raw, store, tmp_path):
     assert rows(once) == rows(twice) == [(' x\r\n"y" ', 0.1), ("\\", 1e-320)]
 
 
+def test_an_output_folder_with_other_files_is_not_overwritten(spark, raw, store, tmp_path):
+    clean_file(spark, raw("a\n1\n"), "Notes", store)
+    notes = tmp_path / "clean" / "processed_input.csv" / "notes.txt"
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        clean_file(spark, raw("a\n2\n"), "Notes", store)
+    assert notes.exists()
+
+
 def test_a_missing_input_is_audited_and_raises(spark, store, tmp_path):
     with pytest.raises(FileNotFoundError):
         clean_file(spark, str(tmp_path / "raw" / "absent.csv"), "Notes", store)

@@ -164,8 +164,11 @@ def read_written(spark: SparkSession, path: str, dtypes: Sequence[tuple[str, str
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None, mark_complete: bool = True) -> int:
     """Write a folder of headered CSV parts in place of an earlier one, and return the number of rows.
 
-    With ``partition_by``, that column names sub-folders and only those that get rows are replaced.
+    With ``partition_by``, that column names sub-folders and only those that get rows are replaced. A folder that
+    holds anything but an earlier output is left alone.
     """
+    if files.holds_foreign_files(df.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that aren't an earlier output")
     written = Observation()
     writer = df.observe(written, F.count("*").alias("rows")).write.options(
         **_OUTPUT_FORMAT,

@@ -43,6 +43,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def holds_foreign_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has entries that no Spark write would have made."""
+    system, everything = _locate(spark, f"{folder}/*")
+    _, written = _locate(spark, f"{folder}/{{part-*,_*,.*,*=*}}")
+    return len(system.globStatus(everything) or ()) > len(system.globStatus(written) or ())
+
+
 def describe(spark: SparkSession, path: str) -> Listing:
     """Sum up the files at or under ``path`` without opening them. The time is in UTC."""
     if not exists(spark, path):
