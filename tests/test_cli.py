@@ -4,6 +4,7 @@ from tests.support import values
 from tidystar import cli
 from tidystar.catalog import QUERIES
 from tidystar.models.audit import CATEGORIES, RUNS
+from tidystar.models.parking import METER_INVENTORY
 
 
 @pytest.fixture(autouse=True)
@@ -44,3 +45,23 @@ def test_files_are_cleaned_and_their_runs_purged(store, tmp_path):
 def test_a_feed_reaches_the_store(data_root, store, command, source, table):
     cli.main([command, str(data_root / "sf0.001" / source), "--store", store.root])
     assert store.read(table).count() > 0
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "watch-police {data}/crime_incidents.* {out} --checkpoint {out}_progress",
+        "watch-retries {data}/audit_runs.* {data}/audit_files.parquet --store {out}",
+        "watch-errors {data}/audit_runs.* {data}/audit_record_errors.* --store {out}",
+    ],
+)
+def test_a_stream_catches_up_and_stops(data_root, tmp_path, command):
+    cli.main([word.format(data=data_root / "sf0.001", out=tmp_path / "out") for word in command.split()])
+    assert list((tmp_path / "out").rglob("*.parquet"))
+
+
+def test_landed_meter_files_are_cleaned(store, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "meters.csv").write_text(",".join(METER_INVENTORY.columns) + "\n1,2024-01-01\n")
+    cli.main(["watch-parking", str(tmp_path / "raw"), str(tmp_path / "clean"), "--store", store.root])
+    assert values(store.read(RUNS), "count_of_processed_records") == [1]

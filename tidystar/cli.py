@@ -21,6 +21,7 @@ from tidystar.jobs.social.star import normalize_file, raw_to_star
 from tidystar.jobs.social.stored_star import merge_answers
 from tidystar.jobs.social.validation import load_validated
 from tidystar.jobs.traffic.model import delete_collisions, load_traffic_model, merge_revisions
+from tidystar.models.audit import FILES
 from tidystar.models.crime import CRIME_INCIDENTS
 from tidystar.models.inbox import INBOX_FILES
 from tidystar.models.parking import METER_INVENTORY
@@ -30,7 +31,7 @@ from tidystar.models.traffic import TRAFFIC_CRASHES
 from tidystar.session import get_session
 from tidystar.sources.store import TableStore
 from tidystar.sources.tables import read_parquet
-from tidystar.streaming import answers, deliveries, reports
+from tidystar.streaming import answers, deliveries, reports, run_log
 from tidystar.streaming.runner import Pace
 
 FILE_JOBS = {
@@ -66,8 +67,11 @@ STREAMS = {
 _ARGUMENTS = {
     "source": {"help": "the input file or folder"},
     "target": {"help": "the output folder"},
+    "files": {"help": "the Parquet table of registered files"},
+    "errors": {"help": "the folder in which record errors land"},
     "table": {"help": "the name of a table in the store"},
     "--store": {"required": True, "help": "the folder of the table store to write to"},
+    "--checkpoint": {"required": True, "help": "the folder for the stream's progress and state"},
     "--category": {"help": "the category under which the run is audited"},
     "--increments": {"type": int, "default": 1, "help": "how many commits to spread the new batches over"},
     "--before": {"type": datetime.fromisoformat, "required": True, "help": "the first date or time to keep"},
@@ -83,6 +87,10 @@ def _feed(args: argparse.Namespace, table: Table) -> DataFrame:
     return read_parquet(get_session(), args.source, table)
 
 
+def _pace(args: argparse.Namespace) -> Pace:
+    return Pace(interval=args.every)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
@@ -102,6 +110,24 @@ def _run_query(args: argparse.Namespace) -> None:
         result.show()
 
 
+def _watch_parking(args: argparse.Namespace) -> None:
+    deliveries.watch_meter_files(args.source, args.target, _store(args), args.category, _pace(args)).awaitTermination()
+
+
+def _watch_police(args: argparse.Namespace) -> None:
+    stream = reports.deduplicate_police_records(get_session(), args.source, args.target, args.checkpoint, _pace(args))
+    stream.awaitTermination()
+
+
+def _watch_retries(args: argparse.Namespace) -> None:
+    files = read_parquet(get_session(), args.files, FILES)
+    run_log.track_retries(args.source, files, _store(args), _pace(args)).awaitTermination()
+
+
+def _watch_errors(args: argparse.Namespace) -> None:
+    run_log.track_error_rates(args.source, args.errors, _store(args), _pace(args)).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidystar", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -127,14 +153,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in PURGES.items():
         add(name, job, "--store --before", lambda a: a.job(_store(a), a.before).show())
     for name, job in STREAMS.items():
-        add(name, job, "source --store --every", lambda a: a.job(a.source, _store(a), Pace(a.every)).awaitTermination())
-    add(
-        "watch-parking",
-        deliveries.watch_meter_files,
-        "source target --store --category --every",
-        lambda a: a.job(a.source, a.target, _store(a), a.category, Pace(a.every)).awaitTermination(),
-        category=parking.CATEGORY,
-    )
+        add(name, job, "source --store --every", lambda a: a.job(a.source, _store(a), _pace(a)).awaitTermination())
+    arguments = "source target --store --category --every"
+    add("watch-parking", deliveries.watch_meter_files, arguments, _watch_parking, category=parking.CATEGORY)
+    add("watch-police", reports.deduplicate_police_records, "source target --checkpoint --every", _watch_police)
+    add("watch-retries", run_log.track_retries, "source files --store --every", _watch_retries)
+    add("watch-errors", run_log.track_error_rates, "source errors --store --every", _watch_errors)
     add("merge-locations", merge_stored_locations, "--store", lambda a: a.job(_store(a)))
     add("compact", TableStore.compact, "table --store", lambda a: a.job(_store(a), a.table))
     add("list", _list_queries, "", _list_queries)
