@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scoped_tables: ContextVar[tuple[list[str], ...]] = ContextVar("scoped_tables", default=())
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -37,13 +41,30 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes within the block when the block ends."""
+    tables: list[str] = []
+    token = _scoped_tables.set((tables, *_scoped_tables.get()))
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for path in tables:
+            system, hadoop_path = files.locate(spark, path)
+            system.delete(hadoop_path, True)
+
+
+def materialize(df: DataFrame, partition_by: str | None = None, *, outlive_scope: bool = False) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of it.
 
     Unlike a cache, the table outlives executors, so values that depend on partitioning are never worked out
-    a second time. It also tells later joins the true size of the result.
+    a second time. It also tells later joins the true size of the result. With ``outlive_scope``, the table is the
+    result of the innermost :func:`scratch_scope` and belongs to the one around that.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
+    if scopes := _scoped_tables.get()[int(outlive_scope) :]:
+        scopes[0].append(path)
     df.write.options(**files.NO_SUCCESS_MARKER).parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)

@@ -20,21 +20,22 @@ class Listing:
     fingerprint: str
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects for ``path``."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` resolved against the working folder. A scheme stays if there is one and isn't added if not."""
-    system, hadoop_path = _locate(spark, path)
+    system, hadoop_path = locate(spark, path)
     qualified = system.makeQualified(hadoop_path)
     return qualified.toString() if hadoop_path.toUri().getScheme() else qualified.toUri().getPath()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, hadoop_path = _locate(spark, path)
+    system, hadoop_path = locate(spark, path)
     return system.exists(hadoop_path)
 
 
@@ -45,8 +46,8 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def holds_foreign_files(spark: SparkSession, folder: str) -> bool:
     """Whether a folder has entries that no Spark write would have made."""
-    system, everything = _locate(spark, f"{folder}/*")
-    _, written = _locate(spark, f"{folder}/{{part-*,_*,.*,*=*}}")
+    system, everything = locate(spark, f"{folder}/*")
+    _, written = locate(spark, f"{folder}/{{part-*,_*,.*,*=*}}")
     return len(system.globStatus(everything) or ()) > len(system.globStatus(written) or ())
 
 
@@ -88,14 +89,14 @@ def modified_at(file: str) -> Column:
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
-    system, hadoop_path = _locate(spark, pattern)
+    system, hadoop_path = locate(spark, pattern)
     matches = system.globStatus(hadoop_path)
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, hadoop_path = _locate(spark, path)
+    system, hadoop_path = locate(spark, path)
     stream = system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -105,7 +106,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that it appears whole or not at all. An existing file is never replaced."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
@@ -119,7 +120,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new random name under ``parent``; it is removed when the JVM ends."""
     folder = f"{absolute(spark, parent).rstrip('/')}/tidystar-{uuid.uuid4().hex}"
-    system, hadoop_path = _locate(spark, folder)
+    system, hadoop_path = locate(spark, folder)
     system.mkdirs(hadoop_path)
     system.deleteOnExit(hadoop_path)
     return folder
