@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from tidystar.functions.text import literals, quoted
 from tidystar.plans.sizing import fits_broadcast, shuffle_partitions
 
-# With n salts, a key counts as frequent from one n-th of the rows, so at most n keys are ever collected.
-SALTS_PER_PARTITION = 4
-MAX_SALTS = 2000
+# Rows are counted in this many hash cells of their keys, which bounds what is collected.
+CELLS = 1 << 16
+
+# A fair share is the rows of a quarter of a partition. A cell with two or more shares gets a salt for each.
+SHARES_PER_PARTITION = 4
+MAX_SHARES = 4096
+SMALLEST_SHARE_ROWS = 32
 
 
 def lookup(
@@ -25,7 +29,7 @@ def lookup(
     """Join ``rows``, whose keys may be very skewed, to a ``dimension`` with few rows per key.
 
     A dimension within the broadcast threshold is broadcast. Beyond it, the most frequent keys are salted: their
-    rows are dealt out over all partitions and only their dimension rows are copied. ``spread_by`` names columns
+    rows are dealt out by their counts, and only their dimension rows are copied. ``spread_by`` names columns
     that vary within a key, such as a row id; the salt is their hash, so a retried task deals the same way. Pass
     ``None`` if no key repeats in ``rows``, which saves the pass that looks for frequent keys.
 
@@ -62,17 +66,30 @@ def _salted(
     types = dict(dealt.dtypes)
     dealt_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     copied_hash = f"xxhash64({', '.join(f'try_cast({other} AS {types[key]})' for key, other in keys.items())})"
-    salts = min(SALTS_PER_PARTITION * shuffle_partitions(dealt.sparkSession), MAX_SALTS)
-    frequent = dealt.selectExpr(f"{dealt_hash} AS key").freqItems(["key"], support=1 / salts)
-    hot = literals(frequent.first()[0]) or "NULL"
+    salts = _salts_by_cell(dealt, dealt_hash)
+    if not salts:
+        return dealt.withColumn(names[0], F.expr(dealt_hash)), copied.withColumn(names[1], F.expr(copied_hash))
+
+    def salt_count(key_hash: str) -> str:
+        cell, cells = f"int({key_hash} & {CELLS - 1})", literals(salts)
+        return f"if({cell} IN ({cells}), map_from_arrays(array({cells}), array({literals(salts.values())}))[{cell}], 1)"
 
-    own_salt = f"if({dealt_hash} IN ({hot}), pmod(xxhash64({', '.join(map(quoted, spread_by))}), {salts}), 0)"
-    all_salts = f"explode(sequence(0, if({copied_hash} IN ({hot}), {salts - 1}, 0))) AS _salt"
+    own_salt = f"pmod(xxhash64({', '.join(map(quoted, spread_by))}), {salt_count(dealt_hash)})"
+    all_salts = f"explode(sequence(0, {salt_count(copied_hash)} - 1)) AS _salt"
     return (
         dealt.selectExpr("*", f"{dealt_hash} ^ {own_salt} AS {names[0]}"),
         copied.selectExpr("*", all_salts).selectExpr("*", f"{copied_hash} ^ _salt AS {names[1]}").drop("_salt"),
     )
 
 
+def _salts_by_cell(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """The number of salts for each cell that needs several, from exact counts. Even keys need none."""
+    counted = rows.groupBy(F.expr(f"{key_hash} & {CELLS - 1}")).count().toArrow()
+    cells, counts = (column.to_numpy() for column in counted.columns)
+    shares = min(SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SHARES)
+    salts = counts // max(counts.sum() // shares, SMALLEST_SHARE_ROWS)
+    return dict(sorted(zip(cells[salts > 1].tolist(), salts[salts > 1].tolist())))
+
+
 def _names(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
