@@ -192,7 +192,8 @@ class TableStore:
             return
         commit["version"] += 1
         try:
-            files.publish_text(self.spark, f"{self.root}/_commits/{commit['version']:012d}.json", json.dumps(commit))
+            path = f"{self.root}/_commits/{commit['version']:012d}.json"
+            files.publish(self.spark, path, json.dumps(commit).encode())
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.root} changed during the transaction") from error
 
