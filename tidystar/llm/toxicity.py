@@ -34,6 +34,7 @@ THRESHOLD = 0.5
 
 _SLOTS, _SLOT_GROUPS, _MOST_COUNTING_TASKS = 1 << 22, 64, 32
 _LEAST_RATIO = math.log(2)
+_EVIDENCE_PER_LOG_BYTE = 0.4
 _WORD_BYTES = np.array([value > 127 or chr(value).isalnum() for value in range(256)])
 
 
@@ -163,16 +164,16 @@ def _grams_in_slots(slots: np.ndarray, texts: pa.Array) -> pa.ListArray:
 
 
 def _telling_grams(examples: DataFrame, totals: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted names and the ratios of the n-grams that lean further than one would by chance among so many.
+    """The sorted names and the ratios of the n-grams with enough evidence of leaning to a class.
 
-    In a sample too small for any to do so, those with half the evidence of the best are taken.
+    More text has more n-grams that lean by chance, so the bar rises with it, but not over half the best evidence.
     """
     counts = examples.select(F.explode("grams").alias("name"), "label").groupBy("name")
     counts = counts.agg(F.expr("count_if(label = 0) AS clean"), F.expr("count_if(label = 1) AS toxic"))
     share = F.col("clean") / (totals[0] + 1.0) + F.col("toxic") / (totals[1] + 1.0)
     counts = counts.orderBy(share.desc(), "name").limit(16 * most).toArrow().sort_by("name")
     ratios, evidence = _leaning(np.stack([counts["clean"].to_numpy(), counts["toxic"].to_numpy()]), totals)
-    bar = min(math.log(totals.sum() + 1), evidence.max(initial=0) / 2)
+    bar = min(_EVIDENCE_PER_LOG_BYTE * math.log(totals.sum() + 1), evidence.max(initial=0) / 2)
     best = np.sort(np.argsort(-evidence, kind="stable")[: min(most, np.count_nonzero(evidence > bar))])
     return counts["name"].to_numpy()[best], ratios[best]
 
@@ -221,7 +222,7 @@ def train(
     label_column: str = "toxic",
     max_rows: int = MAX_TRAINING_ROWS,
     max_features: int = MAX_FEATURES,
-    penalty: float = 4.0,
+    penalty: float = 1.0,
 ) -> Model:
     """Learn from the whole texts of the documents that ``labels`` marks with 1 (toxic) or 0.
 
