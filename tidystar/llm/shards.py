@@ -24,14 +24,20 @@ from tidystar.plans.sizing import shuffle_partitions
 
 SHARD_BYTES = 2 << 20
 FAN_OUT = 1024
-PARCELS = "address bigint, sender bigint, records binary"
+PARCELS = "address int, sender bigint, records binary"
 
 _SMALLEST_SHARD_BYTES = 128 << 10
-_SHARDS_PER_TASK = 32
+_MOST_GROUPS_PER_TASK = 32
 
 Pass = Callable[[int, pa.Table, np.ndarray], pa.Table]
 
 
+def _dealt_evenly(rows: DataFrame, group: str, groups: int) -> DataFrame:
+    """Deal numbered groups to tasks in turn. With so few and large groups, a hash would give some tasks far more."""
+    tasks = max(shuffle_partitions(rows.sparkSession), groups // _MOST_GROUPS_PER_TASK)
+    return rows.repartitionById(min(tasks, groups), group)
+
+
 class Route:
     """The way of one kind of record to ``receivers`` numbered groups. A record's field ``to`` names its group.
 
@@ -62,7 +68,7 @@ class Route:
             compress(b"".join(column[start:end].tobytes() for column in columns))
             for start, end in zip(starts.tolist(), (starts + counts).tolist())
         ]
-        labels = {"address": addresses[order[starts]].astype(np.int64), "sender": np.full(len(starts), sender)}
+        labels = {"address": addresses[order[starts]].astype(np.int32), "sender": np.full(len(starts), sender)}
         return pa.table({**labels, "records": pa.array(parcels, pa.binary())})
 
     def unpack(self, parcels: pa.Table) -> np.ndarray:
@@ -81,7 +87,7 @@ class Route:
         for hop in range(2, self._hops + 1):
             relays = parcels.withColumn("sender", F.expr(f"sender div {self._base}")).groupBy("address", "sender")
             parcels = relays.applyInArrow(self._relay(hop), PARCELS)
-        return parcels.groupBy("address")
+        return _dealt_evenly(parcels, "address", self.receivers).groupBy("address")
 
     def _relay(self, hop: int) -> Callable:
         return lambda key, parcels: self.pack(key[1].as_py(), self.unpack(parcels), hop)
@@ -111,8 +117,8 @@ class Shards:
 
         others = F.struct(*(F.col(quoted(name)) for name in docs.columns if name != text_column))
         rows = docs.select(F.col(id_column).cast("bigint").alias("id"), text.alias("text"), others.alias("row"))
-        rows = rows.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(self.count)))
-        self._rows = rows.repartition(max(shuffle_partitions(spark), self.count // _SHARDS_PER_TASK), "shard")
+        rows = rows.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(self.count)).cast("int"))
+        self._rows = _dealt_evenly(rows, "shard", self.count)
 
     def map(self, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``function`` to each shard's number and documents."""
