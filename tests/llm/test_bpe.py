@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tests.llm.support import CLASHING, ODD_TEXTS, documents, prose, sample_texts, with_clashing_columns
 from tests.support import rows
 from tidystar.llm import bpe, inputs, queries
+from tidystar.llm.word_cache import WordCache
 
 
 def merging(vocabulary: bpe.Vocabulary):
@@ -49,6 +50,24 @@ def test_one_huge_word_takes_a_linear_number_of_checks(vocabulary):
     assert checks.hits + checks.misses < 2 * 100_000
 
 
+def test_another_split_pattern(vocabulary):
+    whole_lines, text = bpe.Vocabulary(vocabulary.ranks, r"[^\n]+|\n"), f"{prose(2, 300)}\n of  the"
+    assert bpe.Encoder(whole_lines).encode(pa.array([text, ""])).to_pylist() == [merging(whole_lines)(text), []]
+
+
+def test_a_full_word_cache_forgets_rare_words_and_changes_no_result():
+    asked = []
+
+    def code_points(words):
+        asked.extend(words.to_pylist())
+        return pa.array([word.encode("utf-32-le") for word in words.to_pylist()], pa.large_binary())
+
+    cache = WordCache(code_points, size=10)
+    for text in (prose(seed, 200) for seed in range(5)):
+        assert list(cache.encode(pa.array([text]))[0]) == list(map(ord, text))
+    assert asked.count(" the") == 1
+
+
 def test_unknown_and_null_ids_decode_to_null(spark, vocabulary):
     ids = spark.createDataFrame(enumerate([None, [], [0, None], [-1], [10**6], [0]]), "n int, ids array<int>")
     assert rows(bpe.decode(ids, vocabulary), "n", "decoded") == list(enumerate([None, b"", None, None, None, b"!"]))

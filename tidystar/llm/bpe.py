@@ -12,6 +12,7 @@ import math
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -22,12 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidystar.llm import arrays
+from tidystar.llm.word_cache import WordCache
 from tidystar.llm.workers import prepare, text_function
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES, _REMEMBERED_PAIRS, _LONGEST_REMEMBERED_PIECE = 500_000, 200_000, 64
+_REMEMBERED_PIECES, _REMEMBERED_PAIRS, _LONGEST_REMEMBERED = 300_000, 200_000, 64
 
 
 @dataclass(frozen=True)
@@ -49,63 +51,94 @@ class Vocabulary:
         return {base64.b64decode(token): int(rank) for token, _, rank in lines}
 
 
-class Encoder(dict):
-    """Maps each piece of text to its ids, as 32-bit integers in bytes, and remembers a bounded number of them."""
+class Encoder:
+    """Encodes texts by one vocabulary. What it remembers about pairs, pieces and words is bounded."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
         self._ranks = {token.decode("latin-1"): rank for token, rank in vocabulary.tokens().items()}
         if not all(chr(value) in self._ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self._split = regex.compile(vocabulary.pattern).findall
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
         self._automaton = ahocorasick.Automaton()
+        # For the tokens that merges of rising rank make: the rank of the last merge, and the halves that it joined.
+        self._made_by = {chr(value): (-1, "", "") for value in range(256)}
         for token in self._ranks:
-            self._automaton.add_word(token, token)
+            parts, merges = self._merge(token)
+            if parts == [token]:
+                self._automaton.add_word(token, (len(token) - 1, token))
+                if merges and all(earlier[0] <= later[0] for earlier, later in pairwise(merges)):
+                    self._made_by[token] = merges[-1]
         self._automaton.make_automaton()
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of both tokens gives just these two. ``left`` is empty at the start."""
-        parts, rank = list(left + right), self._ranks.get
-        pairs = [rank(a + b, math.inf) for a, b in zip(parts, parts[1:])]
-        while (lowest := min(pairs, default=math.inf)) < math.inf:
+        self._split = regex.compile(vocabulary.pattern).findall
+        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._piece_ids = lru_cache(_REMEMBERED_PIECES)(self._encode_piece)
+        self._words = WordCache(self._encode_each) if vocabulary.pattern == SPLIT_PATTERN else None
+
+    def _merge(self, text: str) -> tuple[list[str], list[tuple[int, str, str]]]:
+        """BPE by its definition, for no more than two tokens' bytes: the final parts, and the merges made."""
+        parts, merges, rank = list(text), [], self._ranks.get
+        pairs = [rank(a + b, math.inf) for a, b in pairwise(parts)]
+        while pairs and (lowest := min(pairs)) < math.inf:
             at = pairs.index(lowest)
+            merges.append((pairs.pop(at), parts[at], parts[at + 1]))
             parts[at] += parts.pop(at + 1)
-            del pairs[at]
-            for changed in range(max(at - 1, 0), min(at + 1, len(pairs))):
-                pairs[changed] = rank(parts[changed] + parts[changed + 1], math.inf)
-        return parts == ([left, right] if left else [right])
+            if at > 0:
+                pairs[at - 1] = rank(parts[at - 1] + parts[at], math.inf)
+            if at < len(pairs):
+                pairs[at] = rank(parts[at] + parts[at + 1], math.inf)
+        return parts, merges
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Undo the merges at the tokens' border, latest first, and see that none across it would have come sooner."""
+        made_by, rank, limit = self._made_by, self._ranks.get, math.inf
+        if left not in made_by or right not in made_by:
+            return self._merge(left + right)[0] == [left, right]
+        (left_rank, _, left_end), (right_rank, right_start, _) = made_by[left], made_by[right]
+        while rank(left + right, limit) >= limit:
+            if left_rank > right_rank:
+                limit, left, (left_rank, _, left_end) = left_rank, left_end, made_by[left_end]
+            elif right_rank >= 0:
+                limit, right, (right_rank, right_start, _) = right_rank + 1, right_start, made_by[right_start]
+            else:
+                return True
+        return False
 
     def _backtrack(self, piece: str) -> list[str]:
         untried: list[list[str]] = [[] for _ in piece]
-        for last, token in self._automaton.iter(piece):
-            untried[last + 1 - len(token)].append(token)
-        tokens, at, compatible = [""], 0, self._compatible
-        while at < len(piece):
+        for last, (before_last, token) in self._automaton.iter(piece):
+            untried[last - before_last].append(token)
+        tokens, at, end, compatible = [], 0, len(piece), self._compatible
+        while at < end:
             if not untried[at]:
                 at -= len(tokens.pop())
-            elif compatible(tokens[-1], longest := untried[at].pop()):
+                continue
+            longest = untried[at].pop()
+            if not at or compatible(tokens[-1], longest):
                 tokens.append(longest)
                 at += len(longest)
-        return tokens[1:]
+        return tokens
 
-    def __missing__(self, piece: str) -> bytes:
+    def _encode_piece(self, piece: str) -> bytes:
         latin = piece.encode().decode("latin-1")
         tokens = [latin] if latin in self._ranks else self._backtrack(latin)
-        ids = array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            # Frequent pieces turn up early, so the later half is the one to forget.
-            for _ in range(_REMEMBERED_PIECES // 2):
-                self.popitem()
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            self[piece] = ids
-        return ids
+        return array("i", [self._ranks[token] for token in tokens]).tobytes()
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids, as 32-bit integers in bytes."""
+        recall, work_out = self._piece_ids, self._encode_piece
+        ids = [
+            b"".join([recall(piece) if len(piece) <= _LONGEST_REMEMBERED else work_out(piece) for piece in pieces])
+            for pieces in map(self._split, texts.to_pylist())
+        ]
+        return pa.array(ids, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        encoded = [b"".join(map(self.__getitem__, self._split(text, concurrent=False))) for text in texts.to_pylist()]
-        offsets = arrays.offsets_of([len(ids) // 4 for ids in encoded])
-        return arrays.list_array(offsets, np.frombuffer(b"".join(encoded), np.int32))
+        if self._words:
+            ids, offsets = self._words.encode(texts)
+            return arrays.list_array(offsets, ids)
+        data, offsets = arrays.Texts.of(self._encode_each(texts))
+        return arrays.list_array(offsets // 4, data.view(np.int32))
 
 
 @lru_cache(1)
@@ -126,7 +159,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", i
     Each match of the split pattern is encoded by itself, and the strings of special tokens are ordinary text. A null
     or empty text has no ids. Rows don't affect each other, so repeated rows get the same ids and no rows give none.
     """
-    ids = text_function(docs.sparkSession, lambda texts: _encoder(vocabulary).encode(texts), "array<int>")
+    ids = text_function(docs.sparkSession, lambda texts: _encoder(vocabulary).encode(texts), "array<int>", size=8 << 20)
     return docs.withColumn(ids_column, ids(text_column))
 
 
