@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -18,6 +19,7 @@ from tidystar.jobs.social import star
 from tidystar.jobs.social.cleaning import clean_answer_file
 from tidystar.models.audit import CATEGORIES, FILES, RUNS
 from tidystar.operators.columns import MissingColumns
+from tidystar.plans.concurrency import together
 from tidystar.sources.csv import POSITION, infer_csv_types, read_csv
 
 ANSWERS = """\
@@ -93,17 +95,64 @@ def test_stray_quotes_and_fields_longer_than_a_split_dont_confuse_a_split_read(s
             read_csv(spark, raw(text + '1500,a,"never closed\n')).count()
 
 
-def test_a_strict_read_keeps_quoted_line_ends_and_refuses_an_open_last_field(spark, raw):
-    assert rows(read_csv(spark, raw('a,b\r\n1,"x\r\ny"\n2,z\r\n'), strict=True)) == [("1", "x\r\ny"), ("2", "z")]
-    with pytest.raises(Exception, match="malformed"):
-        read_csv(spark, raw('a,b\n1,"cut off'), strict=True).count()
+FILLER = "".join(f"{n},filler\n" for n in range(300))
 
+at_both_sizes = pytest.mark.parametrize("splits", [{}, SMALL_SPLITS], ids=["whole", "split"])
 
-@pytest.mark.parametrize("strict", [False, True])
-def test_files_with_different_headers_are_not_mixed_up(spark, raw, strict):
-    raw("a,b\n1,2\n", "parts/one.csv")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(Path(raw("b,a\n1,2\n", "parts/two.csv")).parent), strict=strict).collect()
+
+@at_both_sizes
+@pytest.mark.parametrize(
+    "start",
+    ['a,b\r\n1,"x\r\ny"\r\n', "a,b\n1,x\r\n2,lone\rreturn\n", 'a,b\r\n"q"tail,x\n', "a,b\na,b\n", '"a\nz",b\n'],
+    ids=["quoted CRLF", "CR after LF", "LF after CRLF", "repeated header", "header with a break"],
+)
+def test_a_file_has_the_same_records_at_every_size(spark, raw, splits, start):
+    with settings(spark, splits):
+        found = rows(read_csv(spark, raw(start + FILLER)))
+    assert found == sorted(map(tuple, parse_by_character(start + FILLER)[1:]))
+
+
+@at_both_sizes
+def test_a_quote_left_open_fails_the_read_instead_of_swallowing_records(spark, raw, store, splits):
+    with settings(spark, splits), pytest.raises(Exception, match="malformed"):
+        clean_file(spark, raw(f'a,b\n1,"open\n{FILLER}'), "Notes", store)
+    assert outcomes(store) == [("read_failed", 0, 0)]
+
+
+@at_both_sizes
+def test_files_with_different_headers_are_not_mixed_up(spark, raw, splits):
+    raw(f"a,b\n{FILLER}", "parts/one.csv")
+    with settings(spark, splits), pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(Path(raw(f"b,a\n{FILLER}", "parts/two.csv")).parent)).collect()
+
+
+def test_a_large_file_of_plain_lines_needs_no_shuffle(spark, raw):
+    with settings(spark, SMALL_SPLITS):
+        assert "Exchange" not in plan_of(read_csv(spark, raw(f"\ufeff\r\na,b\r\n{FILLER}")))
+
+
+@pytest.mark.parametrize(
+    "kind, text", [("double", "12d"), ("double", "0x1p3"), ("date", "2024"), ("date", "2024-01-05 junk")]
+)
+def test_a_value_that_only_a_lenient_cast_would_take_fails(spark, raw, kind, text):
+    with pytest.raises(Exception, match=f"holds: {text}"):
+        read_csv(spark, raw(f"a\n{text}\n"), {"a": kind}).collect()
+
+
+def test_a_file_name_is_no_pattern(spark, raw, store):
+    raw("a\nother\n", "m1.csv")
+    assert rows(clean_file(spark, raw("a\nown\n", "m[1].csv"), "Notes", store)) == [("own",)]
+
+
+def test_jobs_that_overlap_each_keep_their_run(spark, raw, store):
+    together(spark, *(partial(clean_file, spark, raw("a\n1\n", f"{n}.csv"), "Notes", store) for n in range(4)))
+    assert rows(store.read(RUNS), "processing_file_id", "file_id") == [(n, n) for n in range(1, 5)]
+    assert store.read(CATEGORIES).count() == 1
+
+
+def test_the_base_job_can_infer_types_and_count_distinct_records(spark, raw, store):
+    output = clean_file(spark, raw("a,b\n1.50,007\n1.5,7\n"), "Notes", store, infer_types=True, count_distinct=True)
+    assert rows(output) == [(1.5, 7)] * 2 and values(store.read(RUNS), "count_of_distinct_records") == [1]
 
 
 def test_answers_are_cleaned_under_the_senders_headers(spark, raw, store, tmp_path):

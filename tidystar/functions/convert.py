@@ -14,6 +14,18 @@ ISO_DATETIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0
 _TRUE_FLAG = r"(?i)\A *+(1|true) *+\z"
 _FALSE_FLAG = r"(?i)\A *+(0|false) *+\z"
 
+# What a typed column of a CSV file may hold: the forms above, and those in which clean files are written.
+_DATE = r"(?:[+-][0-9]{4,}+|[0-9]{4})-[0-9]{2}-[0-9]{2}"
+_TIME = r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
+FILE_FORMS = {
+    **dict.fromkeys(("tinyint", "smallint", "int", "bigint"), WHOLE_NUMBER_WITH_ZEROS),
+    **dict.fromkeys(("float", "double", "decimal"), rf"{DECIMAL_NUMBER}|\A-?Infinity\z"),
+    "boolean": f"{_TRUE_FLAG}|{_FALSE_FLAG}",
+    "date": rf"\A{_DATE}\z",
+    "timestamp_ntz": rf"\A{_DATE}{_TIME}\z",
+    "timestamp": rf"\A{_DATE}{_TIME}(?:Z|[+-][0-9:]++)?\z",
+}
+
 
 def matches_sql(operand: str, pattern: str) -> str:
     """SQL that tests ``operand`` against a regular expression."""

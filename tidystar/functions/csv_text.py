@@ -7,7 +7,18 @@ The functions give SQL text so that they can be used inside array lambdas. Every
 possessive, so matching takes linear time and constant stack however long a field is.
 """
 
-BYTE_ORDER_MARK = "\ufeff"
+from collections.abc import Iterable
+
+from tidystar.functions.text import header_key_sql, literal
+
+# The feed columns that senders know under another header.
+SENDER_HEADERS = {
+    "meter_comments": "COMMENTS",
+    "incident_date": "Date",
+    "incident_time": "Time",
+    "at_intersection": "intersection",
+    "offset_distance": "distance",
+}
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -46,3 +57,11 @@ def fields_sql(record: str) -> str:
     unquoted = f"""if(startswith(field, '"'), {inside} || regexp_replace(field, r'{_QUOTED_PART}', ''), field)"""
     with_quotes = f"transform({_raw_fields_sql(record)}, field -> {unquoted})"
     return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ',', -1))"""
+
+
+def positions_sql(header: str, columns: Iterable[str]) -> str:
+    """SQL for the index in a header of each feed column, under its own name or its senders'; -1 if it is absent."""
+    names = ", ".join(f"array({literal(name)}, {literal(SENDER_HEADERS.get(name, name))})" for name in columns)
+    is_named = f"{header_key_sql('found')} IN ({header_key_sql('known[0]')}, {header_key_sql('known[1]')})"
+    first = f"int(array_position(transform({header}, found -> {is_named}), true)) - 1"
+    return f"transform(array({names}), known -> {first})"

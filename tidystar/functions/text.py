@@ -53,6 +53,11 @@ def name_key(name: str) -> Column:
     return F.expr(name_key_sql(quoted(name)))
 
 
+def header_key_sql(operand: str) -> str:
+    """SQL for the form in which a sender's header names a feed column: case and underscores are ignored."""
+    return f"lower(replace({operand}, '_'))"
+
+
 def loose_key(name: str) -> Column:
     """The form in which hand-typed codes compare: case and outer spaces are ignored."""
     return F.expr(f"lower(trim({quoted(name)}))")

@@ -7,10 +7,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidystar.functions.records import record_fingerprint
 from tidystar.jobs.audit.trail import Clock, Run, audited, utc_now
 from tidystar.models.audit import TRANSFORM_FAILED
 from tidystar.sources import files
-from tidystar.sources.csv import clean_path, read_csv, read_written, write_csv
+from tidystar.sources.csv import clean_path, infer_csv_types, read_csv, read_written, write_csv
 from tidystar.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
@@ -26,6 +27,7 @@ def audited_input(
     types: Mapping[str, str] | None,
     clock: Clock = utc_now,
     add: Sequence[str] = (),
+    infer_types: bool = False,
 ) -> Iterator[tuple[DataFrame, Run]]:
     """Open a CSV input for an audited run. The block does the work and sets the run's counts.
 
@@ -36,6 +38,8 @@ def audited_input(
         listing = files.describe(audit.spark, source)
         run.input_file_size = listing.total_bytes
         run.time_of_arrival = listing.modified_at or run.time_of_arrival
+        if infer_types:
+            types = {**infer_csv_types(audit.spark, source), **(types or {})}
         rows = read_csv(audit.spark, source, types, add, listing)
         try:
             yield rows, run
@@ -57,13 +61,16 @@ def clean_file(
     transform: Transform | None = None,
     *,
     keeps_rows: bool = False,
+    infer_types: bool = False,
+    count_distinct: bool = False,
     clock: Clock = utc_now,
 ) -> DataFrame:
     """Clean ``X/raw/f.csv`` into ``X/clean/processed_f.csv`` and return the rows of that output.
 
     ``source`` is a file or a folder of files, ``schema`` gives types by column name, and ``transform`` works on
     the whole table; without one the rows pass unchanged. ``keeps_rows`` promises one output row per input row,
-    which saves a pass for counting the input.
+    which saves a pass for counting the input. ``infer_types`` types the other columns by their values, and
+    ``count_distinct`` audits how many different records were read; each takes one more pass.
 
     Every call adds a file row and a run row to ``audit``, also when it fails. A rerun replaces the output, but
     only after a trial pass has shown that the new input gets through the transform.
@@ -72,7 +79,9 @@ def clean_file(
     target = clean_path(source)
     if isinstance(schema, StructType):
         schema = {field.name: field.dataType.simpleString() for field in schema}
-    with audited_input(audit, source, category, schema, clock) as (rows, run):
+    with audited_input(audit, source, category, schema, clock, infer_types=infer_types) as (rows, run):
+        if count_distinct:
+            run.count_of_distinct_records = rows.select(*record_fingerprint(rows.columns)).distinct().count()
         same_count = keeps_rows or transform is None
         if not same_count:
             run.initial_count_of_records = rows.count()

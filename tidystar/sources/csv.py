@@ -1,21 +1,20 @@
 """Headered CSV files in the raw, clean and normalized zones."""
 
-import csv
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidystar.functions.convert import convert_sql
-from tidystar.functions.csv_text import BYTE_ORDER_MARK, field_count_sql, fields_sql, has_open_quote_sql
+from tidystar.functions.convert import FILE_FORMS, WHOLE_NUMBER_WITH_ZEROS, matches_sql
+from tidystar.functions.csv_text import fields_sql, has_open_quote_sql
 from tidystar.functions.inference import fitting_types_sql, narrowest_type_sql
 from tidystar.functions.text import literal, literals, present_sql, quoted
 from tidystar.models.spec import Table
 from tidystar.operators.columns import distinct_names, with_column_once
-from tidystar.plans.sizing import split_bytes, use_all_cores
+from tidystar.plans.sizing import use_all_cores
 from tidystar.plans.workspace import scratch_path
 from tidystar.sources import files
-from tidystar.sources.large_csv import raw_records
+from tidystar.sources.csv_records import first_line, raw_records
 
 # Spark's defaults escape with a backslash and trim on writing; both would change values.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -25,39 +24,18 @@ _OUTPUT_FORMAT = {**DIALECT, "header": True, "emptyValue": "", "timestampNTZForm
 SOURCE_FILE = "_file"
 POSITION = "_position"
 
-# Holds the raw text of a record that has more or fewer fields than the header.
-MISSHAPEN = "_misshapen_record"
-READ_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": MISSHAPEN, "columnPruning": False, "recursiveFileLookup": True}
-
-
-def text_schema(names: Sequence[str]) -> str:
-    """The schema with which files are scanned: every field as text, so that nothing is lost before typing."""
-    return ", ".join(f"{quoted(name)} string" for name in (*names, MISSHAPEN))
-
-
-def is_blank_line_sql(names: Sequence[str]) -> str:
-    """Whether a scanned record is only a line of spaces."""
-    return f"coalesce(trim({MISSHAPEN}) = '' AND trim({quoted(names[0])}) = '', false)"
-
-
-def is_malformed_sql(names: Sequence[str]) -> str:
-    """Whether a scanned record has too many fields or an open quote. Short records are merely padded."""
-    return f"({MISSHAPEN} IS NOT NULL AND coalesce({field_count_sql(MISSHAPEN)} > {len(names)}, true))"
+_FIELDS = f"if({has_open_quote_sql('record')}, NULL, {fields_sql('record')})"
 
 
 def _cast_sql(name: str, data_type: str, if_unfit: str) -> str:
-    """SQL for a scanned field in its type. ``if_unfit`` is SQL over the field's ``text``.
-
-    The rare case that the plain cast fails sits in a lambda, which keeps it out of the generated code. Inlined
-    for forty columns, it would make a method that is too long for the JVM to compile.
-    """
+    """SQL for a scanned field in its type. Spark's cast alone would take ``12d`` for 12 and ``2024`` for a date."""
     field, value = quoted(name), present_sql(quoted(name))
     if data_type == "string":
         return value
-    if data_type in ("int", "bigint"):
-        if_unfit = f"coalesce({convert_sql('text', data_type)}, {if_unfit})"
-    second_try = f"transform(array({field}), text -> {if_unfit})[0]"
-    return f"if({value} IS NULL, NULL, coalesce(try_cast({field} AS {data_type}), {second_try}))"
+    form = FILE_FORMS.get(data_type.partition("(")[0], "")
+    text = f"substring_index({field}, '.', 1)" if form == WHOLE_NUMBER_WITH_ZEROS else field
+    typed = f"if({matches_sql(field, form)}, try_cast({text} AS {data_type}), NULL)"
+    return f"if({value} IS NULL, NULL, coalesce({typed}, {if_unfit}))"
 
 
 def is_unfit_sql(name: str, data_type: str) -> str:
@@ -68,7 +46,7 @@ def is_unfit_sql(name: str, data_type: str) -> str:
 def typed_sql(name: str, data_type: str) -> str:
     """SQL for a scanned field in its type: null for a missing marker, and an error for a value that doesn't fit."""
     message = literal(f"column {name} is {data_type} but holds: ")
-    return _cast_sql(name, data_type, f"raise_error({message} || text)")
+    return _cast_sql(name, data_type, f"raise_error({message} || {quoted(name)})")
 
 
 def typed_by_name(records: DataFrame, names: Sequence[str], types: Mapping[str, str], *keep: str) -> DataFrame:
@@ -77,42 +55,19 @@ def typed_by_name(records: DataFrame, names: Sequence[str], types: Mapping[str,
     return records.selectExpr(*fields, *keep)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a CSV file, or of one file in a folder."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    first = lines.where(F.btrim("value", F.lit(BYTE_ORDER_MARK + " ")) != "").first()
-    if first is None:
-        raise ValueError(f"{path} has no header")
-    return next(csv.reader([first.value.removeprefix(BYTE_ORDER_MARK)]))
-
-
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    return not spark.read.text(path, recursiveFileLookup=True).where(has_open_quote_sql("value")).isEmpty()
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each raw ``record``; they are null if it has an open quote."""
+    return with_column_once(records, "fields", F.expr(_FIELDS))
 
 
-def _scan(spark: SparkSession, path: str, header: Sequence[str], multiline: bool) -> DataFrame:
-    """The data records as text, through Spark's own reader."""
-    names = distinct_names(header)
-    records = spark.read.options(**READ_OPTIONS).csv(
-        path, text_schema(names), header=True, enforceSchema=names != list(header), multiLine=multiline
-    )
-    failure = f"raise_error(concat('malformed CSV record: ', {MISSHAPEN}))"
-    checked = records.where(f"if({is_malformed_sql(names)}, {failure}, NOT {is_blank_line_sql(names)})")
-    position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row)"
-    return checked.withColumns({SOURCE_FILE: files.source_file(), POSITION: F.expr(position)})
-
-
-def _scan_reassembled(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """The data records as text, put together from lines that many tasks have read."""
-    is_data = f"""CASE
-        WHEN coalesce({field_count_sql('record')} > {len(header)}, true)
-            THEN raise_error(concat('malformed CSV record: ', record))
-        WHEN record_no = 0 AND fields != array({literals(header)})
-            THEN raise_error(concat('the CSV header does not conform to that of the other files: ', file.uri))
-        ELSE record_no > 0 END"""
-    records = with_column_once(raw_records(spark, path), "fields", F.expr(fields_sql("record"))).where(is_data)
-    fields = (f"get(fields, {index}) AS {quoted(name)}" for index, name in enumerate(distinct_names(header)))
-    return records.selectExpr(*fields, f"file AS {SOURCE_FILE}", f"struct(file.uri, record_no) AS {POSITION}")
+def _read_header(spark: SparkSession, path: str, records: DataFrame) -> list[str]:
+    """The column names in one of the files. Only a header with a line break needs more than the first line."""
+    first = first_line(spark, [path]).selectExpr(_FIELDS).first()
+    if first and first[0] is None:
+        first = records.where("is_header").selectExpr(_FIELDS).first()
+    if first is None or first[0] is None:
+        raise ValueError(f"{path} has no header")
+    return first[0]
 
 
 def read_csv(
@@ -121,7 +76,6 @@ def read_csv(
     types: Mapping[str, str] | None = None,
     add: Sequence[str] = (),
     listing: files.Listing | None = None,
-    strict: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header.
 
@@ -129,22 +83,19 @@ def read_csv(
     markers become null and short records are padded. A record with too many fields, a value that doesn't fit
     its type and a file with another header fail the action that reads them, instead of losing data silently.
 
-    Each file goes to one task, unless it is larger than a split and than twice a core's share of the input; it
-    is then read by many. ``add`` may name ``SOURCE_FILE`` and ``POSITION``, and a ``listing`` of the path saves
-    looking at its files again.
-
-    Spark's reader is lenient with odd files: it takes a quote left open in the last column, keeps the quotes of
-    ``"a"b``, and goes by a file's first line end, turning quoted CRLF into LF if that is CRLF. ``strict`` follows
-    :mod:`tidystar.functions.csv_text` to the letter instead, at the price of two shuffles.
+    Files of every size follow :mod:`tidystar.functions.csv_text`, and ``path`` is no pattern. ``add`` may name
+    ``SOURCE_FILE`` and ``POSITION``, and a ``listing`` of the path saves looking at its files again.
     """
-    listing, header = listing or files.describe(spark, path), read_header(spark, path)
-    fair_share = listing.total_bytes / spark.sparkContext.defaultParallelism
-    must_split = listing.largest_bytes > max(split_bytes(spark), 2 * fair_share)
-    if strict or (must_split and _has_quoted_line_breaks(spark, path)):
-        records = _scan_reassembled(spark, path, header)
-    else:
-        records = _scan(spark, path, header, multiline=not must_split)
-    return typed_by_name(records, distinct_names(header), types or {}, *add)
+    records = raw_records(spark, [path], (listing or files.describe(spark, path)).largest_bytes)
+    header = _read_header(spark, path, records)
+    is_data = f"""CASE
+        WHEN fields IS NULL OR size(fields) > {len(header)} THEN raise_error(concat('malformed CSV record: ', record))
+        WHEN is_header AND fields != array({literals(header)})
+            THEN raise_error(concat('the CSV header does not conform to that of the other files: ', file.uri))
+        ELSE NOT is_header END"""
+    names, origin = distinct_names(header), (f"file AS {SOURCE_FILE}", f"struct(file.uri, place) AS {POSITION}")
+    fields = (f"get(fields, {index}) AS {quoted(name)}" for index, name in enumerate(names))
+    return typed_by_name(with_fields(records).where(is_data).selectExpr(*fields, *origin), names, types or {}, *add)
 
 
 def infer_csv_types(spark: SparkSession, path: str) -> dict[str, str]:
@@ -157,8 +108,8 @@ def infer_csv_types(spark: SparkSession, path: str) -> dict[str, str]:
 
 def read_written(spark: SparkSession, path: str, dtypes: Sequence[tuple[str, str]]) -> DataFrame:
     """Read back what :func:`write_csv` wrote from a table with these ``(name, type)`` pairs, a task per part."""
-    reader = spark.read.options(**_OUTPUT_FORMAT, multiLine=True, recursiveFileLookup=True)
-    return reader.csv(path, Table.of("written", dtypes).ddl, mode="FAILFAST")
+    reader = spark.read.options(**_OUTPUT_FORMAT, multiLine=True, lineSep="\n", recursiveFileLookup=True)
+    return reader.csv(files.escaped(path), Table.of("written", dtypes).ddl, mode="FAILFAST")
 
 
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None, mark_complete: bool = True) -> int:

@@ -1,5 +1,7 @@
 """Paths on any Hadoop-compatible file system."""
 
+import os
+import re
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -26,6 +28,11 @@ def locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def escaped(path: str) -> str:
+    """``path`` as a glob pattern that matches only itself. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` resolved against the working folder. A scheme stays if there is one and isn't added if not."""
     system, hadoop_path = locate(spark, path)
@@ -46,8 +53,8 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def holds_foreign_files(spark: SparkSession, folder: str) -> bool:
     """Whether a folder has entries that no Spark write would have made."""
-    system, everything = locate(spark, f"{folder}/*")
-    _, written = locate(spark, f"{folder}/{{part-*,_*,.*,*=*}}")
+    system, everything = locate(spark, f"{escaped(folder)}/*")
+    _, written = locate(spark, f"{escaped(folder)}/{{part-*,_*,.*,*=*}}")
     return len(system.globStatus(everything) or ()) > len(system.globStatus(written) or ())
 
 
@@ -56,7 +63,7 @@ def describe(spark: SparkSession, path: str) -> Listing:
     if not exists(spark, path):
         raise FileNotFoundError(path)
     total, largest, micros, fingerprint = (
-        spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+        spark.read.load(escaped(path), format="binaryFile", recursiveFileLookup=True)
         .coalesce(spark.sparkContext.defaultParallelism)
         .selectExpr(
             "coalesce(sum(length), 0)",
@@ -70,6 +77,15 @@ def describe(spark: SparkSession, path: str) -> Listing:
     return Listing(total, largest, latest_change, fingerprint)
 
 
+def status(spark: SparkSession, path: str) -> tuple[int, datetime] | None:
+    """The size of one file and the time, in UTC, of its last change; None if it doesn't exist."""
+    system, hadoop_path = locate(spark, path)
+    if not system.exists(hadoop_path):
+        return None
+    found = system.getFileStatus(hadoop_path)
+    return found.getLen(), datetime(1970, 1, 1) + timedelta(milliseconds=found.getModificationTime())
+
+
 def source_file() -> Column:
     """The file that a scanned row came from, as ``struct<uri, bytes, modified>``."""
     return F.expr(
@@ -113,8 +129,14 @@ def publish(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(path)
+    try:
+        if system.getUri().getScheme() == "file":
+            # A local rename would overwrite, whereas a link fails if the name is taken.
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+        elif system.exists(target) or not system.rename(draft, target):
+            raise FileExistsError(path)
+    finally:
+        system.delete(draft, False)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
