@@ -57,6 +57,11 @@ def land(folder: Path, table: Table, *records: Mapping) -> None:
     pq.write_table(arrow_table(table, records), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows in all Parquet files under a folder, whether or not they still count."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def _order(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in row if not isinstance(value, float) and value is not None]
     return [value is None for value in row], exact, [value for value in row if isinstance(value, float)]

@@ -7,7 +7,7 @@ from tests.support import AT_SCALE, frame, rows, settings, values
 from tidystar.models.audit import AUDIT_MODEL, FILES
 from tidystar.models.spec import Field, Table
 from tidystar.plans.concurrency import together
-from tidystar.plans.workspace import materialize
+from tidystar.plans.workspace import materialize, scratch_scope
 from tidystar.sources import jdbc
 from tidystar.sources.store import ConcurrentWrite, SchemaMismatch, TableStore
 
@@ -59,19 +59,41 @@ def test_the_second_of_two_writers_fails(spark, store):
 
 
 @pytest.mark.parametrize("plans", [{}, AT_SCALE], ids=["small", "large"])
-def test_a_delete_rewrites_only_the_files_with_a_match(spark, tmp_path, plans):
+def test_a_table_is_rewritten_only_once_much_of_it_is_deleted(spark, tmp_path, plans):
     store = TableStore(spark, str(tmp_path / "a store + 100%"))
     with store.transaction() as tx:
-        untouched = tx.append(ITEMS, items(spark, 1, 2)).inputFiles()
+        untouched = tx.append(ITEMS, items(spark, 1, 2, *range(10, 20))).inputFiles()
         tx.append(ITEMS, items(spark, 3, 4, None))
     earlier = store.read(ITEMS)
     with settings(spark, plans), store.transaction() as tx:
         assert rows(tx.delete(ITEMS, items(spark).select("id"))) == []
         deleted = tx.delete(ITEMS, items(spark, 3, None, 99).select("id"))
     assert values(deleted, "id") == [None, 3]
-    assert values(store.read(ITEMS), "id") == [1, 2, 4]
+    assert values(store.read(ITEMS), "id") == [1, 2, 4, *range(10, 20)]
     assert set(untouched) < set(store.read(ITEMS).inputFiles())
-    assert earlier.count() == 5
+    assert earlier.count() == 15
+
+    with settings(spark, plans), store.transaction() as tx:
+        tx.append(ITEMS, items(spark, 3))
+        deleted = tx.delete(ITEMS, items(spark, 3, *range(10, 20)).select("id"))
+    assert values(deleted, "id") == [3, *range(10, 20)] and values(store.read(ITEMS), "id") == [1, 2, 4]
+    assert set(untouched).isdisjoint(store.read(ITEMS).inputFiles())
+
+
+def test_many_small_deletes_are_gathered_into_one_list(spark, store, monkeypatch):
+    monkeypatch.setattr("tidystar.sources.store.MOST_DELETE_LISTS", 1)
+    with store.transaction() as tx:
+        tx.append(ITEMS, items(spark, *range(20)))
+        for number in range(2):
+            tx.delete(ITEMS, items(spark, number).select("id"))
+    assert values(store.read(ITEMS), "id") == list(range(2, 20)) and len(store.read(ITEMS).inputFiles()) == 2
+
+
+def test_a_scope_removes_its_scratch_tables_but_not_its_result(spark):
+    with scratch_scope(spark):
+        [passing] = together(spark, lambda: materialize(items(spark, 1)))
+        result = materialize(passing, outlive_scope=True)
+    assert not Path(passing.inputFiles()[0].removeprefix("file://")).exists() and values(result, "id") == [1]
 
 
 def test_compacting_keeps_the_rows(spark, store):

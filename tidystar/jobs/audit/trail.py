@@ -48,6 +48,7 @@ class Run:
     count_of_processed_records: int = 0
     count_of_error_records: int = 0
     count_of_distinct_errors: int = 0
+    count_of_distinct_records: int | None = None
     run_status: str = READ_FAILED
 
 
@@ -97,8 +98,7 @@ def audited(
     def record() -> None:
         run.process_end_time = clock()
         logger.info("%s", run)
-        with store.transaction() as tx:
-            record_run(tx, run)
+        store.retrying(lambda tx: record_run(tx, run))
 
     try:
         yield run

@@ -122,8 +122,7 @@ def raw_to_star(
     finished = audit.snapshot().progress(job)
     if finished is None or finished != fingerprints():
         clean_answer_file(spark, source, audit, category, clock)
-        with audit.transaction() as tx:
-            tx.note_progress(job, fingerprints())
+        audit.retrying(lambda tx: tx.note_progress(job, fingerprints()))
 
     with audited_input(audit, cleaned, category, SOCIAL_SURVEY.types, clock, add=[POSITION]) as (clean, run):
         star, rows = write_star(build_star(clean), zone_path(source, "normalized"))

@@ -1,6 +1,7 @@
 """Exchanging a model's tables with a relational database. The database's JDBC jar must be on the classpath."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,11 @@ from tidystar.sources.store import Snapshot
 DEFAULT_CONNECTIONS = 8
 
 
+def in_database(model: Model, table: Table) -> Table:
+    """A table under its database name, which starts with the model's, since models share names like ``location``."""
+    return replace(table, name=f"{model.name}_{table.name.removeprefix(f'{model.name}_')}")
+
+
 def write_options(table: Table, connections: int = DEFAULT_CONNECTIONS) -> dict[str, str]:
     """JDBC options that create a missing table with its declared widths and limit the concurrent connections."""
     options = {"dbtable": table.name, "numPartitions": str(connections)}
@@ -35,13 +41,14 @@ def read_options(
 def export_model(
     stored: Snapshot, model: Model, database: Mapping[str, str], connections: int = DEFAULT_CONNECTIONS
 ) -> None:
-    """Append a model's stored rows to the tables of the same names, parents first.
+    """Append a model's stored rows to the tables that :func:`in_database` names, parents first.
 
     ``database`` holds Spark's JDBC options, such as ``url``. Spark commits per task, so export to empty tables,
     and empty them again before repeating a failed export.
     """
     for table in model.tables:
-        stored.read(table).write.save(format="jdbc", mode="append", **database, **write_options(table, connections))
+        options = write_options(in_database(model, table), connections)
+        stored.read(table).write.save(format="jdbc", mode="append", **database, **options)
 
 
 def read_table(

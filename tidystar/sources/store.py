@@ -5,23 +5,25 @@ one that is restarted writes its rows twice. Here every write goes to a new fold
 ``_commits`` lists the paths that make up each table, along with how far each job has got. Readers only follow
 the latest of these files, so a transaction is visible completely or not at all.
 
-No data file is ever changed or removed, so a DataFrame that was read earlier stays valid. A store takes one
-writer at a time: a transaction that started before another one committed fails instead of overwriting it.
+No data file is ever changed or removed, so a DataFrame that was read earlier stays valid. A delete lists the rows
+that it takes out, and reads leave those out until there are enough of them to make a rewrite pay. A transaction
+that started before another one committed fails instead of overwriting it.
 """
 
 import json
+import random
+import time
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from functools import partial
 from typing import Any
-from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystar.functions.text import quoted
-from tidystar.models.spec import Table
+from tidystar.models.spec import Field, Table
 from tidystar.operators.joins import lookup
 from tidystar.plans.concurrency import together
 from tidystar.plans.sizing import fits_broadcast
@@ -29,6 +31,13 @@ from tidystar.plans.workspace import materialize, scratch_path
 from tidystar.sources import files
 from tidystar.sources.tables import no_rows, table_path
 
+# A table is rewritten once this share of the rows in its files has been deleted.
+MOST_DELETED_SHARE = 0.25
+MOST_DELETE_LISTS = 16
+COMMIT_ATTEMPTS = 50
+
+_PLACES = Table("places", (Field("_file"), Field("_row", "bigint")))
+
 
 class SchemaMismatch(ValueError):
     """Rows don't have the columns and types of the table they are written to."""
@@ -56,7 +65,8 @@ class Snapshot:
     def read(self, table: Table | str) -> DataFrame:
         """The rows of a table. A declared table that was never written is empty."""
         table = self.declaration(table) if isinstance(table, str) else table
-        return self._scan(table, self._paths(table))
+        rows = self._scan(table, self._paths(table))
+        return self._undeleted(table, _placed(rows)).drop(*_PLACES.columns) if self._delete_lists(table) else rows
 
     def is_unwritten(self, table: Table) -> bool:
         """Whether the table has no files, in which case it is known to be empty without a Spark job."""
@@ -75,6 +85,12 @@ class Snapshot:
     def _paths(self, table: Table) -> list[str]:
         return self._commit["tables"].get(table.name, {}).get("paths", [])
 
+    def _delete_lists(self, table: Table) -> list[str]:
+        return self._commit["tables"].get(table.name, {}).get("deleted", [])
+
+    def _undeleted(self, table: Table, placed: DataFrame) -> DataFrame:
+        return placed.join(self._scan(_PLACES, self._delete_lists(table)), _PLACES.columns, "anti")
+
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(*paths) if paths else no_rows(self.spark, table)
 
@@ -100,10 +116,7 @@ class Transaction(Snapshot):
         """Add rows, matched to the columns by name. Returns a scan of just these rows."""
         self.create(table)
         _require_same_types(table.name, table.types, dict(rows.dtypes))
-        folder = f"{self._root}/{table.name}/{uuid.uuid4().hex}"
-        if rows.columns != table.columns:
-            rows = rows.selectExpr(*map(quoted, table.columns))
-        rows.write.options(**files.NO_SUCCESS_MARKER).parquet(folder)
+        folder = self._write(table, rows.selectExpr(*map(quoted, table.columns)))
         self._paths(table).append(folder)
         return self._scan(table, [folder])
 
@@ -111,6 +124,7 @@ class Transaction(Snapshot):
         """Make ``rows`` the whole table, and return a scan of them."""
         written = self.append(table, rows)
         del self._paths(table)[:-1]
+        self._delete_lists(table).clear()
         return written
 
     def append_all(self, tables: Mapping[Table, DataFrame]) -> None:
@@ -124,29 +138,35 @@ class Transaction(Snapshot):
     def delete(self, table: Table, keys: DataFrame) -> DataFrame:
         """Take out the rows that equal a row of ``keys`` in its columns, and return them.
 
-        ``keys`` must be distinct. Only the key columns of the whole table are read, and only the files that
-        hold a match are written again; their names are all that is collected. An upsert is this, followed by
-        an append of the merged rows.
+        ``keys`` must be distinct. Only the key columns of the table are searched, and only the places of the
+        matches are written, so the writing is in proportion to them. An upsert is this, followed by an append of
+        the merged rows.
         """
-        stored = self.read(table)
+        stored = self._scan(table, self._paths(table))
         if self.is_unwritten(table):
             return stored
         keys = keys if fits_broadcast(keys) else materialize(keys)
+        placed = _placed(stored if fits_broadcast(stored) else stored.where(_within_span(keys)))
         spread_by = None if table.is_key(keys.columns) else "_row"
-
-        def matching(rows: DataFrame, how: str) -> DataFrame:
-            placed = rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
-            return lookup(placed, keys, keys.columns, how=how, null_safe=True, spread_by=spread_by)
-
-        searched = stored if fits_broadcast(stored) else stored.where(_within_span(keys))
-        hits = {_path_in(uri) for (uri,) in matching(searched, "semi").select("_file").distinct().collect()}
-        if not hits:
-            return no_rows(self.spark, table)
-        is_hit = {unquote(uri): _path_in(uri) in hits for uri in stored.inputFiles()}
-        affected = self._scan(table, [path for path, hit in is_hit.items() if hit])
-        self._paths(table)[:] = [path for path, hit in is_hit.items() if not hit]
-        self.append(table, matching(affected, "anti").drop("_file", "_row"))
-        return matching(affected, "semi").drop("_file", "_row")
+        matches = lookup(placed, keys, keys.columns, how="semi", null_safe=True, spread_by=spread_by)
+        found = self._write(table, self._undeleted(table, matches.select(*_PLACES.columns)))
+
+        lists = self._commit["tables"][table.name].setdefault("deleted", [])
+        lists.append(found)
+        deleted = self._scan(_PLACES, lists)
+        deleted_rows, stored_rows = together(self.spark, deleted.count, stored.count)
+        if deleted_rows > MOST_DELETED_SHARE * stored_rows:
+            self.replace(table, self.read(table))
+        elif not deleted_rows:
+            lists.clear()
+        elif len(lists) > MOST_DELETE_LISTS:
+            lists[:] = [self._write(table, deleted.hint("rebalance"))]
+        return placed.join(self._scan(_PLACES, [found]), _PLACES.columns, "semi").drop(*_PLACES.columns)
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
+        folder = f"{self._root}/{table.name}/{uuid.uuid4().hex}"
+        rows.write.options(**files.NO_SUCCESS_MARKER).parquet(folder)
+        return folder
 
     def note_progress(self, job: str, value: Any) -> None:
         """Commit a small JSON value with the data, so that a restarted job knows what is done."""
@@ -197,6 +217,15 @@ class TableStore:
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.root} changed during the transaction") from error
 
+    def retrying(self, work: Callable[[Transaction], Any]) -> Any:
+        """Do ``work`` in a transaction, and again on the new state whenever another writer commits first."""
+        for attempt in range(COMMIT_ATTEMPTS - 1):
+            with suppress(ConcurrentWrite), self.transaction() as tx:
+                return work(tx)
+            time.sleep(random.uniform(0, 0.1 * attempt))
+        with self.transaction() as tx:
+            return work(tx)
+
     def compact(self, name: str) -> None:
         """Rewrite a table into well-sized files, after many small appends."""
         with self.transaction() as tx:
@@ -216,8 +245,8 @@ def _within_span(keys: DataFrame) -> Column:
     return F.col(name).between(lowest, highest) | F.isnull(name)
 
 
-def _path_in(uri: str) -> str:
-    return unquote(urlparse(uri).path)
+def _placed(scan: DataFrame) -> DataFrame:
+    return scan.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
 
 
 def _require_same_types(name: str, expected: Mapping[str, str], found: Mapping[str, str]) -> None:
