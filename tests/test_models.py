@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import FEBRUARY, MARCH, frame, rows, values
+from tests.support import FEBRUARY, MARCH, frame, rows, rows_on_disk, values
 from tidystar.jobs.crime import model as crime
 from tidystar.jobs.parking import extracts, streets
 from tidystar.jobs.parking import model as parking
@@ -152,10 +152,34 @@ def test_a_stopped_and_replayed_merge_equals_a_single_one(spark, data_root, stor
     assert contents(store) == contents(at_once)
 
 
-def test_rows_added_to_an_applied_batch_are_not_skipped_silently(spark, store):
-    extracts.merge_extracts(store, frame(spark, METER_INVENTORY, {"objectid": 1}))
-    with pytest.raises(increments.GrownBatch, match="2024-01-01"):
-        extracts.merge_extracts(store, frame(spark, METER_INVENTORY, {"objectid": 1}, {"objectid": 2}))
+def test_other_rows_under_an_applied_date_are_refused_and_a_replay_is_skipped(spark, store):
+    def meters(*ids):
+        return frame(spark, METER_INVENTORY, *({"row_id": n, "objectid": n} for n in ids))
+
+    for replay in ([1, 2], [2, 1]):
+        extracts.merge_extracts(store, meters(*replay))
+    for others in ([1, 2, 3], [3, 4], [3]):
+        with pytest.raises(increments.ChangedBatch, match="2024-01-01"):
+            extracts.merge_extracts(store, meters(*others))
+    assert values(store.read(extracts.CURRENT_METERS), "objectid") == [1, 2]
+
+
+@pytest.mark.parametrize(
+    "merge, feed, record",
+    [
+        (extracts.merge_extracts, METER_INVENTORY, lambda n: {"objectid": n}),
+        (stored_star.merge_answers, SOCIAL_SURVEY, lambda n: {"user_id": n}),
+        (crime.merge_reports, CRIME_INCIDENTS, lambda n: {"incident_num": str(n)}),
+        (traffic.merge_revisions, TRAFFIC_CRASHES, lambda n: {"case_id": n, "weather_1": "Fair"}),
+    ],
+    ids=["meters", "answers", "incidents", "collisions"],
+)
+def test_a_small_batch_writes_in_proportion_to_itself(spark, store, merge, feed, record):
+    merge(store, frame(spark, feed, *map(record, range(2000))))
+    before = rows_on_disk(store.root)
+    later = (record(n) | {"row_id": 5000 + n, "batch_date": FEBRUARY} for n in range(0, 2000, 100))
+    merge(store, frame(spark, feed, *later))
+    assert rows_on_disk(store.root) - before <= 4 * 20
 
 
 def test_merged_streets_are_stored_and_merging_again_changes_nothing(spark, sample_dir):

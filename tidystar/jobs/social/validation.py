@@ -136,10 +136,11 @@ def load_validated(
         raw = read_csv(spark, source, SOCIAL_SURVEY.types, add=[SOURCE_FILE])
         require_columns(raw, SOCIAL_SURVEY.columns)
         if tx.progress(job):
-            raw = raw.where(in_batches(pending_batches(tx, job, raw)))
+            raw = raw.where(in_batches(pending_batches(tx, job, raw.select(*SOCIAL_SURVEY.columns))))
         delivered = materialize(raw.select(*SOCIAL_SURVEY.columns, SOURCE_FILE))
-        batches = pending_batches(tx, job, delivered)
-        attempt.run_status, attempt.initial_count_of_records = TRANSFORM_FAILED, sum(batches.values())
+        batches = pending_batches(tx, job, delivered.drop(SOURCE_FILE))
+        attempt.run_status = TRANSFORM_FAILED
+        attempt.initial_count_of_records = sum(batch.rows for batch in batches.values())
         if batches:
             answers = delivered.where(in_batches(batches)).drop(SOURCE_FILE)
             passed, held = rules.split_rows(answers, ANSWER_RULES if quarantine else ())

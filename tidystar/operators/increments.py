@@ -2,32 +2,47 @@
 
 import math
 from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidystar.functions.records import record_hash
 from tidystar.sources.store import ConcurrentWrite, Snapshot, TableStore, Transaction
 
 
-class GrownBatch(ValueError):
-    """A batch has more rows than when it was applied. Skipping it would lose them."""
+class ChangedBatch(ValueError):
+    """A batch has other rows than when it was applied. Skipping it would lose them."""
 
 
-def batch_sizes(feed: DataFrame) -> dict[str, int]:
-    """The rows per batch, by ISO date and in date order. The calendar keeps this short, whatever the rows."""
-    sizes = dict(feed.groupBy("batch_date").count().collect())
-    if None in sizes:
-        raise ValueError(f"{sizes[None]} rows have no batch_date")
-    return {date.isoformat(): sizes[date] for date in sorted(sizes)}
+class Batch(NamedTuple):
+    """A batch's number of rows and the sum of their hashes, which doesn't depend on their order."""
 
+    rows: int
+    fingerprint: str
 
-def pending_batches(stored: Snapshot, job: str, feed: DataFrame) -> dict[str, int]:
-    """Those of the feed's :func:`batch_sizes` that ``job`` hasn't applied."""
-    applied, delivered = stored.progress(job, {}), batch_sizes(feed)
-    grown = [date for date, rows in delivered.items() if rows > applied.get(date, rows)]
-    if grown:
-        raise GrownBatch(f"{job} has applied {', '.join(grown)} with fewer rows; deliver the others as a new batch")
-    return {date: rows for date, rows in delivered.items() if date not in applied}
+
+def _by_date(feed: DataFrame, *summaries: Column) -> dict[str, tuple]:
+    """Each batch's rows and summaries, by ISO date and in date order. The calendar keeps this short."""
+    found = {date: rest for date, *rest in feed.groupBy("batch_date").agg(F.count("*"), *summaries).collect()}
+    if None in found:
+        raise ValueError(f"{found[None][0]} rows have no batch_date")
+    return {date.isoformat(): found[date] for date in sorted(found)}
+
+
+def batch_dates(feed: DataFrame) -> list[str]:
+    """The ISO dates of a feed's batches, in order."""
+    return list(_by_date(feed))
+
+
+def pending_batches(stored: Snapshot, job: str, feed: DataFrame) -> dict[str, Batch]:
+    """The batches that ``job`` hasn't applied, by date. One that it has applied must be a true replay."""
+    fingerprint = F.sum(record_hash(sorted(feed.columns)).cast("decimal(20)")).cast("string")
+    delivered = {date: Batch(*summary) for date, summary in _by_date(feed, fingerprint).items()}
+    applied = stored.progress(job, {})
+    if changed := [date for date, batch in delivered.items() if date in applied and applied[date] != list(batch)]:
+        raise ChangedBatch(f"{job} has applied {', '.join(changed)} with other rows; deliver these as a new batch")
+    return {date: batch for date, batch in delivered.items() if date not in applied}
 
 
 def in_batches(dates: Collection[str]) -> Column:
@@ -36,7 +51,7 @@ def in_batches(dates: Collection[str]) -> Column:
     return F.expr(f"batch_date IN ({listed})" if dates else "false")
 
 
-def note_applied(tx: Transaction, job: str, batches: Mapping[str, int]) -> None:
+def note_applied(tx: Transaction, job: str, batches: Mapping[str, Batch]) -> None:
     """Record, in the transaction that applies them, that the batches are done."""
     applied = tx.progress(job, {})
     if applied.keys() & batches.keys():
