@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_same_result, database, frame, land, rows, values
 from tidystar.catalog import QUERIES
+from tidystar.jobs.parking.cleaning import SENDER_LAYOUT
 from tidystar.jobs.social.sql import SOCIAL_CLEAN, SOCIAL_NORMALIZE
 from tidystar.jobs.social.stored_star import GENDERS
 from tidystar.jobs.social.validation import QUARANTINE
@@ -130,11 +131,13 @@ def test_the_streamed_star_has_every_answer_and_dense_ids(spark, sample_dir, db)
 
 
 def test_each_meter_file_is_audited_once_and_a_bad_one_stops_nothing(spark, store, tmp_path):
-    header = ",".join(METER_INVENTORY.columns)
+    header, senders = ",".join(METER_INVENTORY.columns), ",".join([*reversed(SENDER_LAYOUT.needs), "ROW_ID"])
     waves = [
         {"good one+.csv": f"\ufeff{header}\n1,2024-01-01,7,,,M\n  \n2,2024-01-01\n", "header.csv": header},
         {"long.csv": f"{header}\n3{',' * 46}\n", "other.csv": "a,b\n4,2024-01-01\n"},
         {"words.csv": f"{header}\n5,2024-01-01,seven\n", "zlast.csv": f"{header}\n6,2024-01-01\n"},
+        {"empty.csv": ""},
+        {"cut.csv": f'{header}\n7{"," * 45}"open\n8\n', "sender[1].csv": f"{senders}\r\nU{',' * 15},9\r\n"},
     ]
     (tmp_path / "raw").mkdir()
     for wave in waves:
@@ -144,14 +147,17 @@ def test_each_meter_file_is_audited_once_and_a_bad_one_stops_nothing(spark, stor
         forget_last_commit(tmp_path)
 
     clean = deliveries.read_clean_meters(spark, str(tmp_path / "clean"))
-    assert rows(clean, "row_id", "active_meter_flag_desc") == [(1, "Active"), (2, None), (6, None)]
+    assert rows(clean, "row_id", "active_meter_flag_desc") == [(1, "Active"), (2, None), (6, None), (9, "Unmetered")]
     runs = store.read(RUNS).join(store.read(FILES), "file_id")
     audited = rows(runs, "file_name", "run_status", "initial_count_of_records", "count_of_processed_records")
     assert [(Path(name).name, *outcome) for name, *outcome in audited] == [
+        ("cut.csv", "read_failed", 0, 0),
+        ("empty.csv", "read_failed", 0, 0),
         ("good one+.csv", "succeeded", 2, 2),
         ("header.csv", "succeeded", 0, 0),
         ("long.csv", "read_failed", 0, 0),
-        ("other.csv", "read_failed", 0, 0),
+        ("other.csv", "transform_failed", 1, 0),
+        ("sender[1].csv", "succeeded", 1, 1),
         ("words.csv", "transform_failed", 1, 0),
         ("zlast.csv", "succeeded", 1, 1),
     ]

@@ -12,10 +12,14 @@ SUGGESTED_SETTINGS = {
 }
 
 
-def get_session(app_name: str = "tidystar") -> SparkSession:
-    """The running session or a new one, with the suggested settings wherever the cluster has made no choice."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+def suggest_settings(spark: SparkSession) -> SparkSession:
+    """Apply the suggested settings wherever the cluster has made no choice."""
     for key, value in SUGGESTED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def get_session(app_name: str = "tidystar") -> SparkSession:
+    """The running session or a new one, with the suggested settings."""
+    return suggest_settings(SparkSession.builder.appName(app_name).getOrCreate())

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidystar.functions.text import literal, name_key, quoted
+from tidystar.functions.csv_text import positions_sql
+from tidystar.functions.text import name_key
 from tidystar.jobs.audit.trail import Clock, record_runs, stamped, utc_now
 from tidystar.jobs.inbox.runs import process_deliveries
-from tidystar.jobs.parking.cleaning import CATEGORY, UNUSED_COLUMNS, clean_meters
+from tidystar.jobs.parking.cleaning import CATEGORY, FEED_LAYOUT, UNUSED_COLUMNS, clean_meters
 from tidystar.models.audit import READ_FAILED, SUCCEEDED, TRANSFORM_FAILED
 from tidystar.models.inbox import INBOX_FILES
 from tidystar.models.parking import METER_INVENTORY
@@ -15,9 +16,10 @@ from tidystar.models.spec import Field, Table
 from tidystar.operators.joins import lookup
 from tidystar.plans.workspace import materialize
 from tidystar.sources import csv, files
+from tidystar.sources.csv_records import raw_records
 from tidystar.sources.store import TableStore, Transaction
-from tidystar.sources.tables import no_rows
-from tidystar.streaming.runner import CATCH_UP, Pace, add_to_totals, start_into_store, table_stream
+from tidystar.sources.tables import from_rows, no_rows
+from tidystar.streaming.runner import CATCH_UP, Pace, add_to_totals, files_of_batch, start_into_store, table_stream
 
 DAILY_DELIVERIES = Table(
     "daily_deliveries",
@@ -31,6 +33,10 @@ DAILY_DELIVERIES = Table(
 
 METER_JOB = "watch_meter_files"
 
+_LANDED = Table(
+    "landed_files", (Field("file_name"), Field("input_file_size", "bigint"), Field("time_of_arrival", "timestamp_ntz"))
+)
+
 
 def watch_inbox(source: str, store: TableStore, pace: Pace = CATCH_UP, clock: Clock = utc_now) -> StreamingQuery:
     """Pass each delivery's records on, audit it, and keep totals per category and day of arrival."""
@@ -49,23 +55,35 @@ def watch_inbox(source: str, store: TableStore, pace: Pace = CATCH_UP, clock: Cl
     return start_into_store(table_stream(store.spark, source, INBOX_FILES, pace), store, "watch_inbox", apply, pace)
 
 
-def _judge_meter_files(records: DataFrame) -> DataFrame:
-    """One run per file in a micro-batch of scanned records."""
+def _meter_records(records: DataFrame) -> DataFrame:
+    """Raw records, headers too, with their fields as text under the feed's names, whatever each file's layout."""
+    layouts = csv.with_fields(records.where("is_header")).select(
+        "file.uri",
+        files.path_of("file").alias("file_name"),
+        F.array_size("fields").alias("width"),
+        F.expr(positions_sql("fields", METER_INVENTORY.columns)).alias("positions"),
+        F.expr(f"array_contains({positions_sql('fields', FEED_LAYOUT.needs)}, -1)").alias("lacks_columns"),
+    )
+    records = lookup(records.select("*", "file.uri"), materialize(layouts), "uri", spread_by="place")
+    fields = (f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(METER_INVENTORY.columns))
+    is_malformed = "coalesce(array_size(fields) > width, true) AS is_malformed"
+    return csv.with_fields(records).selectExpr("file_name", "place", "is_header", "lacks_columns", is_malformed, *fields)
+
+
+def _judge_meter_files(landed: DataFrame, records: DataFrame) -> DataFrame:
+    """One run per landed file."""
     kept = {name: kind for name, kind in METER_INVENTORY.types.items() if name not in UNUSED_COLUMNS}
     unfit = " OR ".join(csv.is_unfit_sql(name, kind) for name, kind in kept.items() if kind != "string")
     status = f"""CASE
-        WHEN NOT bool_or(_is_header) OR bool_or({csv.is_malformed_sql(METER_INVENTORY.columns)}) THEN '{READ_FAILED}'
-        WHEN bool_or(NOT _is_header AND ({unfit})) THEN '{TRANSFORM_FAILED}'
-        ELSE '{SUCCEEDED}' END"""
-    rows = F.count_if(~F.col("_is_header"))
-    judged = records.groupBy("_file").agg(F.expr(status).alias("run_status"), rows.alias("rows"))
-    return judged.select(
-        "_file",
-        files.path_of("_file").alias("file_name"),
-        files.modified_at("_file").alias("time_of_arrival"),
-        F.col("_file.bytes").alias("input_file_size"),
-        F.expr(f"if(run_status = '{READ_FAILED}', 0, rows)").alias("initial_count_of_records"),
-        F.expr(f"if(run_status = '{SUCCEEDED}', rows, 0)").alias("count_of_processed_records"),
+        WHEN bool_or(is_malformed) THEN '{READ_FAILED}'
+        WHEN bool_or(lacks_columns OR NOT is_header AND ({unfit})) THEN '{TRANSFORM_FAILED}'
+        ELSE '{SUCCEEDED}' END AS run_status"""
+    judged = records.groupBy("file_name").agg(F.expr(status), F.expr("count_if(NOT is_header) AS rows"))
+    runs = landed.join(judged, "file_name", "left").fillna({"run_status": READ_FAILED})
+    return runs.selectExpr(
+        *landed.columns,
+        f"if(run_status = '{READ_FAILED}', 0, rows) AS initial_count_of_records",
+        f"if(run_status = '{SUCCEEDED}', rows, 0) AS count_of_processed_records",
         "run_status",
     )
 
@@ -80,29 +98,27 @@ def watch_meter_files(
 ) -> StreamingQuery:
     """Clean the meter CSV files that land in ``source`` into a folder per micro-batch under ``target``.
 
-    Files must have the feed's header. It is read as a record, so a file with another header or nothing but the
-    header is still seen, and gets its run like any other. Only a file without a single record goes unnoticed.
+    Columns are bound by name, so they may come in any order and under the senders' headers. Every file gets a run,
+    also an empty one. The stream itself only notices the files; they are read like those of a batch job.
     """
-    names = METER_INVENTORY.columns
-    reader = audit.spark.readStream.options(**csv.READ_OPTIONS, **pace.source_options)
-    is_header = F.expr(" AND ".join(f"{quoted(name)} <=> {literal(name)}" for name in names))
-    scanned = (
-        reader.csv(str(source), csv.text_schema(names), multiLine=True)
-        .withColumns({"_file": files.source_file(), "_is_header": is_header})
-        .where(f"NOT {csv.is_blank_line_sql(names)}")
-    )
-
-    def apply(tx: Transaction, records: DataFrame) -> None:
-        start = clock()
-        runs = materialize(_judge_meter_files(records))
-        sound_files = runs.where(F.col("run_status") == SUCCEEDED).select("_file")
-        sound = lookup(records.where("NOT _is_header"), sound_files, "_file", how="semi", spread_by="row_id")
+    spark, names = audit.spark, METER_INVENTORY.columns
+
+    def apply(tx: Transaction, _: DataFrame) -> None:
+        start, paths = clock(), files_of_batch(audit, METER_JOB, tx.progress(METER_JOB))
+        found = [(path, *(files.status(spark, path) or (0, start))) for path in paths]
+        sizes = {path: size for path, size, _ in found if size}
+        records = _meter_records(raw_records(spark, list(sizes), max(sizes.values(), default=0)))
+        landed = from_rows(spark, _LANDED, (dict(zip(_LANDED.columns, file)) for file in found))
+        runs = materialize(_judge_meter_files(landed, records))
+        sound_files = runs.where(F.col("run_status") == SUCCEEDED).select("file_name")
+        sound = lookup(records.where("NOT is_header"), sound_files, "file_name", how="semi", spread_by="place")
         clean = clean_meters(csv.typed_by_name(sound, names, METER_INVENTORY.types))
         csv.write_csv(clean, f"{target}/batch-{tx.progress(METER_JOB):09d}")
         runs = stamped(runs, start, clock()).withColumn("category_name", F.lit(category))
         record_runs(tx, runs, order_by="file_name")
 
-    return start_into_store(scanned, audit, METER_JOB, apply, pace)
+    noticed = spark.readStream.options(**pace.source_options).text(str(source))
+    return start_into_store(noticed, audit, METER_JOB, apply, pace)
 
 
 def read_clean_meters(spark: SparkSession, target: str) -> DataFrame:

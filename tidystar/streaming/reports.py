@@ -1,5 +1,9 @@
 """Police and collision reports as streams, in which rows repeat, get revised and arrive out of order."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +15,7 @@ from tidystar.jobs.traffic.reports import with_casualties
 from tidystar.models.crime import CRIME_INCIDENTS
 from tidystar.models.spec import Field, Table
 from tidystar.models.traffic import TRAFFIC_CRASHES
+from tidystar.session import suggest_settings
 from tidystar.sources.store import TableStore, Transaction
 from tidystar.streaming.runner import CATCH_UP, Pace, add_to_totals, start_into_store, table_stream
 
@@ -34,13 +39,18 @@ def deduplicate_police_records(
     """Append each different record to the Parquet folder ``target`` when it is first seen.
 
     The state is a digest per record and is never expired, because a repeat can come at any time. Copies are
-    thinned out under a salt first, so a record that makes up much of the feed doesn't all go to one task.
+    first thinned out where they are read, so a record that makes up much of the feed doesn't all go to one task.
+    Unless the session has chosen a state store, the state is kept on disk.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    records = table_stream(suggest_settings(spark), source, CRIME_INCIDENTS, pace)
+    records = records.withColumn("digest", record_digest(DISTINCT_POLICE_RECORDS.types))
     first_seen = (
-        table_stream(spark, source, CRIME_INCIDENTS, pace)
-        .withColumn("digest", record_digest(DISTINCT_POLICE_RECORDS.types))
-        .withColumn("salt", F.pmod(F.xxhash64("row_id"), _SALTS))
-        .dropDuplicates(["digest", "salt"])
+        records.mapInArrow(thin_out, records.schema)
         .dropDuplicates(["digest"])
         .select(*DISTINCT_POLICE_RECORDS.columns)
     )

@@ -8,6 +8,7 @@ from tidystar.functions.times import hour_start, seconds_between
 from tidystar.jobs.audit.reports import with_file
 from tidystar.models.audit import RECORD_ERRORS, RUNS
 from tidystar.models.spec import Field, Table, id_field
+from tidystar.operators.joins import lookup
 from tidystar.plans.workspace import materialize
 from tidystar.sources.store import Snapshot, TableStore, Transaction
 from tidystar.streaming.runner import CATCH_UP, Pace, add_to_totals, start_into_store, table_stream
@@ -61,6 +62,14 @@ def _combine_episodes(episodes: DataFrame, group: Column) -> DataFrame:
     return combined.select("*", "last_run.*").select(*RETRY_EPISODES.columns)
 
 
+def _within_reach(stored: DataFrame, slots: DataFrame) -> DataFrame:
+    """The keys of the stored episodes that new runs could join. The rest of a path's history stays untouched."""
+    gap = F.expr(f"INTERVAL {RETRY_GAP_MINUTES} MINUTES")
+    span = (F.min("first_start") - gap).alias("earliest"), (F.max("last_start") + gap).alias("latest")
+    of_paths = lookup(stored, slots.groupBy("file_name").agg(*span), "file_name", how="inner", spread_by="first_start")
+    return of_paths.where("last_start >= earliest AND first_start <= latest").select(*RETRY_EPISODES.primary_key)
+
+
 def track_retries(source: str, files: DataFrame, store: TableStore, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Group the runs of a path that start in quick succession into episodes. A late run can join two of them.
 
@@ -81,7 +90,7 @@ def track_retries(source: str, files: DataFrame, store: TableStore, pace: Pace =
         )
         since_epoch = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col("first_start"))
         slots = materialize(_combine_episodes(single_runs, F.floor(since_epoch / (60 * RETRY_GAP_MINUTES))))
-        pieces = slots.unionByName(tx.delete(RETRY_EPISODES, slots.select("file_name").distinct()))
+        pieces = slots.unionByName(tx.delete(RETRY_EPISODES, _within_reach(tx.read(RETRY_EPISODES), slots)))
 
         in_order = Window.partitionBy("file_name").orderBy("first_start")
         reached = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -6,13 +6,15 @@ second time it is recognized and skipped. No job sets a watermark: a late row co
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidystar.models.spec import Table
-from tidystar.plans.workspace import materialize
+from tidystar.plans.workspace import materialize, scratch_scope
+from tidystar.sources.files import absolute, escaped
 from tidystar.sources.store import TableStore, Transaction
 from tidystar.sources.tables import nan_as_null
 
@@ -48,12 +50,26 @@ def start_into_store(
     """Apply each micro-batch in one transaction, in which ``tx.progress(job)`` is its number."""
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        with store.transaction() as tx:
+        with scratch_scope(store.spark), store.transaction() as tx:
             if number > tx.progress(job, -1):
                 tx.note_progress(job, number)
                 apply(tx, batch)
 
-    return pace.start(rows.writeStream.foreachBatch(apply_once), f"{store.root}/_checkpoints/{job}")
+    return pace.start(rows.writeStream.foreachBatch(apply_once), _checkpoint(store, job))
+
+
+def _checkpoint(store: TableStore, job: str) -> str:
+    return f"{store.root}/_checkpoints/{job}"
+
+
+def files_of_batch(store: TableStore, job: str, number: int) -> list[str]:
+    """The paths in a micro-batch of a job with one file source, ``files_per_batch`` at most.
+
+    They come from the source's log in the checkpoint, since a file without bytes shows in no row.
+    """
+    log = f"{escaped(_checkpoint(store, job))}/sources/0/{{{number},{number}.compact}}"
+    entries = store.spark.read.schema("path string, batchId bigint").json(log).where(f"batchId = {number}")
+    return [absolute(store.spark, unquote(entry.path)) for entry in entries.collect()]
 
 
 def add_to_totals(tx: Transaction, table: Table, changes: DataFrame) -> None:
