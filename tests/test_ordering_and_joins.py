@@ -97,6 +97,12 @@ def test_a_large_dimension_is_not_broadcast_and_the_hot_key_is_spread(spark, ske
     assert largest_share(joined) < 0.22 < 1 / 3 < largest_share(skewed.join(dimension, "key", "left"))
 
 
+def test_even_keys_copy_no_dimension_rows(spark):
+    facts = spark.range(200_000).selectExpr("id", "id % 50000 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        assert "Generate" not in plan_of(lookup(facts, spark.range(50_000).toDF("key"), "key", spread_by="id"))
+
+
 def test_a_key_that_is_frequent_on_both_sides_is_spread(spark):
     left, right = (spark.range(900).selectExpr(f"id AS {name}", "if(id % 3 = 0, 0, id) AS key") for name in "ab")
     joined = join_many_to_many(left, right, "key", "a", "b")

@@ -13,7 +13,6 @@ from tidystar.operators.joins import lookup
 from tidystar.operators.ordering import number_rows
 from tidystar.operators.ranking import top_per_key
 from tidystar.operators.rules import Rule, breaks_any, violations
-from tidystar.plans.workspace import materialize
 from tidystar.sources.store import Snapshot, TableStore, Transaction
 
 
@@ -31,11 +30,16 @@ def log_record_errors(tx: Transaction, bad_records: DataFrame, columns: Sequence
 
 def log_column_errors(tx: Transaction, bad_records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Append a column error per rule that a numbered bad record breaks. Unseen messages join the catalog."""
-    broken = violations(bad_records, rules, keep=["row_id", "record_id"])
+    logged = log_violations(tx, violations(bad_records, rules, keep=["row_id", "record_id"]))
+    return logged.select("row_id", "column_name", "record_id", "error_code", "error_id", "error_message")
+
+
+def log_violations(tx: Transaction, broken: DataFrame) -> DataFrame:
+    """Append column errors that still have an ``error_message``, and return them with its ``error_id``."""
     create_missing_names(tx, MESSAGES, broken, "error_message", order_by="error_message")
     logged = attach_name_ids(broken, "error_message", tx.read(MESSAGES), spread_by="record_id")
     tx.append(COLUMN_ERRORS, logged.select(*COLUMN_ERRORS.columns))
-    return logged.select("row_id", "column_name", "record_id", "error_code", "error_id", "error_message")
+    return logged
 
 
 def update_error_counts(store: TableStore) -> DataFrame:
@@ -68,13 +72,14 @@ def trace_errors(
 
     Errors without a record or a run come from unfinished runs and are left out. The other links may dangle.
     """
+    files = lookup(files, categories.drop("schema_text"), "file_category_id", spread_by="file_id")
     runs = lookup(runs, files, "file_id", spread_by="processing_file_id")
-    runs = lookup(runs, categories.drop("schema_text"), "file_category_id", spread_by="processing_file_id")
-    origins = materialize(runs.select("processing_file_id", "process_start_time", "file_name", "file_category_name"))
-    whole_row = column_errors.columns
-    errors = lookup(column_errors.distinct(), messages, "error_id", spread_by=whole_row)
-    errors = lookup(errors, record_errors.drop("record_text"), "record_id", how="inner", spread_by=whole_row)
-    return lookup(errors, origins, "processing_file_id", how="inner", spread_by=whole_row)
+    origins = runs.select("processing_file_id", "process_start_time", "file_name", "file_category_name")
+    records = record_errors.drop("record_text")
+    records = lookup(records, origins, "processing_file_id", how="inner", spread_by="record_id")
+    dealing = {"spread_by": column_errors.columns, "skewed_like": column_errors}
+    errors = lookup(column_errors.distinct(), messages, "error_id", **dealing)
+    return lookup(errors, records, "record_id", how="inner", **dealing)
 
 
 def rank_bad_values(column_errors: DataFrame, record_errors: DataFrame, top: int = 3) -> DataFrame:

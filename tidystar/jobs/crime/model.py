@@ -19,6 +19,7 @@ from tidystar.operators.joins import lookup
 from tidystar.operators.ordering import fill_ids, number_rows
 from tidystar.operators.ranking import first_per_key
 from tidystar.plans.concurrency import together
+from tidystar.plans.workspace import materialize
 from tidystar.sources.store import Snapshot, TableStore, Transaction
 
 MERGE_JOB = "merge_police_reports"
@@ -72,8 +73,6 @@ def load_crime_model(store: TableStore, reports: DataFrame) -> None:
     fitting, too_wide = rules.split_rows(reports, WIDTH_RULES)
     first_reports = first_per_key(fitting, [name_key("incident_num")], ["row_id"])
     kept = number_rows(first_reports, ["row_id"], "incident_id")
-    repeated = fitting.join(kept.select("row_id"), "row_id", "anti")
-    repeated = repeated.withColumn("reasons", F.lit(f"incident_num: {ErrorCode.DUPLICATE_KEY.label}"))
     with store.transaction() as tx:
 
         def write_model() -> None:
@@ -81,10 +80,16 @@ def load_crime_model(store: TableStore, reports: DataFrame) -> None:
             locations = tx.replace(LOCATION, with_point(members))
             tx.replace(INCIDENT, as_incidents(kept, locations).select(*INCIDENT.columns))
 
+        def write_quarantine() -> None:
+            repeats = materialize(reports.select("row_id").join(kept.select("row_id"), "row_id", "anti"))
+            reason = F.lit(f"incident_num: {ErrorCode.DUPLICATE_KEY.label}")
+            repeated = fitting.join(repeats, "row_id", "semi").withColumn("reasons", reason)
+            tx.replace(QUARANTINE, too_wide.unionByName(repeated))
+
         together(
             store.spark,
             write_model,
-            lambda: tx.replace(QUARANTINE, too_wide.unionByName(repeated)),
+            write_quarantine,
             lambda: tx.replace(LOAD_LOG, rules.violations(kept, TIME_RULES, keep=["row_id"])),
         )
         verify_keys(tx, CRIME_MODEL)

@@ -25,13 +25,15 @@ def lookup(
     spread_by: str | Sequence[str] | None,
     how: str = "left",
     null_safe: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very skewed, to a ``dimension`` with few rows per key.
 
     A dimension within the broadcast threshold is broadcast. Beyond it, the most frequent keys are salted: their
     rows are dealt out by their counts, and only their dimension rows are copied. ``spread_by`` names columns
     that vary within a key, such as a row id; the salt is their hash, so a retried task deals the same way. Pass
-    ``None`` if no key repeats in ``rows``, which saves the pass that looks for frequent keys.
+    ``None`` if no key repeats in ``rows``, which saves the pass that looks for frequent keys. If ``rows`` is
+    costly, ``skewed_like`` names the scan that its keys come from, and that pass reads this instead.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. With ``null_safe``, null keys match each other.
     """
@@ -43,7 +45,8 @@ def lookup(
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
     elif spread_by is not None:
-        rows, dimension = _salted(rows, dimension, dict(zip(keys, aliases)), _names(spread_by), ("_dealt", "_copied"))
+        renamed, names = dict(zip(keys, aliases)), ("_dealt", "_copied")
+        rows, dimension = _salted(rows, dimension, renamed, _names(spread_by), names, skewed_like)
         condition = f"_dealt = _copied AND {condition}"
     return rows.join(dimension, F.expr(condition), how).drop(*aliases, "_dealt", "_copied")
 
@@ -56,7 +59,12 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str, left_id: str,
 
 
 def _salted(
-    dealt: DataFrame, copied: DataFrame, keys: Mapping[str, str], spread_by: Sequence[str], names: tuple[str, str]
+    dealt: DataFrame,
+    copied: DataFrame,
+    keys: Mapping[str, str],
+    spread_by: Sequence[str],
+    names: tuple[str, str],
+    counted: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides, under ``names``, the hash of their key plus a salt if the key is frequent in ``dealt``.
 
@@ -66,7 +74,7 @@ def _salted(
     types = dict(dealt.dtypes)
     dealt_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     copied_hash = f"xxhash64({', '.join(f'try_cast({other} AS {types[key]})' for key, other in keys.items())})"
-    salts = _salts_by_cell(dealt, dealt_hash)
+    salts = _salts_by_cell(dealt if counted is None else counted, dealt_hash)
     if not salts:
         return dealt.withColumn(names[0], F.expr(dealt_hash)), copied.withColumn(names[1], F.expr(copied_hash))
 
