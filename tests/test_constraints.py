@@ -1,7 +1,10 @@
 import pytest
 
-from tests.support import frame, rows, values
+from tests.support import FEBRUARY, frame, rows, values
 from tidystar.catalog import QUERIES
+from tidystar.jobs.quality import readiness
+from tidystar.models.crime import CRIME_INCIDENTS
+from tidystar.models.parking import METER_INVENTORY, STREETS
 from tidystar.models.spec import Field, ForeignKey, Model, Table, id_field
 from tidystar.operators.constraints import ConstraintViolation, constraint_report, verify_keys
 from tidystar.operators.deletes import delete_rows
@@ -96,3 +99,15 @@ def test_the_report_on_all_models_agrees_with_the_single_checks(spark, either_di
 
     broken = {(table, column, rule) for _, table, column, rule, _, violations in report if violations}
     assert {("parking_meter", "street_num", "type"), ("collision", "collision_datetime", "type")} <= broken
+
+
+def test_repeated_keys_and_numbers_beyond_32_bits_are_counted(spark):
+    meters = [{"objectid": 1}, {"objectid": 1}, {"objectid": 1, "batch_date": FEBRUARY}, {"objectid": 2**40}]
+    report = readiness.parking_report(frame(spark, METER_INVENTORY, *meters), frame(spark, STREETS))
+    assert rows(report.where("column_name = 'objectid'"), "rule", "violations") == [
+        ("primary key", 2),
+        ("required", 0),
+        ("type", 1),
+    ]
+    report = readiness.crime_report(frame(spark, CRIME_INCIDENTS, *({"incident_num": n} for n in ("a", "A ", "b"))))
+    assert rows(report.where("rule = 'unique'"), "rows_checked", "violations") == [(3, 2)]

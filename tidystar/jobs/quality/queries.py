@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidystar.jobs.parking.cleaning import METER_STATUSES, STREET_TYPES
 from tidystar.jobs.quality import checks, profiles, readiness
 from tidystar.models.audit import AUDIT_MODEL
-from tidystar.models.crime import CRIME_INCIDENTS, CRIME_MODEL
-from tidystar.models.parking import METER_INVENTORY, PARKING_MODEL, STREETS
+from tidystar.models.crime import CRIME_INCIDENTS
+from tidystar.models.parking import METER_INVENTORY, STREETS
 from tidystar.models.social import COUNTRY_CODES, GENDER_CODES, PLATFORM_CODES, SOCIAL_SURVEY
 from tidystar.models.spec import Table
 from tidystar.models.traffic import TRAFFIC_CRASHES, TRAFFIC_MODEL
@@ -61,8 +61,8 @@ def all_models_constraint_report(spark: SparkSession, data_dir: str) -> DataFram
     )
     reports = together(
         spark,
-        lambda: constraint_report(PARKING_MODEL, readiness.draft_parking(meters, streets)),
-        lambda: constraint_report(CRIME_MODEL, readiness.draft_crime(incidents)),
+        lambda: readiness.parking_report(meters, streets),
+        lambda: readiness.crime_report(incidents),
         lambda: constraint_report(TRAFFIC_MODEL, readiness.draft_traffic(collisions)),
         lambda: constraint_report(AUDIT_MODEL, _tables(spark, data_dir, *AUDIT_MODEL.tables)),
     )

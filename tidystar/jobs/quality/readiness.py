@@ -11,9 +11,10 @@ from tidystar.functions.text import name_key
 from tidystar.jobs.crime import model as crime
 from tidystar.jobs.parking import model as parking
 from tidystar.jobs.traffic import model as traffic
-from tidystar.models.crime import INCIDENT, LOCATION, LOCATION_KEY
-from tidystar.models.parking import PARKING_METER, STREETS
+from tidystar.models.crime import CRIME_MODEL, INCIDENT, LOCATION, LOCATION_KEY
+from tidystar.models.parking import PARKING_METER, PARKING_MODEL, STREETS
 from tidystar.models.spec import Table
+from tidystar.operators.constraints import constraint_report, with_key_as_delivered
 from tidystar.operators.ranking import first_per_key, latest_per_key
 from tidystar.plans.workspace import materialize
 
@@ -42,3 +43,15 @@ def draft_traffic(reports: DataFrame) -> dict[Table, DataFrame]:
     leads = materialize(latest_per_key(reports, ["case_id", _keyless_row("case_id")], traffic.VERSION))
     cases = reports.where("case_id IS NOT NULL")
     return traffic.model_rows(cases, leads.withColumn("collision_id", F.col("row_id")), convert_text=False)
+
+
+def parking_report(inventory: DataFrame, streets: DataFrame) -> DataFrame:
+    """The rules of the parking model. A meter that one extract lists twice breaks the primary key."""
+    report = constraint_report(PARKING_MODEL, draft_parking(inventory, streets))
+    return with_key_as_delivered(report, PARKING_METER, "objectid", inventory, "batch_date")
+
+
+def crime_report(reports: DataFrame) -> DataFrame:
+    """The rules of the crime model. All reports of a repeated incident number break its uniqueness."""
+    report = constraint_report(CRIME_MODEL, draft_crime(reports))
+    return with_key_as_delivered(report, INCIDENT, "incident_num", reports)

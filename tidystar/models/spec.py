@@ -74,10 +74,14 @@ class Table:
 
 @dataclass(frozen=True)
 class Model:
-    """Tables that refer to each other, parents before children."""
+    """Tables that refer to each other, parents before children.
+
+    Spark holds whole numbers as ``bigint``; ``integer_type`` is what they must fit in the model's database.
+    """
 
     name: str
     tables: tuple[Table, ...]
+    integer_type: str = "int"
 
     def children_of(self, parent: Table) -> list[tuple[Table, ForeignKey]]:
         """The tables that point at ``parent``, each with the key that does."""

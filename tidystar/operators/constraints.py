@@ -10,6 +10,7 @@ from tidystar.functions.text import name_key_sql
 from tidystar.models.spec import Field, Model, Table
 from tidystar.operators import rules
 from tidystar.operators.columns import union_all
+from tidystar.plans.workspace import materialize
 from tidystar.sources.store import Snapshot
 from tidystar.sources.tables import from_rows
 
@@ -48,10 +49,11 @@ def _key_checks(model: Model) -> list[_Check]:
     return checks
 
 
-def _row_checks(table: Table, found: Mapping[str, str]) -> list[_Check]:
+def _row_checks(table: Table, found: Mapping[str, str], integer_type: str) -> list[_Check]:
+    declared = {name: integer_type if kind == "bigint" else kind for name, kind in table.types.items()}
     row_rules = [
         *(rules.not_null(field.name) for field in table.fields if field.required),
-        *(rules.has_type(name, kind, found[name]) for name, kind in table.types.items() if kind != "string"),
+        *(rules.has_type(name, kind, found[name]) for name, kind in declared.items() if kind != "string"),
         *rules.width_rules(table.fields),
     ]
     return [_Check(table, (rule.column,), rule.code.label, rule.broken_when) for rule in row_rules]
@@ -103,7 +105,8 @@ def constraint_report(model: Model, tables: Mapping[Table, DataFrame]) -> DataFr
     key_checks = dict(enumerate(_key_checks(model)))
     checks, counts = dict(key_checks), [_count_key_violations(tables, key_checks)]
     for table in model.tables:
-        row_checks = dict(enumerate(_row_checks(table, dict(tables[table].dtypes)), len(checks)))
+        found = dict(tables[table].dtypes)
+        row_checks = dict(enumerate(_row_checks(table, found, model.integer_type), len(checks)))
         checks.update(row_checks)
         if row_checks:
             counts.append(_count_row_violations(tables[table], row_checks))
@@ -115,6 +118,20 @@ def constraint_report(model: Model, tables: Mapping[Table, DataFrame]) -> DataFr
     return listed.join(union_all(counts), "check_no", "left").drop("check_no").fillna(0)
 
 
+def with_key_as_delivered(report: DataFrame, table: Table, column: str, feed: DataFrame, *within: str) -> DataFrame:
+    """Count a primary or unique key of a report on the feed, before a load chooses among its repeats.
+
+    The key need only be unique among the rows that agree in the columns ``within``.
+    """
+    check = _Check(table, (column,), "primary key" if table.primary_key == (column,) else "unique")
+    per_key = feed.groupBy(F.expr(_key_sql(check)).alias("key"), *within).agg(F.count("*").alias("uses"))
+    labels = {"table_name": table.name, "column_name": column, "rule": check.rule}
+    counts = per_key.selectExpr("sum(uses) AS delivered", f"sum(if({_KEY_RULES[check.rule]}, uses, 0)) AS offending")
+    counts = counts.withColumns({name: F.lit(label) for name, label in labels.items()})
+    own = {"rows_checked": F.coalesce("delivered", "rows_checked"), "violations": F.coalesce("offending", "violations")}
+    return report.join(materialize(counts), list(labels), "left").withColumns(own).select(*report.columns)
+
+
 def verify_keys(stored: Snapshot, model: Model) -> None:
     """Raise if stored or pending rows break a primary, unique or foreign key of the model."""
     checks = dict(enumerate(_key_checks(model)))
