@@ -131,6 +131,11 @@ def test_words_expose_a_lone_wrong_category(spark):
     assert rows(filled, "row_id", "filled_category") == [(2, "DAMAGE"), (3, "THEFT")]
 
 
+def test_a_common_word_does_not_outvote_a_unanimous_description(spark):
+    reports = described(spark, *[("stolen vehicle", "THEFT")] * 5000, *[("stolen vehicle recovered", "RECOVERED")] * 50)
+    assert rows(categories.doubtful_categories(reports)) == []
+
+
 def test_descriptions_decide_when_words_explain_little(spark):
     reports = described(spark, *((f"code {n}", "A" if n % 3 else "B") for n in range(30)))
     assert categories.fill_categories(reports).where("predicted_category != category").count() == 0
@@ -158,6 +163,9 @@ def test_variants_of_a_place_merge_and_lookalikes_dont(spark):
         (12, "OAK AV & ELM ST", "EAST", *far),
         (12, "ELM ST / OAK AVE", "EAST", 90.0, -149.8),
         (15, None, None, None, None),
+        (1, "FOLMESFELL TER, 100 Block", "EAST", *here),
+        (10, "100 Block of TRAVEL TER", "EAST", 0.0, 0.0),
+        (10, "100 Block of ARVEL TER", "EAST", 30.1002, -149.8),
     ]
     records = (dict(zip(LOCATION.columns, (n, *member[1:]))) for n, member in enumerate(members, 1))
     incidents = spark.range(-1, len(members) + 1).selectExpr("id", "greatest(id, 1) AS location_id")

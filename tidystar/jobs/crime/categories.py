@@ -18,6 +18,9 @@ DOUBT = 2
 # Words may overrule descriptions only while they explain this share of what the descriptions alone explain.
 MIN_AGREEMENT = 0.9
 
+# A description that has this many rows of one category decides by itself.
+ENOUGH_OWN_ROWS = 10
+
 
 def _majority(votes: DataFrame, key: str) -> DataFrame:
     """Per key: the ``category`` with most rows, its ``hits``, and the ``confidence`` that they give."""
@@ -53,7 +56,8 @@ def _predictions(reports: DataFrame) -> DataFrame:
     by_text = _majority(votes, "text_id").selectExpr("text_id", "hits", "struct(confidence, category) AS by_text")
     guesses = materialize(_best_word_clues(seen).join(by_text, "text_id", "left"))
 
-    best, own_first = F.greatest("by_text", "by_words"), F.coalesce("by_text", "by_words")
+    best = F.when(F.col("hits") >= ENOUGH_OWN_ROWS, F.col("by_text")).otherwise(F.greatest("by_text", "by_words"))
+    own_first = F.coalesce("by_text", "by_words")
     scored = guesses.withColumn("category", best.category).join(votes, ["text_id", "category"], "left")
     explained, explainable = scored.agg(F.sum("rows"), F.sum("hits")).first()
     chosen = best if (explained or 0) >= MIN_AGREEMENT * (explainable or 0) else own_first

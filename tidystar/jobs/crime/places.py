@@ -3,29 +3,34 @@
 Neither kind of evidence is enough by itself: different streets can be one letter apart, and different addresses
 can share a default point. So two locations merge when
 
-* they lie close together, have the same numbers, and differ in at most one misspelt or shortened word;
-* one has no usable point, and the other is the busiest location with its address; or
+* they lie close together and have the same words in any order, but for one that is misspelt or shortened;
+* one has no usable point, and the other is the busiest location with its address or else with a near spelling; or
 * one has no address, and the other is the busiest location at exactly its point.
 
-Candidates meet in blocks, and each is compared with the block's busiest member only, never with all the others.
+Candidates meet in blocks that hold only near spellings. Of the locations with one spelling within a few metres, just
+one enters the blocks, so the size of a block doesn't grow with the number of reports or of slightly different points.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidystar.functions import geo
 from tidystar.functions.text import literals, loose_key, present, present_sql
 from tidystar.models.crime import INCIDENT, LOCATION, LOCATION_KEY
-from tidystar.operators.columns import with_column_once
+from tidystar.operators.columns import union_all, with_column_once
 from tidystar.operators.components import connected_components
 from tidystar.operators.joins import lookup
 from tidystar.operators.ordering import number_rows
+from tidystar.plans.concurrency import together
 from tidystar.plans.workspace import materialize
 from tidystar.sources.store import TableStore
 
 NEAR_M = 30.0
 MAX_EDITS = 2
-_CELL_EDGE_M = 120.0
+_CELL_EDGE_M, _SPOT_EDGE_M = 120.0, 10.0
+_LONGEST_MISSPELT_WORD = 40
 
 # The words of addresses that have a usual short form.
 SHORT_FORMS = {
@@ -35,10 +40,10 @@ SHORT_FORMS = {
 
 
 def standard_address(name: str) -> Column:
-    """An address in upper case with short forms and no punctuation, and a crossing's roads in sorted order."""
+    """An address in upper case with short forms and no punctuation, and its words and roads in sorted order."""
     words = r"array_remove(regexp_extract_all(road, r'[\p{L}\p{N}]+', 0), 'OF')"
     short_forms = f"map({literals(word for entry in SHORT_FORMS.items() for word in entry)})"
-    road = f"array_join(transform({words}, word -> coalesce({short_forms}[word], word)), ' ')"
+    road = f"array_join(sort_array(transform({words}, word -> coalesce({short_forms}[word], word))), ' ')"
     roads = f"transform(split(upper({present_sql(name)}), '[/&]| AND '), road -> {road})"
     return F.expr(f"nullif(array_join(sort_array(array_remove({roads}, '')), ' / '), '')")
 
@@ -73,55 +78,82 @@ def _ranked_members(locations: DataFrame, incidents: DataFrame) -> DataFrame:
     return number_rows(members, [*map(F.desc, merits), "location_id"], "rank").drop(*merits)
 
 
-def _neighbourhood_blocks(members: DataFrame) -> DataFrame:
-    """A block per map cell around a member and per form of its address: whole, or with one word left out.
+def _spelling_blocks(members: DataFrame, *more_forms: str) -> DataFrame:
+    """A row per ``block`` of an address: all its words but one, and that word whole or with a character left out.
 
-    An address's hash is the xor of its words' hashes, so leaving a word out is one step however long it is.
-    Words with a digit are never left out.
+    An address's hash is the xor of its words' hashes, so leaving a word out is one step however long it is. Words
+    with a digit never vary. ``more_forms`` are SQL for further forms of ``word``.
     """
-    word = "(word, place) -> struct(xxhash64(word, place) AS hash, word RLIKE '[0-9]' AS is_number)"
-    hashed = with_column_once(members, "words", F.expr(f"transform(split(standard, ' '), {word})"))
-    hashed = with_column_once(hashed, "whole", F.expr("reduce(words, 0L, (so_far, word) -> so_far ^ word.hash)"))
-    forms = "array_append(transform(filter(words, word -> NOT word.is_number), word -> whole ^ word.hash), whole)"
-    return (
-        hashed.withColumn("cell", F.explode(geo.cells_within("point", _CELL_EDGE_M, NEAR_M / 2)))
-        .selectExpr("rank", "cell", f"explode({forms}) AS form")
-        .selectExpr("rank", "xxhash64(cell, form) AS block", "true AS seeks")
-    )
+    places = f"sequence(0, if(length(word) > {_LONGEST_MISSPELT_WORD}, 0, length(word)))"
+    forms = f"transform({places}, at -> left(word, at - 1) || substring(word, at + 1)) || array({', '.join(more_forms)})"
+    of_word = f"word -> transform({forms}, form -> xxhash64(whole ^ xxhash64(word), form))"
+    blocks = f"flatten(transform(filter(words, word -> word NOT RLIKE '[0-9/]'), {of_word}))"
+    hashed = with_column_once(members, "words", F.split("standard", " "))
+    hashed = with_column_once(hashed, "whole", F.expr("reduce(words, 0L, (so_far, word) -> so_far ^ xxhash64(word))"))
+    return hashed.selectExpr(*members.columns, f"explode(array_distinct(array_append({blocks}, whole))) AS block")
+
+
+def _with_anchors(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The distinct pairs of a ``rank`` and a lower ``anchor_rank``, with the member's columns and the ``anchor``."""
+    pairs = materialize(pairs.where("anchor_rank < rank").select("rank", "anchor_rank").distinct())
+    anchors = members.selectExpr("rank AS anchor_rank", "struct(standard, point, district) AS anchor")
+    return lookup(pairs, anchors, "anchor_rank", how="inner", spread_by="rank").join(members, "rank")
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """Each ``rank`` that seeks a partner in a block, with the block's lowest rank as its ``anchor_rank``."""
-    addressed, placed = members.where("standard IS NOT NULL"), members.where("point IS NOT NULL")
-    blocks = materialize(
-        _neighbourhood_blocks(placed.where("standard IS NOT NULL"))
-        .union(addressed.selectExpr("rank", "xxhash64(standard) AS block", "point IS NULL AS seeks"))
-        .union(placed.selectExpr("rank", "xxhash64(point) AS block", "standard IS NULL AS seeks"))
-    )
-    anchors = blocks.groupBy("block").agg(F.min("rank").alias("anchor_rank"), F.count("*").alias("size"))
-    met = lookup(blocks.where("seeks"), anchors.where("size > 1"), "block", how="inner", spread_by="rank")
-    return materialize(met.where("rank != anchor_rank").select("rank", "anchor_rank").distinct())
-
-
-def _is_same_place() -> Column:
-    """Whether a member and its ``anchor`` are one place. An eighth of an address may be misspelt, at most."""
-    misspelt = f"levenshtein(standard, anchor.standard, {MAX_EDITS}) BETWEEN 0 AND length(anchor.standard) div 8"
-    same_word = "(a, b) -> a = b OR least(length(a), length(b)) > 2 AND (startswith(a, b) OR startswith(b, a))"
-    shortened = f"forall(zip_with(split(standard, ' '), split(anchor.standard, ' '), {same_word}), same -> same)"
-    same_address = "standard = anchor.standard AND coalesce(district = anchor.district, true)"
-    return (
-        F.when(F.isnull("standard"), F.expr("point = anchor.point"))
-        .when(F.isnull("point"), F.expr(same_address))
-        .otherwise((geo.distance_m("point", "anchor.point") <= NEAR_M) & F.expr(f"{misspelt} OR {shortened}"))
-    )
+def _is_near_spelling() -> Column:
+    """Whether a member's address is its anchor's, but for one word. An eighth of it may be misspelt, at most."""
+    own, other = "split(standard, ' ')", "split(anchor.standard, ' ')"
+    misspelt = f"levenshtein(a, b, {MAX_EDITS}) BETWEEN 0 AND length(anchor.standard) div 8"
+    shortened = "least(length(a), length(b)) > 2 AND (startswith(a, b) OR startswith(b, a))"
+    odd_words = f"array_except({own}, {other}), array_except({other}, {own})"
+    varies = f"zip_with({odd_words}, (a, b) -> concat(a, b) NOT RLIKE '[0-9]' AND ({misspelt} OR {shortened}))"
+    return F.expr(f"standard = anchor.standard OR {varies} = array(true)")
+
+
+def _busiest(members: DataFrame, *keys: str) -> DataFrame:
+    return members.groupBy(*keys).agg(F.min("rank").alias("anchor_rank"))
+
+
+def _links_of_placed(members: DataFrame) -> DataFrame:
+    """Each member to the busiest with its spelling on its spot, and those to each other where they are near."""
+    placed = members.where("standard IS NOT NULL AND point IS NOT NULL")
+    placed = placed.withColumn("spot", geo.cells_within("point", _SPOT_EDGE_M, 0.0)[0])
+    heads = materialize(_busiest(placed, "standard", "spot"))
+    on_spot = lookup(placed, heads, ["standard", "spot"], spread_by="rank").select("rank", "anchor_rank")
+
+    entering = placed.join(heads.selectExpr("anchor_rank AS rank"), "rank")
+    entering = entering.withColumn("cell", F.explode(geo.cells_within("point", _CELL_EDGE_M, NEAR_M / 2)))
+    blocks = _spelling_blocks(entering, "left(word, 3)", "right(word, 3)")
+    blocks = materialize(blocks.selectExpr("rank", "xxhash64(cell, block) AS block"))
+    pairs = _with_anchors(blocks.join(blocks.toDF("anchor_rank", "block"), "block"), members)
+    near = pairs.where((geo.distance_m("point", "anchor.point") <= NEAR_M) & _is_near_spelling())
+    return on_spot.union(near.select("rank", "anchor_rank"))
+
+
+def _links_of_unplaced(members: DataFrame) -> DataFrame:
+    """Each member without a point to its one best match, so that it never ties two places together."""
+    addressed = members.where("standard IS NOT NULL")
+    in_districts = _busiest(addressed.where("district IS NOT NULL"), "standard", "district").drop("district")
+    heads = _spelling_blocks(_busiest(addressed, "standard").union(in_districts).distinct()).drop("standard")
+    seekers = _spelling_blocks(addressed.where("point IS NULL").select("rank", "standard")).drop("standard")
+    pairs = _with_anchors(lookup(seekers, heads, "block", how="inner", spread_by="rank"), members)
+    fits = "coalesce(district = anchor.district, true) AND (standard = anchor.standard OR anchor.point IS NOT NULL)"
+    best = F.expr("min_by(anchor_rank, struct(standard != anchor.standard, anchor_rank))")
+    return pairs.where(F.expr(fits) & _is_near_spelling()).groupBy("rank").agg(best)
+
+
+def _links_of_unaddressed(members: DataFrame) -> DataFrame:
+    placed = members.where("point IS NOT NULL")
+    linked = lookup(placed.where("standard IS NULL"), _busiest(placed, "point"), "point", spread_by="rank")
+    return linked.select("rank", "anchor_rank")
 
 
 def find_survivors(locations: DataFrame, incidents: DataFrame) -> DataFrame:
     """The ``survivor_id`` of each location that gives way: its place's most complete and then busiest member."""
     members = _ranked_members(locations, incidents)
-    anchors = members.selectExpr("rank AS anchor_rank", "struct(standard, point, district) AS anchor")
-    pairs = lookup(_candidates(members), anchors, "anchor_rank", how="inner", spread_by="rank").join(members, "rank")
-    links = materialize(pairs.where(_is_same_place()).selectExpr("rank AS a", "anchor_rank AS b"))
+    kinds = (_links_of_placed, _links_of_unplaced, _links_of_unaddressed)
+    found = together(members.sparkSession, *(partial(kind, members) for kind in kinds))
+    links = materialize(union_all(each.toDF("a", "b") for each in found).where("a != b"))
     groups = connected_components(links).withColumnRenamed("node", "rank").join(members, "rank")
     survivors = groups.groupBy("component").agg(F.min_by("location_id", "rank").alias("survivor_id"))
     merged = lookup(groups, survivors, "component", spread_by="location_id")
