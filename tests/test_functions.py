@@ -105,6 +105,8 @@ def test_points_have_six_decimals_and_must_be_in_range(spark):
 def test_only_strings_of_complete_json_objects_are_read(spark):
     cases = {
         r' {"a.b": "café"} ': "café",
+        '{"a.b": "-1", "x": "1", "x": "2"}': "-1",
+        '{"a.b": "x", "y": nope}': None,
         '{"a.b": 7}': None,
         '{"a": {"b": "x"}}': None,
         '{"a.b": "x"': None,

@@ -21,10 +21,12 @@ def json_members(name: str) -> Column:
     """The top-level members of a JSON object as ``map<string, variant>``; null for any other text.
 
     Spark's parsers stop after the first value, so the text is parsed as the only element of an array: that
-    also refuses whatever trails the object.
+    also refuses whatever trails the object. Of a repeated key, a lookup finds the first value.
     """
-    elements = f"try_cast(try_parse_json(concat('[', {quoted(name)}, ']')) AS array<map<string, variant>>)"
-    only = f"get(transform(array({elements}), found -> if(size(found) = 1, get(found, 0), NULL)), 0)"
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad')"
+    wrapped = f"""concat('{{"items":[', {quoted(name)}, ']}}')"""
+    parsed = f"from_json({wrapped}, 'items array<map<string, variant>>, bad string', {strict})"
+    only = f"transform(array({parsed}), it -> if(it.bad IS NULL AND size(it.items) = 1, get(it.items, 0), NULL))[0]"
     return F.expr(rf"if({quoted(name)} RLIKE r'\}}\s*+\z', {only}, NULL)")
 
 

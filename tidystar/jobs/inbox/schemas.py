@@ -35,6 +35,7 @@ def stored_schemas(categories: DataFrame) -> DataFrame:
     """The categories whose ``schema_text`` is a JSON object from names to schema types, with that ``schema``."""
     objects = categories.where(json_members("schema_text").isNotNull())
     parsed = objects.select("file_category_id", F.from_json("schema_text", "map<string,string>").alias("schema"))
+    parsed = parsed.where("size(array_distinct(map_keys(schema))) = size(schema)")
     return parsed.where(f"forall(map_values(schema), declared -> declared IN ({literals(SCHEMA_TYPES)}))")
 
 
