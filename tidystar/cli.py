@@ -12,7 +12,10 @@ from tidystar.jobs.audit.upkeep import purge_runs
 from tidystar.jobs.cleaning import clean_file
 from tidystar.jobs.crime.model import load_crime_model, merge_reports
 from tidystar.jobs.crime.places import merge_stored_locations
+from tidystar.jobs.inbox.inferred import run_with_inferred_types
+from tidystar.jobs.inbox.loading import load_deliveries
 from tidystar.jobs.inbox.runs import run_inbox
+from tidystar.jobs.inbox.validation import ANSWER_RULES, run_validated
 from tidystar.jobs.parking import cleaning as parking
 from tidystar.jobs.parking.extracts import merge_extracts
 from tidystar.jobs.parking.model import load_parking_model
@@ -29,6 +32,7 @@ from tidystar.models.social import SOCIAL_SURVEY
 from tidystar.models.spec import Table
 from tidystar.models.traffic import TRAFFIC_CRASHES
 from tidystar.session import get_session
+from tidystar.sources.deliveries import read_deliveries
 from tidystar.sources.store import TableStore
 from tidystar.sources.tables import read_parquet
 from tidystar.streaming import answers, deliveries, reports, run_log
@@ -73,6 +77,9 @@ _ARGUMENTS = {
     "--store": {"required": True, "help": "the folder of the table store to write to"},
     "--checkpoint": {"required": True, "help": "the folder for the stream's progress and state"},
     "--category": {"help": "the category under which the run is audited"},
+    "--infer-types": {"action": "store_true", "help": "type the columns by their values instead of keeping text"},
+    "--count-distinct": {"action": "store_true", "help": "also audit the number of different records"},
+    "--quarantine": {"action": "store_true", "help": "set bad records aside instead of keeping them"},
     "--increments": {"type": int, "default": 1, "help": "how many commits to spread the new batches over"},
     "--before": {"type": datetime.fromisoformat, "required": True, "help": "the first date or time to keep"},
     "--every": {"help": "keep running at this interval, like '1 minute', instead of stopping when caught up"},
@@ -110,6 +117,19 @@ def _run_query(args: argparse.Namespace) -> None:
         result.show()
 
 
+def _deliveries(args: argparse.Namespace) -> DataFrame:
+    return read_deliveries(_store(args), args.source, args.category)
+
+
+def _clean(args: argparse.Namespace) -> None:
+    options = {"infer_types": args.infer_types, "count_distinct": args.count_distinct}
+    clean_file(get_session(), args.source, args.category, _store(args), **options)
+
+
+def _validate(args: argparse.Namespace) -> None:
+    run_validated(_store(args), _deliveries(args), args.category, ANSWER_RULES, quarantine=args.quarantine)
+
+
 def _watch_parking(args: argparse.Namespace) -> None:
     deliveries.watch_meter_files(args.source, args.target, _store(args), args.category, _pace(args)).awaitTermination()
 
@@ -139,8 +159,12 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job, run=run, **defaults)
         return command
 
-    clean = add("clean", clean_file, "source --store", lambda a: a.job(get_session(), a.source, a.category, _store(a)))
-    clean.add_argument("--category", required=True, **_ARGUMENTS["--category"])
+    clean = add("clean", clean_file, "source --store --infer-types --count-distinct", _clean)
+    typed = add("type-files", run_with_inferred_types, "source --store", lambda a: a.job(_store(a), _deliveries(a)))
+    for command in (clean, typed):
+        command.add_argument("--category", required=True, **_ARGUMENTS["--category"])
+    add("load-files", load_deliveries, "source --store", lambda a: a.job(_store(a), _deliveries(a)), category="")
+    add("validate-files", run_validated, "source --store --category --quarantine", _validate, category=social.CATEGORY)
     for name, (job, category) in FILE_JOBS.items():
         arguments = "source --store --category"
         add(name, job, arguments, lambda a: a.job(get_session(), a.source, _store(a), a.category), category=category)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidystar.jobs.inbox import parsing, runs, schemas
-from tidystar.models.audit import CATEGORIES, FILES, RUNS
+from tidystar.jobs.inbox import inferred, loading, parsing, runs, schemas, validation
+from tidystar.jobs.social.cleaning import CATEGORY
+from tidystar.models.audit import AUDIT_MODEL, CATEGORIES, FILES, RUNS
 from tidystar.models.inbox import INBOX_FILES
 from tidystar.sources.store import TableStore
 from tidystar.sources.tables import load, load_all
@@ -55,3 +56,20 @@ def inbox_clean_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def inbox_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """New files, told from unchanged and changed redeliveries."""
     return runs.classify_redeliveries(load(spark, data_dir, INBOX_FILES))
+
+
+def inbox_validated_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and validate the delivered answer files, and list each one's broken rules beside its run's counts."""
+    store = TableStore.copy_of(spark, data_dir, *AUDIT_MODEL.tables)
+    return validation.run_validated(store, load(spark, data_dir, INBOX_FILES), CATEGORY, validation.ANSWER_RULES)
+
+
+def inferred_schema_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every file with the types inferred from it, and list the written cells with its distinct records."""
+    store = TableStore.copy_of(spark, data_dir, CATEGORIES, FILES, RUNS)
+    return inferred.run_with_inferred_types(store, load(spark, data_dir, INBOX_FILES))
+
+
+def inbox_model_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered meter, police and collision files into their models, and trace each row to its file."""
+    return loading.load_deliveries(TableStore.scratch(spark), load(spark, data_dir, INBOX_FILES))

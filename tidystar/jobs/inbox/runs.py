@@ -22,7 +22,7 @@ from tidystar.operators.joins import lookup
 from tidystar.operators.ordering import running_totals
 from tidystar.plans.concurrency import together
 from tidystar.plans.workspace import materialize
-from tidystar.sources.store import TableStore, Transaction
+from tidystar.sources.store import Snapshot, TableStore, Transaction
 
 CLEAN_RECORDS = Table(
     "clean_records",
@@ -88,7 +88,7 @@ def _suits(recipe: Recipe) -> Column:
     return F.expr(" AND ".join(conditions))
 
 
-def _judge(inbox: DataFrame, recipes: Mapping[str, Recipe]) -> DataFrame:
+def judge_deliveries(inbox: DataFrame, recipes: Mapping[str, Recipe]) -> DataFrame:
     """Parse the deliveries, and add the number of each one's ``recipe`` and its ``run_status``."""
     keys = F.expr(f"transform({_texts(recipes)}, name -> lower(rtrim(name)))")
     files = parse_deliveries(inbox).withColumn("recipe", F.array_position(keys, name_key("category_name")) - 1)
@@ -97,7 +97,7 @@ def _judge(inbox: DataFrame, recipes: Mapping[str, Recipe]) -> DataFrame:
     return with_column_once(files, "run_status", status)
 
 
-def _clean_records(files: DataFrame, recipes: list[Recipe]) -> DataFrame:
+def clean_records(files: DataFrame, recipes: list[Recipe]) -> DataFrame:
     """The records of the files that succeeded, as maps from column name to value."""
     nothing = F.expr(_texts([]))
     removed = _by_recipe([F.expr(_texts([*recipe.drops, *recipe.adds])) for recipe in recipes], nothing)
@@ -116,20 +116,12 @@ def _clean_records(files: DataFrame, recipes: list[Recipe]) -> DataFrame:
 
 def preview_clean_records(inbox: DataFrame, recipes: Mapping[str, Recipe]) -> DataFrame:
     """The clean records that a run would write, without writing or auditing anything."""
-    return _clean_records(_judge(inbox, recipes), list(recipes.values()))
+    return clean_records(judge_deliveries(inbox, recipes), list(recipes.values()))
 
 
-def process_deliveries(
-    tx: Transaction, inbox: DataFrame, recipes: Mapping[str, Recipe], clock: Clock = utc_now
-) -> DataFrame:
-    """Append the deliveries' clean records, and a file row and a run row for each. Returns their runs.
-
-    A category without a recipe passes its records through. A failure is a status, so it never affects another
-    file, and a failed file leaves no records.
-    """
-    start = clock()
-    files = _judge(inbox, recipes)
-    outcomes = files.selectExpr(
+def run_rows(files: DataFrame) -> DataFrame:
+    """A run, without its times, for each parsed file with a ``run_status``."""
+    return files.selectExpr(
         "delivery_id",
         "category_name",
         "file_path AS file_name",
@@ -139,7 +131,30 @@ def process_deliveries(
         f"bigint(if(run_status = '{SUCCEEDED}', size(records) - 1, 0)) AS count_of_processed_records",
         "run_status",
     )
-    records = _clean_records(files, list(recipes.values()))
+
+
+def waiting_deliveries(stored: Snapshot, inbox: DataFrame) -> DataFrame:
+    """The deliveries that have no run yet. Ids beyond those of all runs go straight to the scan, without a join."""
+    latest = stored.read(RUNS).agg(F.max("delivery_id")).first()[0]
+    if latest is None:
+        return inbox
+    later, earlier = inbox.where(F.col("delivery_id") > latest), inbox.where(F.col("delivery_id") <= latest)
+    stragglers = materialize(earlier.select("delivery_id").join(stored.read(RUNS), "delivery_id", "anti"))
+    return later if stragglers.isEmpty() else later.unionByName(earlier.join(stragglers, "delivery_id", "semi"))
+
+
+def process_deliveries(
+    tx: Transaction, inbox: DataFrame, recipes: Mapping[str, Recipe], clock: Clock = utc_now
+) -> DataFrame:
+    """Append the deliveries' clean records, and a file row and a run row for each. Returns their runs.
+
+    A category without a recipe passes its records through. A failure is a status, so it never affects another
+    file, and a failed file leaves no records.
+    """
+    start = clock()
+    files = judge_deliveries(inbox, recipes)
+    outcomes = run_rows(files)
+    records = clean_records(files, list(recipes.values()))
     outcomes, _ = together(tx.spark, lambda: materialize(outcomes), lambda: tx.append(CLEAN_RECORDS, records))
     timed = stamped(outcomes, start, clock())
     record_runs(tx, timed, order_by="delivery_id")
@@ -150,10 +165,8 @@ def run_inbox(
     store: TableStore, inbox: DataFrame, recipes: Mapping[str, Recipe] | None = None, clock: Clock = utc_now
 ) -> DataFrame:
     """Process the deliveries that the store's trail doesn't have yet, and return the outcome of all of them."""
-    with store.transaction() as tx:
-        done = tx.read(RUNS).select("delivery_id").where("delivery_id IS NOT NULL")
-        waiting = inbox.join(done, "delivery_id", "anti")
-        process_deliveries(tx, waiting, standard_recipes() if recipes is None else recipes, clock)
+    recipes = standard_recipes() if recipes is None else recipes
+    store.retrying(lambda tx: process_deliveries(tx, waiting_deliveries(tx, inbox), recipes, clock))
     return (
         store.read(RUNS)
         .join(inbox.select("delivery_id"), "delivery_id")

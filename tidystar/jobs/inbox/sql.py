@@ -1,7 +1,7 @@
 """What the inbox queries return, in DuckDB's SQL."""
 
 from tidystar.jobs.parking.sql import STATUS_LABELS
-from tidystar.jobs.sql import MARKERS, as_integer, folded, is_decimal
+from tidystar.jobs.sql import MARKERS, as_integer, as_time, folded, is_decimal
 
 # A file is cut into tokens of one field and its ending, and a record is the tokens up to a line end.
 PARSED_FILES = rf"""
@@ -152,3 +152,92 @@ SELECT delivery_id, file_path,
     CASE WHEN csv_text IS NULL THEN 'missing' WHEN previous_delivery_id IS NULL THEN 'first'
         WHEN csv_text = lag(csv_text IGNORE NULLS) OVER path THEN 'same' ELSE 'changed' END AS verdict
 FROM inbox_files WINDOW path AS (PARTITION BY file_path ORDER BY arrived_at, delivery_id)"""
+
+INBOX_VALIDATED_RUN = f"""
+WITH {PARSED_FILES},
+answers AS (SELECT * FROM files WHERE {folded('category_name')} = 'socialmedia'),
+given AS (SELECT * FROM cells SEMI JOIN answers USING (delivery_id) WHERE is_first AND cell_value IS NOT NULL),
+errors AS (
+    SELECT delivery_id, record_no, column_name, cell_value, CASE
+        WHEN column_name = 'Gender' THEN CASE WHEN cell_value NOT IN ('Male', 'Female', 'Other') THEN 5 END
+        WHEN column_name != 'Age' AND NOT ends_with(column_name, '(scale 1-10)') THEN NULL
+        WHEN NOT {is_decimal('cell_value')} THEN 2
+        WHEN column_name = 'Age' THEN CASE WHEN TRY_CAST(cell_value AS DOUBLE) NOT BETWEEN 0 AND 99 THEN 4 END
+        WHEN TRY_CAST(cell_value AS DOUBLE) NOT BETWEEN 1 AND 10 THEN 4 END AS error_code
+    FROM given WHERE error_code IS NOT NULL
+    UNION ALL
+    SELECT delivery_id, record_no, column_name, NULL, 1
+    FROM (SELECT *, 'Daily Social Media Time (hrs)' AS column_name FROM records JOIN answers USING (delivery_id))
+    ANTI JOIN given USING (delivery_id, record_no, column_name) WHERE readable AND record_no > 0)
+SELECT delivery_id, CASE
+        WHEN NOT readable THEN 'read_failed'
+        WHEN NOT list_has_all(header, ['Age', 'Gender'])
+            OR bool_or(column_name = 'Age' AND error_code = 2) OVER delivery THEN 'transform_failed'
+        ELSE 'succeeded' END AS run_status,
+    count(DISTINCT record_no) OVER delivery AS error_records,
+    count(DISTINCT error_code || column_name) OVER delivery AS distinct_errors,
+    record_no, column_name, error_code, cell_value
+FROM answers LEFT JOIN errors USING (delivery_id) WINDOW delivery AS (PARTITION BY delivery_id)"""
+
+INFERRED_SCHEMA_RUN = f"""
+WITH {PARSED_FILES},
+kinds AS (
+    SELECT delivery_id, column_no, if(count(cell_value) = 0, 'double', {_NARROWEST_TYPE}) AS column_type
+    FROM cells WHERE is_first GROUP BY ALL),
+typed AS (
+    SELECT delivery_id, record_no, column_name, column_type,
+        if(column_type = 'long', TRY_CAST(cell_value AS BIGINT), NULL) AS long_value,
+        if(column_type = 'double', TRY_CAST(cell_value AS DOUBLE), NULL) AS double_value,
+        if(column_type = 'boolean', lower(cell_value) = 'true', NULL) AS boolean_value,
+        if(column_type = 'string', cell_value, NULL) AS string_value
+    FROM cells JOIN kinds USING (delivery_id, column_no)),
+contents AS (
+    SELECT delivery_id, list((long_value, double_value, boolean_value, string_value) ORDER BY column_name) AS content
+    FROM typed GROUP BY delivery_id, record_no)
+SELECT * FROM typed
+JOIN (SELECT delivery_id, count(DISTINCT content) AS distinct_records FROM contents GROUP BY ALL) USING (delivery_id)"""
+
+_MODEL_WIDTHS = """CASE
+    WHEN model = 'crime' THEN CASE
+        WHEN name IN ('incidentnum', 'incidentcode') THEN 50
+        WHEN name IN ('category', 'resolution', 'pddistrict') THEN 100
+        WHEN name IN ('description', 'address') THEN 255 END
+    WHEN model = 'traffic' THEN NULL
+    WHEN name = 'activemeterflag' THEN 1
+    WHEN name IN ('metertype', 'sensorflag') THEN 10
+    WHEN name IN ('onoffstreettype', 'reasoncode', 'smartmeterflag', 'capcolor', 'pcobeat', 'oldratearea',
+        'paritydigitposition', 'orientation', 'legislationdt', 'workorder', 'collectionroute', 'collectionsubroute',
+        'pmrroute', 'mspaystationid', 'nfckey', 'sptcode', 'supervisordistrict') THEN 50
+    WHEN name IN ('streetname', 'postid', 'metervendor', 'metermodel', 'legislationref', 'collectionroutedesc',
+        'collectionsubroutedesc', 'shape', 'analysisneighborhood', 'jurisdiction') THEN 255 END"""
+
+INBOX_MODEL_LOAD = f"""
+WITH {PARSED_FILES},
+named AS (
+    SELECT delivery_id, record_no, lower(replace(column_name, '_', '')) AS name,
+        first(cell_value ORDER BY column_no) AS value
+    FROM cells GROUP BY ALL),
+models AS (
+    SELECT delivery_id, min(list_position(['objectid', 'incidentnum', 'caseid'], name)) AS kind,
+        ['parking', 'crime', 'traffic'][kind] AS model
+    FROM named GROUP BY delivery_id HAVING kind IS NOT NULL),
+reports AS (
+    SELECT model, delivery_id, record_no,
+        max(value) FILTER (name = ['objectid', 'incidentnum', 'caseid'][kind]) AS key_text,
+        max(value) FILTER (name = ['latitude', 'latitude', 'tblatitude'][kind]) AS north,
+        max(value) FILTER (name = ['longitude', 'longitude', 'tblongitude'][kind]) AS east,
+        max(value) FILTER (name = ['streetname', 'address', 'primaryrd'][kind]) AS place,
+        max(value) FILTER (name = 'streetnum' AND model = 'parking') AS street_num,
+        max(value) FILTER (name = 'dataupdatedat' AND model = 'traffic') AS updated,
+        coalesce(bool_or(length(rtrim(value, ' ')) > {_MODEL_WIDTHS}), false) AS too_wide
+    FROM named JOIN models USING (delivery_id) GROUP BY ALL)
+SELECT model,
+    if(model = 'crime', upper(rtrim(key_text, ' ')), {as_integer('key_text', 'BIGINT')}::VARCHAR) AS record_key,
+    delivery_id, record_no,
+    if({is_decimal('north')}, TRY_CAST(north AS DOUBLE), NULL) AS latitude,
+    if({is_decimal('east')}, TRY_CAST(east AS DOUBLE), NULL) AS longitude, place
+FROM reports
+WHERE NOT too_wide AND (model = 'crime' OR record_key IS NOT NULL) AND (model != 'parking' OR place IS NOT NULL)
+    AND (street_num IS NULL OR {as_integer('street_num')} IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY model, record_key ORDER BY {as_time('updated')} DESC NULLS LAST,
+    if(model = 'crime', 1, -1) * delivery_id, if(model = 'crime', 1, -1) * record_no) = 1"""
