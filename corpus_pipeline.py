@@ -27,8 +27,8 @@ def _with_edited_text(docs: DataFrame, edit) -> DataFrame:
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the classifier on the labelled documents, and keep those that it finds clean."""
-    model = toxicity.train(docs, inputs.training_labels(spark, sf_dir))
+    """Train the classifier on the data folder's labelled documents, and keep the documents that it finds clean."""
+    model = toxicity.train(inputs.read(spark, sf_dir, "documents"), inputs.training_labels(spark, sf_dir))
     return toxicity.drop_toxic(use_all_cores(docs, "doc_id"), model)
 
 
