@@ -45,9 +45,9 @@ def test_weak_links_are_found_by_shortening_the_prefix(spark):
 
 def test_strong_links_end_the_search_sooner_than_weak_ones():
     forest = Forest()
-    assert forest.estimated_recall([(0.95, 10**6)], DEPTH) >= forest.target_recall
-    assert forest.estimated_recall([(0.8, 10**6)], forest.shallowest + 1) < forest.target_recall
-    assert forest.estimated_recall([(0.95, 3)], DEPTH) < forest.target_recall
+    assert forest.depth_needed([(0.95, 10**6)], DEPTH) == DEPTH
+    assert forest.depth_needed([(0.83, 10**6)], DEPTH) == DEPTH - 1
+    assert forest.depth_needed([(0.8, 10**6)], DEPTH) == forest.depth_needed([(0.95, 3)], DEPTH) == DEPTH - 2
     with pytest.raises(ValueError, match="more trees"):
         Forest(threshold=0.1, trees=2)
 

@@ -2,8 +2,8 @@
 
 Each tree of the forest is a trie over a few MinHash labels of every distinct text. A leaf's path is one integer, so
 a range sort of the paths lays all tries out in order, with every subtree in one stretch. Texts that share a prefix
-in any tree are compared exactly. The search starts with whole paths and shortens the prefix a label at a time, until
-the similarities found so far say that the target recall is reached.
+in any tree are compared exactly. The search starts with whole paths and keeps shortening the prefix, by as much as the
+similarities found so far call for, until they say that the target recall is reached.
 
 No pairs are ever written as rows. Texts that lie close together in the forest form bounded *blocks*, and a text
 *visits* each block in which it has a match. The visitors between two blocks meet in one *tile*, whose task returns
@@ -25,7 +25,6 @@ from tidystar.llm.arrays import RangeNames, Texts
 from tidystar.llm.workers import text_function, valid_text
 from tidystar.operators.components import connected_components
 from tidystar.operators.joins import lookup
-from tidystar.plans.concurrency import together
 from tidystar.plans.sizing import shuffle_partitions, use_all_cores
 from tidystar.plans.workspace import materialize, scratch_scope
 
@@ -38,6 +37,7 @@ _SMALLEST_BLOCK_TEXTS = 64
 # The estimate of recall counts this many links right at the threshold, so that a few easy links can't end the search.
 _ASSUMED_WEAKEST_LINKS = 1000
 _COLUMNS_AT_ONCE = 4096
+_LINKS = "id bigint, root bigint, links bigint, partners bigint, weakest float"
 
 
 @dataclass(frozen=True)
@@ -64,11 +64,18 @@ class Forest:
         """The prefix length that reaches the target even if all links lie at the threshold."""
         return max(depth for depth in range(1, DEPTH + 1) if self.chance(self.threshold, depth) >= self.target_recall)
 
-    def estimated_recall(self, links_by_similarity: list[tuple[float, int]], depth: int) -> float:
-        """Each link found stands for one divided by its chance of being found."""
-        found = [*links_by_similarity, (self.threshold, _ASSUMED_WEAKEST_LINKS)]
-        existing = sum(count / self.chance(max(similarity, self.threshold), depth) for similarity, count in found)
-        return sum(count for _, count in found) / existing
+    def depth_needed(self, links_by_similarity: list[tuple[float, int]], searched: int) -> int:
+        """The longest prefix that reaches the target, judged by the links found with prefixes of length ``searched``.
+
+        Each link found stands for one divided by its chance of being found.
+        """
+        found = [(max(similarity, self.threshold), count) for similarity, count in links_by_similarity]
+        similarities, counts = np.array([*found, (self.threshold, _ASSUMED_WEAKEST_LINKS)]).T
+        existing = counts / self.chance(similarities, searched)
+        for depth in range(searched, self.shallowest, -1):
+            if np.average(self.chance(similarities, depth), weights=existing) >= self.target_recall:
+                return depth
+        return self.shallowest
 
     def sketch(self, column: pa.Array) -> pa.StructArray:
         """For each text, its number of shingles and its path in every tree. A text without words has no paths."""
@@ -181,41 +188,53 @@ def _blocks(leaves: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
 
 
 def _visits(leaves: DataFrame, blocks: DataFrame, forest: Forest) -> DataFrame:
-    """Each text's ``tile`` with every block that it matches, and the longest matched prefix there as ``depth``."""
+    """For each text, its ``visits``: the tile with each block that it matches, and the longest matched prefix there.
+
+    A visit also has, as bits, the depths of all visits to its tile.
+    """
     depths = F.explode(F.sequence(F.lit(forest.shallowest), "reach")).alias("depth")
     nodes = leaves.join(blocks, "id").select("*", depths).select("id", "block", "depth", _node("depth"))
     nodes = materialize(nodes)
-    under = materialize(nodes.groupBy("depth", "node").agg(F.collect_set("block").alias("blocks")))
+    under = nodes.groupBy("depth", "node").agg(F.collect_set("block").alias("blocks"))
+    under = materialize(under.where("size(blocks) > 1"))
+    abroad = lookup(nodes, under, ["depth", "node"], how="inner", spread_by="id").drop("node")
+    at_home = nodes.selectExpr("id", "block", "depth", "array(block) AS blocks")
     return (
-        lookup(nodes, under, ["depth", "node"], spread_by="id")
-        .repartition("id")
+        abroad.union(at_home)
         .groupBy("id", "block", "depth")
         .agg(F.expr("array_distinct(flatten(collect_set(blocks))) AS blocks"))
         .selectExpr("id", "block", "depth", "explode(blocks) AS other")
-        .groupBy("id", "block", "other")
-        .agg(F.max("depth").alias("depth"))
         .selectExpr(
             "id",
             "depth",
             "struct(least(block, other) AS a, greatest(block, other) AS b) AS tile",
             "int(block > other) - int(block < other) AS side",
         )
+        .repartition("tile")
+        .groupBy("tile", "id", "side")
+        .agg(F.max("depth").alias("depth"))
+        .withColumn("depths", F.expr("bit_or(shiftleft(1, depth)) OVER (PARTITION BY tile)"))
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("tile", "side", "depth", "depths")).alias("visits"))
     )
 
 
-def _search(visits: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """Compare tiles at ever shorter prefixes, until the estimated recall reaches the target."""
+def _search(visitors: DataFrame, forest: Forest) -> DataFrame:
+    """Compare the tiles that get new visitors at ever shorter prefixes, until the target recall is reached."""
     found: list[DataFrame] = []
-    for depth in range(DEPTH, forest.shallowest - 1, -1):
-        present = visits.where(F.col("depth") >= depth).withColumn("is_new", F.col("depth") == depth)
-        present = present.withColumn("has_news", F.max("is_new").over(Window.partitionBy("tile"))).where("has_news")
-        tiles = present.join(texts, "id").repartition(shuffle_partitions(visits.sparkSession), "tile").groupBy("tile")
-        schema = "id bigint, root bigint, links bigint, partners bigint, weakest float"
-        found.append(materialize(tiles.applyInArrow(lambda tile: forest.compare(tile), schema)))
-        links = reduce(DataFrame.union, found)
-        histogram = links.groupBy(F.floor(F.col("weakest") * 100) / 100).agg(F.sum("partners") / 2)
-        if depth == forest.shallowest or forest.estimated_recall(histogram.collect(), depth) >= forest.target_recall:
-            return links
+    searched, depth = DEPTH + 1, DEPTH
+    while depth < searched:
+        tiles = (
+            visitors.selectExpr("id", "copies", "text", "inline(visits)")
+            .where(f"depth >= {depth} AND depths & {2**searched - 2**depth} > 0")
+            .withColumn("is_new", F.col("depth") < searched)
+            .repartition(shuffle_partitions(visitors.sparkSession), "tile")
+            .groupBy("tile")
+        )
+        found.append(materialize(tiles.applyInArrow(lambda tile: forest.compare(tile), _LINKS)))
+        histogram = reduce(DataFrame.union, found).groupBy(F.floor(F.col("weakest") * 100) / 100)
+        searched, depth = depth, forest.depth_needed(histogram.agg(F.sum("partners") / 2).collect(), depth)
+    return reduce(DataFrame.union, found)
 
 
 def similarity_classes(
@@ -250,13 +269,9 @@ def similarity_classes(
         tries = leaves.repartitionByRange("path", "id").sortWithinPartitions("path")
         leaves = materialize(tries.mapInArrow(forest.leaves_in_company, "id long, size long, path long, reach int"))
 
-        matched = rows.join(distinct.join(leaves.select("id").distinct(), "id"), ["id", "digest"])
-        texts, visits = together(
-            spark,
-            lambda: materialize(matched.dropDuplicates(["id", "digest"]).selectExpr("id", "copies", "binary(text)")),
-            lambda: materialize(_visits(leaves, _blocks(leaves, forest, block_texts), forest)),
-        )
-        links = _search(visits, texts, forest)
+        visits = _visits(leaves, _blocks(leaves, forest, block_texts), forest).join(distinct, "id")
+        visitors = rows.join(materialize(visits), ["id", "digest"]).dropDuplicates(["id", "digest"])
+        links = _search(materialize(visitors.selectExpr("id", "copies", "binary(text)", "visits")), forest)
 
         components = connected_components(links.where("id != root").selectExpr("id AS a", "root AS b").distinct())
         names = materialize(components.groupBy("component").agg(F.min("node").alias("class_id")))
