@@ -6,10 +6,11 @@ which ranks of each length go where, and is joined back to the pieces by length
 
 import heapq
 import json
+import os
 import zlib
-from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache, partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,21 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidystar.llm import arrays
 from tidystar.llm.arrays import Texts
+from tidystar.llm.word_cache import WordCache, can_cut
 from tidystar.llm.workers import text_function
 from tidystar.plans.sizing import shuffle_partitions, use_all_cores
 from tidystar.plans.workspace import materialize
 
 _PIECES = "array<struct<start: bigint, length: bigint, ids_crc32: bigint, doc_tokens: bigint, ids: array<int>>>"
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED_WORD = 600_000, 64
-_LANES_PER_PARTITION = 4
+_WORDS_PER_CALL = 64
+_LANES_PER_PARTITION = 2
 _MOST_BROADCAST_PLACEMENTS = 500_000
 
-# By byte value: the last but one byte of some white space character beyond ASCII.
-_IN_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
-
 
 class Placement(NamedTuple):
     """``count`` pieces of one length, from ``first_rank`` on, go to as many sequences from ``first_sequence`` on."""
@@ -68,62 +68,50 @@ def plan_packing(histogram: Mapping[int, int], capacity: int) -> Iterator[Placem
                 heapq.heappush(patterns, (tokens, first + taken, count - taken))
 
 
-class _WordTokenizer:
-    """A ``tokenizers`` tokenizer that is asked about each frequent word only once, where that changes nothing.
-
-    Plain byte-level splitting never joins a space to a character before it that isn't white space, so a text can be
-    cut there. Any other tokenizer gets whole texts.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer, self._known = Tokenizer.from_str(definition), {}
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        parts = json.loads(definition)
-        splitter = parts.get("pre_tokenizer") or {}
-        self._cuts_at_spaces = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not (splitter.get("add_prefix_space") or parts.get("normalizer"))
-            and all(token["special"] for token in parts.get("added_tokens", ()))
-        )
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        encodings = self._tokenizer.encode_batch_fast([words[index] for index in missing], add_special_tokens=False)
-        for index, encoding in zip(missing, encodings):
-            found[index] = array("i", encoding.ids).tobytes()
-            if len(words[index]) <= _LONGEST_REMEMBERED_WORD:
-                self._known[words[index]] = found[index]
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words turn up early, so the later ones are those to forget.
-            for _ in range(len(self._known) - 3 * _REMEMBERED_WORDS // 4):
-                self._known.popitem()
-        return found
-
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts laid end to end, and the texts' offsets in them."""
-        data, offsets = Texts.of(column)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-            is_cut[spaces] = (data[spaces - 1] > ord(" ")) & ~_IN_WIDE_SPACE[data[spaces - 2]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = Texts(data, cuts).to_arrow().dictionary_encode()
-        ids = Texts.of(pa.array(self._ids(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices))
-        return ids.data.view(np.int32), ids.offsets[np.searchsorted(cuts, offsets)] // 4
+def _is_plain_byte_level(definition: dict) -> bool:
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    return (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(character in model["vocab"] for character in ByteLevel.alphabet())
+        and all(token["special"] for token in definition.get("added_tokens", ()))
+    )
 
 
 @lru_cache(1)
-def _tokenizer(definition: str) -> _WordTokenizer:
-    return _WordTokenizer(definition)
+def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to their ids laid end to end, and the texts' offsets in them. It uses one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens, tokenizer.post_processor = True, None
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.int32), arrays.offsets_of([len(own) for own in ids])
+
+    if not _is_plain_byte_level(json.loads(definition)):
+        return encode_texts
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        """A call has a high fixed cost, so words are strung together wherever they could be cut apart."""
+        data, offsets = Texts.of(words)
+        starts = offsets[:-1]
+        breaks = starts[~can_cut(data, starts) | (np.arange(len(starts)) % _WORDS_PER_CALL == 0)]
+        ids, _ = encode_texts(Texts(data, np.append(breaks, len(data))).to_arrow())
+        bounds = np.searchsorted(arrays.offsets_of(token_bytes[ids]), offsets)
+        return Texts(ids.view(np.uint8), 4 * bounds).to_arrow().view(pa.large_binary())
+
+    return WordCache(encode_words).encode
 
 
 def _cut_into_pieces(definition: str, capacity: int, end_id: int, texts: pa.Array) -> pa.ListArray:
-    ids, offsets = _tokenizer(definition).encode(texts)
+    ids, offsets = _encoder(definition)(texts)
     ids, doc_tokens = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False), np.diff(offsets) + 1
     counts = -(-doc_tokens // capacity)
     starts, doc_tokens = arrays.ranges(0, counts) * capacity, np.repeat(doc_tokens, counts)
