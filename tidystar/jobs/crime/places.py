@@ -85,7 +85,8 @@ def _spelling_blocks(members: DataFrame, *more_forms: str) -> DataFrame:
     with a digit never vary. ``more_forms`` are SQL for further forms of ``word``.
     """
     places = f"sequence(0, if(length(word) > {_LONGEST_MISSPELT_WORD}, 0, length(word)))"
-    forms = f"transform({places}, at -> left(word, at - 1) || substring(word, at + 1)) || array({', '.join(more_forms)})"
+    shorter = f"transform({places}, at -> left(word, at - 1) || substring(word, at + 1))"
+    forms = f"{shorter} || array({', '.join(more_forms)})"
     of_word = f"word -> transform({forms}, form -> xxhash64(whole ^ xxhash64(word), form))"
     blocks = f"flatten(transform(filter(words, word -> word NOT RLIKE '[0-9/]'), {of_word}))"
     hashed = with_column_once(members, "words", F.split("standard", " "))

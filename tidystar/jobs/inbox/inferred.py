@@ -69,9 +69,8 @@ def run_with_inferred_types(
         records = materialize(typed_records(waiting))
         cells = records.selectExpr("delivery_id", "record_no", "inline(cells)")
         counted = outcomes.join(_distinct_records(records), "delivery_id", "left")
-        written, outcomes = together(
-            tx.spark, lambda: tx.append(TYPED_CELLS, transform(cells) if transform else cells), lambda: materialize(counted)
-        )
+        cells = transform(cells) if transform else cells
+        written, outcomes = together(tx.spark, lambda: tx.append(TYPED_CELLS, cells), lambda: materialize(counted))
         if transform:
             kept = written.groupBy("delivery_id").agg(F.count_distinct("record_no").alias("count_of_processed_records"))
             outcomes = outcomes.drop("count_of_processed_records").join(kept, "delivery_id", "left")

@@ -120,7 +120,8 @@ def load_deliveries(store: TableStore, inbox: DataFrame) -> DataFrame:
     results = together(store.spark, *(partial(_load, store, records, target) for target in _TARGETS))
 
     reason = "if(readable, 'skipped', 'unreadable') AS reason"
-    tables = {UNLOADED_FILES: files.where("model IS NULL OR NOT readable").selectExpr("delivery_id", "file_path", reason)}
+    unloaded = files.where("model IS NULL OR NOT readable")
+    tables = {UNLOADED_FILES: unloaded.selectExpr("delivery_id", "file_path", reason)}
     for table in results[0]:
         tables[table] = union_all(result[table] for result in results).join(records, "row_id").select(*table.columns)
     store.retrying(lambda tx: tx.replace_all(tables))

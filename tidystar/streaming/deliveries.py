@@ -66,8 +66,8 @@ def _meter_records(records: DataFrame) -> DataFrame:
     )
     records = lookup(records.select("*", "file.uri"), materialize(layouts), "uri", spread_by="place")
     fields = (f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(METER_INVENTORY.columns))
-    is_malformed = "coalesce(array_size(fields) > width, true) AS is_malformed"
-    return csv.with_fields(records).selectExpr("file_name", "place", "is_header", "lacks_columns", is_malformed, *fields)
+    flaws = ("lacks_columns", "coalesce(array_size(fields) > width, true) AS is_malformed")
+    return csv.with_fields(records).selectExpr("file_name", "place", "is_header", *flaws, *fields)
 
 
 def _judge_meter_files(landed: DataFrame, records: DataFrame) -> DataFrame:
