@@ -33,6 +33,7 @@ MAX_FEATURES = 4096
 THRESHOLD = 0.5
 
 _SLOTS, _SLOT_GROUPS, _MOST_COUNTING_TASKS = 1 << 22, 64, 32
+_SLICE_BYTES = 256 << 10
 _LEAST_RATIO = math.log(2)
 _EVIDENCE_PER_LOG_BYTE = 0.4
 _WORD_BYTES = np.array([value > 127 or chr(value).isalnum() for value in range(256)])
@@ -114,7 +115,7 @@ class Model:
 
     def score(self, spark: SparkSession, text: str | Column) -> Column:
         """The probability, from 0 to 1, that a whole text is toxic. A null or empty text gets that of the bias."""
-        return text_function(spark, self._scores, "double")(text)
+        return text_function(spark, self._scores, "double", _SLICE_BYTES)(text)
 
 
 def _leaning(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +138,7 @@ def _leaning_slots(sample: DataFrame, totals: np.ndarray, most: int) -> np.ndarr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, _SLOTS), np.uint32)
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
             grams = _Grams(rows["text"])
             for label in (0, 1):
                 np.add.at(counts[label], grams.names & (_SLOTS - 1), grams.uses(rows["label"].to_numpy() == label))
@@ -163,13 +164,22 @@ def _grams_in_slots(slots: np.ndarray, texts: pa.Array) -> pa.ListArray:
     return arrays.list_array(np.searchsorted(text, np.arange(len(texts) + 1)), names[feature])
 
 
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch of examples, how many clean and how many toxic ones have each n-gram."""
+    for rows in batches:
+        names, gram = np.unique(rows["grams"].flatten().to_numpy(), return_inverse=True)
+        labels = np.repeat(rows["label"].to_numpy(), rows["grams"].value_lengths().to_numpy())
+        clean, toxic = (np.bincount(gram[labels == label], minlength=len(names)) for label in (0, 1))
+        yield pa.record_batch({"name": names, "clean": clean, "toxic": toxic})
+
+
 def _telling_grams(examples: DataFrame, totals: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted names and the ratios of the n-grams with enough evidence of leaning to a class.
 
     More text has more n-grams that lean by chance, so the bar rises with it, but not over half the best evidence.
     """
-    counts = examples.select(F.explode("grams").alias("name"), "label").groupBy("name")
-    counts = counts.agg(F.expr("count_if(label = 0) AS clean"), F.expr("count_if(label = 1) AS toxic"))
+    counts = examples.mapInArrow(_count_grams, "name bigint, clean bigint, toxic bigint").groupBy("name")
+    counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     share = F.col("clean") / (totals[0] + 1.0) + F.col("toxic") / (totals[1] + 1.0)
     counts = counts.orderBy(share.desc(), "name").limit(16 * most).toArrow().sort_by("name")
     ratios, evidence = _leaning(np.stack([counts["clean"].to_numpy(), counts["toxic"].to_numpy()]), totals)
@@ -248,7 +258,7 @@ def train(
         totals = np.array([sizes.get(0, 0), sizes.get(1, 0)])
 
         screened = partial(_grams_in_slots, _leaning_slots(sample, totals, max_features))
-        grams = text_function(spark, screened, "array<bigint>")("text")
+        grams = text_function(spark, screened, "array<bigint>", _SLICE_BYTES)("text")
         examples = materialize(sample.select(grams.alias("grams"), "label"))
         names, ratios = _telling_grams(examples, totals, max_features)
         telling = f"filter(grams, name -> name IN ({', '.join(f'{name}L' for name in names) or 'NULL'})) AS grams"
