@@ -2,13 +2,18 @@
 
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_texts, with_clashing_columns
 from tests.support import plan_of, rows
 from tidystar.llm import queries
-from tidystar.llm.license_texts import MIT, TEXTS
+from tidystar.llm.license_texts import FULL_TEXT_DIGESTS, MIT, TEXTS
 from tidystar.llm.licenses import license_digests, scan_licenses
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def scanned(spark, texts, catalogue=None) -> list[tuple]:
     return [row[2:] for row in rows(scan_licenses(documents(spark, texts), catalogue))]
@@ -28,6 +33,19 @@ def test_every_licence_is_found_whatever_its_layout_and_spelling(spark):
     assert found == [(key, [key]) for key in TEXTS for _ in layouts]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system keeps no copies of the long licences")
+def test_long_licences_are_known_whole_and_without_their_appendix(spark):
+    file_names = {"Artistic-1.0-Perl": "Artistic"}
+    file_names |= {key: key.removesuffix(".0") for key in FULL_TEXT_DIGESTS.values() if "GPL" in key}
+    cases = {}
+    for key in FULL_TEXT_DIGESTS.values():
+        text = (SYSTEM_LICENSES / file_names.get(key, key)).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases |= dict.fromkeys([text, terms, textwrap.indent(text.upper(), "# ")], key)
+        cases[text.replace(" not ", " ", 1)] = None
+    assert [whole for whole, _ in scanned(spark, list(cases))] == list(cases.values())
+
+
 def test_a_changed_word_or_an_added_clause_is_another_licence(spark):
     texts = [MIT.replace("free of charge", "for a fee"), f"{MIT}\nNot for resale.", "Not released under the MIT License."]
     assert scanned(spark, texts) == [(None, [])] * 3

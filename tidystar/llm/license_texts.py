@@ -93,6 +93,30 @@ TEXTS = {
     **{key: _GNU_HEADER.format(name=name, version=version) for key, (name, version) in _GNU.items()},
 }
 
+# What `license_digests` gives for the published texts of long licences. A second digest is that of the terms alone,
+# without the appendix on how to apply them.
+FULL_TEXT_DIGESTS = {
+    "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2": "Apache-2.0",
+    "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa": "Apache-2.0",
+    "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c": "Artistic-1.0-Perl",
+    "2132d310533b586537ad67cc28b2334fc533ec4cf489177ae01f89954523c1de": "CC0-1.0",
+    "14e38fe255b8c3b46e4ef8f98d5e1b93ab1b52177615c0853879e38309be705c": "GFDL-1.2",
+    "c956c133b63da8eb5d66d4eadf1d9bc9c7adbdb4faaa4d86fa7deb7864c519c4": "GFDL-1.3",
+    "16e91b3c19b3e9e825d57834c75d5ebcbf7cf0fa05dc2697ef1e904212c0c644": "GPL-1.0",
+    "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b": "GPL-1.0",
+    "7583c68eb560fa9587035565eac8cd71aa855411f4756dc012b9b0c791b5ec68": "GPL-2.0",
+    "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017": "GPL-2.0",
+    "4cbf3512a0b691bd4fb622d518113cf4fd518b613f2ed6d313325ce7b9bffba1": "GPL-3.0",
+    "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903": "GPL-3.0",
+    "5428ef1d5d85c5a8ef03377ec089a724ab103ab5d423ae73c67300ef6a93e6af": "LGPL-2.0",
+    "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674": "LGPL-2.0",
+    "d38a79c70db69398e128c1a15500d58eff24b661688f94307f29c8b6d614d59c": "LGPL-2.1",
+    "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9": "LGPL-2.1",
+    "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98": "LGPL-3.0",
+    "53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3": "MPL-1.1",
+    "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d": "MPL-2.0",
+}
+
 
 def _names() -> Iterator[tuple[str, str]]:
     for key in (*TEXTS, "Unlicense", "CC0-1.0"):

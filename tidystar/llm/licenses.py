@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidystar.llm.license_texts import wordings
+from tidystar.llm.license_texts import FULL_TEXT_DIGESTS, wordings
 from tidystar.plans.sizing import use_all_cores
 
 # Spellings that mean the same in a licence, as stems, and the one that stands for both.
@@ -66,7 +66,9 @@ def license_digests(texts: DataFrame) -> DataFrame:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalogue. Its few thousand rows are fixed, so it is marked for broadcast."""
     names, texts = zip(*dict.fromkeys(wordings()))
-    return F.broadcast(license_digests(spark.createDataFrame(pa.table({"license": names, "text": texts}))))
+    short = license_digests(spark.createDataFrame(pa.table({"license": names, "text": texts})))
+    long = pa.table({"digest": list(FULL_TEXT_DIGESTS), "license": list(FULL_TEXT_DIGESTS.values())})
+    return F.broadcast(short.unionByName(spark.createDataFrame(long)))
 
 
 def scan_licenses(
