@@ -90,6 +90,12 @@ def _details(leads: DataFrame, table: Table) -> DataFrame:
     return leads.where(any_filled(SECTIONS[table.name])).withColumn(table.primary_key[0], F.col("collision_id"))
 
 
+def _current_sections(reports: DataFrame, leads: DataFrame) -> DataFrame:
+    """The party and violation columns of the current rows, staged so that both tables share one join."""
+    sections = (name for table in LIST_TABLES for name in SECTIONS[table.name])
+    return materialize(current_rows(reports, leads, "collision_id").select("collision_id", "row_id", *sections))
+
+
 def _listed(current: DataFrame, table: Table) -> DataFrame:
     section = SECTIONS[table.name]
     rows = current.where(any_filled(section)).groupBy("collision_id", *section)
@@ -99,7 +105,7 @@ def _listed(current: DataFrame, table: Table) -> DataFrame:
 
 def model_rows(reports: DataFrame, leads: DataFrame, convert_text: bool = True) -> dict[Table, DataFrame]:
     """The eight tables, from the reports and their lead rows, which carry a ``collision_id``."""
-    current = current_rows(reports, leads, "collision_id")
+    current = _current_sections(reports, leads)
     tables = {
         COLLISION: _collisions(leads),
         **{table: _details(leads, table) for table in DETAIL_TABLES},
@@ -153,7 +159,7 @@ def _judge_cases(tx: Transaction, reports: DataFrame) -> DataFrame:
 def _merge(tx: Transaction, reports: DataFrame) -> None:
     accepted, rejected = rules.split_rows(reports, _HAS_CASE)
     cases, _ = together(tx.spark, lambda: _judge_cases(tx, accepted), lambda: tx.append(QUARANTINE, rejected))
-    leads, current = cases.where("takes_lead"), current_rows(accepted, cases, "collision_id")
+    leads, current = cases.where("takes_lead"), _current_sections(accepted, cases)
 
     def upsert(table: Table) -> None:
         tx.delete(table, leads.select("collision_id"))

@@ -34,9 +34,9 @@ class _Check(NamedTuple):
 
 # When the rows that use a key value offend, given how many use it and how many parent rows offer it.
 _KEY_RULES = {
-    "primary key": "uses > 1 OR key IS NULL",
+    "primary key": "uses > 1 OR is_null",
     "unique": "uses > 1",
-    "foreign key": "offers = 0 AND key IS NOT NULL",
+    "foreign key": "offers = 0 AND NOT is_null",
 }
 
 
@@ -69,19 +69,30 @@ def _count_key_violations(tables: Mapping[Table, DataFrame], checks: Mapping[int
     """Count offending rows per unique and foreign key, with one scan per table and one shuffle for them all.
 
     Each row states the keys that it uses and those that it offers as a parent. They are summed per key before
-    the shuffle, so a hot key costs one row per task.
+    the shuffle, so a hot key costs one row per task. A key that is an integer in all its tables stays a number.
     """
 
+    def key_fields(check: _Check) -> str:
+        holders = (rows for table, rows in tables.items() if table == check.table or table.name == check.parent)
+        column, *others = check.columns
+        if not others and all(dict(rows.dtypes)[column] in ("int", "bigint") for rows in holders):
+            return f"'number', bigint({column}), 'text', string(NULL)"
+        return f"'number', bigint(NULL), 'text', {_key_sql(check)}"
+
     def statements(table: Table) -> list[str]:
         roles = [(number, 1, 0) for number, check in checks.items() if check.table == table]
         roles += [(number, 0, 1) for number, check in checks.items() if check.parent == table.name]
         return [
-            f"named_struct('check_no', {number}, 'key', {_key_sql(checks[number])}, 'uses', {uses}, 'offers', {offers})"
+            f"named_struct('check_no', {number}, {key_fields(checks[number])}, 'uses', {uses}, 'offers', {offers})"
             for number, uses, offers in roles
         ]
 
     stated = union_all(rows.selectExpr(f"inline(array({', '.join(statements(t))}))") for t, rows in tables.items())
-    per_key = stated.groupBy("check_no", "key").agg(F.sum("uses").alias("uses"), F.sum("offers").alias("offers"))
+    per_key = (
+        stated.groupBy("check_no", "number", "text")
+        .agg(F.sum("uses").alias("uses"), F.sum("offers").alias("offers"))
+        .withColumn("is_null", F.isnull("number") & F.isnull("text"))
+    )
     offends = F.expr(f"CASE check_no {' '.join(f'WHEN {n} THEN {_KEY_RULES[c.rule]}' for n, c in checks.items())} END")
     return per_key.groupBy("check_no").agg(
         F.sum("uses").alias("rows_checked"), F.sum(F.when(offends, F.col("uses")).otherwise(0)).alias("violations")
@@ -125,6 +136,7 @@ def with_key_as_delivered(report: DataFrame, table: Table, column: str, feed: Da
     """
     check = _Check(table, (column,), "primary key" if table.primary_key == (column,) else "unique")
     per_key = feed.groupBy(F.expr(_key_sql(check)).alias("key"), *within).agg(F.count("*").alias("uses"))
+    per_key = per_key.withColumn("is_null", F.isnull("key"))
     labels = {"table_name": table.name, "column_name": column, "rule": check.rule}
     counts = per_key.selectExpr("sum(uses) AS delivered", f"sum(if({_KEY_RULES[check.rule]}, uses, 0)) AS offending")
     counts = counts.withColumns({name: F.lit(label) for name, label in labels.items()})
