@@ -1,17 +1,17 @@
 """How likely a collision is to be severe, learnt from its conditions."""
 
-import json
-from itertools import accumulate
-
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidystar.jobs.traffic.model import lead_rows
 from tidystar.jobs.traffic.reports import is_severe
 from tidystar.operators.joins import lookup
+from tidystar.operators.ordering import number_rows
 from tidystar.plans.workspace import materialize
 
 CONDITIONS = ("type_of_collision", "lighting", "weather_1", "road_surface", "party1_type")
@@ -19,26 +19,36 @@ CONDITIONS = ("type_of_collision", "lighting", "weather_1", "road_surface", "par
 # The factor on the sum of squared weights that is added to the mean log loss.
 PENALTY = 0.005
 
+_EXAMPLES = StructType().add("label", "double").add("count", "long").add("features", VectorUDT())
+
+
+def _by_condition(patterns: DataFrame) -> DataFrame:
+    return patterns.select("*", F.posexplode(F.array(*CONDITIONS)).alias("condition", "value"))
 
-def _encode(patterns: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Add ``features``, an indicator per value of each condition (null included), and count each one's values."""
-    texts, indexes, vectors = ([f"{name}_{step}" for name in CONDITIONS] for step in ("text", "index", "vector"))
-    spelt = patterns.withColumns({f"{name}_text": F.expr(f"coalesce('=' || {name}, 'null')") for name in CONDITIONS})
-    stages = [
-        StringIndexer(inputCols=texts, outputCols=indexes, stringOrderType="alphabetAsc", handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexes, outputCols=vectors),
-        VectorAssembler(inputCols=vectors, outputCol="features"),
-    ]
-    encoder = Pipeline(stages=stages).fit(spelt)
-    return encoder.transform(spelt), [len(values) for values in encoder.stages[0].labelsArray]
 
+def _with_values(patterns: DataFrame, values: DataFrame) -> DataFrame:
+    """A row per pattern and condition, with what ``values`` holds for the pattern's value there."""
+    return lookup(_by_condition(patterns), values, ["condition", "value"], null_safe=True, spread_by=CONDITIONS)
 
-def _probability(model: LogisticRegressionModel, value_counts: list[int]) -> Column:
-    """The fitted model as a plain expression: one weight per condition is looked up by the value's index."""
-    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
-    offsets = accumulate(value_counts, initial=0)
-    terms = (F.get(weights, F.col(f"{name}_index").cast("int") + offset) for name, offset in zip(CONDITIONS, offsets))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+def _fit(graded: DataFrame) -> tuple[DataFrame, float]:
+    """A table with the ``weight`` of each value of each condition (null included), and the intercept.
+
+    The values are dirty text of any number, so they stay in tables. The optimizer sees only their numbers.
+    """
+    values = _by_condition(graded).select("condition", "value").distinct()
+    values = number_rows(values, ["condition", "value"], "feature", after=-1)
+    width = values.count()
+    indices = F.expr("sort_array(collect_list(int(feature))) AS indices")
+    sparse = f"struct(0Y AS type, {width} AS size, indices, array_repeat(1D, size(indices)) AS values) AS features"
+    examples = _with_values(graded, values).groupBy(*graded.columns).agg(indices).selectExpr("label", "count", sparse)
+    regression = LogisticRegression(
+        weightCol="count", regParam=2 * PENALTY, standardization=False, tol=1e-12, maxIter=1000
+    )
+    model = regression.fit(materialize(examples, read_as=_EXAMPLES))
+    weights = pa.table({"feature": np.arange(width), "weight": model.coefficients.toArray()})
+    weights = materialize(graded.sparkSession.createDataFrame(weights))
+    return materialize(values.join(weights, "feature")), model.intercept
 
 
 def score_severity(reports: DataFrame) -> DataFrame:
@@ -53,10 +63,8 @@ def score_severity(reports: DataFrame) -> DataFrame:
     if lowest == highest:
         return collisions.select("case_id", "is_severe", F.lit(lowest).cast("double").alias("severe_probability"))
 
-    encoded, value_counts = _encode(patterns)
-    regression = LogisticRegression(
-        weightCol="count", regParam=2 * PENALTY, standardization=False, tol=1e-12, maxIter=1000
-    )
-    model = regression.fit(encoded.where("label IS NOT NULL"))
-    scores = encoded.select(*CONDITIONS, _probability(model, value_counts).alias("severe_probability")).distinct()
+    weights, intercept = _fit(patterns.where("label IS NOT NULL"))
+    probability = 1 / (1 + F.exp(-intercept - F.sum(F.coalesce("weight", F.lit(0.0)))))
+    terms = _with_values(patterns.select(*CONDITIONS).distinct(), weights)
+    scores = materialize(terms.groupBy(*CONDITIONS).agg(probability.alias("severe_probability")))
     return lookup(collisions, scores, CONDITIONS, null_safe=True, spread_by="case_id").drop(*CONDITIONS)
