@@ -5,9 +5,10 @@ import sys
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward_data import write_awkward_copy
+from tests.support import assert_plan_scales
 from tidystar.sources.store import TableStore
 
 
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,6 +56,18 @@ def either_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def checked_writes(monkeypatch) -> None:
+    """Check the plan of every table that is staged or stored, since a result is often only a scan of these."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, *args, **options) -> None:
+        assert_plan_scales(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

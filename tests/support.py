@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
@@ -121,6 +122,11 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_plan_scales(df: DataFrame) -> None:
+    """The plan has no cross join and no Python function that takes a row at a time."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(df))
+
+
 def parse_by_character(text: str) -> list[list[str] | None]:
     """A CSV text's records as lists of fields, and None for one with an open quote."""
     text = text.removeprefix("\ufeff")

@@ -1,11 +1,9 @@
 """What must hold for every named query."""
 
-import re
-
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import ALL_TABLES, arrow_table, plan_of
+from tests.support import ALL_TABLES, arrow_table, assert_plan_scales
 from tidystar.catalog import QUERIES
 
 # These list their tables, columns, members or rules even when there is no data.
@@ -30,5 +28,5 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_are_no_error_and_the_plan_has_no_cross_join_or_row_udf(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_plan_scales(result)
     assert bool(result.collect()) == (name in FIXED_ROWS)

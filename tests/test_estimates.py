@@ -12,6 +12,8 @@ from tidystar.jobs.social.reports import QUANTILE_COLUMNS, answer_quantiles
 from tidystar.jobs.social.sql import SOCIAL_CLEAN
 from tidystar.models.spec import ARRIVAL_FIELDS, Field, Table
 
+pytestmark = pytest.mark.usefixtures("checked_writes")
+
 NUMBERS = Table("numbers", (*ARRIVAL_FIELDS, Field("n", "bigint"), Field("blank")))
 
 

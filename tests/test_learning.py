@@ -17,6 +17,8 @@ from tidystar.models.social import SOCIAL_SURVEY
 from tidystar.models.traffic import TRAFFIC_CRASHES
 from tidystar.sources.tables import load
 
+pytestmark = pytest.mark.usefixtures("checked_writes")
+
 
 def test_imputed_hours_are_those_of_a_direct_least_squares_fit(spark, either_dir):
     answers = pd.read_parquet(f"{either_dir}/social_survey.parquet").set_index("row_id").sort_index()

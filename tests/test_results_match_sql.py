@@ -7,6 +7,8 @@ import pytest
 from tests.support import AT_SCALE, assert_same_result, database, settings
 from tidystar.catalog import QUERIES
 
+pytestmark = pytest.mark.usefixtures("checked_writes")
+
 
 def _statement(name: str) -> str | None:
     package = QUERIES[name].__module__.rpartition(".")[0]
