@@ -149,10 +149,10 @@ def process_deliveries(
     """Append the deliveries' clean records, and a file row and a run row for each. Returns their runs.
 
     A category without a recipe passes its records through. A failure is a status, so it never affects another
-    file, and a failed file leaves no records.
+    file, and a failed file leaves no records. The files are read and judged once, into a scratch table.
     """
     start = clock()
-    files = judge_deliveries(inbox, recipes)
+    files = materialize(judge_deliveries(inbox, recipes))
     outcomes = run_rows(files)
     records = clean_records(files, list(recipes.values()))
     outcomes, _ = together(tx.spark, lambda: materialize(outcomes), lambda: tx.append(CLEAN_RECORDS, records))
