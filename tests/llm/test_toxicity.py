@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import CLASHING, ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.support import CLASHING, ODD_TEXTS, documents, prose, sample_texts, with_clashing_columns
 from tests.support import rows, values
 from tidystar.llm import inputs, queries, toxicity
 
@@ -36,9 +36,36 @@ def test_new_texts_are_told_apart_whatever_their_case_or_length(spark, model):
 
 
 def test_ratios_are_those_of_naive_bayes(spark):
-    docs = documents(spark, ["x"] * 30 + ["y"] * 10)
+    endings = [first + second for first in "!?.,;:-" for second in "!?.,;:-"]
+    docs = documents(spark, [word + ending for word, ending in zip(["x"] * 30 + ["y"] * 10, endings)])
     found = toxicity.train(docs, labels_of(spark, ((number, int(number >= 30)) for number in range(40))))
-    assert sorted(found.ratios) == pytest.approx([math.log((1 / 11) / (31 / 31)), math.log((11 / 11) / (1 / 31))])
+    assert sorted(found.ratios) == pytest.approx([math.log((1 / 31) / (31 / 91)), math.log((11 / 31) / (1 / 91))])
+
+
+def test_equal_texts_count_once_with_the_label_that_most_of_them_have(spark):
+    docs = documents(spark, ["x"] * 30 + ["y"] * 10)
+    found = toxicity.train(docs, labels_of(spark, ((number, int(number >= 29)) for number in range(40))))
+    assert sorted(found.ratios) == pytest.approx([math.log(1 / 2), math.log(2)])
+
+
+def test_a_long_passage_in_many_toxic_texts_pushes_no_insult_out(spark):
+    passage = " ".join(f"{zlib.crc32(str(number).encode()):08x}" for number in range(400))
+    toxic = [f"{passage} {prose(seed, 3)}" for seed in range(40)] + [f"{prose(n, 20)} grimwad" for n in range(40, 60)]
+    texts = toxic + [prose(seed, 300) for seed in range(100, 400)]
+    labels = labels_of(spark, ((number, int(number < len(toxic))) for number in range(len(texts))))
+    found = toxicity.train(documents(spark, texts), labels)
+    unseen = documents(spark, [f"{prose(900, 20)} grimwad", prose(901, 20)])
+    assert rows(toxicity.classify(unseen, found), "doc_id", "predicted") == [(0, 1), (1, 0)]
+    assert len(found.names) > 10_000
+
+
+def test_fitting_in_tasks_gives_the_same_model(spark, monkeypatch):
+    docs = documents(spark, [word + "!" * count for word in ("x", "y") for count in range(4)])
+    labels = labels_of(spark, ((number, int(number >= 4)) for number in range(7)))
+    local = toxicity.train(docs, labels)
+    monkeypatch.setattr(toxicity, "LOCAL_FIT_GRAMS", 0)
+    spread = toxicity.train(docs, labels)
+    assert len(local.weights) == 2 and [*spread.weights, spread.bias] == pytest.approx([*local.weights, local.bias])
 
 
 def test_other_columns_pass_through_and_repeated_rows_score_alike(spark, model):
@@ -65,3 +92,16 @@ def test_held_out_accuracy_on_the_sample(spark, data_root):
     assert inputs.training_labels(spark, data_dir).where(F.col("doc_id").isin(*held_out)).isEmpty()
     caught = sum(predicted and truth[key] for key, predicted in held_out.items())
     assert caught >= 0.9 * sum(map(truth.get, held_out)) and caught >= 0.95 * sum(held_out.values())
+
+
+def test_held_out_recall_beside_toxic_copies_that_are_a_third_of_the_rows(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    texts, labels = sample_texts(data_dir), rows(inputs.training_labels(spark, data_dir), "doc_id", "toxic")
+    copied = next(texts[key] for key, toxic in labels if toxic and len(texts[key]) > 5000)
+    copies = dict.fromkeys(range(-(len(labels) // 2), 0), copied)
+    docs = documents(spark, (texts | copies).values(), list(texts | copies))
+    found = toxicity.train(docs, labels_of(spark, [*labels, *((key, 1) for key in copies)]))
+    held_out = docs.join(inputs.read(spark, data_dir, "labels").where(inputs.is_held_out()), "doc_id")
+    outcomes = rows(toxicity.classify(held_out, found), "toxic", "predicted")
+    caught, missed, false_alarms = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
+    assert caught >= 0.9 * (caught + missed) and caught >= 0.95 * (caught + false_alarms)

@@ -4,13 +4,13 @@ The scaling (Wang and Manning, 2012) makes the penalty on weights light for n-gr
 telling, and heavy for the rest. A text has each n-gram once or not at all, so an insult counts as much in a long
 text as in a short one. Training takes three steps:
 
-1. Tasks count all n-grams of the labelled texts in a table of hash slots, to find the slots that lean to one class.
-2. Spark counts the n-grams of those slots exactly, and keeps the ones whose leaning is no accident.
-3. Logistic regression is fitted to the distinct combinations of these n-grams, which are few and short.
+1. Equal labelled texts become one example, so that copies are no evidence.
+2. All n-grams of the examples are counted exactly, and every one whose leaning to a class is no accident is kept.
+3. Logistic regression is fitted to the distinct combinations of these n-grams, in tasks if they are many or long.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -22,18 +22,20 @@ from pyspark.sql import functions as F
 
 from tidystar.llm import arrays
 from tidystar.llm.arrays import RangeNames, Texts
-from tidystar.llm.shards import PARCELS, Route
 from tidystar.llm.workers import prepare, slices, text_function, valid_text
-from tidystar.plans.sizing import use_all_cores
+from tidystar.plans.sizing import shuffle_partitions, use_all_cores
 from tidystar.plans.workspace import materialize, scratch_scope
 
 GRAM_LENGTHS = range(3, 8)
 MAX_TRAINING_ROWS = 50_000
-MAX_FEATURES = 4096
 THRESHOLD = 0.5
 
-_SLOTS, _SLOT_GROUPS, _MOST_COUNTING_TASKS = 1 << 22, 64, 32
-_SLICE_BYTES = 256 << 10
+# Examples with more n-grams than this in all stay on the executors while the model is fitted.
+LOCAL_FIT_GRAMS = 8_000_000
+
+_SLOTS, _MOST_TASKS = 1 << 22, 32
+_SLICE_BYTES, _TEXT_BYTES_PER_GROUP, _COUNTS_AT_ONCE = 256 << 10, 1 << 20, 1 << 20
+_COUNTS = ("name", "clean", "toxic")
 _LEAST_RATIO = math.log(2)
 _EVIDENCE_PER_LOG_BYTE = 0.4
 _WORD_BYTES = np.array([value > 127 or chr(value).isalnum() for value in range(256)])
@@ -67,11 +69,6 @@ class _Grams:
             words.append(word[starts])
         self.names, self._word_of_gram = np.concatenate(names).view(np.int64), np.concatenate(words)
 
-    def uses(self, texts: np.ndarray) -> np.ndarray:
-        """For each n-gram, how many of the flagged texts have its word."""
-        counts = np.bincount(self._word_of_use[texts[self._text_of_use]], minlength=self._word_count)
-        return counts.astype(np.uint32)[self._word_of_gram]
-
     def by_text(self, grams: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of text and feature number, in order, given the feature numbers of some n-grams."""
         words = self._word_of_gram[grams]
@@ -82,11 +79,37 @@ class _Grams:
         pairs = pairs[arrays.changes(pairs)]
         return pairs >> 32, pairs & 0xFFFFFFFF
 
+    def counts(self, labels: np.ndarray) -> pa.Table:
+        """For each distinct n-gram, how many clean and how many toxic texts have it."""
+        encoded = pa.array(self.names).dictionary_encode()
+        text, gram = self.by_text(np.arange(len(self.names)), encoded.indices.to_numpy())
+        counts = np.bincount(2 * gram + labels[text], minlength=2 * len(encoded.dictionary))
+        return pa.table([encoded.dictionary, counts[::2], counts[1::2]], _COUNTS)
+
+
+class _Features:
+    """Finds the n-grams with the given sorted names in texts."""
+
+    def __init__(self, names: np.ndarray):
+        self._names = names
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        flags = np.zeros(_SLOTS, bool)
+        flags[self._names & (_SLOTS - 1)] = True
+        return flags
+
+    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of text and feature number, in order."""
+        grams = _Grams(texts)
+        likely = np.flatnonzero(self._slots[grams.names & (_SLOTS - 1)])
+        known, features = arrays.find(self._names, grams.names[likely])
+        return grams.by_text(likely[known], features)
 
-def _slot_flags(names: np.ndarray) -> np.ndarray:
-    flags = np.zeros(_SLOTS, bool)
-    flags[names & (_SLOTS - 1)] = True
-    return flags
+    def lists(self, texts: pa.Array) -> pa.ListArray:
+        """The feature numbers of each text."""
+        text, feature = self.pairs(texts)
+        return arrays.list_array(np.searchsorted(text, np.arange(len(texts) + 1)), feature.astype(np.int32))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -103,14 +126,11 @@ class Model:
     bias: float
 
     @cached_property
-    def _slots(self) -> np.ndarray:
-        return _slot_flags(self.names)
+    def _features(self) -> _Features:
+        return _Features(self.names)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        grams = _Grams(texts)
-        likely = np.flatnonzero(self._slots[grams.names & (_SLOTS - 1)])
-        known, features = arrays.find(self.names, grams.names[likely])
-        text, feature = grams.by_text(likely[known], features)
+        text, feature = self._features.pairs(texts)
         return pa.array(_sigmoid(self.bias + np.bincount(text, (self.ratios * self.weights)[feature], len(texts))))
 
     def score(self, spark: SparkSession, text: str | Column) -> Column:
@@ -131,89 +151,114 @@ def _leaning(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.nda
     return ratios, np.where(np.abs(ratios) >= _LEAST_RATIO, evidence, 0)
 
 
-def _leaning_slots(sample: DataFrame, totals: np.ndarray, most: int) -> np.ndarray:
-    """The ``most`` hash slots with the best evidence of leaning to a class."""
-    width = _SLOTS // _SLOT_GROUPS
-    route = Route([("counts", "u4", (2, width))], _SLOT_GROUPS)
+def _added(counts: pa.Table) -> pa.Table:
+    sums = counts.group_by("name", use_threads=False).aggregate([("clean", "sum"), ("toxic", "sum")])
+    return sums.select(["name", "clean_sum", "toxic_sum"]).rename_columns(_COUNTS)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, _SLOTS), np.uint32)
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
-            grams = _Grams(rows["text"])
-            for label in (0, 1):
-                np.add.at(counts[label], grams.names & (_SLOTS - 1), grams.uses(rows["label"].to_numpy() == label))
-        groups = counts.reshape(2, _SLOT_GROUPS, width).swapaxes(0, 1)
-        yield from route.pack(0, route.records(_SLOT_GROUPS, to=np.arange(_SLOT_GROUPS), counts=groups)).to_batches()
 
-    def weigh(parcels: pa.Table) -> pa.Table:
-        records = route.unpack(parcels)
-        _, evidence = _leaning(records["counts"].sum(axis=0), totals)
-        best = np.argsort(-evidence, kind="stable")[: min(most, np.count_nonzero(evidence))]
-        return pa.table({"slot": best + width * int(records["to"][0]), "evidence": evidence[best]})
+def _count_grams(groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of all n-grams, as one row of lists for each of ``groups`` groups of names."""
 
-    counted = sample.coalesce(_MOST_COUNTING_TASKS).mapInArrow(count, PARCELS)
-    slots = route.deliver(counted).applyInArrow(weigh, "slot bigint, evidence double")
-    return slots.orderBy(F.desc("evidence"), "slot").limit(most).toArrow()["slot"].to_numpy()
+    def by_group(parts: list[pa.Table]) -> pa.RecordBatch:
+        counts = _added(pa.concat_tables(parts))
+        group = (counts["name"].to_numpy() % groups).astype(np.min_scalar_type(groups))
+        order, offsets = np.argsort(group, kind="stable"), arrays.offsets_of(np.bincount(group, minlength=groups))
+        lists = {name: arrays.list_array(offsets, counts[name].to_numpy()[order]) for name in _COUNTS}
+        return pa.record_batch({"group": np.arange(groups, dtype=np.int32), **lists})
 
+    held: list[pa.Table] = []
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
+        held.append(_Grams(rows["text"]).counts(rows["label"].to_numpy()))
+        if sum(map(len, held)) >= _COUNTS_AT_ONCE:
+            yield by_group(held)
+            held = []
+    if held:
+        yield by_group(held)
 
-def _grams_in_slots(slots: np.ndarray, texts: pa.Array) -> pa.ListArray:
-    grams = _Grams(texts)
-    wanted = np.flatnonzero(_slot_flags(slots)[grams.names & (_SLOTS - 1)])
-    names, features = np.unique(grams.names[wanted], return_inverse=True)
-    text, feature = grams.by_text(wanted, features)
-    return arrays.list_array(np.searchsorted(text, np.arange(len(texts) + 1)), names[feature])
 
+def _telling_grams(examples: DataFrame, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted names and the ratios of all n-grams with enough evidence of leaning to a class.
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch of examples, how many clean and how many toxic ones have each n-gram."""
-    for rows in batches:
-        names, gram = np.unique(rows["grams"].flatten().to_numpy(), return_inverse=True)
-        labels = np.repeat(rows["label"].to_numpy(), rows["grams"].value_lengths().to_numpy())
-        clean, toxic = (np.bincount(gram[labels == label], minlength=len(names)) for label in (0, 1))
-        yield pa.record_batch({"name": names, "clean": clean, "toxic": toxic})
+    More text has more n-grams that lean by chance, so the bar rises with it, but not over half the best evidence.
+    The bar within a group of names is thus never above the one for all of them.
+    """
 
+    def telling(counts: pa.Table) -> pa.Table:
+        ratios, evidence = _leaning(np.stack([counts["clean"].to_numpy(), counts["toxic"].to_numpy()]), totals)
+        bar = min(_EVIDENCE_PER_LOG_BYTE * math.log(totals.sum() + 1), evidence.max(initial=0) / 2)
+        return counts.select(_COUNTS).append_column("ratio", pa.array(ratios)).filter(evidence > bar)
 
-def _telling_grams(examples: DataFrame, totals: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted names and the ratios of the n-grams with enough evidence of leaning to a class.
+    def weigh(lists: pa.Table) -> pa.Table:
+        return telling(_added(pa.table({name: pc.list_flatten(lists[name]) for name in _COUNTS})))
 
-    More text has more n-grams that lean by chance, so the bar rises with it, but not over half the best evidence.
-    """
-    counts = examples.mapInArrow(_count_grams, "name bigint, clean bigint, toxic bigint").groupBy("name")
-    counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    share = F.col("clean") / (totals[0] + 1.0) + F.col("toxic") / (totals[1] + 1.0)
-    counts = counts.orderBy(share.desc(), "name").limit(16 * most).toArrow().sort_by("name")
-    ratios, evidence = _leaning(np.stack([counts["clean"].to_numpy(), counts["toxic"].to_numpy()]), totals)
-    bar = min(_EVIDENCE_PER_LOG_BYTE * math.log(totals.sum() + 1), evidence.max(initial=0) / 2)
-    best = np.sort(np.argsort(-evidence, kind="stable")[: min(most, np.count_nonzero(evidence > bar))])
-    return counts["name"].to_numpy()[best], ratios[best]
+    groups = int(totals.sum()) // _TEXT_BYTES_PER_GROUP + 1
+    schema = "group int, name array<bigint>, clean array<bigint>, toxic array<bigint>"
+    counted = examples.coalesce(_MOST_TASKS).mapInArrow(partial(_count_grams, groups), schema)
+    grouped = counted.repartitionById(min(groups, shuffle_partitions(examples.sparkSession)), "group").groupBy("group")
+    found = telling(grouped.applyInArrow(weigh, "name bigint, clean bigint, toxic bigint, ratio double").toArrow())
+    found = found.sort_by("name")
+    return found["name"].to_numpy(), found["ratio"].to_numpy()
 
 
-def _fit(patterns: pa.Table, names: np.ndarray, ratios: np.ndarray, penalty: float) -> Model:
-    """L2-penalized logistic regression by Newton steps, each solved by conjugate gradients and halved as needed."""
-    labels, counts, rows = patterns["label"].to_numpy(), patterns["count"].to_numpy(), np.arange(len(patterns))
-    features = np.searchsorted(names, pc.list_flatten(patterns["grams"]).to_numpy())
-    row = np.append(arrays.owners(pc.list_value_length(patterns["grams"]).to_numpy()), rows)
-    column = np.append(features, np.full(len(rows), len(names)))
-    value, penalties = np.append(ratios, 1)[column], np.append(np.full(len(names), penalty), 0.01)
+class _Patterns:
+    """Combinations of features with their labels and counts, and their share of the loss. The bias comes last."""
+
+    def __init__(self, rows: pa.Table | pa.RecordBatch, ratios: np.ndarray):
+        self._labels, self._counts, self._ratios = rows["label"].to_numpy(), rows["count"].to_numpy(), ratios
+        self._row = arrays.owners(pc.list_value_length(rows["features"]).to_numpy())
+        self._column = pc.list_flatten(rows["features"]).to_numpy().astype(np.intp)
+
+    def _times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self._row, (self._ratios * weights[:-1])[self._column], len(self._labels)) + weights[-1]
+
+    def _transposed_times(self, by_row: np.ndarray) -> np.ndarray:
+        by_row = self._counts * by_row
+        return np.append(self._ratios * np.bincount(self._column, by_row[self._row], len(self._ratios)), by_row.sum())
+
+    def loss(self, weights: np.ndarray) -> np.ndarray:
+        return np.array([self._counts @ np.logaddexp(0, (1 - 2 * self._labels) * self._times(weights))])
+
+    def gradient(self, weights: np.ndarray) -> np.ndarray:
+        return self._transposed_times(_sigmoid(self._times(weights)) - self._labels)
 
-    def times(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(row, value * weights[column], len(rows))
+    def curvature(self, weights: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        chances = _sigmoid(self._times(weights))
+        return self._transposed_times(chances * (1 - chances) * self._times(direction))
 
-    def transposed_times(by_row: np.ndarray) -> np.ndarray:
-        return np.bincount(column, value * (counts * by_row)[row], len(penalties))
+
+def _sum_over(patterns: DataFrame, ratios: np.ndarray) -> Callable[..., np.ndarray]:
+    """A function that adds up a method of :class:`_Patterns` over all patterns, in tasks unless they are small."""
+    if patterns.select(F.sum(F.size("features"))).first()[0] <= LOCAL_FIT_GRAMS:
+        rows = patterns.withColumn("order", F.xxhash64("features", "label")).toArrow()
+        local = _Patterns(rows.sort_by("order"), ratios)
+        return lambda method, *vectors: method(local, *vectors)
+
+    def in_tasks(method: Callable[..., np.ndarray], *vectors: np.ndarray) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = sum((method(_Patterns(rows, ratios), *vectors) for rows in batches), np.zeros(1))
+            yield pa.record_batch({"own": arrays.list_array(np.array([0, len(own)]), own)})
+
+        sums = patterns.coalesce(_MOST_TASKS).mapInArrow(add_up, "own array<double>").toArrow()
+        return sum(own.values.to_numpy() for own in sums["own"])
+
+    return in_tasks
+
+
+def _fit(patterns: DataFrame, names: np.ndarray, ratios: np.ndarray, penalty: float) -> Model:
+    """L2-penalized logistic regression by Newton steps, each solved by conjugate gradients and halved as needed."""
+    total, penalties = _sum_over(patterns, ratios), np.append(np.full(len(names), penalty), 0.01)
 
     def loss(weights: np.ndarray) -> float:
-        return counts @ np.logaddexp(0, (1 - 2 * labels) * times(weights)) + penalties @ weights**2 / 2
+        return total(_Patterns.loss, weights)[0] + penalties @ weights**2 / 2
 
     weights = np.zeros(len(penalties))
     for _ in range(30):
-        chances = _sigmoid(times(weights))
-        residual = -transposed_times(chances - labels) - penalties * weights
+        residual = -total(_Patterns.gradient, weights) - penalties * weights
         if np.abs(residual).max() < 1e-2:
             break
         step, direction, goal = np.zeros_like(weights), residual, 1e-2 * residual @ residual
         while (norm := residual @ residual) > goal:
-            curved = transposed_times(chances * (1 - chances) * times(direction)) + penalties * direction
+            curved = total(_Patterns.curvature, weights, direction) + penalties * direction
             length = norm / (direction @ curved)
             step, residual = step + length * direction, residual - length * curved
             direction = residual + residual @ residual / norm * direction
@@ -231,17 +276,17 @@ def train(
     text_column: str = "text",
     label_column: str = "toxic",
     max_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = MAX_FEATURES,
     penalty: float = 1.0,
 ) -> Model:
     """Learn from the whole texts of the documents that ``labels`` marks with 1 (toxic) or 0.
 
-    At most ``max_rows`` labelled ids are used, chosen by a hash of the id, and at most ``max_features`` n-grams.
-    These two bound all that is broadcast or collected.
+    At most ``max_rows`` labelled ids are used, chosen by a hash of the id. Every n-gram of their texts that passes
+    the evidence bar gets a weight.
 
-    Labels that are null or have a null id are ignored, and an id with both labels is toxic. A null text counts as
-    empty, each row of a repeated id is an example, and other columns are ignored. With one class only, all texts get
-    that class; with no examples at all, every text is clean.
+    Labels that are null or have a null id are ignored, and an id with both labels is toxic. Equal texts are one
+    example, which is toxic if at least half of them are. A null text counts as empty, each text of a repeated id is
+    an example, and other columns are ignored. With one class only, all texts get that class; with no examples at
+    all, every text is clean.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -251,20 +296,17 @@ def train(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     with scratch_scope(spark):
         sample = use_all_cores(texts, "id").join(chosen, "id")
-        sample = materialize(sample.select(valid_text("text").alias("text"), "label"))
-        sizes = dict(sample.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
+        examples = sample.groupBy(valid_text("text").alias("text")).agg(F.expr("int(avg(label) >= 0.5) AS label"))
+        examples = materialize(examples)
+        sizes = dict(examples.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
         if not sizes:
             return Model(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), -math.inf)
         totals = np.array([sizes.get(0, 0), sizes.get(1, 0)])
 
-        screened = partial(_grams_in_slots, _leaning_slots(sample, totals, max_features))
-        grams = text_function(spark, screened, "array<bigint>", _SLICE_BYTES)("text")
-        examples = materialize(sample.select(grams.alias("grams"), "label"))
-        names, ratios = _telling_grams(examples, totals, max_features)
-        telling = f"filter(grams, name -> name IN ({', '.join(f'{name}L' for name in names) or 'NULL'})) AS grams"
-        patterns = examples.selectExpr(telling, "label").groupBy("grams", "label").count()
-        patterns = patterns.orderBy(F.xxhash64("grams", "label")).limit(max_rows).toArrow()
-    return _fit(patterns, names, ratios, penalty)
+        names, ratios = _telling_grams(examples, totals)
+        features = text_function(spark, _Features(names).lists, "array<int>", _SLICE_BYTES)("text")
+        patterns = examples.select(features.alias("features"), "label").groupBy("features", "label").count()
+        return _fit(materialize(patterns), names, ratios, penalty)
 
 
 def classify(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
