@@ -3,6 +3,7 @@
 import hashlib
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import CLASHING, ODD_TEXTS, documents, edited, prose, sample_texts, with_clashing_columns
@@ -52,6 +53,14 @@ def test_strong_links_end_the_search_sooner_than_weak_ones():
         Forest(threshold=0.1, trees=2)
 
 
+def test_a_large_group_does_not_end_the_search_for_an_unrelated_pair(spark):
+    pair = [" ".join(f"w1621x{place}" for place in range(words)) for words in (8, 9)]
+    paths, other_paths = Forest().sketch(pa.array(pair)).field("paths").to_pylist()
+    assert set(paths).isdisjoint(other_paths)
+    texts = [*pair, *(f"{prose(0, 100)} end{number}" for number in range(400))]
+    assert rows(similarity_classes(documents(spark, texts))) == brute_force(dict(enumerate(texts)))
+
+
 def test_a_tie_with_the_threshold_links_and_long_texts_are_read_to_the_end(spark):
     long = prose(7, 60_000)
     texts = ["a b c d e f g h", "a b c d e f g h i", "b c d e f g h", long, edited(long, 1, 50), long + prose(8, 20_000)]

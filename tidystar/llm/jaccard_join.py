@@ -3,7 +3,8 @@
 Each tree of the forest is a trie over a few MinHash labels of every distinct text. A leaf's path is one integer, so
 a range sort of the paths lays all tries out in order, with every subtree in one stretch. Texts that share a prefix
 in any tree are compared exactly. The search starts with whole paths and keeps shortening the prefix, by as much as the
-similarities found so far call for, until they say that the target recall is reached.
+similarities found so far call for, until they say that the target recall is reached. Each part of the forest decides
+that for itself and counts a class once, so a large group of near copies can't end the search for other texts.
 
 No pairs are ever written as rows. Texts that lie close together in the forest form bounded *blocks*, and a text
 *visits* each block in which it has a match. The visitors between two blocks meet in one *tile*, whose task returns
@@ -13,7 +14,6 @@ only a count of links and one connecting edge for each text. A large group of ne
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ _SMALLEST_BLOCK_TEXTS = 64
 # The estimate of recall counts this many links right at the threshold, so that a few easy links can't end the search.
 _ASSUMED_WEAKEST_LINKS = 1000
 _COLUMNS_AT_ONCE = 4096
-_LINKS = "id bigint, root bigint, links bigint, partners bigint, weakest float"
+_LINKS = "id bigint, root bigint, links bigint"
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ class Forest:
         """The prefix length that reaches the target even if all links lie at the threshold."""
         return max(depth for depth in range(1, DEPTH + 1) if self.chance(self.threshold, depth) >= self.target_recall)
 
-    def depth_needed(self, links_by_similarity: list[tuple[float, int]], searched: int) -> int:
+    def depth_needed(self, links_by_similarity: list[tuple[float, float]], searched: int) -> int:
         """The longest prefix that reaches the target, judged by the links found with prefixes of length ``searched``.
 
         Each link found stands for one divided by its chance of being found.
@@ -116,28 +116,38 @@ class Forest:
             result.append(np.array([numbers.setdefault(shingle, len(numbers)) for shingle in shingles]))
         return result
 
+    def _descend(self, ids: np.ndarray, depths: np.ndarray, strength: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A tile's links and roots, taking in visitors of ever shorter prefixes until the target recall is reached.
+
+        The members of a class share the weight of one link, each at its weakest similarity.
+        """
+        searched, depth = DEPTH + 1, int(depths.max())
+        while depth < searched:
+            linked = (strength > 0) & np.outer(depths >= depth, depths >= depth)
+            roots = _smallest_reachable(ids, linked)
+            if depth <= depths.min():
+                break
+            members = linked.any(axis=1)
+            _, own_class, sizes = np.unique(roots[members], return_inverse=True, return_counts=True)
+            weakest = strength.min(axis=1, where=linked, initial=1)[members]
+            searched, depth = depth, self.depth_needed(list(zip(weakest, 1 / sizes[own_class])), depth)
+        return linked, roots
+
     def compare(self, tile: pa.Table) -> pa.Table:
-        """Exact links between a tile's two sides, leaving out pairs that have met at a longer prefix."""
-        ids, copies, side, is_new = (tile[name].to_numpy() for name in ("id", "copies", "side", "is_new"))
+        """Exact links between a tile's two sides."""
+        ids, copies, side, depths = (tile[name].to_numpy() for name in ("id", "copies", "side", "depth"))
         left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
         shingles = self._shingle_numbers(tile["text"].to_pylist())
         sizes = np.array([len(own) for own in shingles])
         shared = _intersections(arrays.owners(sizes), np.concatenate(shingles), left, right)
         similarity = shared / (sizes[left, None] + sizes[right] - shared)
-        is_link = (similarity >= self.threshold) & (is_new[left, None] | is_new[right]) & (left[:, None] != right)
+        is_link = (similarity >= self.threshold) & (left[:, None] != right)
 
         strength = np.zeros((len(ids), len(ids)), np.float32)
         strength[np.ix_(left, right)] = similarity * is_link
-        strength = np.maximum(strength, strength.T)
-        linked = strength > 0
-        result = {
-            "id": ids,
-            "root": _smallest_reachable(ids, linked),
-            "links": np.einsum("ij,j->i", linked, copies),
-            "partners": linked.sum(axis=1),
-            "weakest": strength.min(axis=1, where=linked, initial=1),
-        }
-        return pa.table(result).filter(result["partners"] > 0)
+        linked, roots = self._descend(ids, depths, np.maximum(strength, strength.T))
+        result = {"id": ids, "root": roots, "links": np.einsum("ij,j->i", linked, copies)}
+        return pa.table(result).filter(linked.any(axis=1))
 
 
 def _intersections(text: np.ndarray, shingle: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -188,10 +198,7 @@ def _blocks(leaves: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
 
 
 def _visits(leaves: DataFrame, blocks: DataFrame, forest: Forest) -> DataFrame:
-    """For each text, its ``visits``: the tile with each block that it matches, and the longest matched prefix there.
-
-    A visit also has, as bits, the depths of all visits to its tile.
-    """
+    """For each text, its ``visits``: the tile with each block that it matches, and the longest prefix there."""
     depths = F.explode(F.sequence(F.lit(forest.shallowest), "reach")).alias("depth")
     nodes = leaves.join(blocks, "id").select("*", depths).select("id", "block", "depth", _node("depth"))
     nodes = materialize(nodes)
@@ -213,28 +220,16 @@ def _visits(leaves: DataFrame, blocks: DataFrame, forest: Forest) -> DataFrame:
         .repartition("tile")
         .groupBy("tile", "id", "side")
         .agg(F.max("depth").alias("depth"))
-        .withColumn("depths", F.expr("bit_or(shiftleft(1, depth)) OVER (PARTITION BY tile)"))
         .groupBy("id")
-        .agg(F.collect_list(F.struct("tile", "side", "depth", "depths")).alias("visits"))
+        .agg(F.collect_list(F.struct("tile", "side", "depth")).alias("visits"))
     )
 
 
 def _search(visitors: DataFrame, forest: Forest) -> DataFrame:
-    """Compare the tiles that get new visitors at ever shorter prefixes, until the target recall is reached."""
-    found: list[DataFrame] = []
-    searched, depth = DEPTH + 1, DEPTH
-    while depth < searched:
-        tiles = (
-            visitors.selectExpr("id", "copies", "text", "inline(visits)")
-            .where(f"depth >= {depth} AND depths & {2**searched - 2**depth} > 0")
-            .withColumn("is_new", F.col("depth") < searched)
-            .repartition(shuffle_partitions(visitors.sparkSession), "tile")
-            .groupBy("tile")
-        )
-        found.append(materialize(tiles.applyInArrow(lambda tile: forest.compare(tile), _LINKS)))
-        histogram = reduce(DataFrame.union, found).groupBy(F.floor(F.col("weakest") * 100) / 100)
-        searched, depth = depth, forest.depth_needed(histogram.agg(F.sum("partners") / 2).collect(), depth)
-    return reduce(DataFrame.union, found)
+    """Search each tile, as far as its own links call for."""
+    visits = visitors.selectExpr("id", "copies", "text", "inline(visits)")
+    tiles = visits.repartition(shuffle_partitions(visitors.sparkSession), "tile").groupBy("tile")
+    return materialize(tiles.applyInArrow(lambda tile: forest.compare(tile), _LINKS))
 
 
 def similarity_classes(
