@@ -18,6 +18,10 @@ def signatures(text: str | None, distance: int = 1, chain: int = 2) -> set:
     spots = [(word, place) for place, word in enumerate(words) if word in common]
     starts = [("", 0), *((word, place - number) for number, (word, place) in enumerate(spots))]
     starts = starts if spots else [("", place) for place in range(len(words))]
+    borders = [-1, *(place for _, place in spots), len(words)]
+    for number, (before, after) in enumerate(zip(borders, borders[1:])):
+        if after - before > Spots().stretch:
+            starts += [("", place - number) for place in range(before + 1, after)]
     chains = {(word, *content[at + distance - 1 : at + distance * chain : distance]) for word, at in starts}
     return chains or {text or ""}
 
@@ -33,6 +37,15 @@ def test_chains_skip_common_words_and_ignore_what_has_no_anchor(spark):
     assert spark.range(1).select(likeness(own, framed), likeness(own, other)).first() == (1, 0)
 
 
+def test_a_list_with_a_stray_anchor_is_covered_from_end_to_end(spark):
+    items, others = ([f"{name}{number}" for number in range(200)] for name in ("item", "other"))
+    listed = [*items[:100], "the", *items[100:]]
+    near_copy = [*items[:100], "the", "changed", *items[101:]]
+    unrelated = [*items[:2], *others[2:100], "the", *items[100:102], *others[102:]]
+    docs = documents(spark, map(" ".join, [listed, near_copy, unrelated]))
+    assert rows(find_originals(docs)) == [(0, 0), (1, 0), (2, 2)]
+
+
 def test_other_chains_and_the_pruning_by_length(spark):
     texts = prose(1, 300), prose(1, 150)
     whole, half = (Spots(distance=2, chain=3).signatures(F.lit(text)) for text in texts)

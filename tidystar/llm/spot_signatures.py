@@ -39,22 +39,26 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 @dataclass(frozen=True)
 class Spots:
-    """An anchor's chain has ``chain`` content words, each ``distance`` content words after the one before."""
+    """An anchor's chain has ``chain`` content words, each ``distance`` content words after the one before.
+
+    In a run of ``stretch`` or more words without an anchor, a chain starts at every word.
+    """
 
     anchors: tuple[str, ...] = COMMON_WORDS
     distance: int = 1
     chain: int = 2
+    stretch: int = 12
 
     def __post_init__(self):
-        if self.distance < 1 or self.chain < 1:
-            raise ValueError("distance and chain must be positive")
+        if self.distance < 1 or self.chain < 1 or self.stretch < 1:
+            raise ValueError("distance, chain and stretch must be positive")
 
     def signatures(self, text: Column) -> Column:
         """A text's sorted, distinct signatures as 64-bit hashes, ignoring case and punctuation.
 
-        The start of the text is an anchor too, and a chain may be cut short by the end. So that different texts stay
-        different, a text without common words has a chain at every word, and one without any words, like the null
-        or empty text, has its own hash as its only signature.
+        The start of the text is an anchor too, and a chain may be cut short by the end. So that lists and text in other
+        languages count too, a long stretch without common words has a chain at every word, as has a whole text without
+        them. A text without any words, like the null or empty text, has its own hash as its only signature.
         """
         text = F.coalesce(text, F.lit(""))
 
@@ -63,10 +67,16 @@ class Spots:
                 steps = range(self.distance - 1, self.distance * self.chain, self.distance)
                 return F.xxhash64(anchor, *(F.get(content, before + step) for step in steps))
 
+            def stretch_before(end: Column, number: Column) -> Column:
+                start = F.coalesce(F.get(spots, number - 1) + 1, F.lit(0))
+                return F.when(end - start >= self.stretch, F.sequence(start - number, end - number - 1))
+
             # The n-th anchor, at place p, has p - n content words before it.
             anchored = F.transform(spots, lambda place, number: signature(F.get(words, place), place - number))
+            stretches = F.filter(F.transform(F.array_append(spots, F.size(words)), stretch_before), F.isnotnull)
+            unanchored = F.transform(F.array_append(F.flatten(stretches), 0), lambda at: signature(F.lit(""), at))
             return (
-                F.when(F.size(spots) > 0, F.array_append(anchored, signature(F.lit(""), F.lit(0))))
+                F.when(F.size(spots) > 0, F.concat(anchored, unanchored))
                 .when(F.size(words) > 0, F.transform(words, lambda _, place: signature(F.lit(""), place)))
                 .otherwise(F.array(F.xxhash64(text)))
             )
