@@ -3,10 +3,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import AT_SCALE, frame, rows, settings, values
+from tests.support import AT_SCALE, frame, plan_of, rows, settings, values
 from tidystar.models.audit import AUDIT_MODEL, FILES
 from tidystar.models.spec import Field, Table
+from tidystar.operators.joins import lookup
 from tidystar.plans.concurrency import together
+from tidystar.plans.sizing import fits_broadcast
 from tidystar.plans.workspace import materialize, scratch_scope
 from tidystar.sources import jdbc
 from tidystar.sources.store import ConcurrentWrite, SchemaMismatch, TableStore
@@ -89,6 +91,26 @@ def test_many_small_deletes_are_gathered_into_one_list(spark, store, monkeypatch
     assert values(store.read(ITEMS), "id") == list(range(2, 20)) and len(store.read(ITEMS).inputFiles()) == 2
 
 
+@pytest.mark.parametrize("deleted_rows, is_broadcast", [(10, True), (20_000, False)])
+def test_only_a_short_delete_list_is_broadcast(spark, store, deleted_rows, is_broadcast):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        with store.transaction() as tx:
+            tx.append(ITEMS, spark.range(100_000).selectExpr("id", "'item' AS name"))
+            deleted = tx.delete(ITEMS, spark.range(deleted_rows))
+        for result, count in ((deleted, deleted_rows), (store.read(ITEMS), 100_000 - deleted_rows)):
+            assert ("Broadcast" in plan_of(result)) == is_broadcast
+            assert result.count() == count
+
+
+@pytest.mark.parametrize("key_count, is_broadcast", [(5_000, True), (30_000, False)])
+def test_many_keys_are_not_broadcast_because_their_file_is_small(spark, key_count, is_broadcast):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        keys = materialize(spark.range(key_count))
+        found = lookup(spark.range(100_000), keys, "id", how="semi", null_safe=True, spread_by=None)
+        assert fits_broadcast(keys) and ("Broadcast" in plan_of(found)) == is_broadcast
+        assert found.count() == key_count
+
+
 def test_a_scope_removes_its_scratch_tables_but_not_its_result(spark):
     with scratch_scope(spark):
         [passing] = together(spark, lambda: materialize(items(spark, 1)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidystar.functions.text import literals, quoted
-from tidystar.plans.sizing import fits_broadcast, shuffle_partitions
+from tidystar.plans.sizing import fits_broadcast, fits_broadcast_unpacked, shuffle_partitions
 
 # Rows are counted in this many hash cells of their keys, which bounds what is collected.
 CELLS = 1 << 16
@@ -29,11 +29,12 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very skewed, to a ``dimension`` with few rows per key.
 
-    A dimension within the broadcast threshold is broadcast. Beyond it, the most frequent keys are salted: their
-    rows are dealt out by their counts, and only their dimension rows are copied. ``spread_by`` names columns
-    that vary within a key, such as a row id; the salt is their hash, so a retried task deals the same way. Pass
-    ``None`` if no key repeats in ``rows``, which saves the pass that looks for frequent keys. If ``rows`` is
-    costly, ``skewed_like`` names the scan that its keys come from, and that pass reads this instead.
+    A dimension is broadcast if it is within the broadcast threshold both on disk and in memory. Otherwise the most
+    frequent keys are salted: their rows are dealt out by their counts, and only their dimension rows are copied.
+
+    ``spread_by`` names columns that vary within a key, such as a row id; the salt is their hash, so a retried task
+    deals the same way. Pass ``None`` if no key repeats in ``rows``, which saves the pass that looks for frequent keys.
+    If ``rows`` is costly, ``skewed_like`` names the scan that its keys come from, and that pass reads this instead.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. With ``null_safe``, null keys match each other.
     """
@@ -42,12 +43,15 @@ def lookup(
     dimension = dimension.withColumnsRenamed(dict(zip(keys, aliases)))
     equals = "<=>" if null_safe else "="
     condition = " AND ".join(f"{quoted(key)} {equals} {alias}" for key, alias in zip(keys, aliases))
-    if fits_broadcast(dimension):
-        dimension = F.broadcast(dimension)
-    elif spread_by is not None:
+    looks_small = fits_broadcast(dimension)
+    is_small = looks_small and fits_broadcast_unpacked(dimension)
+    if not is_small and spread_by is not None:
         renamed, names = dict(zip(keys, aliases)), ("_dealt", "_copied")
         rows, dimension = _salted(rows, dimension, renamed, _names(spread_by), names, skewed_like)
         condition = f"_dealt = _copied AND {condition}"
+    if looks_small:
+        # Left without a hint, Spark would broadcast it by the estimate alone.
+        dimension = dimension.hint("broadcast" if is_small else "merge")
     return rows.join(dimension, F.expr(condition), how).drop(*aliases, "_dealt", "_copied")
 
 

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SMALLEST_USEFUL_TASK_BYTES = 128 * 1024
 
+# What a hash table spends on a row beside its values, and about how much more than a file spends on a distinct row.
+_HASH_ENTRY_BYTES = 32
+_GROWTH_IN_MEMORY = 10
+
 
 def _settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().conf()
@@ -26,9 +30,29 @@ def scanned_bytes(df: DataFrame) -> int:
     return sum(_size(scans.apply(index)) for index in range(scans.size()))
 
 
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return max(0, _settings(spark).autoBroadcastJoinThreshold())
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= max(0, _settings(df.sparkSession).autoBroadcastJoinThreshold())
+    """Whether the estimated size of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(df) <= _broadcast_bytes(df.sparkSession)
+
+
+def most_broadcast_rows(spark: SparkSession, row_bytes: int) -> int:
+    """How many rows of this width make a hash table as large as the broadcast threshold."""
+    return _broadcast_bytes(spark) // (row_bytes + _HASH_ENTRY_BYTES)
+
+
+def fits_broadcast_unpacked(df: DataFrame) -> bool:
+    """Whether ``df`` is within the broadcast threshold as a hash table. Rows are counted unless its inputs are tiny.
+
+    The estimate can't tell: it is a share of the compressed files, and a few MB of it may stand for millions of rows.
+    """
+    spark = df.sparkSession
+    if scanned_bytes(df) * _GROWTH_IN_MEMORY <= _broadcast_bytes(spark):
+        return True
+    return df.count() <= most_broadcast_rows(spark, df._jdf.schema().defaultSize())
 
 
 def split_bytes(spark: SparkSession) -> int:

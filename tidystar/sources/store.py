@@ -11,6 +11,7 @@ that started before another one committed fails instead of overwriting it.
 """
 
 import json
+import math
 import random
 import time
 import uuid
@@ -26,7 +27,7 @@ from tidystar.functions.text import quoted
 from tidystar.models.spec import Field, Table
 from tidystar.operators.joins import lookup
 from tidystar.plans.concurrency import together
-from tidystar.plans.sizing import fits_broadcast
+from tidystar.plans.sizing import fits_broadcast, most_broadcast_rows
 from tidystar.plans.workspace import materialize, scratch_path
 from tidystar.sources import files
 from tidystar.sources.tables import no_rows, table_path
@@ -36,7 +37,9 @@ MOST_DELETED_SHARE = 0.25
 MOST_DELETE_LISTS = 16
 COMMIT_ATTEMPTS = 50
 
-_PLACES = Table("places", (Field("_file"), Field("_row", "bigint")))
+# The row comes first, as joins sort by it much faster than by paths that all begin alike.
+_PLACES = Table("places", (Field("_row", "bigint"), Field("_file")))
+_PLACE_BYTES = 256
 
 
 class SchemaMismatch(ValueError):
@@ -89,7 +92,17 @@ class Snapshot:
         return self._commit["tables"].get(table.name, {}).get("deleted", [])
 
     def _undeleted(self, table: Table, placed: DataFrame) -> DataFrame:
-        return placed.join(self._scan(_PLACES, self._delete_lists(table)), _PLACES.columns, "anti")
+        lists = self._delete_lists(table)
+        return placed.join(self._places(table, lists), _PLACES.columns, "anti") if lists else placed
+
+    def _places(self, table: Table, lists: list[str]) -> DataFrame:
+        """Some of a table's delete lists as one side of a join, which is broadcast only if few rows are deleted.
+
+        Their size on disk is no guide: a file holds each path once, whereas every row in memory has a copy.
+        """
+        deleted_rows = self._commit["tables"][table.name].get("deleted_rows", math.inf)
+        are_few = deleted_rows <= most_broadcast_rows(self.spark, _PLACE_BYTES)
+        return self._scan(_PLACES, lists).hint("broadcast" if are_few else "merge")
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(*paths) if paths else no_rows(self.spark, table)
@@ -124,7 +137,9 @@ class Transaction(Snapshot):
         """Make ``rows`` the whole table, and return a scan of them."""
         written = self.append(table, rows)
         del self._paths(table)[:-1]
-        self._delete_lists(table).clear()
+        if lists := self._delete_lists(table):
+            lists.clear()
+            self._commit["tables"][table.name]["deleted_rows"] = 0
         return written
 
     def append_all(self, tables: Mapping[Table, DataFrame]) -> None:
@@ -155,13 +170,15 @@ class Transaction(Snapshot):
         lists.append(found)
         deleted = self._scan(_PLACES, lists)
         deleted_rows, stored_rows = together(self.spark, deleted.count, stored.count)
+        self._commit["tables"][table.name]["deleted_rows"] = deleted_rows
+        taken_out = placed.join(self._places(table, [found]), _PLACES.columns, "semi").drop(*_PLACES.columns)
         if deleted_rows > MOST_DELETED_SHARE * stored_rows:
             self.replace(table, self.read(table))
         elif not deleted_rows:
             lists.clear()
         elif len(lists) > MOST_DELETE_LISTS:
             lists[:] = [self._write(table, deleted.hint("rebalance"))]
-        return placed.join(self._scan(_PLACES, [found]), _PLACES.columns, "semi").drop(*_PLACES.columns)
+        return taken_out
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self._root}/{table.name}/{uuid.uuid4().hex}"
