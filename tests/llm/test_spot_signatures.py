@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, sample_texts, with_clashing_columns
 from tests.support import plan_of, rows
-from tidystar.llm import queries
+from tidystar.llm import queries, spot_signatures
 from tidystar.llm.spot_signatures import COMMON_WORDS, Spots, beside_next, find_originals, likeness
 
 
@@ -76,6 +76,20 @@ def test_the_search_finds_the_earliest_similar_document(spark, threshold):
     ]
 
 
+def test_texts_with_too_many_signatures_of_their_own_stay_out_of_the_index(spark, monkeypatch):
+    def record_and_index(sets, threshold):
+        indexed.extend(rows(sets, "id"))
+        return index(sets, threshold)
+
+    index, indexed = spot_signatures._index, []
+    monkeypatch.setattr(spot_signatures, "_index", record_and_index)
+    at_the_threshold = ["oak elm ash fir yew", "elm ash fir yew"]
+    unrelated = [f"own{number} other{number} ash fir yew" for number in range(40)]
+    found = find_originals(documents(spark, at_the_threshold + unrelated))
+    assert rows(found) == [(0, 0), (1, 0), *((key, key) for key in range(2, 42))]
+    assert indexed == [(0,), (1,)]
+
+
 def test_the_search_on_no_rows(spark):
     assert rows(find_originals(documents(spark, []))) == []
 

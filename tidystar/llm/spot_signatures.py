@@ -152,6 +152,27 @@ def beside_next(
     return rows.select(F.col("id").alias(id_column), "text", "signatures", *following)
 
 
+def _most_lacking_sql(threshold: float) -> str:
+    """SQL for how many of a set's ``size`` signatures a similar set may lack, with a margin for rounding."""
+    return f"size * (1 - {threshold}D) + 0.000001"
+
+
+def _matchable_ids(sets: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """The ids of the sets that aren't ruled out by having too many signatures that no other set has.
+
+    The counting tells who owns such a signature, so most of a corpus drops out without being joined to the counts.
+    """
+    uses = sets.select("id", F.explode("signatures").alias("signature"))
+    owners = uses.groupBy("signature").agg(F.min("id").alias("id"), F.count("*").alias("uses")).where("uses = 1")
+    unshared = owners.groupBy("id").agg(F.count("*").alias("unshared"))
+    return sizes.join(unshared, "id", "left").where(f"nvl(unshared, 0) <= {_most_lacking_sql(threshold)}").select("id")
+
+
+def _sets_of(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """The sets with the given distinct ids. These are staged, so that a few are fetched without shuffling all sets."""
+    return lookup(sets.select("id", "signatures"), materialize(ids), "id", how="semi", spread_by=None)
+
+
 def _index(sets: DataFrame, threshold: float) -> DataFrame:
     """Lists of ids in ascending order, such that two similar sets are together in at least one.
 
@@ -162,7 +183,7 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
     uses = sets.select("id", F.size("signatures").alias("size"), partition, F.explode("signatures").alias("signature"))
     uses = lookup(uses, uses.groupBy("signature").count(), "signature", spread_by="id")
     rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "signature"))
-    rarest = uses.withColumn("rarity", rarity).where(f"count > 1 AND rarity <= size * (1 - {threshold}D) + 1.000001")
+    rarest = uses.withColumn("rarity", rarity).where(f"count > 1 AND rarity <= {_most_lacking_sql(threshold)} + 1")
     entries = materialize(rarest.selectExpr("signature", "explode(array(partition, partition + 1)) AS cell", "id"))
     entries = number_rows(entries, entries.columns, "place")
     lists = entries.groupBy("signature", "cell").agg(F.min("place").alias("first"))
@@ -173,15 +194,18 @@ def _earliest_similar(sets: DataFrame, threshold: float) -> DataFrame:
     """For the ids of distinct sets that have one, the smallest id of a similar set as ``original``.
 
     An entry reads its list from the head, in ever longer steps, and stops once it has passed its best match. So a
-    large group of near copies is compared with its first few members, and not in all pairs.
+    large group of near copies is compared with its first few members, and not in all pairs. A step moves only the
+    sets that it compares.
     """
     index = _index(sets, threshold)
-    others, other_sets = index.selectExpr("place AS probe", "id AS other"), sets.toDF("other", "other_signatures")
+    others = index.selectExpr("place AS probe", "id AS other")
     best, waiting, step = sets.selectExpr("id", "id AS original").limit(0), index.where("first < place"), 4
     while not waiting.isEmpty():
         probes = waiting.selectExpr("*", f"explode(sequence(first, least(first + {step}, place) - 1)) AS probe")
         probes = materialize(lookup(probes, others, "probe", spread_by="id"))
-        pairs = lookup(probes.select("id", "other").distinct(), other_sets, "other", spread_by="id").join(sets, "id")
+        compared = _sets_of(sets, probes.selectExpr("explode(array(id, other)) AS id").distinct())
+        pairs, other_sets = probes.select("id", "other").distinct(), compared.toDF("other", "other_signatures")
+        pairs = lookup(pairs, other_sets, "other", spread_by="id").join(compared, "id")
         similar = pairs.where(likeness(F.col("signatures"), F.col("other_signatures"), threshold) >= threshold)
         best = best.union(similar.select("id", "other")).groupBy("id").agg(F.min("original").alias("original"))
         best = materialize(best)
@@ -211,10 +235,11 @@ def find_originals(
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     rows = use_all_cores(rows.where("id IS NOT NULL"), "id").select("id", spots.signatures(F.col("text")).alias("own"))
     with scratch_scope(docs.sparkSession):
-        rows = rows.groupBy("id").agg(F.min("own").alias("signatures"))
+        rows = rows.groupBy("id").agg(F.min("own").alias("signatures")).withColumn("size", F.size("signatures"))
         rows = materialize(rows.withColumn("digest", F.sha2(fingerprint(F.col("signatures")), 256)))
-        firsts = materialize(rows.groupBy("digest").agg(F.min("id").alias("id")))
-        best = _earliest_similar(materialize(rows.join(firsts, "id", "semi").select("id", "signatures")), threshold)
+        firsts = materialize(rows.groupBy("digest", "size").agg(F.min("id").alias("id")))
+        matchable = _matchable_ids(rows.join(firsts, "id", "semi"), firsts, threshold)
+        best = _earliest_similar(materialize(_sets_of(rows, matchable)), threshold)
         originals = firsts.join(best, "id", "left").selectExpr("digest", "nvl(original, id) AS original_id")
         result = lookup(rows.select("id", "digest"), originals, "digest", spread_by="id")
         return materialize(result.select(F.col("id").alias(id_column), "original_id"), outlive_scope=True)
