@@ -122,6 +122,18 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Compute ``df``, with adaptive execution off, and count the rows that its shuffles write."""
+
+    def written(node) -> int:
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())
+
+
 def assert_plan_scales(df: DataFrame) -> None:
     """The plan has no cross join and no Python function that takes a row at a time."""
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(df))

@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import parse_by_character, plan_of, rows, settings, values
+from tests.support import parse_by_character, plan_of, rows, settings, shuffled_rows, values
 from tidystar.jobs.audit import trail
 from tidystar.jobs.cleaning import clean_file
 from tidystar.jobs.parking import cleaning as parking
@@ -95,6 +95,25 @@ def test_stray_quotes_and_fields_longer_than_a_split_dont_confuse_a_split_read(s
             read_csv(spark, raw(text + '1500,a,"never closed\n')).count()
 
 
+def test_only_records_with_line_breaks_are_shuffled(spark, raw):
+    notes = ["plain" if n % 100 else "two\nlines" for n in range(3000)]
+    path = raw("n,note\n" + "".join(f'{n},"{note}"\n' for n, note in enumerate(notes)))
+    with settings(spark, SMALL_SPLITS):
+        table = read_csv(spark, path, {"n": "int"})
+        assert 0 < shuffled_rows(table) <= 2 * notes.count("two\nlines")
+    assert rows(table, "n", "note") == list(enumerate(notes))
+
+
+def test_quotes_are_followed_across_batches_but_not_into_the_next_split_of_a_task(spark, raw):
+    notes = ["plain", "a\n\nb", '\n"\n'] * 40
+    for part in range(4):
+        records = "".join('{},"{}"\n'.format(part, note.replace('"', '""')) for note in notes)
+        folder = Path(raw(f"part,note\n{records}", f"parts/{part}.csv")).parent
+    shared_tasks = {"spark.sql.files.openCostInBytes": "0", "spark.sql.execution.arrow.maxRecordsPerBatch": "5"}
+    with settings(spark, SMALL_SPLITS | shared_tasks):
+        assert rows(read_csv(spark, str(folder), {"part": "int"})) == sorted(itertools.product(range(4), notes))
+
+
 FILLER = "".join(f"{n},filler\n" for n in range(300))
 
 at_both_sizes = pytest.mark.parametrize("splits", [{}, SMALL_SPLITS], ids=["whole", "split"])

@@ -57,18 +57,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(
-    df: DataFrame, partition_by: str | None = None, *, outlive_scope: bool = False, read_as: StructType | None = None
+    df: DataFrame,
+    partition_by: str | None = None,
+    *,
+    outlive_scope: bool = False,
+    read_as: StructType | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of it.
 
     Unlike a cache, the table outlives executors, so values that depend on partitioning are never worked out
     a second time. It also tells later joins the true size of the result. With ``outlive_scope``, the table is the
     result of the innermost :func:`scratch_scope` and belongs to the one around that. ``read_as`` is another schema for
-    the same stored form, such as one with MLlib vectors in the place of their structs.
+    the same stored form, such as one with MLlib vectors in the place of their structs. ``compression`` names another
+    Parquet codec than the session's.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
     if scopes := _scoped_tables.get()[int(outlive_scope) :]:
         scopes[0].append(path)
-    df.write.options(**files.NO_SUCCESS_MARKER).parquet(path, partitionBy=partition_by)
+    df.write.options(**files.NO_SUCCESS_MARKER).parquet(path, partitionBy=partition_by, compression=compression)
     return spark.read.schema(read_as or df.schema).parquet(path)

@@ -3,16 +3,22 @@
 A file that fits a task is cut as one text. A larger one is read as lines by many tasks. If each of its lines is a
 record, that is all. Otherwise a task that starts in the middle can't know whether it is inside quotes. But a line's
 effect can be stated for both cases: where it ends if it starts outside, and where if it starts inside. These effects
-are chained within each split and then across a file's splits, which tells every line the record that it belongs to.
+are chained within each split, by the task that reads it, and then across a file's splits, which tells every line the
+record that it belongs to. Only the lines of records that span several are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidystar.functions.csv_text import has_open_quote_sql, records_sql
 from tidystar.functions.text import literal
+from tidystar.operators.joins import lookup
 from tidystar.plans.sizing import split_bytes
 from tidystar.plans.workspace import materialize
 from tidystar.sources.files import escaped, source_file
@@ -21,9 +27,11 @@ MOST_BYTES_AS_ONE_TEXT = 32 << 20
 
 _IS_BLANK = r"value RLIKE r'\A *+\r?\z'"
 _LINE = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+_COURSE = "struct<starts_open: boolean, ends_open: boolean, records_before: bigint>"
 
 
-def _largest_whole_file(spark: SparkSession) -> int:
+def largest_whole_file(spark: SparkSession) -> int:
+    """The size up to which a file is read by one task."""
     return min(split_bytes(spark), MOST_BYTES_AS_ONE_TEXT)
 
 
@@ -50,42 +58,80 @@ def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
     return flipped.withColumns(states).drop("flips")
 
 
-def _reassembled(lines: DataFrame) -> DataFrame:
+def _with_courses(lines: DataFrame) -> DataFrame:
+    """Add to scanned lines the course that each takes if its split starts outside quotes, and if inside.
+
+    A course tells whether the line starts and ends in quotes, and how many records of the split end before it.
+    """
+    kept = [*lines.dtypes, ("is_blank", "boolean")]
+    schema = [*kept, ("if_outside", _COURSE), ("if_inside", _COURSE)]
+
+    # Nested functions travel to the executors by value, so these don't need the package installed.
+    def course(run: pa.RecordBatch, state: int, records: int) -> tuple[pa.StructArray, tuple[int, int]]:
+        """The course of consecutive lines, by the rule of :func:`_chain`, and the state and count after them."""
+        from_outside, from_inside = run["from_outside"].to_numpy(), run["from_inside"].to_numpy()
+        flips = np.cumsum(from_outside > from_inside)
+        settling = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(run)), -1))
+        after = (np.where(settling < 0, state, (from_inside + flips)[settling]) + flips) % 2
+        ends = (after == 0) & ~run["is_blank"].to_numpy(zero_copy_only=False)
+        ended = records + np.cumsum(ends)
+        fields = [np.append(state, after[:-1]) == 1, after == 1, ended - ends]
+        names = ["starts_open", "ends_open", "records_before"]
+        return pa.StructArray.from_arrays(fields, names), (after[-1], ended[-1])
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, carried = None, ()
+        for batch in filter(len, batches):
+            uris, splits = batch["file"].field("uri"), batch["split"]
+            changes = pc.or_(pc.not_equal(uris[1:], uris[:-1]), pc.not_equal(splits[1:], splits[:-1]))
+            for start, stop in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+                if (split := (uris[start].as_py(), splits[start].as_py())) != current:
+                    current, carried = split, ((0, 0), (1, 0))
+                run = batch[start:stop]
+                courses, carried = zip(*(course(run, *before) for before in carried))
+                yield pa.record_batch([*(run[name] for name, _ in kept), *courses], [name for name, _ in schema])
+
     continued = """concat('"', value)"""
-    lines = lines.select(
+    steps = lines.selectExpr(
         "*",
-        F.expr(f"int({has_open_quote_sql('value')})").alias("from_outside"),
-        F.expr(f"int({has_open_quote_sql(continued)})").alias("from_inside"),
-        F.expr(_IS_BLANK).alias("is_blank"),
+        f"{_IS_BLANK} AS is_blank",
+        f"int({has_open_quote_sql('value')}) AS from_outside",
+        f"""int(NOT contains(value, '"') OR {has_open_quote_sql(continued)}) AS from_inside""",
     )
-    in_split = Window.partitionBy("file", "split").orderBy("line")
-    in_file = Window.partitionBy("file").orderBy("split")
-    lines = _chain(materialize(lines), in_split)
+    return steps.mapInArrow(follow, ", ".join(map(" ".join, schema)))
+
 
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """For each split, whether it ``starts_inside`` quotes, and the number of the record that it starts in."""
+    in_file = Window.partitionBy("file").orderBy("split")
     splits = lines.groupBy("file", "split").agg(
-        F.max_by("from_outside", "line").alias("from_outside"),
-        F.max_by("from_inside", "line").alias("from_inside"),
-        F.expr("count_if(from_outside = 0 AND NOT is_blank)").alias("ends_from_outside"),
-        F.expr("count_if(from_inside = 0 AND NOT is_blank)").alias("ends_from_inside"),
+        F.expr("int(max_by(if_outside.ends_open, line))").alias("from_outside"),
+        F.expr("int(max_by(if_inside.ends_open, line))").alias("from_inside"),
+        F.expr("count_if(NOT if_outside.ends_open AND NOT is_blank)").alias("ends_from_outside"),
+        F.expr("count_if(NOT if_inside.ends_open AND NOT is_blank)").alias("ends_from_inside"),
     )
     record_ends = F.expr("if(starts_inside, ends_from_inside, ends_from_outside)")
-    starts = (
+    return (
         _chain(splits, in_file)
         .withColumn("starts_inside", F.lag("from_outside", default=0).over(in_file) == 1)
         .select("file", "split", "starts_inside", (F.sum(record_ends).over(in_file) - record_ends).alias("first_no"))
     )
 
-    ends_record = F.expr("int(if(starts_inside, from_inside, from_outside) = 0)")
-    record_no = F.col("first_no") + F.sum(ends_record).over(in_split) - ends_record
-    text = r"regexp_replace(array_join(sort_array(collect_list(struct(line, value))).value, '\n'), r'\r\z', '')"
-    return (
-        lines.join(starts, ["file", "split"])
-        .where(~F.col("is_blank") | (ends_record == 0))
-        .withColumn("record_no", record_no)
-        .groupBy("record_no", "file")
-        .agg(F.expr(text).alias("record"))
-        .selectExpr("file", "struct(0L AS split, record_no AS line)", "record_no = 0", "record")
+
+def _reassembled(lines: DataFrame) -> DataFrame:
+    # Staged because another scan may cut the files into other splits.
+    lines = materialize(_with_courses(lines), compression="zstd")
+    lines = (
+        lookup(lines, materialize(_split_starts(lines)), ["file", "split"], how="inner", spread_by=None)
+        .withColumn("course", F.expr("if(starts_inside, if_inside, if_outside)"))
+        .withColumn("record_no", F.expr("first_no + course.records_before"))
     )
+    is_piece = F.expr("course.starts_open OR course.ends_open")
+    whole = lines.where(~is_piece & ~F.col("is_blank")).select("record_no", "file", "value")
+    text = F.expr(r"array_join(sort_array(collect_list(struct(line, value))).value, '\n')")
+    records = whole.union(lines.where(is_piece).groupBy("record_no", "file").agg(text))
+    record = r"regexp_replace(value, r'\r\z', '')"
+    return records.selectExpr("file", "struct(0L AS split, record_no AS line)", "record_no = 0", record)
 
 
 def first_line(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -95,7 +141,7 @@ def first_line(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _split_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The records of the large files. They need no shuffle if no line ends in quotes or repeats the header."""
-    large = _lines(spark, paths).where(f"_metadata.file_size > {_largest_whole_file(spark)}")
+    large = _lines(spark, paths).where(f"_metadata.file_size > {largest_whole_file(spark)}")
     places = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line")
     lines = large.select(source_file().alias("file"), *places, "value")
     filled, header = lines.where(f"NOT {_IS_BLANK}"), first_line(spark, paths).first()
@@ -109,7 +155,7 @@ def _split_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def raw_records(spark: SparkSession, paths: Sequence[str], largest_bytes: int) -> DataFrame:
     """The non-blank records of the files: ``file``, a ``place`` that sorts in its order, ``is_header``, ``record``."""
-    limit = _largest_whole_file(spark)
+    limit = largest_whole_file(spark)
     texts = whole_texts(spark, paths).where(f"_metadata.file_size <= {limit}")
     cut = texts.select(source_file().alias("file"), F.expr(f"posexplode({records_sql('value')}) AS (number, record)"))
     place = "struct(0L AS split, bigint(number) AS line) AS place"
