@@ -15,6 +15,7 @@ from tidystar.jobs.traffic.model import lead_rows
 from tidystar.models.crime import CRIME_INCIDENTS, LOCATION
 from tidystar.models.social import SOCIAL_SURVEY
 from tidystar.models.traffic import TRAFFIC_CRASHES
+from tidystar.plans.workspace import materialize
 from tidystar.sources.tables import load
 
 pytestmark = pytest.mark.usefixtures("checked_writes")
@@ -175,6 +176,21 @@ def test_variants_of_a_place_merge_and_lookalikes_dont(spark):
     assert rows(merged, "original_location_id", "location_id") == [(n, m[0]) for n, m in enumerate(members, 1)]
 
 
+def test_near_spellings_are_not_listed_for_places_without_a_like_neighbour(spark, monkeypatch):
+    def stage_and_count(df):
+        staged = materialize(df)
+        sizes.append(staged.count())
+        return staged
+
+    sizes = []
+    monkeypatch.setattr(places, "materialize", stage_and_count)
+    addresses = [f"{number} Block of FOLMESFELL TER" for number in range(300)] + ["7 Block of FOLMSFELL TER"]
+    records = (dict(zip(LOCATION.columns, (n, address, "EAST", 30.1, -149.8))) for n, address in enumerate(addresses))
+    incidents = spark.range(len(addresses)).toDF("location_id")
+    assert rows(places.find_survivors(frame(spark, LOCATION, *records), incidents)) == [(300, 7)]
+    assert max(sizes) <= len(addresses)
+
+
 @pytest.mark.parametrize("fill", [model.load_crime_model, model.merge_reports])
 def test_stored_incidents_are_repointed_and_the_variants_deleted(spark, store, fill):
     addresses = enumerate(["1 Elm Street", "1 ELM ST", "1 ELM ST", "2 OAK ST"])

@@ -9,11 +9,12 @@ can share a default point. So two locations merge when
 
 Candidates meet in blocks that hold only near spellings. Of the locations with one spelling within a few metres, just
 one enters the blocks, so the size of a block doesn't grow with the number of reports or of slightly different points.
+A word's near spellings are only listed for a placed location if another one close by has all its other words.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidystar.functions import geo
@@ -78,20 +79,29 @@ def _ranked_members(locations: DataFrame, incidents: DataFrame) -> DataFrame:
     return number_rows(members, [*map(F.desc, merits), "location_id"], "rank").drop(*merits)
 
 
-def _spelling_blocks(members: DataFrame, *more_forms: str) -> DataFrame:
-    """A row per ``block`` of an address: all its words but one, and that word whole or with a character left out.
+def _stems(members: DataFrame, *keep: str) -> DataFrame:
+    """A row per ``word`` of an address that may vary, with the other words as its ``stem``, and one for all words.
 
     An address's hash is the xor of its words' hashes, so leaving a word out is one step however long it is. Words
-    with a digit never vary. ``more_forms`` are SQL for further forms of ``word``.
+    with a digit never vary.
+    """
+    varying = "array_distinct(filter(words, word -> word NOT RLIKE '[0-9/]'))"
+    hashed = with_column_once(members, "words", F.split("standard", " "))
+    hashed = with_column_once(hashed, "whole", F.expr("reduce(words, 0L, (so_far, word) -> so_far ^ xxhash64(word))"))
+    by_word = hashed.selectExpr(*keep, "whole", f"explode(array_append({varying}, string(NULL))) AS word")
+    return by_word.selectExpr(*keep, "word", "if(word IS NULL, whole, whole ^ xxhash64(word)) AS stem")
+
+
+def _spelling_blocks(stems: DataFrame, *more_forms: str) -> DataFrame:
+    """A row per ``block`` of an address: a stem, and its word whole or with a character left out.
+
+    ``more_forms`` are SQL for further forms of ``word``.
     """
     places = f"sequence(0, if(length(word) > {_LONGEST_MISSPELT_WORD}, 0, length(word)))"
     shorter = f"transform({places}, at -> left(word, at - 1) || substring(word, at + 1))"
     forms = f"{shorter} || array({', '.join(more_forms)})"
-    of_word = f"word -> transform({forms}, form -> xxhash64(whole ^ xxhash64(word), form))"
-    blocks = f"flatten(transform(filter(words, word -> word NOT RLIKE '[0-9/]'), {of_word}))"
-    hashed = with_column_once(members, "words", F.split("standard", " "))
-    hashed = with_column_once(hashed, "whole", F.expr("reduce(words, 0L, (so_far, word) -> so_far ^ xxhash64(word))"))
-    return hashed.selectExpr(*members.columns, f"explode(array_distinct(array_append({blocks}, whole))) AS block")
+    blocks = f"if(word IS NULL, array(stem), array_distinct(transform({forms}, form -> xxhash64(stem, form))))"
+    return stems.selectExpr("*", f"explode({blocks}) AS block").drop("word", "stem")
 
 
 def _with_anchors(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -124,8 +134,9 @@ def _links_of_placed(members: DataFrame) -> DataFrame:
 
     entering = placed.join(heads.selectExpr("anchor_rank AS rank"), "rank")
     entering = entering.withColumn("cell", F.explode(geo.cells_within("point", _CELL_EDGE_M, NEAR_M / 2)))
-    blocks = _spelling_blocks(entering, "left(word, 3)", "right(word, 3)")
-    blocks = materialize(blocks.selectExpr("rank", "xxhash64(cell, block) AS block"))
+    stems = _stems(entering, "rank", "cell").selectExpr("rank", "word", "xxhash64(cell, stem) AS stem")
+    shared = stems.withColumn("sharers", F.count("*").over(Window.partitionBy("stem"))).where("sharers > 1")
+    blocks = materialize(_spelling_blocks(shared.drop("sharers"), "left(word, 3)", "right(word, 3)"))
     pairs = _with_anchors(blocks.join(blocks.toDF("anchor_rank", "block"), "block"), members)
     near = pairs.where((geo.distance_m("point", "anchor.point") <= NEAR_M) & _is_near_spelling())
     return on_spot.union(near.select("rank", "anchor_rank"))
@@ -135,9 +146,12 @@ def _links_of_unplaced(members: DataFrame) -> DataFrame:
     """Each member without a point to its one best match, so that it never ties two places together."""
     addressed = members.where("standard IS NOT NULL")
     in_districts = _busiest(addressed.where("district IS NOT NULL"), "standard", "district").drop("district")
-    heads = _spelling_blocks(_busiest(addressed, "standard").union(in_districts).distinct()).drop("standard")
-    seekers = _spelling_blocks(addressed.where("point IS NULL").select("rank", "standard")).drop("standard")
-    pairs = _with_anchors(lookup(seekers, heads, "block", how="inner", spread_by="rank"), members)
+    heads = _spelling_blocks(_stems(_busiest(addressed, "standard").union(in_districts).distinct(), "anchor_rank"))
+    seekers = addressed.where("point IS NULL").select("rank", "standard")
+    # Each spelling is sought once, so no block is crowded. Size estimates overlook how many blocks a spelling has.
+    sought = _spelling_blocks(_stems(seekers.select("standard").distinct(), "standard")).hint("merge")
+    matches = sought.join(heads, "block").select("standard", "anchor_rank").distinct()
+    pairs = _with_anchors(lookup(seekers, matches, "standard", how="inner", spread_by="rank"), members)
     fits = "coalesce(district = anchor.district, true) AND (standard = anchor.standard OR anchor.point IS NOT NULL)"
     best = F.expr("min_by(anchor_rank, struct(standard != anchor.standard, anchor_rank))")
     return pairs.where(F.expr(fits) & _is_near_spelling()).groupBy("rank").agg(best)
