@@ -11,10 +11,10 @@ from tidystar.functions.inference import fitting_types_sql, narrowest_type_sql
 from tidystar.functions.text import literal, literals, present_sql, quoted
 from tidystar.models.spec import Table
 from tidystar.operators.columns import distinct_names, with_column_once
-from tidystar.plans.sizing import use_all_cores
+from tidystar.plans.sizing import scanned_bytes, use_all_cores
 from tidystar.plans.workspace import scratch_path
 from tidystar.sources import files
-from tidystar.sources.csv_records import first_line, raw_records
+from tidystar.sources.csv_records import first_line, largest_whole_file, raw_records
 
 # Spark's defaults escape with a backslash and trim on writing; both would change values.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -143,10 +143,14 @@ def clean_path(source: str) -> str:
 
 
 def export_csv(df: DataFrame, table: Table, zone: str = "raw", folder_per_batch: bool = False) -> str:
-    """Write a feed's rows, as they are, to a zone in scratch space, so that a file job can run on them."""
-    path = f"{scratch_path(df.sparkSession, 'zones')}/{zone}/{table.name}.csv"
+    """Write a feed's rows, as they are, to a zone in scratch space, so that a file job can run on them.
+
+    A small feed is dealt over several parts, since a small file is read by one task. The reader splits large ones.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_path(spark, 'zones')}/{zone}/{table.name}.csv"
     if folder_per_batch and not df.isEmpty():
         write_csv(df.withColumn("batch", F.col("batch_date")), path, partition_by="batch")
     else:
-        write_csv(use_all_cores(df, "row_id"), path)
+        write_csv(df if scanned_bytes(df) > largest_whole_file(spark) else use_all_cores(df, "row_id"), path)
     return path
